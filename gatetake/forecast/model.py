@@ -25,7 +25,7 @@ MIN_MATCHES = 3
 
 def reliability(ridge: Ridge, history: DataFrame) -> DataFrame:
     """How far off the model is on matches that it has not seen."""
-    metrics = error_metrics(held_out_predictions(ridge, history, TARGET), TARGET)
+    metrics = error_metrics(held_out_predictions(ridge, history), TARGET)
     return metrics.withColumnsRenamed({"n_rows": "n_matches", "mean": "mean_revenue"})
 
 

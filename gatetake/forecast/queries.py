@@ -55,7 +55,7 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_loo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's revenue as predicted by a model whose encoding, penalty and fit never saw it."""
     history = materialize(match_history(spark, data_dir), "history")
-    predictions = held_out_predictions(Ridge(history, MATCH_FEATURES, TARGET), history, TARGET)
+    predictions = held_out_predictions(Ridge(history, MATCH_FEATURES, TARGET), history)
     return predictions.select("session_id", F.col(TARGET).alias("actual"), "alpha", "predicted")
 
 

@@ -64,17 +64,12 @@ def factor_importance(history: DataFrame) -> DataFrame:
 
 
 def ticket_prices(tickets: DataFrame, matches: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """What the match's features and the price category add to a ticket's price, with the fit's mean error.
-
-    Tickets are counted per match, category and price first. Both the fit and its error read that table.
-    """
-    prices = tickets.dropna(subset="amount").groupBy("session_id", "category_id", "amount").count()
+    """What the match's features and the price category add to a ticket's price, with the fit's mean error."""
     features = dated_with_features(matches).select("session_id", *MATCH_FEATURES.columns)
-    prices = materialize(lookup(prices, features, "session_id", how="inner"), "prices")
-    terms = materialize(Ridge(prices, TICKET_FEATURES, "amount", alphas=[alpha], weight="count").path(), "terms")
-    error = F.abs(F.col("amount") - LinearModel.from_terms(TICKET_FEATURES, terms).predict())
-    figures = prices.agg(
-        F.sum("count").cast("double").alias("n_tickets"), (F.sum(F.col("count") * error) / F.sum("count")).alias("mae")
-    )
+    priced = lookup(tickets.dropna(subset="amount"), materialize(features, "matches"), "session_id", how="inner")
+    priced = materialize(priced.select(*TICKET_FEATURES.columns, "amount"), "prices")
+    terms = materialize(Ridge(priced, TICKET_FEATURES, "amount", alphas=[alpha]).path(), "terms")
+    error = F.col("amount") - LinearModel.from_terms(TICKET_FEATURES, terms).predict()
+    figures = priced.agg(F.count("*").cast("double").alias("n_tickets"), F.avg(F.abs(error)).alias("mae"))
     coefficients = terms.where("NOT is_baseline").selectExpr("term", "coefficient AS value")
     return coefficients.union(figures.dropna().unpivot([], None, "term", "value"))

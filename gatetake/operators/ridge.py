@@ -77,7 +77,7 @@ def best_alpha_index(errors: Column, n_rows: Column, mean_square: Column) -> Col
 
     Two rows predict each other whatever the penalty, so with two rows all penalties tie.
     """
-    threshold = F.array_min(errors) * (1 + 1e-11) + mean_square * 1e-14
+    threshold = F.array_min(errors) * (1 + 1e-11) + mean_square * 1e-22
     first = F.array_position(F.transform(errors, lambda error: error <= threshold), True) - 1
     return F.when(n_rows > 2, first).otherwise(0).cast("int")
 
@@ -85,38 +85,32 @@ def best_alpha_index(errors: Column, n_rows: Column, mean_square: Column) -> Col
 class Ridge:
     """The ridge models of `target`, one for each non-null combination of the `by` columns.
 
-    The target and the numeric features must not be null. `weight` names a column that says how many equal
-    rows a row stands for.
+    The target and the numeric features must not be null.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        features: Features,
-        target: str,
-        by: Sequence[str] = (),
-        alphas: Sequence[float] = ALPHAS,
-        weight: str | None = None,
+        self, rows: DataFrame, features: Features, target: str, by: Sequence[str] = (), alphas: Sequence[float] = ALPHAS
     ):
-        self.features, self.by, self.alphas = features, list(by), [float(alpha) for alpha in alphas]
-        self._keys = self.by or ["_model"]
-        copies, value = F.col(weight) if weight else F.lit(1), F.col(target).cast("double")
-        mean = F.sum(copies * value) / F.sum(copies)
-        scatter = F.sum(copies * value * value) - F.sum(copies) * mean * mean
-        cells = (
+        self.features, self.alphas = features, [float(alpha) for alpha in alphas]
+        self.target = F.col(target).cast("double")
+        # An outlier gets a cell of its own, where it cannot drown its neighbours' part of the sums.
+        self.magnitude = F.floor(F.log10(F.abs(self.target))).alias("magnitude")
+        self._keys = list(by) or ["_model"]
+        cells, measured = materialize_measured(
             rows.withColumn("_model", F.lit(0))
             .dropna(subset=self._keys)
-            .groupBy(*self._keys, *features.columns)
+            .groupBy(*self._keys, *features.columns, self.magnitude)
             .agg(
-                F.sum(copies).alias("n"),
-                mean.alias("mean"),
-                F.when(F.min(value) < F.max(value), scatter).otherwise(0).alias("scatter"),
-            )
-        )
-        self.cells, sizes = materialize_measured(
-            cells, "cells", F.count("*").alias("n_cells"), F.zeroifnull(F.sum("n")).alias("n_rows")
+                F.count("*").alias("n"),
+                F.avg(self.target).alias("mean"),
+                (F.var_pop(self.target) * F.count("*")).alias("scatter"),
+            ),
+            "cells",
+            *map(F.expr, ("count(*) AS n_cells", "ifnull(sum(n), 0) AS n_rows", "ifnull(min(mean), 0) AS offset")),
         )
-        self.n_cells, self.n_rows = sizes["n_cells"], sizes["n_rows"]
+        self.n_cells, self.n_rows, self.offset = measured["n_cells"], measured["n_rows"], measured["offset"]
+        # The sums are taken above an offset, which the intercept gets back, to keep their precision.
+        self.cells = cells.withColumn("mean", F.col("mean") - self.offset)
 
     @cached_property
     def _products(self) -> DataFrame:
@@ -163,10 +157,11 @@ class Ridge:
         return self._path().drop("_model")
 
     def _path(self) -> DataFrame:
+        offset = F.when(F.col("term") == INTERCEPT, self.offset).otherwise(0)
         return (
             self._solved.where(F.col("other") == INTERCEPT)
             .select("*", F.posexplode("coefficients").alias("alpha_index", "coefficient"))
-            .withColumn("is_baseline", F.col("rank") == 1)
+            .withColumns({"is_baseline": F.col("rank") == 1, "coefficient": F.col("coefficient") + offset})
             .select(*self._keys, "alpha_index", self.alpha(), "term", "factor", "level", "is_baseline", "coefficient")
         )
 

@@ -1,9 +1,9 @@
 """Nested leave-one-out validation of a ridge model: exact, and without refitting for each row.
 
-Let a row's residual under the fit without it be t. Taking the row out moves every other fitted value by a
-multiple of t, and every leverage by an amount that depends only on the row's cell. So the inner
-leave-one-out error, which picks that fold's penalty, is a quadratic in t with coefficients per cell and
-penalty. They are computed from the cells, in tiles of bounded size, and each row then only evaluates them.
+Let a row's target lie d above the mean of its cell. Taking the row out changes every leverage by an amount
+that depends only on its cell, and every residual by one that is linear in d. So the row's own miss is linear
+in d, and the inner leave-one-out error that picks its fold's penalty is quadratic in d. The coefficients are
+computed per cell and penalty, in tiles of bounded size, and each row then only evaluates them.
 """
 
 from collections import defaultdict
@@ -21,7 +21,7 @@ from gatetake.operators.ridge import NormalEquations, Ridge, best_alpha_index, i
 
 TILE_CELLS = 1024
 
-_PARTS = "cell string, alpha_index int, fitted double, leverage double, c0 double, c1 double, c2 double"
+_PARTS = "cell string, alpha_index int, mean double, m0 double, m1 double, c0 double, c1 double, c2 double"
 
 
 def _design(equations: NormalEquations, cells: pd.DataFrame) -> np.ndarray:
@@ -48,35 +48,39 @@ def _folds_by_encoding(equations: NormalEquations, held: pd.DataFrame) -> dict[t
 def _tile_parts(
     equations: NormalEquations, held: pd.DataFrame, scored: pd.DataFrame, alphas: Sequence[float]
 ) -> Iterator[pd.DataFrame]:
-    """What the `scored` cells add to the inner error `c0 + c1 t + c2 t²` of each `held` cell."""
-    n, mean, scatter = (scored[name].to_numpy() for name in ("n", "mean", "scatter"))
+    """For each `held` cell, its miss `m0 + m1 d` and the `scored` cells' part of its error `c0 + c1 d + c2 d²`."""
+    n, scatter = scored["n"].to_numpy(), scored["scatter"].to_numpy()
     for new_baselines, places in _folds_by_encoding(equations, held).items():
         fits, folds = equations.solve(alphas, also_zero=new_baselines), held.iloc[places]
         left, right = (_design(equations, cells) @ fits.basis for cells in (folds, scored))
-        fitted, residuals = (_design(equations, cells) @ fits.coefficients.T for cells in (folds, scored))
-        residuals = mean[:, None] - residuals
+        held_residuals, scored_residuals = (
+            cells["mean"].to_numpy() - fits.coefficients @ _design(equations, cells).T for cells in (folds, scored)
+        )
+        # The held-out row is still counted in its own cell's sums, and has to be taken off again.
         own = folds["cell"].to_numpy()[:, None] == scored["cell"].to_numpy()
-        emptied = own & (n == 1)
         for index, shrinkage in enumerate(fits.shrinkage):
-            influence, leverage, residual = left * shrinkage @ right.T, left**2 @ shrinkage, residuals[:, index]
-            slack = 1 - right**2 @ shrinkage - influence**2 / (1 - leverage)[:, None]
-            weight = np.where(emptied, np.inf, slack) ** -2
+            influence = left * shrinkage @ right.T
+            m1 = 1 / (1 - left**2 @ shrinkage)
+            m0 = m1 * held_residuals[index]
+            residual, slope = scored_residuals[index] + influence * m0[:, None], influence * m1[:, None]
+            weight = np.where(own & (n == 1), np.inf, 1 - right**2 @ shrinkage - influence * slope) ** -2
+            own_weight = (weight * own).sum(axis=1)
             yield pd.DataFrame(
                 {
                     "cell": folds["cell"],
                     "alpha_index": index,
-                    "fitted": fitted[:, index],
-                    "leverage": leverage,
-                    "c0": weight @ (scatter + n * residual**2),
-                    "c1": (weight * influence) @ (2 * n * residual),
-                    # The held-out row is still counted in its cell's sums, with residual t.
-                    "c2": (weight * influence**2) @ n - (weight * own).sum(axis=1),
+                    "mean": folds["mean"],
+                    "m0": m0,
+                    "m1": m1,
+                    "c0": weight @ scatter + (weight * residual**2) @ n - own_weight * m0**2,
+                    "c1": 2 * ((weight * residual * slope) @ n - own_weight * m0 * m1),
+                    "c2": (weight * slope**2) @ n - own_weight * m1**2,
                 }
             )
 
 
 def _quadratics(ridge: Ridge, cell: Column, tile_cells: int) -> DataFrame:
-    """Per cell, `folds`: for each penalty its fitted value, its leverage and its three coefficients."""
+    """Per cell, `folds`: for each penalty the coefficients of its miss and of its inner error."""
     alphas, n_blocks = ridge.alphas, max(ceil(ridge.n_cells / tile_cells), 1)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     own_block = F.pmod(F.hash("cell"), F.lit(n_blocks))
@@ -96,38 +100,38 @@ def _quadratics(ridge: Ridge, cell: Column, tile_cells: int) -> DataFrame:
             return pd.DataFrame()
         return pd.concat(_tile_parts(NormalEquations(entries), held, scored, alphas))
 
-    summed = [*(F.max(name).alias(name) for name in ("fitted", "leverage"))]
+    summed = [F.max(name).alias(name) for name in ("m0", "m1")]
     summed += [F.sum(name).alias(name) for name in ("c0", "c1", "c2")]
     return (
         stack(roles, "role")
         .groupBy("held_block", "scored_block")
         .cogroup(equations.groupBy("held_block", "scored_block"))
         .applyInPandas(tile, _PARTS)
-        .groupBy("cell", "alpha_index")
+        .groupBy("cell", "mean", "alpha_index")
         .agg(F.struct(*summed).alias("fold"))
-        .groupBy("cell")
+        .groupBy("cell", "mean")
         .agg(in_alpha_order(F.col("fold")).alias("folds"))
     )
 
 
-def held_out_predictions(ridge: Ridge, rows: DataFrame, target: str, tile_cells: int = TILE_CELLS) -> DataFrame:
+def held_out_predictions(ridge: Ridge, rows: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
     """The rows of a single model, each with the `alpha` and `predicted` of a model that never saw it.
 
     Levels, baselines, penalty and fit are all those of the other rows. Fewer than three rows give none.
     """
-    cell = F.to_json(F.struct(*ridge.features.columns)).alias("cell")
-    n_others = max(ridge.n_rows - 1, 1)
-    misses = f"transform(folds, f -> (double(`{target}`) - f.fitted) / (1 - f.leverage))"
-    # Where the three parts cancel down to their rounding noise, the other rows are fitted exactly.
-    errors = f"""zip_with(folds, misses, (f, t) -> if(
-        f.c0 + t * (f.c1 + t * f.c2) > 1e-11 * f.c0, (f.c0 + t * (f.c1 + t * f.c2)) / {n_others}, 0))"""
-    mean_square = F.expr(f"pow(double(`{target}`) - misses[0], 2)")
+    cell = F.to_json(F.struct(*ridge.features.columns, "magnitude")).alias("cell")
+    placed = rows.select("*", ridge.magnitude, ridge.target.alias("actual")).select("*", cell)
+    # Where the parts cancel down to their rounding noise, the other rows are fitted exactly.
+    error = "f.c0 + d * (f.c1 + d * f.c2)"
+    errors = F.expr(f"transform(folds, f -> if({error} > 1e-11 * f.c0, {error}, 0))")
+    n_others = ridge.n_rows - 1
     return (
-        lookup(rows.select("*", cell), _quadratics(ridge, cell, tile_cells), "cell", how="inner")
-        .withColumn("misses", F.expr(misses))
-        .withColumn("errors", F.expr(errors))
-        .withColumn("alpha_index", best_alpha_index(F.col("errors"), F.lit(n_others), mean_square))
-        .select(*rows.columns, ridge.alpha(), F.expr(f"double(`{target}`) - misses[alpha_index] AS predicted"))
+        lookup(placed, _quadratics(ridge, cell, tile_cells), "cell", how="inner")
+        .withColumn("d", F.col("actual") - ridge.offset - F.col("mean"))
+        .withColumn("errors", errors)
+        .withColumn("alpha_index", best_alpha_index(F.col("errors"), F.lit(n_others), F.pow(F.expr("folds[0].m0"), 2)))
+        .withColumn("predicted", F.expr("actual - folds[alpha_index].m0 - folds[alpha_index].m1 * d"))
+        .select(*rows.columns, ridge.alpha(), "predicted")
     )
 
 

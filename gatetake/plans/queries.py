@@ -17,9 +17,8 @@ from gatetake.reports.revenue import match_revenue
 from gatetake.sources.extraction import extract
 from gatetake.sources.lake import contents
 from gatetake.sources.registry import DELIVERY_SOURCES
-from gatetake.sources.trees import FolderTree, PackedTree
+from gatetake.sources.trees import FolderTree, PackedTree, packed_lake
 from gatetake.staging.documents import EXPORT_PATTERN
-from gatetake.staging.queries import packed_lake
 from gatetake.staging.reader import Staging
 from gatetake.staging.records import ExportRecords
 from gatetake.storage.scratch import scratch_path

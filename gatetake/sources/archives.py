@@ -67,15 +67,16 @@ def archive_members(tree: FileTree, sources: Sequence[Source], share_bytes: int
     """
 
     def read_share(row: dict, open_file: Opener) -> Iterator[dict]:
+        origin = {name: row[name] for name in ("file_path", "modified_at", "share")}
         asking = [source for source, selected in zip(sources, row["selected"], strict=True) if selected]
         try:
             with open_file() as stream, ZipFile(stream) as archive:
                 files = dict.fromkeys(name for name in archive.namelist() if not name.endswith("/"))
                 for member in list(files)[row["share"] :: row["shares"]]:
                     for name in {source.name for source in asking if fnmatchcase(member, source.members)}:
-                        yield {**row, "source": name, **_describe(archive, member)}
+                        yield {**origin, "source": name, **_describe(archive, member)}
         except READ_ERRORS as error:
-            yield {**row, "error": repr(error)}
+            yield {**origin, "error": repr(error)}
 
     shares = (
         tree.find(*{source.pattern for source in sources})

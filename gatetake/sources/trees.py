@@ -20,7 +20,7 @@ from gatetake.schemas import FLAG, INTEGER, SOURCE_FILES, TEXT, Columns
 from gatetake.storage import paths
 from gatetake.storage.folders import Folder, fingerprint
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import read_table
+from gatetake.storage.tables import find_table, read_table
 
 Opener = Callable[[], BinaryIO]
 Visitor = Callable[[dict, Opener], Iterator[dict]]
@@ -171,3 +171,13 @@ class FolderTree(FileTree):
             return self.spark.createDataFrame([], "line string")
         text = self.spark.read.text(paths.join(self._folder.root, pattern), lineSep="\n")
         return text.select(F.regexp_replace(lenient_text("value"), r"\r\z", "").alias("line")).where("line <> ''")
+
+
+def packed_lake(spark: SparkSession, data_dir: Location) -> PackedTree:
+    """The lake inside a data folder's table `source_files`."""
+    return PackedTree.open(spark, data_dir).under("lake")
+
+
+def open_tree(spark: SparkSession, folder: Location) -> FileTree:
+    """The files packed in a folder's table `source_files` if it has one, and otherwise the folder's own."""
+    return PackedTree.open(spark, folder) if find_table(spark, folder, "source_files") else FolderTree(spark, folder)

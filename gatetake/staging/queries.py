@@ -7,7 +7,7 @@ from gatetake import schemas
 from gatetake.operators.frames import stack
 from gatetake.operators.versions import latest_with_count
 from gatetake.schemas import ExportTable
-from gatetake.sources.trees import PackedTree
+from gatetake.sources.trees import packed_lake
 from gatetake.staging.documents import EXPORT_PATTERN, parse_documents
 from gatetake.staging.reader import Staging, ledger
 from gatetake.staging.records import ExportRecords
@@ -16,11 +16,6 @@ from gatetake.storage.scratch import scratch_path
 from gatetake.storage.tables import write_csv, write_parquet
 
 
-def packed_lake(spark: SparkSession, data_dir: str) -> PackedTree:
-    """The lake inside a data folder's table `source_files`."""
-    return PackedTree.open(spark, data_dir).under("lake")
-
-
 def _records(spark: SparkSession, data_dir: str, *tables: ExportTable) -> ExportRecords:
     return ExportRecords.parse(packed_lake(spark, data_dir).read(EXPORT_PATTERN), tables)
 

@@ -11,38 +11,39 @@ def join(root: Location, *names: str) -> str:
     return "/".join([str(root).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: Location):
+def resolve(spark: SparkSession, path: Location) -> tuple:
+    """The Hadoop file system and path objects of a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: Location) -> str:
     """The absolute form of a path, with its scheme, which means the same on every executor."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: Location) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def children(spark: SparkSession, folder: Location) -> list[str]:
     """The names directly in a folder of tables or layers; none if the folder is missing."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
 def size_bytes(spark: SparkSession, path: Location) -> int:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: Location, text: str) -> None:
     """Write one small file, such as a marker or a run's record."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(bytearray(text.encode(errors="replace")))

@@ -10,6 +10,8 @@ from gatetake.storage import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"gatetake-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a one-machine session may do without."""
@@ -24,9 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, below one folder per application."""
-    application = f"gatetake-{spark.sparkContext.applicationId}"
-    return paths.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    """A path that nothing has used yet, inside this run's own folder."""
+    return paths.join(shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex}")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this run made. DataFrames that read from it stop working."""
+    filesystem, folder = paths.resolve(spark, paths.join(shared_folder(spark), _RUN_FOLDER))
+    filesystem.delete(folder, True)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
