@@ -35,7 +35,7 @@ from gatetake.streaming.customers import maintain_customers
 from gatetake.streaming.exports import fold_exports, latest_table
 from gatetake.streaming.requests import record_answers
 from gatetake.streaming.revenue import maintain_concession_totals, maintain_ticket_revenue
-from gatetake.streaming.runner import watch_files, watch_table
+from gatetake.streaming.runner import is_streamed, watch_files, watch_table
 from gatetake.warehouse import queries as warehouse_queries
 from gatetake.warehouse.star import StoredStar, describe, open_star
 
@@ -171,6 +171,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("merge", "staging", "store")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """upsert newly staged transactions into stored latest-version tables"""
+    if is_streamed(spark, args.store):
+        raise ValueError(f"{args.store} is kept by a stream")
     staging = Staging(spark, args.staging)
     for table in schemas.TRANSACTION_TABLES:
         latest_table(spark, args.store, table).merge(staging.rows(table))

@@ -38,10 +38,17 @@ def leading_date(text: Column | str) -> Column:
     return F.when(spells(head, _DAY), head.try_cast(DateType()))
 
 
-def utc_date(text: Column | str) -> Column:
-    """The UTC date of ISO text; where the time is damaged, the date that the text starts with."""
-    with_offset = F.when(spells(text, _DAY + _CLOCK + _OFFSET), as_column(text)).try_cast(TimestampType())
-    shifted = F.date_from_unix_date(F.floor(F.unix_seconds(with_offset) / _SECONDS_PER_DAY).cast("int"))
+def utc_date(text: str) -> Column:
+    """The UTC date of a column of ISO text; where the time is damaged, the date that the text starts with."""
+    # Only an offset that reaches across midnight changes the date, so most rows skip the costly parse.
+    may_shift = F.expr(
+        f"""CASE substr(`{text}`, -6, 1)
+            WHEN '+' THEN substr(`{text}`, 12, 5) < substr(`{text}`, -5)
+            WHEN '-' THEN octet_length(`{text}`) > 10
+            ELSE false END"""
+    )
+    moment = F.when(may_shift & spells(text, _DAY + _CLOCK + _OFFSET), F.col(text).try_cast(TimestampType()))
+    shifted = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY))
     return F.coalesce(shifted, leading_date(text))
 
 

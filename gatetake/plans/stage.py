@@ -49,8 +49,7 @@ def stage(lake: FileTree, staging: Location, as_csv: bool = False) -> dict[str,
             rows = read_till(lake, table)
         else:
             rows = latest_version(records.rows(table), table.key) if table.is_lookup else records.rows(table)
-        path = paths.join(staging, table.name)
-        return write_csv(rows, path + ".csv") if as_csv else write_parquet(rows, path)
+        return (write_csv if as_csv else write_parquet)(rows, paths.join(staging, table.name))
 
     set_aside = {"rejected_files": rejected_files(lake, records), "quarantine": records.quarantined()}
     reports = {name: partial(write_parquet, rows, paths.join(staging, name)) for name, rows in set_aside.items()}

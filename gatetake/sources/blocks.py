@@ -6,18 +6,15 @@ inside quotes or outside. Each span of lines is therefore examined under both as
 spans' small summaries from the top of the file settles which one holds.
 """
 
-import io
 import re
-from collections.abc import Iterator
+from codecs import BOM_UTF8
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetake.schemas import FLAG, INTEGER, TEXT
-from gatetake.sources.trees import FolderTree, Opener
-
-BLOCK_BYTES = 8 << 20
+from gatetake.sources.trees import FolderTree, read_span
 
 _SPAN = {
     "file_path": TEXT,
@@ -46,41 +43,48 @@ class _Quoting:
         return record.end() if record else None
 
 
-def _line_start(stream: BinaryIO, offset: int) -> int:
-    """The first position at or after an offset where a line starts, or the end of the file."""
-    if not offset:
-        return 0
-    stream.seek(offset - 1)
-    return offset - 1 + len(stream.readline())
-
-
 def _header(stream: BinaryIO, quoting: _Quoting) -> bytes:
     """The first record that is not blank, without a byte-order mark."""
-    header = stream.readline().removeprefix(b"\xef\xbb\xbf")
+    header = stream.readline().removeprefix(BOM_UTF8)
     while (not header.strip(b"\r\n") or quoting.is_left_open(header)) and (line := stream.readline()):
         header += line
     return header
 
 
-def csv_blocks(tree: FolderTree, pattern: str, delimiter: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The matching files as rows of `file_path` and `content`, each a complete CSV text with its header.
+def _cuts(spans: DataFrame) -> DataFrame:
+    """The byte range from `cut` to `end` of each block; the last one of a file has no end.
 
-    A file that cannot be opened gives no rows.
+    A span either fixes the state at its end whatever came before, or keeps it, or flips it. So the state at
+    the start of a span is the last fixed one, flipped as often as the spans since then say.
     """
+    in_order = Window.partitionBy("file_path").orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = F.col("open_if_outside"), F.col("open_if_inside")
+    fixed = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips"))
+    starts_inside = (F.zeroifnull(F.last(fixed, ignorenulls=True).over(earlier)) + F.col("flips")) % 2 == 1
+    return (
+        spans.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
+        .withColumn("cut", F.when(starts_inside, F.col("cut_if_inside")).otherwise(F.col("cut_if_outside")))
+        .dropna(subset="cut")
+        .select("file_path", "cut", F.lead("cut").over(in_order).alias("end"))
+    )
+
+
+def csv_blocks(tree: FolderTree, pattern: str, delimiter: str, block_bytes: int) -> DataFrame:
+    """The matching files as rows of `file_path` and `content`, each a complete CSV text with its header."""
     quoting = _Quoting(delimiter)
 
     def examine(span: dict, stream: BinaryIO) -> dict:
-        start = _line_start(stream, span["offset"])
-        end = _line_start(stream, min(span["offset"] + block_bytes, span["size_bytes"]))
-        stream.seek(start)
-        lines = stream.read(end - start)
+        if span["size_bytes"] <= block_bytes:
+            return {**span, "cut_if_outside": 0}
+        start, lines = read_span(span, stream)
         inside = b'"' + lines
         record_end = quoting.first_record_end(inside)
         return {
             **span,
             "cut_if_outside": start if lines else None,
             "cut_if_inside": start + record_end - 1 if record_end else None,
-            "open_if_outside": quoting.is_left_open(lines if start else lines.removeprefix(b"\xef\xbb\xbf")),
+            "open_if_outside": quoting.is_left_open(lines if start else lines.removeprefix(BOM_UTF8)),
             "open_if_inside": quoting.is_left_open(inside),
         }
 
@@ -91,36 +95,5 @@ def csv_blocks(tree: FolderTree, pattern: str, delimiter: str, block_bytes: int
         records = stream.read() if block["end"] is None else stream.read(max(block["end"] - start, 0))
         return {"file_path": block["file_path"], "content": header + records}
 
-    def where_readable(work):
-        def visitor(row: dict, open_file: Opener) -> Iterator[dict]:
-            try:
-                stream = open_file()
-            except (FileNotFoundError, PermissionError):
-                return
-            with io.BufferedReader(stream) as buffered:
-                yield work(row, buffered)
-
-        return visitor
-
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
-    spans = tree.visit(tree.find(pattern).withColumn("offset", F.explode(offsets)), where_readable(examine), _SPAN)
-    return tree.visit(_cuts(spans), where_readable(read), {"file_path": TEXT, "content": "binary"})
-
-
-def _cuts(spans: DataFrame) -> DataFrame:
-    """The byte range from `cut` to `end` of each block; the last one of a file has no end.
-
-    A span either fixes the state at its end whatever came before, or keeps it, or flips it. So the state at
-    the start of a span is the last fixed one, flipped as often as the spans since then say.
-    """
-    in_order = Window.partitionBy("file_path").orderBy("offset")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    fixed = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips"))
-    starts_inside = (F.zeroifnull(F.last(fixed, ignorenulls=True).over(earlier)) + F.col("flips")) % 2 == 1
-    return (
-        spans.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
-        .withColumn("cut", F.when(starts_inside, F.col("cut_if_inside")).otherwise(F.col("cut_if_outside")))
-        .dropna(subset="cut")
-        .select("file_path", "cut", F.lead("cut").over(in_order).alias("end"))
-    )
+    spans = tree.visit_readable(tree.spans(pattern, block_bytes), examine, _SPAN)
+    return tree.visit_readable(_cuts(spans), read, {"file_path": TEXT, "content": "binary"})

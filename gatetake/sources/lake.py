@@ -18,7 +18,7 @@ from gatetake.sources.archives import READ_ERRORS, open_member
 from gatetake.sources.extraction import Extraction
 from gatetake.sources.trees import FileTree, Opener
 from gatetake.storage import paths
-from gatetake.storage.folders import INCOMING, Folder, fingerprint
+from gatetake.storage.folders import DRAFT_SUFFIX, Folder, fingerprint
 from gatetake.storage.paths import Location
 from gatetake.storage.scratch import materialize_measured
 from gatetake.storage.tables import conform
@@ -102,5 +102,5 @@ def contents(lake: FileTree) -> DataFrame:
     return (
         lake.fingerprints("*/*")
         .select(source.alias("source"), name.alias("file_name"), "size_bytes", "sha256")
-        .where(F.col("source") != INCOMING)
+        .where(~F.col("file_name").endswith(DRAFT_SUFFIX))
     )

@@ -25,6 +25,9 @@ from gatetake.storage.tables import find_table, read_table
 Opener = Callable[[], BinaryIO]
 Visitor = Callable[[dict, Opener], Iterator[dict]]
 
+# Text files in a folder are divided among tasks in spans of this size.
+SPAN_BYTES = 8 << 20
+
 _FILE = {"file_path": TEXT, "modified_at": "timestamp_ntz", "size_bytes": INTEGER}
 
 
@@ -63,9 +66,13 @@ class FileTree(ABC):
     def unreadable(self, *patterns: str) -> DataFrame:
         """The `file_path` of each matching file that cannot be opened."""
 
-    @abstractmethod
-    def lines(self, pattern: str) -> DataFrame:
+    def lines(self, pattern: str, span_bytes: int = SPAN_BYTES) -> DataFrame:
         """Each `line` of the matching UTF-8 files. Lines end at LF or CRLF; empty ones are left out."""
+        line = F.explode(F.split(lenient_text("content"), r"\r?\n"))
+        return self._whole_lines(pattern, span_bytes).select(line.alias("line")).where("line <> ''")
+
+    def _whole_lines(self, pattern: str, span_bytes: int) -> DataFrame:
+        return self.read(pattern)
 
 
 class PackedTree(FileTree):
@@ -108,10 +115,6 @@ class PackedTree(FileTree):
     def unreadable(self, *patterns: str) -> DataFrame:
         return self._files.where(F.isnull("content") & _matches_any(patterns)).select("file_path")
 
-    def lines(self, pattern: str) -> DataFrame:
-        line = F.explode(F.split(lenient_text("content"), r"\r?\n"))
-        return self.find(pattern).select(line.alias("line")).where("line <> ''")
-
 
 class FolderTree(FileTree):
     """A folder that every executor can reach. Tasks list and read it, and only names are shuffled."""
@@ -166,11 +169,44 @@ class FolderTree(FileTree):
     def unreadable(self, *patterns: str) -> DataFrame:
         return self._inspect(patterns, lambda _: (True,), {"opens": FLAG}).where("opens IS NULL").select("file_path")
 
-    def lines(self, pattern: str) -> DataFrame:
-        if self.find(pattern).isEmpty():
-            return self.spark.createDataFrame([], "line string")
-        text = self.spark.read.text(paths.join(self._folder.root, pattern), lineSep="\n")
-        return text.select(F.regexp_replace(lenient_text("value"), r"\r\z", "").alias("line")).where("line <> ''")
+    def visit_readable(self, files: DataFrame, work: Callable[[dict, BinaryIO], dict], columns: Columns) -> DataFrame:
+        """`visit` with one result per row, from the row and its open file. A file that will not open gives none."""
+
+        def visitor(row: dict, open_file: Opener) -> Iterator[dict]:
+            try:
+                stream = open_file()
+            except (FileNotFoundError, PermissionError):
+                return
+            with io.BufferedReader(stream) as buffered:
+                yield work(row, buffered)
+
+        return self.visit(files, visitor, columns)
+
+    def spans(self, pattern: str, span_bytes: int) -> DataFrame:
+        """The matching files cut into byte ranges from `offset` to `limit`, to be read with `read_span`."""
+        offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(span_bytes))
+        spans = self.find(pattern).withColumn("offset", F.explode(offsets))
+        return spans.withColumn("limit", F.least(F.col("offset") + span_bytes, "size_bytes"))
+
+    def _whole_lines(self, pattern: str, span_bytes: int) -> DataFrame:
+        def read(span: dict, stream: BinaryIO) -> dict:
+            return {"content": read_span(span, stream)[1]}
+
+        return self.visit_readable(self.spans(pattern, span_bytes), read, {"content": "binary"})
+
+
+def read_span(span: dict, stream: BinaryIO) -> tuple[int, bytes]:
+    """The position and the bytes of the whole lines that start within a span."""
+
+    def next_line_start(offset: int) -> int:
+        if not offset:
+            return 0
+        stream.seek(offset - 1)
+        return offset - 1 + len(stream.readline())
+
+    start, end = next_line_start(span["offset"]), next_line_start(span["limit"])
+    stream.seek(start)
+    return start, stream.read(end - start)
 
 
 def packed_lake(spark: SparkSession, data_dir: Location) -> PackedTree:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gatetake.functions.files import base_name, lenient_text
 from gatetake.functions.text import blank_to_null
 from gatetake.schemas import TillTable
-from gatetake.sources.trees import FileTree, FolderTree
-from gatetake.staging.blocks import BLOCK_BYTES, csv_blocks
+from gatetake.sources.blocks import csv_blocks
+from gatetake.sources.trees import SPAN_BYTES, FileTree, FolderTree
 
 
 def till_pattern(table: TillTable) -> str:
@@ -69,7 +69,7 @@ def parse_till_files(files: DataFrame, table: TillTable) -> DataFrame:
     )
 
 
-def read_till(lake: FileTree, table: TillTable, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_till(lake: FileTree, table: TillTable, block_bytes: int = SPAN_BYTES) -> DataFrame:
     """The staging rows of one till feed in a lake. Files in a folder may be of any size."""
     if isinstance(lake, FolderTree):
         return parse_till_files(csv_blocks(lake, till_pattern(table), table.delimiter, block_bytes), table)

@@ -13,8 +13,8 @@ from pyarrow import fs
 
 CHUNK_BYTES = 1 << 20
 
-# Files are written here first, so that none is ever seen half-written under its own name.
-INCOMING = "_incoming"
+# A file is first written under a hidden name with this ending, so that it is never seen half-written.
+DRAFT_SUFFIX = ".gatetake-draft"
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -61,13 +61,15 @@ class Folder:
 
     def put(self, name: str, content: BinaryIO) -> None:
         """Create or replace a file in one step. Repeated and concurrent attempts do no harm."""
-        draft = self._path(f"{INCOMING}/{uuid.uuid4().hex}")
-        for path in (draft, self._path(name)):
-            self._filesystem.create_dir(posixpath.dirname(path))
-        with self._filesystem.open_output_stream(draft, compression=None) as stream:
-            shutil.copyfileobj(content, stream, CHUNK_BYTES)
+        target = self._path(name)
+        parent = posixpath.dirname(target)
+        draft = f"{parent}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+        self._filesystem.create_dir(parent)
+        stream = self._filesystem.open_output_stream(draft, compression=None)
         try:
-            self._filesystem.move(draft, self._path(name))
-        except OSError:
+            with stream:
+                shutil.copyfileobj(content, stream, CHUNK_BYTES)
+            self._filesystem.move(draft, target)
+        except Exception:
             self._filesystem.delete_file(draft)
             raise

@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: Location) -> bool:
     return filesystem.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def children(spark: SparkSession, folder: Location) -> list[str]:
     """The names directly in a folder of tables or layers; none if the folder is missing."""
     filesystem, location = resolve(spark, folder)

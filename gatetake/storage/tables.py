@@ -30,17 +30,17 @@ _CSV_DIALECT = {
 
 
 def find_table(spark: SparkSession, root: Location, *names: str) -> str | None:
-    """The first of the named tables under a root, as `<name>.parquet`, a folder `<name>` or `<name>.csv`."""
-    candidates = (paths.join(root, name + suffix) for name in names for suffix in (".parquet", "", ".csv"))
+    """The first of the named tables under a root, as `<name>.parquet` or as a folder `<name>`."""
+    candidates = (paths.join(root, name + suffix) for name in names for suffix in (".parquet", ""))
     return next((path for path in candidates if paths.exists(spark, path)), None)
 
 
 def read_table(spark: SparkSession, root: Location, *names: str, columns: Columns) -> DataFrame:
-    """Read the table that `find_table` finds."""
+    """Read the table that `find_table` finds, whether it was written as Parquet or as CSV."""
     path = find_table(spark, root, *names)
     if path is None:
         raise FileNotFoundError(f"no table {names[0]} in {root}")
-    if path.endswith(".csv"):
+    if paths.any_match(spark, paths.join(path, "part-*.csv")):
         return read_csv(spark, path, columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetake.operators.frames import stack, union_all
+from gatetake.operators.frames import union_all
 from gatetake.operators.joins import having_key, lookup
 from gatetake.operators.versions import first_per_key, transitions
 from gatetake.schemas import FLAG, INTEGER, ORDERS, TEXT
@@ -38,15 +38,15 @@ def maintain_customers(order_stream: DataFrame, till_streams: list[DataFrame], s
     dimension = LayeredTable(spark, paths.join(store, "dim_client"), _CUSTOMER, _newest)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        new_orders = orders.add(batch, rows.where("kind = 'order'"))
+        new_orders = orders.add(batch, rows.where("is_order"))
         old_orders = having_key(orders.unfolded(before=batch), new_orders, ORDERS.key)
         moves = (
             transitions(old_orders, new_orders, ORDERS.key)
             .selectExpr("stack(2, -1, before, 1, after) AS (n_rows, version)")
             .select("version.ext_id", "version.customer_id", "n_rows")
         )
-        at_tills = rows.where("kind = 'till'").selectExpr("ext_id", "1 AS n_rows")
-        changes = support.add(batch, known_customers(union_all([moves, at_tills])))
+        sightings = rows.where("NOT is_order").selectExpr("ext_id", "1 AS n_rows")
+        changes = support.add(batch, known_customers(union_all([moves, sightings])))
 
         touched = changes.where("n_rows <> 0").select("ext_id").distinct()
         supported = F.col("n_rows") > 0
@@ -60,6 +60,6 @@ def maintain_customers(order_stream: DataFrame, till_streams: list[DataFrame], s
         )
         dimension.add(batch, customers.withColumn("batch", F.lit(batch)))
 
-    streams = {"order": order_stream.select(*_ORDER), "till": union_all(till.select("ext_id") for till in till_streams)}
-    for_each_batch(stack(streams, "kind"), store, apply)
+    at_tills = [till.selectExpr("false AS is_order", "ext_id") for till in till_streams]
+    for_each_batch(union_all([order_stream.selectExpr("true AS is_order", *_ORDER), *at_tills]), store, apply)
     return dimension.read().where("NOT is_removed").select("ext_id", "customer_id")

@@ -15,6 +15,6 @@ def record_answers(requests: DataFrame, model: RevenueModel, store: Location) ->
     Spark's file sink logs which files belong to which batch, so each answer is recorded exactly once.
     """
     answers = answer_requests(requests, model).select("request_id", "status", "predicted", "last_actual", "delta")
-    path = paths.join(store, "answers")
-    catch_up(answers.writeStream.format("parquet").option("path", path), store)
-    return requests.sparkSession.read.schema(answers.schema).parquet(path)
+    spark, path = requests.sparkSession, paths.join(store, "answers")
+    catch_up(spark, answers.writeStream.format("parquet").option("path", path), store)
+    return spark.read.schema(answers.schema).parquet(path)

@@ -93,15 +93,20 @@ def maintain_concession_totals(transactions: DataFrame, matches: DataFrame, stor
     The running sums are Spark's own streaming state. A day's match is looked up when they are stored, so a
     rescheduled match takes its day's earlier sales along with the next batch.
     """
-    takings = LayeredTable(transactions.sparkSession, paths.join(store, "totals"), _TAKINGS, lambda rows: rows)
+    spark = transactions.sparkSession
+    takings = LayeredTable(spark, paths.join(store, "totals"), _TAKINGS, lambda rows: rows)
 
     def apply(totals: DataFrame, batch: int) -> None:
-        takings.replace(batch, totals.join(match_days(matches), "match_date", "left"))
+        if batch < takings.next_batch():
+            # These totals are stored already, but Spark's state only advances if they are computed again.
+            totals.write.save(format="noop", mode="append")
+        else:
+            takings.replace(batch, totals.join(match_days(matches), "match_date", "left"))
 
     running = (
         concession_sales(transactions)
         .groupBy("match_date", "famille")
         .agg(F.count("*").alias("n_transactions"), total("montant").alias("montant"))
     )
-    catch_up(running.writeStream.outputMode("complete").foreachBatch(apply), store)
+    catch_up(spark, running.writeStream.outputMode("complete").foreachBatch(apply), store)
     return takings.read()

@@ -9,33 +9,42 @@ from gatetake.schemas import Columns, ddl
 from gatetake.storage import paths
 from gatetake.storage.paths import Location
 
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+PROGRESS = "progress"
 
 
-def _without_age_limit(reader: DataStreamReader) -> DataStreamReader:
-    """By default Spark ignores a file that is a week older than the newest one that it has seen."""
-    return reader.option("maxFileAge", "36500d")
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch_table(spark: SparkSession, folder: Location, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
+def watch_table(
+    spark: SparkSession, folder: Location, columns: Columns, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
-    return _without_age_limit(_reader(spark, files_per_batch)).schema(ddl(columns)).parquet(str(folder))
+    return _reader(spark, files_per_batch).schema(ddl(columns)).parquet(str(folder))
 
 
 def watch_files(spark: SparkSession, root: Location, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """The `file_path` and `content` of the non-empty files that land under a root. Each path is taken once."""
-    reader = _without_age_limit(_reader(spark, files_per_batch)).format("binaryFile")
+    reader = _reader(spark, files_per_batch).format("binaryFile")
     files = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     return files.load(paths.join(root, pattern)).selectExpr("path AS file_path", "content")
 
 
-def catch_up(writer: DataStreamWriter, store: Location) -> None:
+def is_streamed(spark: SparkSession, store: Location) -> bool:
+    """Whether a store belongs to a stream, whose batch numbers no other writer may use."""
+    return paths.exists(spark, paths.join(store, PROGRESS))
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, store: Location) -> None:
     """Process everything that has landed since the last run with this store, and then stop."""
-    query = writer.option("checkpointLocation", paths.join(store, "progress")).trigger(availableNow=True).start()
+    if paths.children(spark, store) and not is_streamed(spark, store):
+        raise ValueError(f"{store} holds tables but no progress, so new batches would be mistaken for replays")
+    paths.write_text(spark, paths.join(store, PROGRESS, "_started"), "")
+    query = writer.option("checkpointLocation", paths.join(store, PROGRESS)).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, store: Location, apply: Callable[[DataFrame, int], None]) -> None:
-    catch_up(stream.writeStream.foreachBatch(apply), store)
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(apply), store)

@@ -1,4 +1,7 @@
-"""The five facts. Exported records come in as their latest versions, till rows as they were staged."""
+"""The five facts.
+
+Dates are parsed before the latest versions are chosen, so that the shuffles carry days and not text.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,33 +10,31 @@ from gatetake.functions.dates import shop_date, utc_date
 from gatetake.functions.money import comma_amount
 from gatetake.functions.text import blank_to_null
 from gatetake.operators.joins import lookup
+from gatetake.operators.versions import latest_version
 from gatetake.warehouse.dimensions import known_customers, match_days
 
-# All that the star needs of an order.
-ORDER_COLUMNS = ("order_id", "ext_id", "customer_id", "creation_date")
-
 
 def not_cancelled(rows: DataFrame) -> DataFrame:
     """The rows whose `is_cancelled` is false. A missing flag counts as cancelled."""
     return rows.where(~F.col("is_cancelled"))
 
 
-def _with_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    placed = orders.select(
-        "order_id", blank_to_null("ext_id").alias("ext_id"), utc_date("creation_date").alias("order_date")
-    )
-    return lookup(rows, placed, "order_id")
+def current_orders(order_versions: DataFrame) -> DataFrame:
+    """All that the star needs of each order's latest version: its customer and its date."""
+    parsed = order_versions.withColumns({"ext_id": blank_to_null("ext_id"), "order_date": utc_date("creation_date")})
+    return latest_version(parsed, "order_id").select("order_id", "ext_id", "customer_id", "order_date")
 
 
-def live_tickets(tickets: DataFrame, products: DataFrame) -> DataFrame:
-    """The tickets of products that are not cancelled. Ticket and order statuses play no part."""
-    live = lookup(tickets, not_cancelled(products).select("order_product_id"), "order_product_id", how="left_semi")
-    return live.withColumn("ticket_date", utc_date("creation_date"))
+def live_tickets(ticket_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """The latest tickets whose latest product is not cancelled. Ticket and order statuses play no part."""
+    tickets = latest_version(ticket_versions.withColumn("ticket_date", utc_date("creation_date")), "ticket_id")
+    products = not_cancelled(latest_version(product_versions, "order_product_id"))
+    return lookup(tickets, products, "order_product_id", how="left_semi")
 
 
 def fact_billetterie(tickets: DataFrame, orders: DataFrame) -> DataFrame:
-    """The `live_tickets` with their buyer. A ticket whose order is unknown stays, as anonymous."""
-    return _with_order(tickets, orders).select(
+    """The `live_tickets` with their buyer in `current_orders`. A ticket whose order is unknown stays, as anonymous."""
+    return lookup(tickets, orders, "order_id").select(
         "ticket_id", "order_id", "order_product_id", "session_id", "ext_id", "category_id", "amount", "ticket_date"
     )
 
@@ -98,20 +99,21 @@ def fact_boutique(lines: DataFrame, ticket_fact: DataFrame) -> DataFrame:
     )
 
 
-def fact_commandes(charges: DataFrame, orders: DataFrame) -> DataFrame:
-    """Delivery charges with the customer and date of their order, whatever was cancelled."""
-    return _with_order(charges, orders).select(
+def fact_commandes(charge_versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The latest delivery charges with the customer and date of their order, whatever was cancelled."""
+    return lookup(latest_version(charge_versions, "charge_id"), orders, "order_id").select(
         "charge_id", "order_id", "ext_id", "delivery_mode_id", "amount", "order_date"
     )
 
 
-def successful_payments(payments: DataFrame) -> DataFrame:
-    """Payments with their date. On a payment, `is_cancelled` marks a failed attempt."""
-    return not_cancelled(payments).withColumn("payment_date", utc_date("payment_time"))
+def successful_payments(payment_versions: DataFrame) -> DataFrame:
+    """The latest payments that went through, with their date. Here `is_cancelled` marks a failed attempt."""
+    dated = payment_versions.withColumn("payment_date", utc_date("payment_time"))
+    return not_cancelled(latest_version(dated, "payment_id"))
 
 
 def fact_paiements(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """The `successful_payments` with their customer."""
-    return _with_order(payments, orders).select(
+    return lookup(payments, orders, "order_id").select(
         "payment_id", "order_id", "ext_id", "payment_type_id", "amount", "payment_date"
     )

@@ -46,7 +46,7 @@ class DerivedStar:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.staging.latest(schemas.ORDERS).select(*facts.ORDER_COLUMNS)
+        return facts.current_orders(self.staging.rows(schemas.ORDERS))
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -71,7 +71,7 @@ class DerivedStar:
 
     @cached_property
     def live_tickets(self) -> DataFrame:
-        return facts.live_tickets(self.staging.latest(schemas.TICKETS), self.staging.latest(schemas.PRODUCTS))
+        return facts.live_tickets(self.staging.rows(schemas.TICKETS), self.staging.rows(schemas.PRODUCTS))
 
     @cached_property
     def fact_billetterie(self) -> DataFrame:
@@ -95,11 +95,11 @@ class DerivedStar:
 
     @cached_property
     def fact_commandes(self) -> DataFrame:
-        return facts.fact_commandes(self.staging.latest(schemas.CHARGES), self.orders)
+        return facts.fact_commandes(self.staging.rows(schemas.CHARGES), self.orders)
 
     @cached_property
     def successful_payments(self) -> DataFrame:
-        return facts.successful_payments(self.staging.latest(schemas.PAYMENTS))
+        return facts.successful_payments(self.staging.rows(schemas.PAYMENTS))
 
     @cached_property
     def fact_paiements(self) -> DataFrame:

@@ -12,9 +12,9 @@ import pytest
 from gatetake import schemas
 from gatetake.plans.queries import stage_exports
 from gatetake.plans.stage import AMOUNT_COLUMNS
+from gatetake.sources.blocks import csv_blocks
 from gatetake.sources.trees import FolderTree
 from gatetake.staging import queries
-from gatetake.staging.blocks import csv_blocks
 from gatetake.staging.tills import read_till
 from tests.support import plain_files
 from tests.support.compare import assert_rows, final_plan
@@ -45,7 +45,7 @@ AWKWARD_EXPORTS = [
     json.dumps({"orders": [ORDER], "included": [1]}),
     json.dumps({"included": INCLUDED}),
     json.dumps([ORDER]),
-    "﻿" + SOUND,
+    "\ufeff" + SOUND,
     *(SOUND + tail for tail in ("\n-- end --", "}", "]", ",", ",{}", SOUND)),
     *("{}", "null", "5", '"[]"', " ", '{"orders": null}', '{"orders": {}}', '{"orders": ""}', '{"orders": []}'),
     "{'orders': [{'order_id': 1}]}",
@@ -190,7 +190,7 @@ def test_till_files_cut_into_blocks_give_the_same_rows(spark, tmp_path, block_by
         csv.writer(text).writerow([fields[0], number, fields[1]])
         text.write(chance.choice(["", "", "\n", 'a stray 7" quote,x\n']))
     files = {path: content for path, content in AWKWARD_FILES.items() if content is not None and "csv" in path}
-    files["fb_transactions/long.csv"] = f'﻿"famille",transaction_id,ext_id\n{text.getvalue()}'.encode()
+    files["fb_transactions/long.csv"] = f'\ufeff"famille",transaction_id,ext_id\n{text.getvalue()}'.encode()
     tree = FolderTree(spark, write_folder(tmp_path, files))
     assert_rows(read_till(tree, schemas.CONCESSIONS, block_bytes), values(plain_files.till_rows(files, schemas.CONCESSIONS)))
     assert (csv_blocks(tree, "*/long.csv", ",", block_bytes).count() > 50) == (block_bytes < 100)
