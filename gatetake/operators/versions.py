@@ -21,9 +21,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc("source_file"), F.asc("pos")]
+
+
 def latest_version(rows: DataFrame, *keys: str) -> DataFrame:
     """The latest version of each id."""
-    return first_per_key(rows, keys, [F.desc("source_file"), F.asc("pos")])
+    return first_per_key(rows, keys, _latest_first())
 
 
 def latest_of(columns: Sequence[str], where: Column | None = None) -> Column:
@@ -42,11 +46,23 @@ def latest_with_count(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _both(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
+
+
 def transitions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Per id, its latest version `before` the incoming rows (null for a new id) and `after` them."""
     others = [name for name in stored.columns if name != key]
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
-    return both.groupBy(key).agg(
-        latest_of(others, where=F.col("_stored")).alias("before"),
-        latest_of(others).alias("after"),
-    )
+    before, after = latest_of(others, where=F.col("_stored")), latest_of(others)
+    return _both(stored, incoming).groupBy(key).agg(before.alias("before"), after.alias("after"))
+
+
+def merged(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The latest version of each id with its `action`: `inserted`, `updated` or `kept`.
+
+    Both sides must hold only a few rows per id, as stored tables do.
+    """
+    was_stored = F.bool_or("_stored").over(Window.partitionBy(key))
+    action = F.when(F.col("_stored"), "kept").when(was_stored, "updated").otherwise("inserted")
+    labelled = _both(stored, incoming).withColumn("action", action)
+    return first_per_key(labelled, [key], [*_latest_first(), F.desc("_stored")]).drop("_stored")

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gatetake.parallel import run_together
 from gatetake.reports.matches import spreadsheet_values
@@ -21,17 +20,18 @@ def export_spreadsheets(star: Star, folder: Location) -> dict[str, DataFrame]:
     """
     matches = star.dim_matchs
     revenue = spreadsheet_values(match_revenue(matches, star.live_tickets, star.fact_buvette))
-    in_utc = {name: F.convert_timezone(None, F.lit("UTC"), name) for name in ("start_at", "end_at")}
     sheets = {
-        "revenu_par_match": (revenue, ["date", "match_id"]),
-        "dim_matchs": (matches.withColumns(in_utc), ["match_date", "session_id"]),
-        "dim_date": (star.dim_date, ["date"]),
+        "revenu_par_match": partial(write_csv_file, revenue, folder, "revenu_par_match.csv", ["date", "match_id"]),
+        "dim_matchs": partial(write_csv_file, matches, folder, "dim_matchs.csv", ["match_date", "session_id"]),
+        "dim_date": partial(write_csv_file, star.dim_date, folder, "dim_date.csv", ["date"]),
     }
-    writes = {name: partial(write_csv_file, rows, folder, f"{name}.csv", order) for name, (rows, order) in sheets.items()}
-    return run_together(matches.sparkSession, writes)
+    return run_together(star.spark, sheets)
 
 
 def write_snapshot(star: Star, root: Location, suffix: str = ".parquet") -> None:
     """Freeze the tables that match revenue needs, each as `<name><suffix>`."""
-    writes = {name: partial(write_parquet, getattr(star, name), paths.join(root, name + suffix)) for name in REVENUE_TABLES}
-    run_together(star.dim_matchs.sparkSession, writes)
+
+    def write(name: str) -> None:
+        write_parquet(getattr(star, name), paths.join(root, name + suffix))
+
+    run_together(star.spark, {name: partial(write, name) for name in REVENUE_TABLES})

@@ -18,7 +18,7 @@ from gatetake.staging.records import ExportRecords
 from gatetake.staging.tills import read_till, till_pattern
 from gatetake.storage import paths
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import conform, write_csv, write_parquet
+from gatetake.storage.tables import conform, write_csv, write_parquet, write_problems
 
 # The staging tables that hold money, each with the column that its control total sums.
 AMOUNT_COLUMNS = {
@@ -52,7 +52,7 @@ def stage(lake: FileTree, staging: Location, as_csv: bool = False) -> dict[str,
         return (write_csv if as_csv else write_parquet)(rows, paths.join(staging, table.name))
 
     set_aside = {"rejected_files": rejected_files(lake, records), "quarantine": records.quarantined()}
-    reports = {name: partial(write_parquet, rows, paths.join(staging, name)) for name, rows in set_aside.items()}
+    reports = {name: partial(write_problems, rows, paths.join(staging, name)) for name, rows in set_aside.items()}
     tables = {table.name: partial(write, table) for table in (*EXPORT_TABLES, *TILL_TABLES)}
     written = run_together(lake.spark, {**tables, **reports})
     return {name: written[name] for name in tables}

@@ -10,6 +10,8 @@ SETTINGS = {
     # Adaptive execution splits the join partitions of hot keys and broadcasts sides it measures as small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting whenever every measured partition of one side fits.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from gatetake.schemas import INTEGER, TEXT
 from gatetake.sources.registry import Source
-from gatetake.sources.trees import FileTree, Opener
+from gatetake.sources.trees import FileTree, FolderTree, Opener
 from gatetake.storage.folders import fingerprint
 
-# An archive is divided among tasks in shares of about this size.
+# An archive in a folder is divided among tasks in shares of about this size.
 SHARE_BYTES = 32 << 20
 
 # What damaged, encrypted or exotically compressed data makes the standard library raise.
@@ -78,10 +78,12 @@ def archive_members(tree: FileTree, sources: Sequence[Source], share_bytes: int
         except READ_ERRORS as error:
             yield {**origin, "error": repr(error)}
 
+    # A packed archive is one cell that a single task has to read anyway. Dividing it would only copy it.
+    n_shares = F.ceil(F.col("size_bytes") / share_bytes) if isinstance(tree, FolderTree) else F.lit(1)
     shares = (
         tree.find(*{source.pattern for source in sources})
         .withColumn("selected", F.array(*(source.selects() for source in sources)))
-        .withColumn("shares", F.greatest(F.ceil(F.col("size_bytes") / share_bytes), F.lit(1)).cast("int"))
+        .withColumn("shares", F.greatest(n_shares, F.lit(1)).cast("int"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     )
     namesakes = Window.partitionBy("file_path", "source", "file_name")

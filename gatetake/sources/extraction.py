@@ -16,12 +16,11 @@ from gatetake.sources.endpoints import fetch, snapshots
 from gatetake.sources.registry import Source, with_source
 from gatetake.sources.trees import FileTree, PackedTree
 from gatetake.storage.scratch import materialize_measured
-from gatetake.storage.tables import conform
+from gatetake.storage.tables import conform, warn_about
 
 log = logging.getLogger(__name__)
 
 SOURCE_TYPES = ("zip", "path", "api")
-FAILURES = ("unreadable", "corrupt", "collision", "skipped")
 
 # `file_path` is the archive, file or endpoint. `member` and `share` locate a file inside an archive.
 INVENTORY = {
@@ -39,6 +38,10 @@ INVENTORY = {
 }
 
 
+def _failures(inventory: DataFrame) -> DataFrame:
+    return inventory.where("status <> 'ok'").select("source", "file_path", "member", "status", "error")
+
+
 @dataclass(frozen=True)
 class Extraction:
     """An inventory of files, and the trees and patterns that hold their bytes, which are never shuffled."""
@@ -53,7 +56,7 @@ class Extraction:
 
     @property
     def failures(self) -> DataFrame:
-        return self.inventory.where("status <> 'ok'").select("source", "file_path", "member", "status", "error")
+        return _failures(self.inventory)
 
     def totals(self) -> DataFrame:
         """Delivered files and their inflated bytes per source, also without any, and for `all` together."""
@@ -86,20 +89,13 @@ def _store_and_report(inventory: DataFrame, sources: Sequence[Source]) -> DataFr
     def found(source: Source) -> Column:
         return F.count_if((F.col("source_type") == source.type) & (F.col("source") == source.name))
 
-    def failed(status: str) -> Column:
-        description = F.when(F.col("status") == status, F.concat_ws(": ", "file_path", "member", "error"))
-        return F.struct(F.count(description).alias("n"), F.min(description).alias("example")).alias(status)
-
-    stored, seen = materialize_measured(
-        inventory, "inventory", F.array(*map(found, sources)).alias("found"), *map(failed, FAILURES)
-    )
+    n_failed = F.count_if(F.col("status") != "ok").alias("n_failed")
+    stored, seen = materialize_measured(inventory, "inventory", F.array(*map(found, sources)).alias("found"), n_failed)
     for source, n_found in zip(sources, seen["found"], strict=True):
         if not n_found:
             wanted = f"{source.members} in {source.pattern}" if source.type == "zip" else source.pattern
             log.warning("source %s: nothing matches %s", source.name, wanted)
-    for status in FAILURES:
-        if seen[status].n:
-            log.warning("%d files left out as %s, such as %s", seen[status].n, status, seen[status].example)
+    warn_about(_failures(stored), seen["n_failed"], "files that cannot be delivered")
     return stored
 
 

@@ -21,7 +21,7 @@ from gatetake.storage import paths
 from gatetake.storage.folders import DRAFT_SUFFIX, Folder, fingerprint
 from gatetake.storage.paths import Location
 from gatetake.storage.scratch import materialize_measured
-from gatetake.storage.tables import conform
+from gatetake.storage.tables import conform, warn_about
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +91,8 @@ def land(extraction: Extraction, lake_root: Location) -> DataFrame:
         "landed",
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
     )
-    summary = ", ".join(f"{counts[outcome]} {outcome}" for outcome in OUTCOMES)
-    log.log(logging.WARNING if counts["unwritable"] else logging.INFO, "files for %s: %s", lake_root, summary)
+    log.info("files for %s: %s", lake_root, ", ".join(f"{counts[outcome]} {outcome}" for outcome in OUTCOMES))
+    warn_about(landed.where("outcome = 'unwritable'"), counts["unwritable"], "files that cannot be written")
     return landed
 
 

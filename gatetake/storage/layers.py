@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetake.operators.versions import latest_version, transitions
+from gatetake.operators.versions import latest_version, merged
 from gatetake.schemas import Columns, ddl
 from gatetake.storage import paths
 from gatetake.storage.paths import Location
@@ -119,8 +119,4 @@ class LatestTable(LayeredTable):
         """
         batch = self.next_batch()
         incoming = self.add(batch, rows)
-        action = (
-            F.when(F.isnull("before"), "inserted").when(F.col("before") != F.col("after"), "updated").otherwise("kept")
-        )
-        changes = transitions(self.unfolded(before=batch), incoming, self.key)
-        return changes.select(self.key, "after.*", action.alias("action"))
+        return merged(self.unfolded(before=batch), incoming, self.key)

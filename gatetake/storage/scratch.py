@@ -4,7 +4,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from gatetake.storage import paths
 
@@ -48,8 +47,3 @@ def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tupl
     """`materialize`, with aggregates that are taken during the write instead of in a second pass."""
     observation = Observation()
     return materialize(rows.observe(observation, *measures), label), observation.get
-
-
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, label, F.count("*").alias("n_rows"))
-    return stored, measured["n_rows"]

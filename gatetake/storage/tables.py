@@ -14,6 +14,7 @@ from gatetake.storage.scratch import scratch_path
 log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\ufeff"
+LOGGED_EXAMPLES = 10
 
 # Quotes are doubled, as spreadsheets expect, and backslashes and outer spaces are ordinary characters.
 _CSV_DIALECT = {
@@ -24,8 +25,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
 }
 
 
@@ -47,16 +48,23 @@ def read_table(spark: SparkSession, root: Location, *names: str, columns: Column
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the given columns, in order: others are dropped and missing ones are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in columns.items())
-    )
+    present = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) `{name}`" for name, kind in columns.items()))
 
 
-def _replace(rows: DataFrame, path: Location, file_format: str, **options) -> None:
+def warn_about(rows: DataFrame, count: int, what: str) -> None:
+    """Log how many stored rows stand for a problem, and the first few of them."""
+    if count:
+        examples = (" ".join(str(value) for value in row if value is not None) for row in rows.take(LOGGED_EXAMPLES))
+        log.warning("%s: %d, including %s", what, count, "; ".join(examples))
+
+
+def _replace(rows: DataFrame, path: Location, file_format: str, **options) -> int:
     written = Observation()
-    rows.observe(written, F.count("*").alias("n_rows")).write.save(str(path), file_format, "overwrite", **options)
-    log.info("wrote %d rows to %s", written.get["n_rows"], path)
+    rows.observe(written, F.expr("count(*) AS n_rows")).write.save(str(path), file_format, "overwrite", **options)
+    n_rows = written.get["n_rows"]
+    log.info("wrote %d rows to %s", n_rows, path)
+    return n_rows
 
 
 def write_parquet(rows: DataFrame, path: Location) -> DataFrame:
@@ -65,11 +73,21 @@ def write_parquet(rows: DataFrame, path: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def write_problems(rows: DataFrame, path: Location) -> None:
+    """Replace a table of things that were set aside, and warn if there are any.
+
+    A column `raw_values` may hold personal data, and is kept out of the log.
+    """
+    count = _replace(rows, path, "parquet")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    warn_about(stored.drop("raw_values"), count, f"set aside in {path}")
+
+
 def write_csv(rows: DataFrame, path: Location, columns: Columns | None = None) -> DataFrame:
     """Replace a folder of CSV parts, log its row count and return it as stored.
 
     Each part is comma-separated UTF-8 with a byte-order mark and a header, also when there are no rows.
-    CSV cannot tell empty text from null; every other value comes back as it was.
+    Empty text comes back as null and instants as whole milliseconds; every other value as it was.
     """
     columns = columns or dict(rows.dtypes)
     first = next(iter(columns))

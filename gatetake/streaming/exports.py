@@ -10,7 +10,7 @@ from gatetake.staging.records import ExportRecords
 from gatetake.storage import paths
 from gatetake.storage.layers import LatestTable
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import write_parquet
+from gatetake.storage.tables import write_problems
 from gatetake.streaming.runner import for_each_batch
 
 
@@ -31,7 +31,7 @@ def fold_exports(exports: DataFrame, store: Location) -> dict[str, DataFrame]:
         records = ExportRecords.parse(files, TRANSACTION_TABLES).stored()
         writes = {table.name: partial(stored[table.name].add, batch, records.rows(table)) for table in TRANSACTION_TABLES}
         for name, rows in {"quarantine": records.quarantined(), "rejected_files": records.rejected_files()}.items():
-            writes[name] = partial(write_parquet, rows, paths.join(store, name, f"batch={batch}"))
+            writes[name] = partial(write_problems, rows, paths.join(store, name, f"batch={batch}"))
         run_together(spark, writes)
 
     for_each_batch(exports, store, apply)

@@ -14,6 +14,7 @@ from gatetake.schemas import INTEGER, MONEY_TOTAL, PRODUCTS, TEXT, TICKETS
 from gatetake.storage import paths
 from gatetake.storage.layers import LatestTable, LayeredTable
 from gatetake.storage.paths import Location
+from gatetake.storage.scratch import materialize
 from gatetake.streaming.runner import catch_up, for_each_batch
 from gatetake.warehouse.dimensions import match_days
 from gatetake.warehouse.facts import concession_sales
@@ -31,7 +32,8 @@ _TAKINGS = {
 
 
 def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("session_id").agg(*(F.sum(name).alias(name) for name in list(_REVENUE)[1:]))
+    sums = (F.sum(name).alias(name) for name in _REVENUE if name != "session_id")
+    return entries.groupBy("session_id").agg(*sums).where("n_live > 0")
 
 
 def revenue_entries(
@@ -44,11 +46,12 @@ def revenue_entries(
     """
     of_new_products = lookup(old_tickets, new_products, "order_product_id", how="left_semi")
     touched = union_all([new_tickets, of_new_products]).select("ticket_id")
-    tickets = (
+    tickets = materialize(
         transitions(having_key(old_tickets, touched, "ticket_id"), new_tickets, "ticket_id")
         .selectExpr("ticket_id", "stack(2, -1, before, 1, after) AS (sign, version)")
         .select("ticket_id", "sign", "version.*")
-        .dropna(subset=["session_id", "order_product_id"])
+        .dropna(subset=["session_id", "order_product_id"]),
+        "touched-tickets",
     )
     needed = tickets.select("order_product_id").distinct()
     products = transitions(having_key(old_products, needed, "order_product_id"), new_products, "order_product_id")
@@ -80,11 +83,12 @@ def maintain_ticket_revenue(ticket_stream: DataFrame, product_stream: DataFrame,
         upserts = {kind: partial(table.add, batch, rows.where(rows.kind == kind)) for kind, table in versions.items()}
         new = run_together(spark, upserts)
         old = {kind: table.unfolded(before=batch) for kind, table in versions.items()}
-        revenue.add(batch, revenue_entries(old["tickets"], new["tickets"], old["products"], new["products"]))
+        entries = revenue_entries(old["tickets"], new["tickets"], old["products"], new["products"])
+        revenue.replace(batch, revenue.read(before=batch).unionByName(entries))
 
     streams = {"tickets": ticket_stream.select(*_TICKET), "products": product_stream.select(*_PRODUCT)}
     for_each_batch(stack(streams, "kind"), store, apply)
-    return revenue.read().where("n_live > 0").drop("n_live")
+    return revenue.read().drop("n_live")
 
 
 def maintain_concession_totals(transactions: DataFrame, matches: DataFrame, store: Location) -> DataFrame:

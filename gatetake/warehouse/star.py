@@ -42,6 +42,7 @@ class DerivedStar:
     """
 
     def __init__(self, staging: Staging):
+        self.spark = staging.spark
         self.staging = staging
 
     @cached_property
@@ -67,7 +68,7 @@ class DerivedStar:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.dim_date(self.staging.spark)
+        return dimensions.dim_date(self.spark)
 
     @cached_property
     def live_tickets(self) -> DataFrame:

@@ -108,9 +108,9 @@ def test_damaged_and_colliding_members_are_flagged(make_tree, caplog):
     assert "boutique_ventes_avoirs: nothing matches" in caplog.text
 
 
-def test_an_archive_divided_among_tasks_gives_the_same_files(make_tree, tmp_path):
+def test_an_archive_divided_among_tasks_gives_the_same_files(spark, make_tree, tmp_path):
     tree = make_tree(DROP)
-    divided = extract(tree, DELIVERY_SOURCES, share_bytes=40)
+    divided = extract(FolderTree(spark, write_folder(tmp_path / "drop", DROP)), DELIVERY_SOURCES, share_bytes=40)
     assert divided.inventory.select("share").distinct().count() > 5
     assert_rows(divided.inventory.drop("share"), rows_of(extract(tree, DELIVERY_SOURCES).inventory.drop("share")))
     land(divided, tmp_path / "lake")
