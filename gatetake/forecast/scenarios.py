@@ -36,11 +36,11 @@ def answer_requests(requests: DataFrame, model: RevenueModel) -> DataFrame:
         "delta": predicted - F.col("last.revenu_total"),
         "mae": F.lit(model.figures.get("mae")).cast("double"),
     }
-    is_ok = F.col("status") == "ok"
+    if_ok = [F.when(F.col("status") == "ok", value).alias(name) for name, value in answer.items()]
     return (
         lookup(requests, defaults, "opponent")
         .withColumns({"status": status, **scenario})
-        .select("request_id", "opponent", "status", *(F.when(is_ok, value).alias(name) for name, value in answer.items()))
+        .select("request_id", "opponent", "status", *if_ok)
     )
 
 

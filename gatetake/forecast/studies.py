@@ -68,7 +68,7 @@ def ticket_prices(tickets: DataFrame, matches: DataFrame, alpha: float = 1.0) ->
     features = dated_with_features(matches).select("session_id", *MATCH_FEATURES.columns)
     priced = lookup(tickets.dropna(subset="amount"), materialize(features, "matches"), "session_id", how="inner")
     priced = materialize(priced.select(*TICKET_FEATURES.columns, "amount"), "prices")
-    terms = materialize(Ridge(priced, TICKET_FEATURES, "amount", alphas=[alpha]).path(), "terms")
+    terms = Ridge(priced, TICKET_FEATURES, "amount", alphas=[alpha]).path()
     error = F.col("amount") - LinearModel.from_terms(TICKET_FEATURES, terms).predict()
     figures = priced.agg(F.count("*").cast("double").alias("n_tickets"), F.avg(F.abs(error)).alias("mae"))
     coefficients = terms.where("NOT is_baseline").selectExpr("term", "coefficient AS value")

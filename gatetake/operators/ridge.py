@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from gatetake.operators.encoding import INTERCEPT, MAX_TERMS, Features, level_rank
 from gatetake.operators.joins import lookup
 from gatetake.schemas import ddl
-from gatetake.storage.scratch import materialize_measured
+from gatetake.storage.scratch import materialize, materialize_measured
 
 # The candidate penalties: thirty values from 0.01 to 1000, evenly spaced on a log scale.
 ALPHAS = tuple(10 ** (-2 + 5 * index / 29) for index in range(30))
 
+# The relative difference below which two results count as equal.
+NOISE = 1e-11
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -72,12 +75,13 @@ def in_alpha_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("alpha_index", value.alias("value"))))["value"]
 
 
-def best_alpha_index(errors: Column, n_rows: Column, mean_square: Column) -> Column:
-    """The place of the least mean squared error, and the first of those that only arithmetic noise separates.
+def best_alpha_index(errors: Column, n_rows: Column, scale: Column) -> Column:
+    """The place of the least squared error, and the first of those that only arithmetic noise separates.
 
-    Two rows predict each other whatever the penalty, so with two rows all penalties tie.
+    `scale` is the size of the values that the errors were computed from. Two rows predict each other whatever
+    the penalty, so with two rows all penalties tie.
     """
-    threshold = F.array_min(errors) * (1 + 1e-11) + mean_square * 1e-22
+    threshold = F.array_min(errors) * (1 + NOISE) + F.pow(scale * NOISE, 2)
     first = F.array_position(F.transform(errors, lambda error: error <= threshold), True) - 1
     return F.when(n_rows > 2, first).otherwise(0).cast("int")
 
@@ -129,6 +133,7 @@ class Ridge:
         return (
             self._products.groupBy(*self._keys, "other", "term", "factor", "level", "level_number")
             .agg(F.expr("sum(n * product) AS xx"), F.expr("sum(n * product * mean) AS xy"))
+            .repartition(*self._keys)
             .withColumn("rank", level_rank(*self._keys))
             .drop("level_number")
         )
@@ -146,11 +151,11 @@ class Ridge:
             return entries.assign(inverses=list(np.transpose(inverses)), coefficients=list(coefficients))
 
         columns = {**dict(self.equations.dtypes), "inverses": "array<double>", "coefficients": "array<double>"}
-        return self.equations.groupBy(*self._keys).applyInPandas(solve, ddl(columns))
+        return materialize(self.equations.groupBy(*self._keys).applyInPandas(solve, ddl(columns)), "solved")
 
-    def alpha(self, index: str = "alpha_index") -> Column:
-        """The penalty at an index."""
-        return F.expr(f"array({', '.join(f'{alpha!r}D' for alpha in self.alphas)})[{index}] AS alpha")
+    def alpha(self) -> Column:
+        """The penalty at a row's `alpha_index`."""
+        return F.expr(f"array({', '.join(f'{alpha!r}D' for alpha in self.alphas)})[alpha_index] AS alpha")
 
     def path(self) -> DataFrame:
         """The coefficient of every term at every penalty."""
@@ -182,13 +187,13 @@ class Ridge:
             .groupBy(*self._keys, "alpha_index")
             .agg(
                 F.expr("sum(try_divide(scatter + n * pow(mean - fitted, 2), pow(1 - leverage, 2))) / sum(n) AS error"),
-                F.expr("sum(n * mean * mean) / sum(n) AS mean_square"),
+                F.expr("sum(n * mean) / sum(n) AS scale"),
                 F.sum("n").alias("n_rows"),
             )
             .where("n_rows >= 2")
             .groupBy(*self._keys, "n_rows")
-            .agg(in_alpha_order(F.col("error")).alias("errors"), F.max("mean_square").alias("mean_square"))
-            .withColumn("best", best_alpha_index(F.col("errors"), F.col("n_rows"), F.col("mean_square")))
+            .agg(in_alpha_order(F.col("error")).alias("errors"), F.max("scale").alias("scale"))
+            .withColumn("best", best_alpha_index(F.col("errors"), F.col("n_rows"), F.col("scale")))
         )
         return per_model.select("*", F.posexplode("errors").alias("alpha_index", "loo_mse")).select(
             *self._keys, "alpha_index", self.alpha(), "loo_mse", F.expr("alpha_index = best AS is_best"), "n_rows"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gatetake.operators.frames import stack
 from gatetake.operators.joins import lookup
-from gatetake.operators.ridge import NormalEquations, Ridge, best_alpha_index, in_alpha_order
+from gatetake.operators.ridge import NOISE, NormalEquations, Ridge, best_alpha_index, in_alpha_order
 
 TILE_CELLS = 1024
 
@@ -121,15 +121,15 @@ def held_out_predictions(ridge: Ridge, rows: DataFrame, tile_cells: int = TILE_C
     """
     cell = F.to_json(F.struct(*ridge.features.columns, "magnitude")).alias("cell")
     placed = rows.select("*", ridge.magnitude, ridge.target.alias("actual")).select("*", cell)
-    # Where the parts cancel down to their rounding noise, the other rows are fitted exactly.
+    # Where the parts cancel down to arithmetic noise, the other rows are fitted exactly.
     error = "f.c0 + d * (f.c1 + d * f.c2)"
-    errors = F.expr(f"transform(folds, f -> if({error} > 1e-11 * f.c0, {error}, 0))")
-    n_others = ridge.n_rows - 1
+    errors = F.expr(f"transform(folds, f -> if({error} > {NOISE} * f.c0, {error}, 0))")
+    best = best_alpha_index(F.col("errors"), F.lit(ridge.n_rows - 1), scale=F.expr("folds[0].m0"))
     return (
         lookup(placed, _quadratics(ridge, cell, tile_cells), "cell", how="inner")
         .withColumn("d", F.col("actual") - ridge.offset - F.col("mean"))
         .withColumn("errors", errors)
-        .withColumn("alpha_index", best_alpha_index(F.col("errors"), F.lit(n_others), F.pow(F.expr("folds[0].m0"), 2)))
+        .withColumn("alpha_index", best)
         .withColumn("predicted", F.expr("actual - folds[alpha_index].m0 - folds[alpha_index].m1 * d"))
         .select(*rows.columns, ridge.alpha(), "predicted")
     )

@@ -1,10 +1,10 @@
 """Extraction: one inventory of everything that the declared sources deliver."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetake import web
@@ -44,11 +44,11 @@ def _failures(inventory: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Extraction:
-    """An inventory of files, and the trees and patterns that hold their bytes, which are never shuffled."""
+    """An inventory of files without their bytes, and for each tree the sources whose bytes it holds."""
 
     sources: Sequence[Source]
     inventory: DataFrame
-    holders: Sequence[tuple[FileTree, Sequence[str]]]
+    holders: Mapping[FileTree, Sequence[Source]]
 
     @property
     def delivered(self) -> DataFrame:
@@ -86,11 +86,9 @@ def _loose_files(tree: FileTree, sources: Sequence[Source]) -> DataFrame:
 
 
 def _store_and_report(inventory: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    def found(source: Source) -> Column:
-        return F.count_if((F.col("source_type") == source.type) & (F.col("source") == source.name))
-
+    found = F.array(*(F.count_if(source.owns()) for source in sources)).alias("found")
     n_failed = F.count_if(F.col("status") != "ok").alias("n_failed")
-    stored, seen = materialize_measured(inventory, "inventory", F.array(*map(found, sources)).alias("found"), n_failed)
+    stored, seen = materialize_measured(inventory, "inventory", found, n_failed)
     for source, n_found in zip(sources, seen["found"], strict=True):
         if not n_found:
             wanted = f"{source.members} in {source.pattern}" if source.type == "zip" else source.pattern
@@ -114,9 +112,9 @@ def extract(
     in_tree = [source for source in sources if not source.url]
     zipped, loose, recorded = ([source for source in in_tree if source.type == kind] for kind in SOURCE_TYPES)
 
-    parts, holders = [], []
+    parts, holders = [], {}
     if in_tree:
-        holders.append((tree, [source.pattern for source in in_tree]))
+        holders[tree] = in_tree
     if zipped:
         parts.append(("zip", archive_members(tree, zipped, share_bytes)))
     if loose:
@@ -125,7 +123,7 @@ def extract(
         parts.append(("api", snapshots(tree.find(*(source.pattern for source in recorded)), recorded)))
     if live:
         answers = fetch(tree.spark, live, send)
-        holders.append((PackedTree(answers), ["**"]))
+        holders[PackedTree(answers)] = live
         parts.append(("api", snapshots(answers, live)))
 
     typed = [part.withColumn("source_type", F.lit(kind)) for kind, part in parts] or [tree.spark.range(0)]

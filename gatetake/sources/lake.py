@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import or_
 from typing import BinaryIO
 from zipfile import ZipFile
 
@@ -77,15 +78,16 @@ def land(extraction: Extraction, lake_root: Location) -> DataFrame:
     """
     spark = extraction.inventory.sparkSession
     land_share = partial(_land_share, Folder(paths.qualified(spark, lake_root)))
-    shares = (
-        first_per_key(extraction.delivered, _NAME, [F.desc(column) for column in _ARRIVAL])
-        .groupBy("file_path", "share")
-        .agg(F.collect_list(F.struct(*_NAME, "member", "size_bytes", "sha256")).alias("files"))
-    )
-    parts = [
-        tree.visit(tree.find(*patterns).join(shares, "file_path"), land_share, _LANDED)
-        for tree, patterns in extraction.holders
-    ]
+    last_deliveries = first_per_key(extraction.delivered, _NAME, [F.desc(column) for column in _ARRIVAL])
+    parts = []
+    for tree, sources in extraction.holders.items():
+        shares = (
+            last_deliveries.where(reduce(or_, (source.owns() for source in sources)))
+            .groupBy("file_path", "share")
+            .agg(F.collect_list(F.struct(*_NAME, "member", "size_bytes", "sha256")).alias("files"))
+        )
+        patterns = {source.pattern or "**" for source in sources}
+        parts.append(tree.visit(tree.locate(shares, *patterns), land_share, _LANDED))
     landed, counts = materialize_measured(
         union_all(parts or [conform(spark.range(0), _LANDED)]),
         "landed",

@@ -41,6 +41,10 @@ class Source:
         """Whether a row's `file_path` belongs to this source."""
         return F.col("file_path") == self.endpoint if self.url else matches_glob("file_path", self.pattern)
 
+    def owns(self) -> Column:
+        """Whether a row of an inventory came from this source."""
+        return (F.col("source_type") == self.type) & (F.col("source") == self.name) & self.selects()
+
 
 # The club's daily deliveries: archives that hold order exports and both till files.
 DELIVERY_SOURCES = (

@@ -50,6 +50,10 @@ class FileTree(ABC):
     def find(self, *patterns: str) -> DataFrame:
         """The matching files, with at least `file_path`, `modified_at` and `size_bytes`."""
 
+    @abstractmethod
+    def locate(self, rows: DataFrame, *patterns: str) -> DataFrame:
+        """Make rows whose `file_path` an earlier `find` gave for these patterns ready for another `visit`."""
+
     @abstractmethod
     def visit(self, files: DataFrame, visitor: Visitor, columns: Columns) -> DataFrame:
         """In tasks, call `visitor(row, open_file)` for rows made from `find`. Opening may raise `OSError`."""
@@ -98,6 +102,9 @@ class PackedTree(FileTree):
         wanted = F.col("file_path").startswith(_common_folder(patterns)) & _matches_any(patterns)
         return spread(self._files.where(wanted)).withColumn("size_bytes", F.octet_length("content").cast(INTEGER))
 
+    def locate(self, rows: DataFrame, *patterns: str) -> DataFrame:
+        return self.find(*patterns).join(rows, "file_path")
+
     def visit(self, files: DataFrame, visitor: Visitor, columns: Columns) -> DataFrame:
         def open_cell(content: bytes | None) -> BinaryIO:
             if content is None:
@@ -124,8 +131,12 @@ class FolderTree(FileTree):
         self._folder = Folder(paths.qualified(spark, root))
 
     def _dealt(self, names: DataFrame) -> DataFrame:
-        """A list of names is tiny next to the work it stands for, so it must not be coalesced by its size."""
-        return names.repartition(self.spark.sparkContext.defaultParallelism)
+        """Spread names over all cores: they are tiny next to the work that they stand for.
+
+        A hash keeps each one in its task even if a lost listing is redone after more files have arrived.
+        """
+        stable = (name for name, kind in names.dtypes if not kind.startswith("array"))
+        return names.repartition(self.spark.sparkContext.defaultParallelism, *stable)
 
     def find(self, *patterns: str) -> DataFrame:
         folder, top = self._folder, _common_folder(patterns)
@@ -143,6 +154,9 @@ class FolderTree(FileTree):
             entries = map_rows(self._dealt(entries), descend, columns)
         return entries.where(F.col("is_file") & _matches_any(patterns)).drop("is_file")
 
+    def locate(self, rows: DataFrame, *patterns: str) -> DataFrame:
+        return rows
+
     def visit(self, files: DataFrame, visitor: Visitor, columns: Columns) -> DataFrame:
         folder = self._folder
         return map_rows(self._dealt(files), lambda row: visitor(row, partial(folder.open, row["file_path"])), columns)

@@ -14,6 +14,10 @@ from gatetake.functions.text import blank_to_null
 from gatetake.schemas import TillTable
 from gatetake.sources.blocks import csv_blocks
 from gatetake.sources.trees import SPAN_BYTES, FileTree, FolderTree
+from gatetake.storage.tables import BYTE_ORDER_MARK
+
+# Quoted text, in which quotes are doubled. If it is never closed, it runs to the end.
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
 
 
 def till_pattern(table: TillTable) -> str:
@@ -21,21 +25,17 @@ def till_pattern(table: TillTable) -> str:
     return f"{table.name}/*.csv"
 
 
-def _field_pattern(delimiter: str) -> str:
-    """An optional quoted part, which may hold anything, and then plain text up to a delimiter or line end."""
-    return rf'(?:"(?:[^"]++|"")*+"?+)?+(?:[^{re.escape(delimiter)}\r\n]++|\r(?!\n))*+'
-
-
 def _records(text: Column, delimiter: str) -> Column:
-    field = _field_pattern(delimiter)
-    record = rf"(?:\A\uFEFF)?+({field}(?:{re.escape(delimiter)}{field})*+)(?:\r?\n|\z)"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
+    """The records that are not blank. They end at LF or CRLF, except inside a field that starts with a quote."""
+    record = rf'(?:[^"\r\n]++|(?<![^{re.escape(delimiter)}\n]){_QUOTED}|"|\r(?!\n))++'
+    return F.regexp_extract_all(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), F.lit(record), 0)
 
 
 def _fields(record: Column, delimiter: str) -> Column:
+    """A record's fields, with their quotes still on."""
     separator = re.escape(delimiter)
-    each_field = F.lit(f"{separator}({_field_pattern(delimiter)})")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), record), each_field, 1)
+    field = F.lit(f"{separator}((?:{_QUOTED})?+[^{separator}]*+)")
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), record), field, 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, separator))
 
 

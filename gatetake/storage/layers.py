@@ -5,7 +5,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatetake.operators.versions import latest_version, merged
 from gatetake.schemas import Columns, ddl

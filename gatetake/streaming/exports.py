@@ -29,7 +29,9 @@ def fold_exports(exports: DataFrame, store: Location) -> dict[str, DataFrame]:
 
     def apply(files: DataFrame, batch: int) -> None:
         records = ExportRecords.parse(files, TRANSACTION_TABLES).stored()
-        writes = {table.name: partial(stored[table.name].add, batch, records.rows(table)) for table in TRANSACTION_TABLES}
+        writes = {}
+        for table in TRANSACTION_TABLES:
+            writes[table.name] = partial(stored[table.name].add, batch, records.rows(table))
         for name, rows in {"quarantine": records.quarantined(), "rejected_files": records.rejected_files()}.items():
             writes[name] = partial(write_problems, rows, paths.join(store, name, f"batch={batch}"))
         run_together(spark, writes)

@@ -47,9 +47,10 @@ def concession_sales(transactions: DataFrame) -> DataFrame:
 def fact_buvette(sales: DataFrame, matches: DataFrame) -> DataFrame:
     """The `concession_sales` with the match of their date, because the tills' own match codes name no session.
 
-    A date with several matches is given to none of them, so that no sale counts twice.
+    A date with several matches is given to none of them, so that no sale counts twice. There is one row per
+    match day to look up, which is always small enough for Spark to broadcast.
     """
-    return lookup(sales, match_days(matches), "match_date").select(
+    return sales.join(match_days(matches), "match_date", "left").select(
         "transaction_id",
         "session_id",
         "ext_id",

@@ -110,7 +110,9 @@ def _typed(value, kind: str):
     if kind == schemas.TEXT:
         return value
     try:
-        return int(str(value)) if kind == schemas.INTEGER else Decimal(str(value)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        if kind == schemas.INTEGER:
+            return int(str(value))
+        return Decimal(str(value)).quantize(Decimal("0.01"), ROUND_HALF_UP)
     except (ValueError, ArithmeticError):
         return _BAD
 
@@ -128,7 +130,8 @@ def flatten(lake: dict, table: schemas.ExportTable) -> tuple[list[dict], list[tu
             ]
         for pos, (keys, record) in enumerate(records):
             raw = {column: at(record, table.path(column)) for column in table.fields} | keys
-            row = {"source_file": file, "pos": pos} | {name: _typed(raw[name], kind) for name, kind in table.values.items()}
+            row = {name: _typed(raw[name], kind) for name, kind in table.values.items()}
+            row |= {"source_file": file, "pos": pos}
             row["related_order_ids"] = ";".join(entries_at(record, "related_order_ids"))
             if bad := sorted(name for name, value in row.items() if value is _BAD):
                 quarantined.append((table.name, file, pos, ",".join(bad)))
@@ -147,8 +150,11 @@ def till_rows(lake: dict, table: schemas.TillTable) -> list[dict]:
         if content and re.fullmatch(rf"{table.name}/[^/]*\.csv", path):
             text = io.StringIO(content.decode("utf-8-sig", "replace").lstrip("\r\n"), newline="")
             for record in csv.DictReader(text, delimiter=table.delimiter):
-                row = {name: _typed(record.get(table.headers.get(name, name)), kind) for name, kind in table.fields.items()}
-                rows.append({"source_file": path.split("/")[-1]} | {k: None if v is _BAD else v for k, v in row.items()})
+                row = {"source_file": path.split("/")[-1]}
+                for name, kind in table.fields.items():
+                    value = _typed(record.get(table.headers.get(name, name)), kind)
+                    row[name] = None if value is _BAD else value
+                rows.append(row)
     return rows
 
 

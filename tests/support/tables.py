@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -18,6 +18,8 @@ COLUMNS = {
     "source_files": schemas.SOURCE_FILES,
 }
 
+_FIRST_ARRIVAL = 1_700_000_000
+
 _ARROW_TYPES = {
     schemas.INTEGER: pa.int64(),
     schemas.MONEY: pa.decimal128(18, 2),
@@ -42,15 +44,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def write_packed(folder: Path, files: dict[str, bytes | None]) -> str:
     """A data folder whose `source_files` arrived in the given order."""
     rows = [
-        {"file_path": path, "content": content, "modified_at": datetime.fromordinal(739_000 + day)}
-        for day, (path, content) in enumerate(files.items())
+        {"file_path": path, "content": content, "modified_at": datetime.fromtimestamp(second, UTC)}
+        for second, (path, content) in enumerate(files.items(), start=_FIRST_ARRIVAL)
     ]
     return write_tables(folder, source_files=rows)
 
 
 def write_folder(folder: Path, files: dict[str, bytes]) -> str:
     """Real files that arrived in the given order."""
-    for second, (path, content) in enumerate(files.items(), start=1_700_000_000):
+    for second, (path, content) in enumerate(files.items(), start=_FIRST_ARRIVAL):
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
         os.utime(folder / path, (second, second))
@@ -120,6 +122,7 @@ def write_hostile(folder: Path, seed: int) -> str:
             if column not in fixed
         }
 
-    tables = {name: [row(name, pos) for pos in range(_SIZES.get(name, 100))] for name in COLUMNS if name != "source_files"}
+    names = [name for name in COLUMNS if name != "source_files"]
+    tables = {name: [row(name, pos) for pos in range(_SIZES.get(name, 100))] for name in names}
     repeated = {name: rows + rows[::7] for name, rows in tables.items() if name != "scenario_requests"}
     return write_tables(folder, **(tables | repeated))

@@ -89,7 +89,8 @@ def test_training_saves_the_fit_its_levels_and_its_metrics(spark, folder, histor
 
 
 def test_scenario_grid(spark, folder, trained, predict):
-    names = [{row["name"] for row in records(folder, f"FROM {latest(table)}")} - {None} for table in ("competitions", "venues")]
+    lookups = [records(folder, f"FROM {latest(table)}") for table in ("competitions", "venues")]
+    names = [{row["name"] for row in rows} - {None} for rows in lookups]
     expected = [(*scenario, predict(*scenario)) for scenario in product(*names, range(1, 13), (0, 1))]
     assert_rows(queries.score_scenarios(spark, folder, trained[0]), expected, CLOSE)
 
@@ -101,7 +102,8 @@ def test_what_if(spark, folder, trained, predict, metrics):
         last = last_matches.get(request["opponent"])
         if not last or request["match_month"] not in (None, *range(1, 13)):
             return "bad_month" if last else "unknown_opponent", *[None] * 8
-        asked = {name: value for name, value in (request | {"month": request["match_month"]}).items() if value is not None}
+        overrides = request | {"month": request["match_month"]}
+        asked = {name: value for name, value in overrides.items() if value is not None}
         scenario = [(last | asked)[name] for name in MATCH_FEATURES.columns]
         predicted = predict(*scenario)
         return "ok", *scenario, predicted, last[TARGET], predicted - float(last[TARGET]), metrics["mae"]
@@ -111,14 +113,17 @@ def test_what_if(spark, folder, trained, predict, metrics):
 
 
 def test_prediction_briefs_state_their_figures(spark, folder, history, trained):
-    answers = {row.request_id: row for row in queries.what_if(spark, folder, trained[0]).where("status = 'ok'").collect()}
+    answered = queries.what_if(spark, folder, trained[0]).where("status = 'ok'")
+    answers = {row.request_id: row for row in answered.collect()}
     briefs = queries.prediction_brief(spark, folder, trained[0]).collect()
     assert sorted(row.request_id for row in briefs) == sorted(answers)
     for row in briefs:
         answer = answers[row.request_id]
-        assert (row.month_text, row.day_text) == (MONTH_NAMES[answer.month - 1], ["semaine", "week-end"][answer.is_weekend])
+        assert row.month_text == MONTH_NAMES[answer.month - 1]
+        assert row.day_text == ["semaine", "week-end"][answer.is_weekend]
         assert row.delta_text == f"{answer.delta:+,.0f} €".replace(",", " ")
-        amounts = [f"{round(value):,} €".replace(",", " ") for value in (answer.predicted, answer.last_actual, answer.mae)]
+        figures = (answer.predicted, answer.last_actual, answer.mae)
+        amounts = [f"{round(value):,} €".replace(",", " ") for value in figures]
         names = [answer.opponent, answer.competition_name, answer.venue_name, row.month_text, row.day_text]
         assert all(text in row.brief for text in [*amounts, *filter(None, names), f"{len(history)} matchs"])
 
@@ -187,9 +192,10 @@ def test_no_matches_give_no_rows(spark, folders, query):
 
 def random_matches(count: int, seed: int) -> list[tuple]:
     chance = random.Random(seed)
+    drawn = zip(chance.choices(["B", "C", None], k=count), chance.choices([1, 2, 12], k=count))
     return [
-        (competition, chance.choice("XY"), month, chance.randint(0, 1), chance.gauss(900 * (competition == "C") + 50 * month, 200))
-        for competition, month in zip(chance.choices(["B", "C", None], k=count), chance.choices([1, 2, 12], k=count))
+        (name, chance.choice("XY"), month, chance.randint(0, 1), chance.gauss(900 * (name == "C") + 50 * month, 200))
+        for name, month in drawn
     ]
 
 

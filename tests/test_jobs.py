@@ -20,7 +20,8 @@ from tests.support.tables import write_folder, write_tables
 
 
 def order(number: int, customer: str | None, tickets: list[tuple[int, int]], cancelled: bool = False, **more) -> dict:
-    sold = [{"ticket_id": number * 1000 + i, "session_id": s, "amount": amount} for i, (s, amount) in enumerate(tickets)]
+    numbered = enumerate(tickets, start=number * 1000)
+    sold = [{"ticket_id": ticket, "session_id": match, "amount": paid} for ticket, (match, paid) in numbered]
     return {
         "order_id": number,
         "customer": {"customer_id": number, "external_id": customer},
@@ -59,7 +60,9 @@ DELIVERY = {
     # Cut on purpose: the first after its orders, the second inside them.
     "lot/orders/ORDERS_20250903.json.gz": export([order(4, None, [(10, 10)])], cut=-5),
     "lot/orders/ORDERS_20250904.json.gz": export([order(5, "A", [(12, 99)])], cut=-25),
-    "lot/fb_transactions.csv": b"date_match,ext_id,montant\n2025-10-04,A,7.5\n2025-10-04,,2.5\n2025-10-09,D,5\n2025-10-08,B,9",
+    "lot/fb_transactions.csv": (
+        b"date_match,ext_id,montant\n2025-10-04,A,7.5\n2025-10-04,,2.5\n2025-10-09,D,5\n2025-10-08,B,9"
+    ),
     "lot/boutique_ventes_avoirs.csv": b"VENTe_client;LIGNE_Total\nA;12,50\nB;-5,00\nE;1 234,5\n",
 }
 
@@ -110,7 +113,8 @@ def test_a_failed_step_stops_the_run_and_a_restart_recovers(spark, deliveries, r
     assert warehouse_rows(spark, root / "warehouse") == before
 
     history = refresh.run_history(spark, root).orderBy("started_at").selectExpr("status", "steps.status AS steps")
-    assert rows_of(history) == [("success", ["success"] * 3), ("failed", ["success", "failed"]), ("success", ["success"] * 3)]
+    succeeded = ("success", ["success"] * 3)
+    assert rows_of(history) == [succeeded, ("failed", ["success", "failed"]), succeeded]
 
 
 def test_the_jobs_run_alone_and_through_csv_staging(spark, deliveries, root, tmp_path, capsys):
@@ -130,7 +134,7 @@ def test_a_table_that_cannot_be_written_fails_the_transform(root, tmp_path):
 def test_spreadsheets_replace_the_earlier_ones(root, tmp_path):
     (tmp_path / "revenu_par_match.csv").write_text("earlier")
     assert run("export", root / "warehouse", tmp_path) == 0
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["dim_date.csv", "dim_matchs.csv", "revenu_par_match.csv"]
+    assert {path.name for path in tmp_path.iterdir()} == {"dim_date.csv", "dim_matchs.csv", "revenu_par_match.csv"}
     assert (tmp_path / "revenu_par_match.csv").read_text("utf-8").splitlines() == [
         "\ufeffmatch_id,match,date,competition,lieu,"
         "revenu_billetterie,revenu_buvette,revenu_total,nb_billets,taux_remplissage_pct",
@@ -148,7 +152,8 @@ def test_reports_fall_back_to_the_snapshot(spark, root, tmp_path):
     assert StoredStar.live_or_snapshot(spark, root / "warehouse", snapshot).origin == "live"
     options = ["--snapshot", snapshot, "--competition", "LEAGUE", "--save", result]
     assert run("query", "revenue_report", tmp_path / "missing", *options) == 0
-    assert_rows(spark.read.parquet(str(result)), [("selected", 2, 90, 45.0, 25.0, "HOME - Alpha", 90, "HOME - Alpha", 0)])
+    expected = ("selected", 2, 90, 45.0, 25.0, "HOME - Alpha", 90, "HOME - Alpha", 0)
+    assert_rows(spark.read.parquet(str(result)), [expected])
 
 
 def test_the_daily_run_on_the_sample_equals_the_plain_steps(spark, sample, tmp_path):

@@ -4,7 +4,9 @@ import random
 from collections import defaultdict
 from itertools import permutations
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gatetake.operators.components import connected_components
@@ -13,6 +15,7 @@ from gatetake.operators.frames import collect_bounded
 from gatetake.operators.joins import lookup
 from gatetake.operators.sequences import with_position, with_previous
 from gatetake.operators.versions import latest_version
+from tests.support import plain_files
 from tests.support.compare import assert_rows, final_plan
 from tests.support.plain_graph import groups_of
 
@@ -27,10 +30,18 @@ SKEW_AT_TEST_SIZE = {
 }
 
 
+@hypothesis.settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@hypothesis.given(st.lists(st.tuples(st.none() | st.integers(0, 3), st.sampled_from(["a", "B", "é", "10", "9"]))))
+def test_the_latest_version_ignores_order_and_repeats_and_is_stable(spark, versions):
+    rows = [{"id": key, "source_file": file, "pos": pos} for pos, (key, file) in enumerate(versions)]
+    latest = latest_version(spark.createDataFrame(rows[::-1] + rows, "id int, source_file string, pos int"), "id")
+    assert_rows(latest_version(latest, "id"), [row.values() for row in plain_files.latest(rows, "id")])
+
+
 def test_a_hot_id_is_cut_to_one_row_before_the_shuffle(spark):
-    versions = spark.range(0, 9000, 1, 4).selectExpr("NULL + 0 AS key", "string(id % 3) AS source_file", "id AS pos")
+    versions = spark.range(0, 9000, 1, 4).selectExpr("string(id % 3) AS source_file", "id AS pos")
     latest = latest_version(versions.withColumn("key", F.when(F.col("pos") > 8990, F.col("pos"))), "key")
-    assert_rows(latest.where("key IS NULL"), [(None, "2", 2)])
+    assert_rows(latest.where("key IS NULL").drop("key"), [("2", 2)])
     plan = final_plan(latest)
     assert "Partial" in plan[plan.index("Exchange") :]
 
@@ -66,7 +77,9 @@ def test_contained_pairs_equal_the_comparison_of_all_pairs(spark):
     chance = random.Random(2)
     sets = [(key, chance.sample("abcdefg", chance.randint(0, 4))) for key in range(60)]
     pairs = contained_pairs(spark.createDataFrame(sets, "key int, members array<string>"), "key", "members")
-    expected = [(i, j) for (i, a), (j, b) in permutations(sets, 2) if a and set(a) <= set(b) and (len(a) < len(b) or i < j)]
+    expected = [
+        (i, j) for (i, a), (j, b) in permutations(sets, 2) if a and set(a) <= set(b) and (len(a) < len(b) or i < j)
+    ]
     assert_rows(pairs.selectExpr("subset.key AS a", "superset.key AS b"), expected)
 
 

@@ -32,7 +32,8 @@ def test_estimated_quantiles_are_prices_close_to_their_rank(spark, folder):
     for session, n, _, _, *quantiles in estimated:
         assert quantiles == sorted(quantiles)
         for share, value in zip((0.25, 0.5, 0.75, 0.95), quantiles, strict=True):
-            assert value in [paid for rank, paid in enumerate(prices[session], 1) if abs(rank - share * n) <= n / 100 + 1]
+            ranks = [rank for rank, paid in enumerate(prices[session], 1) if paid == value]
+            assert any(abs(rank - share * n) <= n / 100 + 1 for rank in ranks)
 
 
 def test_monthly_briefs_state_their_figures(spark, folder):
@@ -82,7 +83,7 @@ def test_equal_briefs_are_summarised_once_and_failures_are_kept(spark, tmp_path)
             return web.Answer(429, error="HTTP 429")
         return web.Answer(200, body=json.dumps({"choices": [{"message": {"content": f"Résumé {brief}\n"}}]}).encode())
 
-    briefs = spark.createDataFrame([("revenue", "a"), ("revenue", "a"), ("prediction", "down")], "kind string, brief string")
+    briefs = spark.createDataFrame([("revenue", "a"), ("revenue", "a"), ("prediction", "down")], ["kind", "brief"])
     writer = Writer("https://model.invalid/chat", "small", "MADE_UP_TOKEN", retry_delays=(0, 0), send=send)
     summaries = with_summaries(briefs, writer).drop("kind")
     assert summaries.count() == 3

@@ -67,7 +67,8 @@ def test_archive_queries_equal_plain_extraction(spark, sample):
     delivered = [(path, source, name, data) for path, source, _, name, status, data in entries if status == "ok"]
     sizes = {s.name: [len(data) for _, source, _, data in delivered if source == s.name] for s in DELIVERY_SOURCES}
     sizes["all"] = [len(data) for *_, data in delivered]
-    assert_rows(queries.extract_totals(spark, sample), [(name, len(found), sum(found)) for name, found in sizes.items()])
+    totals = [(name, len(found), sum(found)) for name, found in sizes.items()]
+    assert_rows(queries.extract_totals(spark, sample), totals)
 
     lake, changes = {}, []
     for path, source, name, data in delivered:
@@ -143,7 +144,8 @@ def test_an_unwritable_file_is_reported_and_the_others_land(make_tree, spark, tm
     write_folder(tmp_path / "lake", {"orders/a.json/in the way": b""})
     load(make_tree(DROP), DELIVERY_SOURCES, tmp_path / "lake", report=tmp_path / "report")
     report = spark.read.parquet(str(tmp_path / "report"))
-    assert_rows(report.groupBy("status").count(), [("unwritable", 1), ("unreadable", 1), ("corrupt", 1), ("collision", 2)])
+    counts = {"unwritable": 1, "unreadable": 1, "corrupt": 1, "collision": 2}
+    assert_rows(report.groupBy("status").count(), counts.items())
     assert files_in(tmp_path / "lake").keys() == LAKE.keys() - {"orders/a.json"} | {"orders/a.json/in the way"}
 
 
@@ -205,7 +207,11 @@ def test_snapshot_names(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("failure", "status"),
-    [(HTTPError("https://a.invalid", 404, "", {}, io.BytesIO()), 404), (URLError("no route"), None), (TimeoutError(), None)],
+    [
+        (HTTPError("https://a.invalid", 404, "", {}, io.BytesIO()), 404),
+        (URLError("no route"), None),
+        (TimeoutError(), None),
+    ],
 )
 def test_failed_requests_become_answers(monkeypatch, failure, status):
     def refuse(request, timeout):
@@ -217,7 +223,7 @@ def test_failed_requests_become_answers(monkeypatch, failure, status):
 
 
 def test_unreadable_packed_files_are_reported(spark, tmp_path):
-    folder = write_packed(tmp_path, {"drop/a.zip": None, "lake/orders/a.json": None, "lake/fb_transactions/a.csv": None})
+    folder = write_packed(tmp_path, dict.fromkeys(["drop/a.zip", "lake/orders/a.json", "lake/fb_transactions/a.csv"]))
     assert_rows(
         jobs.quarantine_bad_files(spark, folder).select("step", "file_path", "status"),
         [("load", "drop/a.zip", "unreadable"), ("stage", "a.json", "rejected"), ("stage", "a.csv", "rejected")],

@@ -63,12 +63,16 @@ AWKWARD_FILES = {
     "orders/unreadable.json": None,
     "orders/old/ignored.json": SOUND.encode(),
     "orders/ignored.json.tmp": SOUND.encode(),
-    "fb_transactions/a.csv": b'\xef\xbb\xbf"montant",x,famille,quantite\r\n1.005,,Bi\xe8re,deux\r\n\r\n-1.005\n,,"a,""b""\r\n",2,3',
+    "fb_transactions/a.csv": (
+        b'\xef\xbb\xbf"montant",x,famille,quantite\r\n1.005,,Bi\xe8re,deux\r\n\r\n-1.005\n,,"a,""b""\r\n",2,3'
+    ),
     "fb_transactions/b.csv": b'\nfamille,ext_id\n7" ball, 007 \n""\n,\n"never closed,\nx',
     "fb_transactions/header.csv": b"famille\n",
     "fb_transactions/empty.csv": b"",
     "fb_transactions/unreadable.csv": None,
-    "boutique_ventes_avoirs/a.csv": b'LIGNE_Total;VENTe_client;LIGNE_Quantite;ext_id\n12,50 ;007;1.5;no\n"a;\\\n";;-2\n',
+    "boutique_ventes_avoirs/a.csv": (
+        b'LIGNE_Total;VENTe_client;LIGNE_Quantite;ext_id\n12,50 ;007;1.5;no\n"a;\\\n";;-2\n'
+    ),
 }
 
 
@@ -89,8 +93,8 @@ def values(rows: list[dict]) -> list[tuple]:
 
 def test_exports_are_classed_as_a_strict_parser_would(spark, folder, lake):
     expected = [
-        (file, status, len(entries_at(data, "orders")), len(entries_at(data, "included.sessions")), status == "rejected")
-        for file, (status, data) in plain_files.exports(lake).items()
+        (file, status, len(entries_at(doc, "orders")), len(entries_at(doc, "included.sessions")), status == "rejected")
+        for file, (status, doc) in plain_files.exports(lake).items()
     ]
     scanned = queries.scan_order_documents(spark, folder)
     assert_rows(scanned.withColumn("error", scanned.error.isNotNull()), expected)
@@ -177,7 +181,9 @@ def test_every_declared_path_finds_values_in_the_sample(sample, table):
     assert [column for column in table.columns if all(row[column] is None for row in rows)] == []
 
 
-@pytest.mark.parametrize("query", [queries.flatten_tickets, queries.scan_order_documents, queries.salvage_truncated_json])
+@pytest.mark.parametrize(
+    "query", [queries.flatten_tickets, queries.scan_order_documents, queries.salvage_truncated_json]
+)
 def test_the_typed_parse_is_not_repeated_in_the_plan(spark, sample, query):
     assert final_plan(query(spark, sample)).count("from_json(StructField(values,ArrayType(StructType") == 1
 
@@ -192,5 +198,6 @@ def test_till_files_cut_into_blocks_give_the_same_rows(spark, tmp_path, block_by
     files = {path: content for path, content in AWKWARD_FILES.items() if content is not None and "csv" in path}
     files["fb_transactions/long.csv"] = f'\ufeff"famille",transaction_id,ext_id\n{text.getvalue()}'.encode()
     tree = FolderTree(spark, write_folder(tmp_path, files))
-    assert_rows(read_till(tree, schemas.CONCESSIONS, block_bytes), values(plain_files.till_rows(files, schemas.CONCESSIONS)))
+    expected = values(plain_files.till_rows(files, schemas.CONCESSIONS))
+    assert_rows(read_till(tree, schemas.CONCESSIONS, block_bytes), expected)
     assert (csv_blocks(tree, "*/long.csv", ",", block_bytes).count() > 50) == (block_bytes < 100)

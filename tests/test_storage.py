@@ -72,7 +72,8 @@ def test_compaction_keeps_the_rows_and_bounds_the_layers(spark, tmp_path, monkey
 
 def test_a_cluster_must_name_a_shared_folder():
     def session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=cluster)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
