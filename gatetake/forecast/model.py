@@ -42,12 +42,13 @@ class RevenueModel:
 
         With too few matches the terms and metrics are empty, and every prediction is null.
         """
-        history = write_parquet(history, paths.join(root, "match_history"))
-        ridge = Ridge(history, MATCH_FEATURES, TARGET)
-        write_parquet(reliability(ridge, history), paths.join(root, "metrics"))
+        model = cls(history.sparkSession, root)
+        model.history = write_parquet(history, paths.join(root, "match_history"))
+        ridge = Ridge(model.history, MATCH_FEATURES, TARGET)
+        model.metrics = write_parquet(reliability(ridge, model.history), paths.join(root, "metrics"))
         terms = ridge.best().where(F.col("n_rows") >= MIN_MATCHES)
-        write_parquet(terms.drop("n_rows", "loo_mse"), paths.join(root, "terms"))
-        return cls(history.sparkSession, root)
+        model.terms = write_parquet(terms.drop("n_rows", "loo_mse"), paths.join(root, "terms"))
+        return model
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(paths.join(self.root, name))

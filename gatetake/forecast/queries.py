@@ -49,7 +49,7 @@ def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leave-one-out error of each candidate penalty, and which one wins."""
-    return Ridge(match_history(spark, data_dir), MATCH_FEATURES, TARGET).search().drop("n_rows")
+    return Ridge(match_history(spark, data_dir), MATCH_FEATURES, TARGET).search()
 
 
 def nested_loo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

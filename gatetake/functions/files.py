@@ -50,11 +50,10 @@ def lenient_text(content: str) -> Column:
 
 def snapshot_file_name(source: str, fetched_at: str, content_type: str, url: str) -> Column:
     """`<source>_<yyyyMMdd_HHmmss><extension>`, by the content type or else by the URL's own suffix."""
-    media_type = F.lower(F.regexp_extract(content_type, r"\A\s*([^;]*?)\s*(?:;|\z)", 1))
-    known = F.map_from_arrays(F.lit(list(EXTENSIONS)), F.lit(list(EXTENSIONS.values())))
+    by_type = (F.when(spells(content_type, rf"(?is)\s*{kind}\s*(;.*)?"), end) for kind, end in EXTENSIONS.items())
     url_path = F.regexp_extract(url, r"\A\w+://[^/?#]*([^?#]*)", 1)
     suffix = blank_to_null(F.regexp_extract(url_path, r"[^/](\.[^./]+)\z", 1))
     # date_format would pass the zoneless time through the session's zone and its summer-time gaps.
     stamp = F.translate(F.substring_index(F.col(fetched_at).cast("string"), ".", 1), " -:", "_")
-    extension = F.coalesce(F.try_element_at(known, media_type), suffix, F.lit(UNKNOWN_EXTENSION))
+    extension = F.coalesce(*by_type, suffix, F.lit(UNKNOWN_EXTENSION))
     return F.concat(source, F.lit("_"), stamp, extension)

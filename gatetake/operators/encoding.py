@@ -6,7 +6,8 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.operators.frames import collect_bounded
@@ -57,22 +58,17 @@ class Features:
         return F.expr(f"array({', '.join(terms)})")
 
 
-def level_rank(*keys: str) -> Column:
-    """Over rows of terms: a level's place in its factor, from 1 for the baseline; 0 for other terms."""
-    order = Window.partitionBy(*keys, "factor").orderBy(F.asc_nulls_last("level_number"), F.asc_nulls_last("level"))
-    return F.when(F.isnull("factor"), 0).otherwise(F.dense_rank().over(order))
+def with_level_rank(terms: pd.DataFrame) -> pd.DataFrame:
+    """A model's distinct terms with `rank`: a level's place in its factor, from 1 for the baseline, or else 0."""
+    ordered = terms.sort_values(["factor", "level_number", "level", "term"], na_position="last")
+    return ordered.assign(rank=(ordered.groupby("factor").cumcount() + 1).fillna(0))
 
 
 def encode(rows: DataFrame, features: Features, key: str) -> DataFrame:
     """The design matrix in long form: one row per `key` and `feature`, zeros included."""
-    vocabulary = (
-        rows.select(F.inline(features.terms()))
-        .drop("value")
-        .distinct()
-        .withColumn("rank", level_rank())
-        .where((F.col("rank") != 1) & (F.col("term") != INTERCEPT))
-    )
-    names = [row.term for row in collect_bounded(vocabulary, MAX_TERMS, "model terms")]
+    distinct = rows.select(F.inline(features.terms())).drop("value").distinct()
+    terms = with_level_rank(pd.DataFrame(collect_bounded(distinct, MAX_TERMS, "model terms"), columns=distinct.columns))
+    names = terms.loc[(terms["rank"] != 1) & (terms["term"] != INTERCEPT), "term"].tolist()
     value = F.try_element_at(F.map_from_arrays("terms.term", "terms.value"), "feature")
     return rows.select(
         key, features.terms().alias("terms"), F.explode(F.lit(names).cast("array<string>")).alias("feature")

@@ -1,25 +1,26 @@
 """Ridge regression with the penalty chosen by leave-one-out error, for one model or one per group.
 
 The fit minimises the sum of squared errors plus alpha times the sum of squared coefficients, and leaves the
-intercept unpenalised. Rows are read once and reduced to cells of equal features. Spark sums the normal
-equations from the cells, and only those, one row per pair of terms, reach the solver. Nothing is refitted to
-leave a row out: its error is its residual divided by one minus its leverage (Allen, 1974).
+intercept unpenalised. Rows are read once and reduced to cells of equal features. Spark sums each model's
+normal equations from its cells and pairs them with blocks of those cells, so a task holds one small system
+and a bounded number of cells. Nothing is refitted to leave a row out: its error is its residual divided by one
+minus its leverage (Allen, 1974).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations_with_replacement
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetake.operators.encoding import INTERCEPT, MAX_TERMS, Features, level_rank
-from gatetake.operators.joins import lookup
+from gatetake.operators.encoding import INTERCEPT, MAX_TERMS, Features, with_level_rank
 from gatetake.schemas import ddl
-from gatetake.storage.scratch import materialize, materialize_measured
+from gatetake.storage.scratch import materialize_measured
 
 # The candidate penalties: thirty values from 0.01 to 1000, evenly spaced on a log scale.
 ALPHAS = tuple(10 ** (-2 + 5 * index / 29) for index in range(30))
@@ -27,37 +28,52 @@ ALPHAS = tuple(10 ** (-2 + 5 * index / 29) for index in range(30))
 # The relative difference below which two results count as equal.
 NOISE = 1e-11
 
+BLOCK_CELLS = 20_000
+
+_MODEL = {
+    "terms": "array<struct<term string, factor string, level string, is_baseline boolean, coefficients array<double>>>",
+    "n_rows": "bigint",
+    "scale": "double",
+    "errors": "array<double>",
+}
+
 
 @dataclass(frozen=True)
 class Solution:
     """Fits at several penalties. At the i-th, the inverse of the system is `basis * shrinkage[i] @ basis.T`."""
 
+    terms: pd.Index
     basis: np.ndarray
     shrinkage: np.ndarray
     coefficients: np.ndarray
 
+    def place(self, cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The coordinates of cells in the basis, and their mean residual at each penalty."""
+        values = np.stack(cells["values"])
+        columns = self.terms.get_indexer(np.stack(cells["names"]).ravel()).reshape(values.shape)
+        design = np.zeros((len(cells), len(self.terms)))
+        np.put_along_axis(design, columns, values, axis=1)
+        return design @ self.basis, cells["mean"].to_numpy() - self.coefficients @ design.T
+
 
 class NormalEquations:
     """The sums of one model as a square system over its terms."""
 
     def __init__(self, entries: pd.DataFrame):
-        self.terms = entries[entries["other"] == INTERCEPT].set_index("term").sort_index()
+        self.terms = with_level_rank(entries[entries["other"] == INTERCEPT]).set_index("term")
         if len(self.terms) > MAX_TERMS:
             raise ValueError(f"more than {MAX_TERMS} model terms")
-        self.places = self.place_of(entries["other"]), self.place_of(entries["term"])
+        self.n_rows = self.terms.at[INTERCEPT, "xx"]
+        rows, columns = (self.terms.index.get_indexer(entries[side]) for side in ("other", "term"))
         self._gram = np.zeros((len(self.terms), len(self.terms)))
-        self._gram[self.places] = self._gram[self.places[::-1]] = entries["xx"]
-
-    def place_of(self, terms: Sequence[str]) -> np.ndarray:
-        return self.terms.index.get_indexer(terms)
+        self._gram[rows, columns] = self._gram[columns, rows] = entries["xx"]
 
     def solve(self, alphas: Sequence[float], also_zero: Sequence[str] = ()) -> Solution:
         """Solve for all penalties with one decomposition, holding the baselines and `also_zero` at zero."""
         terms, is_intercept = self.terms, self.terms.index == INTERCEPT
         free = (terms["rank"].to_numpy() != 1) & ~is_intercept & ~terms.index.isin(also_zero)
-        n_rows = terms.at[INTERCEPT, "xx"]
-        means = terms["xx"].to_numpy()[free] / n_rows
-        spread, directions = np.linalg.eigh(self._gram[np.ix_(free, free)] - n_rows * np.outer(means, means))
+        means = terms["xx"].to_numpy()[free] / self.n_rows
+        spread, directions = np.linalg.eigh(self._gram[np.ix_(free, free)] - self.n_rows * np.outer(means, means))
 
         # The intercept comes first; the other directions are centred, and so independent of it.
         basis = np.zeros((len(terms), len(spread) + 1))
@@ -65,25 +81,53 @@ class NormalEquations:
         basis[free, 1:] = directions
         # Along a direction in which the rows do not vary, all that the sums hold is floating-point noise.
         varies = spread > 1e-14 * spread.max(initial=1)
-        shrinkage = 1 / np.array([np.append(n_rows, spread * varies + alpha) for alpha in alphas])
+        shrinkage = 1 / np.array([np.append(self.n_rows, spread * varies + alpha) for alpha in alphas])
         moments = terms["xy"].to_numpy() @ basis * np.append(True, varies)
-        return Solution(basis, shrinkage, (shrinkage * moments) @ basis.T)
+        return Solution(terms.index, basis, shrinkage, (shrinkage * moments) @ basis.T)
+
 
+class Blocks:
+    """A division of cells into enough blocks that each holds about `size` of them at most."""
 
-def in_alpha_order(value: Column) -> Column:
-    """An aggregate over one row per `alpha_index`: their values as an array."""
-    return F.sort_array(F.collect_list(F.struct("alpha_index", value.alias("value"))))["value"]
+    def __init__(self, n_cells: int, size: int):
+        self._count = max(ceil(n_cells / size), 1)
+        self.own = f"pmod(hash(cell), {self._count})"
+        self.every = f"explode(sequence(0, {self._count - 1}))"
 
+    def combine(self, parts: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
+        """One row per key from one per key and block: the `summed` arrays add up, and the other columns agree."""
+        if self._count == 1:
+            return parts
+        add_up = "reduce(collect_list({}), array(0D), (a, b) -> zip_with(a, b, (x, y) -> ifnull(x, 0) + y))"
+        merged = {name: add_up if name in summed else "first({})" for name in parts.columns if name not in keys}
+        return parts.groupBy(*keys).agg(*(F.expr(sql.format(name)).alias(name) for name, sql in merged.items()))
 
-def best_alpha_index(errors: Column, n_rows: Column, scale: Column) -> Column:
+
+def best_index_sql(errors: str, n_rows: str | int, scale: str) -> str:
     """The place of the least squared error, and the first of those that only arithmetic noise separates.
 
     `scale` is the size of the values that the errors were computed from. Two rows predict each other whatever
     the penalty, so with two rows all penalties tie.
     """
-    threshold = F.array_min(errors) * (1 + NOISE) + F.pow(scale * NOISE, 2)
-    first = F.array_position(F.transform(errors, lambda error: error <= threshold), True) - 1
-    return F.when(n_rows > 2, first).otherwise(0).cast("int")
+    threshold = f"array_min({errors}) * (1 + {NOISE}) + pow({scale} * {NOISE}, 2)"
+    return f"if({n_rows} > 2, int(array_position(transform({errors}, error -> error <= {threshold}), true)) - 1, 0)"
+
+
+def _fit_block(cells: pd.DataFrame, entries: pd.DataFrame, alphas: Sequence[float], offset: float) -> dict:
+    """A model's coefficients at every penalty, and one block's part of its leave-one-out errors."""
+    equations = NormalEquations(entries)
+    fits = equations.solve(alphas)
+    coordinates, residuals = fits.place(cells)
+    leverages = fits.shrinkage @ coordinates.T**2
+    squared_misses = (cells["scatter"].to_numpy() + cells["n"].to_numpy() * residuals**2) / (1 - leverages) ** 2
+    coefficients = fits.coefficients + offset * (fits.terms == INTERCEPT)
+    terms = equations.terms.assign(is_baseline=equations.terms["rank"] == 1, coefficients=coefficients.T.tolist())
+    return {
+        "terms": terms.reset_index().to_dict("records"),
+        "n_rows": int(equations.n_rows),
+        "scale": terms.at[INTERCEPT, "xy"] / equations.n_rows,
+        "errors": squared_misses.sum(axis=1) / equations.n_rows,
+    }
 
 
 class Ridge:
@@ -93,113 +137,91 @@ class Ridge:
     """
 
     def __init__(
-        self, rows: DataFrame, features: Features, target: str, by: Sequence[str] = (), alphas: Sequence[float] = ALPHAS
+        self,
+        rows: DataFrame,
+        features: Features,
+        target: str,
+        by: Sequence[str] = (),
+        alphas: Sequence[float] = ALPHAS,
+        block_cells: int = BLOCK_CELLS,
     ):
-        self.features, self.alphas = features, [float(alpha) for alpha in alphas]
-        self.target = F.col(target).cast("double")
+        self.features, self.by, self.alphas = features, list(by), [float(alpha) for alpha in alphas]
+        self.target_sql = value = f"double(`{target}`)"
+        self.alpha_sql = f"array({', '.join(f'{alpha!r}D' for alpha in self.alphas)})[alpha_index] AS alpha"
         # An outlier gets a cell of its own, where it cannot drown its neighbours' part of the sums.
-        self.magnitude = F.floor(F.log10(F.abs(self.target))).alias("magnitude")
-        self._keys = list(by) or ["_model"]
-        cells, measured = materialize_measured(
-            rows.withColumn("_model", F.lit(0))
-            .dropna(subset=self._keys)
-            .groupBy(*self._keys, *features.columns, self.magnitude)
-            .agg(
-                F.count("*").alias("n"),
-                F.avg(self.target).alias("mean"),
-                (F.var_pop(self.target) * F.count("*")).alias("scatter"),
-            ),
-            "cells",
-            *map(F.expr, ("count(*) AS n_cells", "ifnull(sum(n), 0) AS n_rows", "ifnull(min(mean), 0) AS offset")),
-        )
-        self.n_cells, self.n_rows, self.offset = measured["n_cells"], measured["n_rows"], measured["offset"]
-        # The sums are taken above an offset, which the intercept gets back, to keep their precision.
-        self.cells = cells.withColumn("mean", F.col("mean") - self.offset)
+        self.magnitude_sql = f"floor(log10(abs({value}))) AS magnitude"
+        self.cell_sql = f"to_json(struct({', '.join(features.columns)}, magnitude)) AS cell"
+
+        statistics = ("count(*) AS n", f"avg({value}) AS mean", f"var_pop({value}) * count(*) AS scatter")
+        overall = ("count(*) AS n_cells", "ifnull(sum(n), 0) AS n_rows", "ifnull(min(mean), 0) AS offset")
+        grouped = rows.dropna(subset=self.by).groupBy(*self.by, *features.columns, F.expr(self.magnitude_sql))
+        self._cells, seen = materialize_measured(grouped.agg(*map(F.expr, statistics)), "cells", *map(F.expr, overall))
+        self.n_cells, self.n_rows, self.offset = seen["n_cells"], seen["n_rows"], seen["offset"]
+        self._blocks = Blocks(self.n_cells, block_cells)
 
     @cached_property
-    def _products(self) -> DataFrame:
-        """Each cell's products of its own few terms: its part of the upper half of the system."""
-        slots = range(1 + len(self.features.columns))
-        products = ", ".join(
-            f"struct(terms[{i}].term AS other, terms[{j}] AS entry, terms[{i}].value * terms[{j}].value AS product)"
-            for i, j in combinations_with_replacement(slots, 2)
+    def cells(self) -> DataFrame:
+        """Per `cell`: its terms' `names` and `values`, and the count, mean and sum of squares of its targets.
+
+        To keep their precision the means are taken above `offset`, which the intercept gets back.
+        """
+        return self._cells.withColumn("terms", self.features.terms()).selectExpr(
+            *self.by,
+            self.cell_sql,
+            "terms.term AS names",
+            "terms.value AS values",
+            "n",
+            f"mean - ({self.offset!r}D) AS mean",
+            "scatter",
         )
-        cells = self.cells.withColumn("terms", self.features.terms())
-        return cells.selectExpr("*", f"inline(array({products}))").select("*", "entry.*")
 
     @cached_property
     def equations(self) -> DataFrame:
-        """The non-zero entries of each model's normal equations, baselines included."""
+        """The upper half of each model's normal equations, baselines included, without the entries that no row has."""
+        products = ", ".join(
+            f"struct(terms[{i}].term AS other, terms[{j}] AS entry, n * terms[{i}].value * terms[{j}].value AS xx)"
+            for i, j in combinations_with_replacement(range(1 + len(self.features.columns)), 2)
+        )
         return (
-            self._products.groupBy(*self._keys, "other", "term", "factor", "level", "level_number")
-            .agg(F.expr("sum(n * product) AS xx"), F.expr("sum(n * product * mean) AS xy"))
-            .repartition(*self._keys)
-            .withColumn("rank", level_rank(*self._keys))
-            .drop("level_number")
+            self._cells.withColumn("terms", self.features.terms())
+            .selectExpr("*", f"inline(array({products}))")
+            .groupBy(*self.by, "other", "entry.term", "entry.factor", "entry.level", "entry.level_number")
+            .agg(F.expr("sum(xx) AS xx"), F.expr(f"sum(xx * (mean - ({self.offset!r}D))) AS xy"))
         )
 
     @cached_property
-    def _solved(self) -> DataFrame:
-        """The entries with, for each penalty, the inverse's entry there and the coefficient of their term."""
-        alphas = self.alphas
+    def _models(self) -> DataFrame:
+        by, alphas, offset = self.by, self.alphas, self.offset
 
-        def solve(entries: pd.DataFrame) -> pd.DataFrame:
-            equations = NormalEquations(entries)
-            fits = equations.solve(alphas)
-            inverses = [(fits.basis * shrinkage @ fits.basis.T)[equations.places] for shrinkage in fits.shrinkage]
-            coefficients = fits.coefficients.T[equations.places[1]]
-            return entries.assign(inverses=list(np.transpose(inverses)), coefficients=list(coefficients))
+        def fit(key: tuple, cells: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+            # A model of one row has no leave-one-out error, and is filtered out where that is used.
+            with np.errstate(divide="ignore", invalid="ignore"):
+                fitted = [] if cells.empty else [dict(zip(by, key)) | _fit_block(cells, entries, alphas, offset)]
+            return pd.DataFrame(fitted)
 
-        columns = {**dict(self.equations.dtypes), "inverses": "array<double>", "coefficients": "array<double>"}
-        return materialize(self.equations.groupBy(*self._keys).applyInPandas(solve, ddl(columns)), "solved")
+        cells = self.cells.selectExpr("*", f"{self._blocks.own} AS block").groupBy(*by, "block")
+        equations = self.equations.selectExpr("*", f"{self._blocks.every} AS block").groupBy(*by, "block")
+        columns = {name: kind for name, kind in self._cells.dtypes if name in by} | _MODEL
+        parts = cells.cogroup(equations).applyInPandas(fit, ddl(columns))
+        return self._blocks.combine(parts, by, summed=["errors"])
 
-    def alpha(self) -> Column:
-        """The penalty at a row's `alpha_index`."""
-        return F.expr(f"array({', '.join(f'{alpha!r}D' for alpha in self.alphas)})[alpha_index] AS alpha")
+    def _with_best(self, name: str) -> DataFrame:
+        return self._models.where("n_rows >= 2").withColumn(name, F.expr(best_index_sql("errors", "n_rows", "scale")))
+
+    def _terms(self, fits: DataFrame, *more: str) -> DataFrame:
+        term = ("term", "factor", "level", "is_baseline", "coefficients[alpha_index] AS coefficient")
+        return fits.selectExpr("*", "inline(terms)").selectExpr(*self.by, self.alpha_sql, *term, *more)
 
     def path(self) -> DataFrame:
         """The coefficient of every term at every penalty."""
-        return self._path().drop("_model")
-
-    def _path(self) -> DataFrame:
-        offset = F.when(F.col("term") == INTERCEPT, self.offset).otherwise(0)
-        return (
-            self._solved.where(F.col("other") == INTERCEPT)
-            .select("*", F.posexplode("coefficients").alias("alpha_index", "coefficient"))
-            .withColumns({"is_baseline": F.col("rank") == 1, "coefficient": F.col("coefficient") + offset})
-            .select(*self._keys, "alpha_index", self.alpha(), "term", "factor", "level", "is_baseline", "coefficient")
-        )
+        every_alpha = f"explode(sequence(0, {len(self.alphas) - 1})) AS alpha_index"
+        return self._terms(self._models.selectExpr("*", every_alpha), "alpha_index")
 
     def search(self) -> DataFrame:
         """The leave-one-out mean squared error at every penalty, for models with at least two rows."""
-        return self._search().drop("_model")
-
-    def _search(self) -> DataFrame:
-        solved = self._solved.select(*self._keys, "other", "term", "inverses", "coefficients")
-        per_model = (
-            lookup(self._products, solved, *self._keys, "other", "term", how="inner")
-            .select("*", F.posexplode("inverses").alias("alpha_index", "inverse"))
-            .groupBy(*self.cells.columns, "alpha_index")
-            .agg(
-                F.expr("sum(product * inverse * if(other = term, 1, 2)) AS leverage"),
-                F.expr(f"sum(product * coefficients[alpha_index]) FILTER (WHERE other = '{INTERCEPT}') AS fitted"),
-            )
-            .groupBy(*self._keys, "alpha_index")
-            .agg(
-                F.expr("sum(try_divide(scatter + n * pow(mean - fitted, 2), pow(1 - leverage, 2))) / sum(n) AS error"),
-                F.expr("sum(n * mean) / sum(n) AS scale"),
-                F.sum("n").alias("n_rows"),
-            )
-            .where("n_rows >= 2")
-            .groupBy(*self._keys, "n_rows")
-            .agg(in_alpha_order(F.col("error")).alias("errors"), F.max("scale").alias("scale"))
-            .withColumn("best", best_alpha_index(F.col("errors"), F.col("n_rows"), F.col("scale")))
-        )
-        return per_model.select("*", F.posexplode("errors").alias("alpha_index", "loo_mse")).select(
-            *self._keys, "alpha_index", self.alpha(), "loo_mse", F.expr("alpha_index = best AS is_best"), "n_rows"
-        )
+        errors = self._with_best("best").selectExpr("*", "posexplode(errors) AS (alpha_index, loo_mse)")
+        return errors.selectExpr(*self.by, "alpha_index", self.alpha_sql, "loo_mse", "alpha_index = best AS is_best")
 
     def best(self) -> DataFrame:
-        """The rows of `path` at the penalty that `search` chooses, with its `loo_mse` and `n_rows`."""
-        chosen = self._search().where("is_best").drop("alpha", "is_best")
-        return self._path().join(chosen, [*self._keys, "alpha_index"]).drop("_model", "alpha_index")
+        """The coefficient of every term at the penalty that `search` chooses, with its `loo_mse` and `n_rows`."""
+        return self._terms(self._with_best("alpha_index"), "errors[alpha_index] AS loo_mse", "n_rows")

@@ -8,27 +8,19 @@ computed per cell and penalty, in tiles of bounded size, and each row then only
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gatetake.operators.frames import stack
 from gatetake.operators.joins import lookup
-from gatetake.operators.ridge import NOISE, NormalEquations, Ridge, best_alpha_index, in_alpha_order
+from gatetake.operators.ridge import NOISE, Blocks, NormalEquations, Ridge, Solution, best_index_sql
+from gatetake.schemas import ddl
 
 TILE_CELLS = 1024
 
-_PARTS = "cell string, alpha_index int, mean double, m0 double, m1 double, c0 double, c1 double, c2 double"
-
-
-def _design(equations: NormalEquations, cells: pd.DataFrame) -> np.ndarray:
-    values = np.stack(cells["values"])
-    design = np.zeros((len(cells), len(equations.terms)))
-    np.put_along_axis(design, equations.place_of(np.concatenate(cells["names"].array)).reshape(values.shape), values, 1)
-    return design
+# Per cell and penalty: a row's miss is m0 + m1 d, and its fold's inner error is c0 + c1 d + c2 d².
+_COEFFICIENTS = ("m0", "m1", "c0", "c1", "c2")
 
 
 def _folds_by_encoding(equations: NormalEquations, held: pd.DataFrame) -> dict[tuple[str, ...], list[int]]:
@@ -45,73 +37,47 @@ def _folds_by_encoding(equations: NormalEquations, held: pd.DataFrame) -> dict[t
     return folds
 
 
-def _tile_parts(
-    equations: NormalEquations, held: pd.DataFrame, scored: pd.DataFrame, alphas: Sequence[float]
-) -> Iterator[pd.DataFrame]:
-    """For each `held` cell, its miss `m0 + m1 d` and the `scored` cells' part of its error `c0 + c1 d + c2 d²`."""
+def _coefficients(fits: Solution, held: pd.DataFrame, scored: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each penalty, the coefficients of the `held` cells, counting only the errors of the `scored` cells."""
+    (left, held_residuals), (right, scored_residuals) = fits.place(held), fits.place(scored)
     n, scatter = scored["n"].to_numpy(), scored["scatter"].to_numpy()
+    # The held-out row is still counted in its own cell's sums, and has to be taken off again.
+    own = held["cell"].to_numpy()[:, None] == scored["cell"].to_numpy()
+    for index, shrinkage in enumerate(fits.shrinkage):
+        influence = left * shrinkage @ right.T
+        m1 = 1 / (1 - left**2 @ shrinkage)
+        m0 = m1 * held_residuals[index]
+        residual, slope = scored_residuals[index] + influence * m0[:, None], influence * m1[:, None]
+        weight = np.where(own & (n == 1), np.inf, 1 - right**2 @ shrinkage - influence * slope) ** -2
+        own_weight = (weight * own).sum(axis=1)
+        c0 = weight @ scatter + (weight * residual**2) @ n - own_weight * m0**2
+        c1 = 2 * ((weight * residual * slope) @ n - own_weight * m0 * m1)
+        c2 = (weight * slope**2) @ n - own_weight * m1**2
+        yield m0, m1, c0, c1, c2
+
+
+def _tile(members: pd.DataFrame, entries: pd.DataFrame, alphas: Sequence[float]) -> pd.DataFrame:
+    held, scored = members[members["is_held"]], members[~members["is_held"]]
+    if held.empty or scored.empty:
+        return pd.DataFrame()
+    equations, parts = NormalEquations(entries), []
     for new_baselines, places in _folds_by_encoding(equations, held).items():
         fits, folds = equations.solve(alphas, also_zero=new_baselines), held.iloc[places]
-        left, right = (_design(equations, cells) @ fits.basis for cells in (folds, scored))
-        held_residuals, scored_residuals = (
-            cells["mean"].to_numpy() - fits.coefficients @ _design(equations, cells).T for cells in (folds, scored)
-        )
-        # The held-out row is still counted in its own cell's sums, and has to be taken off again.
-        own = folds["cell"].to_numpy()[:, None] == scored["cell"].to_numpy()
-        for index, shrinkage in enumerate(fits.shrinkage):
-            influence = left * shrinkage @ right.T
-            m1 = 1 / (1 - left**2 @ shrinkage)
-            m0 = m1 * held_residuals[index]
-            residual, slope = scored_residuals[index] + influence * m0[:, None], influence * m1[:, None]
-            weight = np.where(own & (n == 1), np.inf, 1 - right**2 @ shrinkage - influence * slope) ** -2
-            own_weight = (weight * own).sum(axis=1)
-            yield pd.DataFrame(
-                {
-                    "cell": folds["cell"],
-                    "alpha_index": index,
-                    "mean": folds["mean"],
-                    "m0": m0,
-                    "m1": m1,
-                    "c0": weight @ scatter + (weight * residual**2) @ n - own_weight * m0**2,
-                    "c1": 2 * ((weight * residual * slope) @ n - own_weight * m0 * m1),
-                    "c2": (weight * slope**2) @ n - own_weight * m1**2,
-                }
-            )
-
-
-def _quadratics(ridge: Ridge, cell: Column, tile_cells: int) -> DataFrame:
-    """Per cell, `folds`: for each penalty the coefficients of its miss and of its inner error."""
-    alphas, n_blocks = ridge.alphas, max(ceil(ridge.n_cells / tile_cells), 1)
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    own_block = F.pmod(F.hash("cell"), F.lit(n_blocks))
-    terms = ridge.features.terms()
-    cells = ridge.cells.where(F.lit(ridge.n_rows >= 3)).select(
-        cell, terms["term"].alias("names"), terms["value"].alias("values"), "n", "mean", "scatter"
-    )
-    roles = {
-        "held": cells.withColumn("held_block", own_block).withColumn("scored_block", every_block),
-        "scored": cells.withColumn("held_block", every_block).withColumn("scored_block", own_block),
-    }
-    equations = ridge.equations.withColumn("held_block", every_block).withColumn("scored_block", every_block)
-
-    def tile(members: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        held, scored = (members[members["role"] == role] for role in ("held", "scored"))
-        if held.empty or scored.empty:
-            return pd.DataFrame()
-        return pd.concat(_tile_parts(NormalEquations(entries), held, scored, alphas))
-
-    summed = [F.max(name).alias(name) for name in ("m0", "m1")]
-    summed += [F.sum(name).alias(name) for name in ("c0", "c1", "c2")]
-    return (
-        stack(roles, "role")
-        .groupBy("held_block", "scored_block")
-        .cogroup(equations.groupBy("held_block", "scored_block"))
-        .applyInPandas(tile, _PARTS)
-        .groupBy("cell", "mean", "alpha_index")
-        .agg(F.struct(*summed).alias("fold"))
-        .groupBy("cell", "mean")
-        .agg(in_alpha_order(F.col("fold")).alias("folds"))
-    )
+        by_name = np.stack(list(_coefficients(fits, folds, scored)), axis=-1).tolist()
+        parts.append(folds[["cell", "mean"]].assign(**dict(zip(_COEFFICIENTS, by_name, strict=True))))
+    return pd.concat(parts)
+
+
+def _cell_coefficients(ridge: Ridge, tile_cells: int) -> DataFrame:
+    alphas, blocks = ridge.alphas, Blocks(ridge.n_cells, tile_cells)
+    cells = ridge.cells if ridge.n_rows >= 3 else ridge.cells.limit(0)
+    held = cells.selectExpr("*", "true AS is_held", f"{blocks.own} AS held", f"{blocks.every} AS scored")
+    scored = cells.selectExpr("*", "false AS is_held", f"{blocks.every} AS held", f"{blocks.own} AS scored")
+    equations = ridge.equations.selectExpr("*", f"{blocks.every} AS held", f"{blocks.every} AS scored")
+    tiles = held.union(scored).groupBy("held", "scored").cogroup(equations.groupBy("held", "scored"))
+    columns = {"cell": "string", "mean": "double", **dict.fromkeys(_COEFFICIENTS, "array<double>")}
+    parts = tiles.applyInPandas(lambda members, entries: _tile(members, entries, alphas), ddl(columns))
+    return blocks.combine(parts, ["cell"], summed=["c0", "c1", "c2"])
 
 
 def held_out_predictions(ridge: Ridge, rows: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
@@ -119,31 +85,26 @@ def held_out_predictions(ridge: Ridge, rows: DataFrame, tile_cells: int = TILE_C
 
     Levels, baselines, penalty and fit are all those of the other rows. Fewer than three rows give none.
     """
-    cell = F.to_json(F.struct(*ridge.features.columns, "magnitude")).alias("cell")
-    placed = rows.select("*", ridge.magnitude, ridge.target.alias("actual")).select("*", cell)
+    placed = rows.selectExpr("*", ridge.magnitude_sql).selectExpr("*", ridge.cell_sql)
     # Where the parts cancel down to arithmetic noise, the other rows are fitted exactly.
-    error = "f.c0 + d * (f.c1 + d * f.c2)"
-    errors = F.expr(f"transform(folds, f -> if({error} > {NOISE} * f.c0, {error}, 0))")
-    best = best_alpha_index(F.col("errors"), F.lit(ridge.n_rows - 1), scale=F.expr("folds[0].m0"))
+    error = "constant + d * (c1[i] + d * c2[i])"
+    errors = f"transform(c0, (constant, i) -> if({error} > {NOISE} * constant, {error}, 0))"
+    predicted = f"{ridge.target_sql} - m0[alpha_index] - m1[alpha_index] * d"
     return (
-        lookup(placed, _quadratics(ridge, cell, tile_cells), "cell", how="inner")
-        .withColumn("d", F.col("actual") - ridge.offset - F.col("mean"))
-        .withColumn("errors", errors)
-        .withColumn("alpha_index", best)
-        .withColumn("predicted", F.expr("actual - folds[alpha_index].m0 - folds[alpha_index].m1 * d"))
-        .select(*rows.columns, ridge.alpha(), "predicted")
+        lookup(placed, _cell_coefficients(ridge, tile_cells), "cell", how="inner")
+        .selectExpr("*", f"{ridge.target_sql} - ({ridge.offset!r}D) - mean AS d")
+        .selectExpr("*", f"{errors} AS errors")
+        .selectExpr("*", f"{best_index_sql('errors', ridge.n_rows - 1, scale='m0[0]')} AS alpha_index")
+        .selectExpr(*rows.columns, ridge.alpha_sql, f"{predicted} AS predicted")
     )
 
 
 def error_metrics(predictions: DataFrame, target: str) -> DataFrame:
     """`n_rows`, `mean`, `mae`, `mae_pct` and `r2`, pooled over all predictions; no row if there are none."""
-    actual = F.col(target).cast("double")
-    error = actual - F.col("predicted")
-    mean, mae = F.sum(target).cast("double") / F.count("*"), F.avg(F.abs(error))
-    return predictions.agg(
-        F.count("*").alias("n_rows"),
-        mean.alias("mean"),
-        mae.alias("mae"),
-        F.try_divide(100 * mae, mean).alias("mae_pct"),
-        (1 - F.try_divide(F.avg(error * error), F.var_pop(actual))).alias("r2"),
+    pooled = predictions.selectExpr(
+        "count(*) AS n_rows",
+        f"double(sum(`{target}`)) / count(*) AS mean",
+        f"avg(abs(`{target}` - predicted)) AS mae",
+        f"1 - try_divide(avg(pow(`{target}` - predicted, 2)), var_pop(`{target}`)) AS r2",
     ).where("n_rows > 0")
+    return pooled.selectExpr("n_rows", "mean", "mae", "try_divide(100 * mae, mean) AS mae_pct", "r2")

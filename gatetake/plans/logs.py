@@ -1,6 +1,7 @@
 """Filing log lines under their day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatetake.functions.dates import leading_date
 from gatetake.storage.paths import Location
@@ -14,9 +15,16 @@ def dated(lines: DataFrame) -> DataFrame:
 def archive(dated_lines: DataFrame, root: Location) -> None:
     """Write each day as plain text under `day=<date>`, replacing those days and no others.
 
-    A day is one file, sorted and so in time order, unless it is large enough to be split over several tasks.
+    Lines are sorted, and so in time order. The tasks get equal ranges of them, so a busy day is shared out.
     """
-    by_day = dated_lines.hint("rebalance", "day").sortWithinPartitions("day", "line")
+    tasks = dated_lines.sparkSession.sparkContext.defaultParallelism
+    by_day = (
+        # The origin lets a range end even among copies of one line.
+        dated_lines.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(tasks, "day", "line", "origin")
+        .sortWithinPartitions("day", "line")
+        .drop("origin")
+    )
     by_day.write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(str(root))
 
 

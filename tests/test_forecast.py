@@ -223,7 +223,7 @@ def test_small_and_degenerate_histories(spark, matches):
     schema = "competition_name string, venue_name string, month int, is_weekend int, revenu_total double, id int"
     frame = spark.createDataFrame([(*match, number) for number, match in enumerate(matches)], schema)
     rows = [dict(zip(frame.columns, match)) for match in matches]
-    ridge = Ridge(frame, MATCH_FEATURES, TARGET)
+    ridge = Ridge(frame, MATCH_FEATURES, TARGET, block_cells=4)
 
     chosen = [PlainRidge(rows).best()[:2]] if len(rows) >= 2 else []
     assert_rows(ridge.search().where("is_best").select("alpha", "loo_mse"), chosen, 1e-6)
