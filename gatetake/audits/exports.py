@@ -3,48 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetake import schemas
 from gatetake.functions.text import blank_to_null
-from gatetake.operators.frames import stack, union_all
-from gatetake.schemas import ExportTable
-from gatetake.staging.reader import Staging
+from gatetake.operators.frames import labels, stack, union_all
+from gatetake.schemas import ORDERS, PRODUCTS, TICKETS, TRANSACTION_TABLES, ExportTable, qualified_name
+from gatetake.staging.reader import Staging, ledger
 
 
-def _orphans(rows: DataFrame, parents: DataFrame, key: str, measure: str) -> DataFrame:
-    per_key = rows.groupBy("table_name", key).agg(F.count("*").alias(measure))
-    return per_key.join(parents.select(key).distinct(), key, "left_anti").drop(key)
+def _repeats(rows: DataFrame) -> DataFrame:
+    """An export's positions are dense, so 64 of them are counted exactly in one bitmap before the shuffle."""
+    return (
+        rows.groupBy("table_name", "source_file", F.shiftright("pos", 6))
+        .agg(F.count("*").alias("n_rows"), F.expr("bit_count(bit_or(shiftleft(1L, pos & 63))) AS n_positions"))
+        .selectExpr("table_name", "n_rows", "n_rows - n_positions AS n_repeated")
+    )
 
 
-def quality_report(staging: Staging) -> DataFrame:
-    """Per transaction table, over all versions: its rows, repeats, ids, re-exported ids and orphans."""
+def _ids(rows: DataFrame) -> DataFrame:
+    has_id = F.col("id").isNotNull()
+    return rows.groupBy("id", "table_name").agg(
+        F.when(~has_id, F.count("*")).alias("n_null_ids"),
+        has_id.cast("bigint").alias("n_ids"),
+        (has_id & (F.min("source_file") != F.max("source_file"))).cast("bigint").alias("n_reexported"),
+    )
 
-    def keys_of(table: ExportTable) -> DataFrame:
-        return staging.rows(table).withColumn("id", F.col(table.key))
 
-    tables = {schemas.qualified_name(table): keys_of(table) for table in schemas.TRANSACTION_TABLES}
-    rows = stack(tables, "table_name")
-    tickets = rows.where(F.col("table_name") == schemas.TICKETS.name)
-    has_id = F.col("id").isNotNull()
-    per_id = (
-        rows.groupBy("table_name", "id", "source_file", "pos")
-        .count()
-        .groupBy("table_name", "id")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            (F.sum("count") - F.count("*")).alias("n_repeated"),
-            F.when(~has_id, F.sum("count")).alias("n_null_ids"),
-            has_id.cast("bigint").alias("n_ids"),
-            (has_id & (F.min("source_file") != F.max("source_file"))).cast("bigint").alias("n_reexported"),
-        )
+def _orphans(tables: dict[str, DataFrame], parent: ExportTable, measure: str) -> DataFrame:
+    """Count all tables' rows per parent id in one shuffle, and keep the ids that the parent table lacks."""
+    counts = (F.count_if(F.col("table_name") == name).alias(name) for name in tables)
+    return (
+        stack(tables, "table_name")
+        .groupBy(parent.key)
+        .agg(*counts)
+        .where(F.isnull(parent.key) | (F.col(qualified_name(parent)) == 0))
+        .unpivot([], list(tables), "table_name", measure)
     )
+
+
+def quality_report(staging: Staging) -> DataFrame:
+    """Per transaction table, over all versions: its rows, repeats, ids, re-exported ids and orphans."""
+    tables = {qualified_name(table): ledger(staging.rows(table), table) for table in TRANSACTION_TABLES}
+    with_product = {qualified_name(table): staging.rows(table).select(PRODUCTS.key) for table in (PRODUCTS, TICKETS)}
+    rows = stack(tables, "table_name")
     contributions = [
-        staging.spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name")),
-        per_id,
-        _orphans(rows, staging.rows(schemas.ORDERS), "order_id", "n_no_order"),
-        _orphans(tickets, staging.rows(schemas.PRODUCTS), "order_product_id", "n_no_product"),
+        labels(staging.spark, "table_name", tables),
+        _repeats(rows),
+        _ids(rows),
+        _orphans(tables, ORDERS, "n_no_order"),
+        _orphans(with_product, PRODUCTS, "n_no_product"),
     ]
     measures = ("n_rows", "n_repeated", "n_null_ids", "n_ids", "n_reexported", "n_no_order")
-    no_product = F.when(F.col("table_name") == schemas.TICKETS.name, F.zeroifnull(F.sum("n_no_product")))
+    no_product = F.when(F.col("table_name") == TICKETS.name, F.zeroifnull(F.sum("n_no_product")))
     return (
         union_all(contributions)
         .groupBy("table_name")
@@ -57,6 +65,7 @@ def reexported_orders(order_versions: DataFrame, tickets: DataFrame) -> DataFram
 
     A ticket that an amendment omits stays in the warehouse, because each table is versioned on its own id.
     """
+    same_customer = F.equal_null(F.min_by("ext_id", "source_file"), F.max_by("ext_id", "source_file"))
     amended = (
         order_versions.dropna(subset="order_id")
         .groupBy("order_id", "source_file")
@@ -66,9 +75,7 @@ def reexported_orders(order_versions: DataFrame, tickets: DataFrame) -> DataFram
             F.count("*").alias("n_exports"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
-            (~F.equal_null(F.min_by("ext_id", "source_file"), F.max_by("ext_id", "source_file"))).alias(
-                "customer_changed"
-            ),
+            (~same_customer).alias("customer_changed"),
         )
         .where("n_exports > 1")
     )

@@ -5,7 +5,7 @@ from functools import reduce
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,11 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def labels(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """One row per name. Added to rows before they are grouped, it gives empty groups a row in the result."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias(column))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of heavy work per row. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -40,8 +40,9 @@ def latest_with_count(rows: DataFrame, *keys: str) -> DataFrame:
     """The latest version of each id, with `n_versions`. A row that was staged twice is one version."""
     others = [name for name in rows.columns if name not in keys]
     return (
-        rows.groupBy(*keys)
-        .agg(latest_of(others).alias("latest"), F.count_distinct("source_file", "pos").alias("n_versions"))
+        rows.distinct()
+        .groupBy(*keys)
+        .agg(latest_of(others).alias("latest"), F.count("*").alias("n_versions"))
         .select(*keys, "latest.*", "n_versions")
     )
 

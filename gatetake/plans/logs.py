@@ -6,28 +6,33 @@ from pyspark.sql import functions as F
 from gatetake.functions.dates import leading_date
 from gatetake.storage.paths import Location
 
+LINES_PER_FILE = 2_000_000
+
 
 def dated(lines: DataFrame) -> DataFrame:
     """The lines that start with a real date, with that `day`. Traces and other undated lines are dropped."""
     return lines.select(leading_date("line").alias("day"), "line").dropna(subset="day")
 
 
-def archive(dated_lines: DataFrame, root: Location) -> None:
+def archive(dated_lines: DataFrame, root: Location, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write each day as plain text under `day=<date>`, replacing those days and no others.
 
-    Lines are sorted, and so in time order. The tasks get equal ranges of them, so a busy day is shared out.
+    A day is one file, sorted and so in time order. Only a day with too many lines is salted over several.
     """
-    tasks = dated_lines.sparkSession.sparkContext.defaultParallelism
+    # Safe to broadcast: four-digit years have fewer than four million days, whatever the logs hold.
+    files_per_day = dated_lines.groupBy("day").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
     by_day = (
-        # The origin lets a range end even among copies of one line.
-        dated_lines.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(tasks, "day", "line", "origin")
+        dated_lines.withColumn("salt", F.hash("line", F.spark_partition_id()))
+        .join(F.broadcast(files_per_day), "day")
+        .repartition(dated_lines.sparkSession.sparkContext.defaultParallelism, "day", F.pmod("salt", "n_files"))
+        .select("day", "line")
         .sortWithinPartitions("day", "line")
-        .drop("origin")
     )
     by_day.write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(str(root))
 
 
 def read_archive(spark: SparkSession, root: Location) -> DataFrame:
-    text = spark.read.schema("value string, day date").text(str(root), lineSep="\n")
-    return text.selectExpr("day", "value AS line")
+    """Every archived `line` with the `day` that it is filed under."""
+    text = spark.read.text(str(root), lineSep="\n", recursiveFileLookup=True)
+    day = leading_date(F.substring_index("_metadata.file_path", "/day=", -1))
+    return text.select(day.alias("day"), F.col("value").alias("line"))

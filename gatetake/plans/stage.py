@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatetake.functions.files import base_name
 from gatetake.functions.money import total
-from gatetake.operators.frames import stack, union_all
+from gatetake.operators.frames import labels, stack, union_all
 from gatetake.operators.versions import latest_version
 from gatetake.parallel import run_together
 from gatetake.schemas import EXPORT_TABLES, MONEY, TEXT, TILL_TABLES, ExportTable, TillTable
@@ -60,17 +60,14 @@ def stage(lake: FileTree, staging: Location, as_csv: bool = False) -> dict[str,
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per staging table, empty ones too: its rows, the files that they came from and its sum of money."""
-    measured = {"source_file": TEXT, "amount": MONEY}
-    rows = stack(
-        {
-            name: conform(table.withColumnRenamed(AMOUNT_COLUMNS.get(name, "amount"), "amount"), measured)
-            for name, table in tables.items()
-        },
-        "table_name",
-    )
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+
+    def measured(name: str) -> DataFrame:
+        renamed = tables[name].withColumnRenamed(AMOUNT_COLUMNS.get(name, "amount"), "amount")
+        return conform(renamed, {"source_file": TEXT, "amount": MONEY})
+
+    rows = stack({name: measured(name) for name in tables}, "table_name")
     return (
-        union_all([names, rows])
+        union_all([labels(rows.sparkSession, "table_name", tables), rows])
         .groupBy("table_name")
         .agg(
             F.count("source_file").alias("n_rows"),

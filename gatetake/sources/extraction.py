@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatetake import web
 from gatetake.functions.files import base_name
-from gatetake.operators.frames import union_all
+from gatetake.operators.frames import labels, union_all
 from gatetake.schemas import INTEGER, TEXT
 from gatetake.sources.archives import SHARE_BYTES, archive_members
 from gatetake.sources.endpoints import fetch, snapshots
@@ -60,8 +60,7 @@ class Extraction:
 
     def totals(self) -> DataFrame:
         """Delivered files and their inflated bytes per source, also without any, and for `all` together."""
-        names = F.explode(F.lit([source.name for source in self.sources]).cast("array<string>"))
-        declared = self.inventory.sparkSession.range(1).select(names.alias("source"))
+        declared = labels(self.inventory.sparkSession, "source", (source.name for source in self.sources))
         return (
             union_all([declared, self.delivered])
             .rollup("source")

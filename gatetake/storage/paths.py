@@ -28,9 +28,17 @@ def exists(spark: SparkSession, path: Location) -> bool:
     return filesystem.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    filesystem, location = resolve(spark, pattern)
-    return bool(filesystem.globStatus(location))
+def is_file(spark: SparkSession, path: Location) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.isFile(location)
+
+
+def count_children(spark: SparkSession, folder: Location, pattern: str) -> int:
+    """How many names directly in a folder match a glob, without fetching them."""
+    filesystem, location = resolve(spark, folder)
+    if not filesystem.isDirectory(location):
+        return 0
+    return len(filesystem.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
 
 
 def children(spark: SparkSession, folder: Location) -> list[str]:

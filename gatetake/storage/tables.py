@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 BYTE_ORDER_MARK = "\ufeff"
 LOGGED_EXAMPLES = 10
 
+# What Spark leaves in the folder of a table: parts, markers, unfinished attempts and checksums.
+_TABLE_FILES = "{part-*,_*,.*.crc}"
+
 # Quotes are doubled, as spreadsheets expect, and backslashes and outer spaces are ordinary characters.
 _CSV_DIALECT = {
     "header": True,
@@ -41,7 +44,7 @@ def read_table(spark: SparkSession, root: Location, *names: str, columns: Column
     path = find_table(spark, root, *names)
     if path is None:
         raise FileNotFoundError(f"no table {names[0]} in {root}")
-    if paths.any_match(spark, paths.join(path, "part-*.csv")):
+    if paths.count_children(spark, path, "part-*.csv"):
         return read_csv(spark, path, columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 
@@ -60,6 +63,10 @@ def warn_about(rows: DataFrame, count: int, what: str) -> None:
 
 
 def _replace(rows: DataFrame, path: Location, file_format: str, **options) -> int:
+    """Write a table in place of an earlier one. Spark would clear any folder, so a mistyped path is refused."""
+    n_entries, n_table_files = (paths.count_children(rows.sparkSession, path, names) for names in ("*", _TABLE_FILES))
+    if n_entries > n_table_files or paths.is_file(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than a table")
     written = Observation()
     rows.observe(written, F.expr("count(*) AS n_rows")).write.save(str(path), file_format, "overwrite", **options)
     n_rows = written.get["n_rows"]

@@ -13,6 +13,7 @@ from gatetake.forecast.model import MATCH_FEATURES, TARGET
 from gatetake.functions.display import MONTH_NAMES
 from gatetake.operators.ridge import Ridge
 from gatetake.operators.validation import held_out_predictions
+from gatetake.reports.queries import revenue_brief
 from gatetake.reports.sql import LAST_MATCH_PER_OPPONENT_SQL, MATCH_HISTORY_SQL
 from gatetake.staging.sql import latest
 from gatetake.warehouse.sql import FACT_BILLETTERIE_SQL
@@ -128,6 +129,14 @@ def test_prediction_briefs_state_their_figures(spark, folder, history, trained):
         assert all(text in row.brief for text in [*amounts, *filter(None, names), f"{len(history)} matchs"])
 
 
+def test_every_brief_is_put_up_for_a_summary(spark, folder, trained):
+    monthly = [("revenue", row.period, row.brief) for row in revenue_brief(spark, folder).collect()]
+    briefs = queries.prediction_brief(spark, folder, trained[0]).collect()
+    expected = monthly + [("prediction", str(row.request_id), row.brief) for row in briefs]
+    summaries = queries.narrative_summaries(spark, folder, trained[0])
+    assert_rows(summaries.drop("error"), [(*row, "not_configured", None) for row in expected])
+
+
 def test_one_model_per_team(spark, folder, history):
     teams = {row["id"]: row["home_team_id"] for row in records(folder, f"FROM {latest('match_sessions')}")}
     expected = []

@@ -10,9 +10,10 @@ import pytest
 
 from gatetake.cli import main
 from gatetake.plans import logs, refresh
-from gatetake.plans.queries import archive_logs_by_day, daily_refresh
+from gatetake.plans.queries import archive_logs_by_day, daily_refresh, load_data_lake
 from gatetake.reports.sql import REVENUE_PER_MATCH_SQL
-from gatetake.schemas import QUALIFIED_NAMES
+from gatetake.schemas import QUALIFIED_NAMES, TICKETS
+from gatetake.streaming.exports import latest_table
 from gatetake.warehouse.star import TABLE_NAMES, StoredStar
 from tests.support import plain_files
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -156,6 +157,42 @@ def test_reports_fall_back_to_the_snapshot(spark, root, tmp_path):
     assert_rows(spark.read.parquet(str(result)), [expected])
 
 
+def test_sources_come_from_a_registry_file(deliveries, tmp_path):
+    (tmp_path / "sources.toml").write_text('[[source]]\nname = "archives"\ntype = "path"\npattern = "**.zip"')
+    assert run("load", deliveries, tmp_path / "lake", "--sources", tmp_path / "sources.toml") == 0
+    assert [path.name for path in (tmp_path / "lake" / "archives").iterdir()] == ["a.zip"]
+
+
+def test_the_streaming_commands(spark, root, tmp_path):
+    def result(command: str, *inputs: str):
+        store, saved = tmp_path / command, tmp_path / f"{command}-result"
+        assert run(command, *(root / folder for folder in inputs), store, "--save", saved) == 0
+        return spark.read.parquet(str(saved))
+
+    assert_rows(result("stream-revenue", "staging/tickets", "staging/products"), [(10, 4, 80), (11, 1, 50)])
+    takings = result("stream-concessions", "staging/fb_transactions", "warehouse")
+    assert_rows(takings.select("session_id", "montant"), [(10, 10), (11, 5), (None, 9)])
+    channels = ("staging/orders", "staging/fb_transactions", "staging/boutique_ventes_avoirs")
+    assert_rows(result("stream-customers", *channels), rows_of(StoredStar(spark, root / "warehouse").dim_client))
+
+
+def test_merging_and_streaming_store_the_same_tickets_but_never_share_a_store(spark, root, tmp_path):
+    assert run("merge", root / "staging", tmp_path / "merged") == 0
+    assert run("stream-exports", root / "lake", tmp_path / "streamed") == 0
+    merged, streamed = (latest_table(spark, tmp_path / name, TICKETS).read() for name in ("merged", "streamed"))
+    assert merged.count() == 6
+    assert_rows(streamed, rows_of(merged))
+    assert run("merge", root / "staging", tmp_path / "streamed") == 1
+
+
+def test_a_trained_model_answers_streamed_requests(spark, root, tmp_path):
+    spark.sql("SELECT 1L AS request_id, 'Bêta' AS opponent").write.parquet(str(tmp_path / "requests"))
+    assert run("train", root / "warehouse", tmp_path / "model") == 0
+    assert run("stream-what-if", tmp_path / "requests", tmp_path / "model", tmp_path / "store") == 0
+    (answer,) = spark.read.parquet(str(tmp_path / "store" / "answers")).collect()
+    assert (answer.status, answer.last_actual, answer.delta) == ("ok", 55, answer.predicted - 55)
+
+
 def test_the_daily_run_on_the_sample_equals_the_plain_steps(spark, sample, tmp_path):
     staged = plain_files.staged(plain_files.landed(sample))
     staging = write_tables(tmp_path, **{QUALIFIED_NAMES.get(name, name): rows for name, rows in staged.items()})
@@ -178,3 +215,16 @@ def test_archiving_replaces_only_its_own_days(spark, make_tree, tmp_path):
     logs.archive(logs.dated(make_tree(files).lines("**.log", span_bytes=7)), archive)
     expected = [(date(2026, 1, 1), "2026-01-01 stays"), *plain_files.dated_lines(files)]
     assert_rows(logs.read_archive(spark, archive), expected)
+
+
+def test_only_a_busy_day_is_split_over_several_files(spark, tmp_path):
+    lines = spark.range(1000).selectExpr("concat(if(id < 50, '2026-01-01 ', '2026-01-02 '), id) AS line")
+    logs.archive(logs.dated(lines), tmp_path, lines_per_file=100)
+    quiet, busy = (len(list(day.glob("part-*"))) for day in sorted(tmp_path.glob("day=*")))
+    assert quiet == 1 < busy
+    assert_rows(logs.read_archive(spark, tmp_path).select("line"), rows_of(lines))
+
+
+@pytest.mark.parametrize("job", [archive_logs_by_day, daily_refresh, load_data_lake])
+def test_no_files_give_no_rows(spark, folders, job):
+    assert job(spark, folders["empty"]).collect() == []

@@ -10,7 +10,7 @@ import pytest
 from gatetake.storage import layers
 from gatetake.storage.layers import LatestTable, LayeredTable
 from gatetake.storage.scratch import shared_folder
-from gatetake.storage.tables import read_csv, write_csv
+from gatetake.storage.tables import read_csv, write_csv, write_parquet
 from tests.support.compare import assert_rows
 
 
@@ -36,6 +36,14 @@ def test_csv_has_fixed_columns_a_mark_and_a_header_even_without_rows(spark, tmp_
     assert records() == [["id", "missing"]]
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(1), tmp_path / target)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_merging_is_idempotent_and_a_failed_merge_changes_nothing(spark, tmp_path):
     columns = {"id": "bigint", "source_file": "string", "pos": "int", "value": "string"}
     table = LatestTable(spark, tmp_path, columns, "id")
@@ -70,11 +78,19 @@ def test_compaction_keeps_the_rows_and_bounds_the_layers(spark, tmp_path, monkey
     assert table.superseded() and in_use.isdisjoint(Path(folder).name for folder in table.superseded())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    def session(settings: dict):
-        cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=cluster)
+def session_on(master: str, settings: dict) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
 
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+def test_a_cluster_must_name_a_shared_folder():
+    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_one_machine_gets_a_folder_of_its_own_once():
+    session = session_on("local[2]", {})
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)
