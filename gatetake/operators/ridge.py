@@ -133,7 +133,8 @@ def _fit_block(cells: pd.DataFrame, entries: pd.DataFrame, alphas: Sequence[floa
 class Ridge:
     """The ridge models of `target`, one for each non-null combination of the `by` columns.
 
-    The target and the numeric features must not be null.
+    The target and the numeric features must not be null. The rows are reduced to cells at once; the `_sql`
+    attributes are the expressions that lead from a row to its target and cell, and from an index to its penalty.
     """
 
     def __init__(

@@ -1,4 +1,7 @@
-"""The steps of staging one at a time, for a data folder with a packed lake or with staging tables."""
+"""The steps of staging one at a time, for a data folder with a packed lake or with staging tables.
+
+What a step writes or sets aside goes to `out` or `quarantine`, or else to the shared checkpoint folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +15,29 @@ from gatetake.staging.documents import EXPORT_PATTERN, parse_documents
 from gatetake.staging.reader import Staging, ledger
 from gatetake.staging.records import ExportRecords
 from gatetake.staging.tills import read_till
-from gatetake.storage.scratch import scratch_path
-from gatetake.storage.tables import write_csv, write_parquet
+from gatetake.storage.scratch import materialize, scratch_path
+from gatetake.storage.tables import write_csv, write_parquet, write_problems
 
 
 def _records(spark: SparkSession, data_dir: str, *tables: ExportTable) -> ExportRecords:
     return ExportRecords.parse(packed_lake(spark, data_dir).read(EXPORT_PATTERN), tables)
 
 
-def _flatten(spark: SparkSession, data_dir: str, table: ExportTable) -> DataFrame:
-    return _records(spark, data_dir, table).rows(table)
+def _flatten(spark: SparkSession, data_dir: str, table: ExportTable, quarantine: str | None) -> DataFrame:
+    records = _records(spark, data_dir, table).stored()
+    write_problems(records.quarantined(), quarantine or scratch_path(spark, "quarantine"))
+    return records.rows(table)
 
 
-def scan_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_order_documents(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every landed export as ok, salvaged or rejected, with the orders and sessions that it gives."""
     documents = parse_documents(packed_lake(spark, data_dir).read(EXPORT_PATTERN), [schemas.SESSIONS])
     counted = {"n_orders": "document.orders", "n_sessions": "document.included.sessions"}
     sizes = (F.zeroifnull(F.array_size(entries)).cast("bigint").alias(name) for name, entries in counted.items())
-    return documents.select("source_file", "status", *sizes, "error")
+    scanned = materialize(documents.select("source_file", "status", *sizes, "error"), "scanned")
+    rejected = scanned.where("status = 'rejected'").select("source_file", "error")
+    write_problems(rejected, quarantine or scratch_path(spark, "rejected-files"))
+    return scanned
 
 
 def salvage_truncated_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,29 +60,29 @@ def salvage_truncated_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_orders(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One row per exported order, with its customer, two addresses and external reference."""
-    return _flatten(spark, data_dir, schemas.ORDERS)
+    return _flatten(spark, data_dir, schemas.ORDERS, quarantine)
 
 
-def flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_products(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One row per exported product, with the id of its order."""
-    return _flatten(spark, data_dir, schemas.PRODUCTS)
+    return _flatten(spark, data_dir, schemas.PRODUCTS, quarantine)
 
 
-def flatten_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_tickets(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One row per exported ticket, with its seat and the ids of its order and product."""
-    return _flatten(spark, data_dir, schemas.TICKETS)
+    return _flatten(spark, data_dir, schemas.TICKETS, quarantine)
 
 
-def flatten_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_charges(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One row per exported delivery charge."""
-    return _flatten(spark, data_dir, schemas.CHARGES)
+    return _flatten(spark, data_dir, schemas.CHARGES, quarantine)
 
 
-def flatten_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_payments(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One row per exported payment, failed attempts included."""
-    return _flatten(spark, data_dir, schemas.PAYMENTS)
+    return _flatten(spark, data_dir, schemas.PAYMENTS, quarantine)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -72,8 +72,9 @@ class ExportRecords:
         return cls(records.selectExpr(f"CASE table_name {faults} END AS bad_columns", "*"), tables)
 
     def stored(self) -> "ExportRecords":
-        """Parse now, once, for a caller that is going to read several tables."""
-        return ExportRecords(materialize(self._records, "records", partition_by="table_name"), self._tables)
+        """Parse now, once, for a caller that is going to read the records more than once."""
+        by_table = "table_name" if len(self._tables) > 1 else None
+        return ExportRecords(materialize(self._records, "records", by_table), self._tables)
 
     def rows(self, table: ExportTable) -> DataFrame:
         """The typed rows of one table: every version, and a gap in `pos` for each quarantined record."""

@@ -71,10 +71,10 @@ class LayeredTable:
         if len(older) < MAX_LAYERS:
             return
         sizes = {layer: paths.size_bytes(self.spark, self._path(layer)) for layer in older}
-        merged = []
-        while len(older) > MAX_LAYERS // 2 or (older and sizes[older[-1]] <= sum(map(sizes.get, merged))):
-            merged.insert(0, older.pop())
-        self._write(_Layer(merged[0].first, merged[-1].last), self._scan(merged))
+        newest = []
+        while len(older) > MAX_LAYERS // 2 or (older and sizes[older[-1]] <= sum(map(sizes.get, newest))):
+            newest.insert(0, older.pop())
+        self._write(_Layer(newest[0].first, newest[-1].last), self._scan(newest))
 
     def next_batch(self) -> int:
         return max((layer.last + 1 for layer in self._complete()), default=0)

@@ -15,6 +15,7 @@ from gatetake.plans.stage import AMOUNT_COLUMNS
 from gatetake.sources.blocks import csv_blocks
 from gatetake.sources.trees import FolderTree
 from gatetake.staging import queries
+from gatetake.staging.records import ExportRecords
 from gatetake.staging.tills import read_till
 from tests.support import plain_files
 from tests.support.compare import assert_rows, final_plan
@@ -91,13 +92,14 @@ def values(rows: list[dict]) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
-def test_exports_are_classed_as_a_strict_parser_would(spark, folder, lake):
+def test_exports_are_classed_as_a_strict_parser_would(spark, folder, lake, tmp_path):
     expected = [
         (file, status, len(entries_at(doc, "orders")), len(entries_at(doc, "included.sessions")), status == "rejected")
         for file, (status, doc) in plain_files.exports(lake).items()
     ]
-    scanned = queries.scan_order_documents(spark, folder)
+    scanned = queries.scan_order_documents(spark, folder, str(tmp_path))
     assert_rows(scanned.withColumn("error", scanned.error.isNotNull()), expected)
+    assert_rows(spark.read.parquet(str(tmp_path)).select("source_file"), [row[:1] for row in expected if row[-1]])
 
 
 def test_salvage_gives_all_orders_of_a_file_or_none(spark, folder, lake):
@@ -113,10 +115,12 @@ def test_salvage_gives_all_orders_of_a_file_or_none(spark, folder, lake):
 
 
 @pytest.mark.parametrize("table", schemas.TRANSACTION_TABLES, ids=lambda table: table.name)
-def test_flattening(spark, folder, lake, table):
-    flattened = getattr(queries, f"flatten_{table.name}")(spark, folder)
+def test_flattening(spark, folder, lake, table, tmp_path):
+    flattened = getattr(queries, f"flatten_{table.name}")(spark, folder, str(tmp_path))
+    rows, quarantined = plain_files.flatten(lake, table)
     assert flattened.dtypes == list(table.columns.items())
-    assert_rows(flattened, values(plain_files.flatten(lake, table)[0]))
+    assert_rows(flattened, values(rows))
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("raw_values"), quarantined)
 
 
 def test_quarantine(spark, folder, lake):
@@ -181,11 +185,16 @@ def test_every_declared_path_finds_values_in_the_sample(sample, table):
     assert [column for column in table.columns if all(row[column] is None for row in rows)] == []
 
 
-@pytest.mark.parametrize(
-    "query", [queries.flatten_tickets, queries.scan_order_documents, queries.salvage_truncated_json]
-)
-def test_the_typed_parse_is_not_repeated_in_the_plan(spark, sample, query):
-    assert final_plan(query(spark, sample)).count("from_json(StructField(values,ArrayType(StructType") == 1
+def test_flattening_parses_once_and_does_not_shuffle(spark, sample):
+    files = spark.read.parquet(f"{sample}/source_files.parquet")
+    plan = final_plan(ExportRecords.parse(files, schemas.EXPORT_TABLES).rows(schemas.TICKETS))
+    assert plan.count("from_json(StructField(values,ArrayType(StructType") == 1
+    assert "Exchange" not in plan
+
+
+def test_salvage_does_not_repeat_the_typed_parse(spark, sample):
+    plan = final_plan(queries.salvage_truncated_json(spark, sample))
+    assert plan.count("from_json(StructField(values,ArrayType(StructType") == 1
 
 
 @pytest.mark.parametrize("block_bytes", [3, 50, 10_000_000])
