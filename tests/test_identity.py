@@ -18,7 +18,7 @@ def test_related_orders(spark, folders, folder):
         for order in orders
         for piece in (order["related_order_ids"] or "").split(";")
     ]
-    expected = [(order, min(group), len(group)) for group in groups_of(edges) for order in group]
+    expected = [(order, group[0], len(group)) for group in map(sorted, groups_of(edges)) for order in group]
     assert_rows(related_order_groups(spark, folders[folder]), expected)
 
 
@@ -27,6 +27,6 @@ def test_customer_keys(spark, folders, folder):
     edges = [(row["ext_id"], row["ext_id"] if row["customer_id"] is None else row["customer_id"]) for row in orders]
     expected = []
     for group in groups_of(edges):
-        keys = [node for node in group if isinstance(node, str)]
-        expected += [(key, min(keys), len(keys), len(group) - len(keys)) for key in keys]
+        keys = sorted(node for node in group if isinstance(node, str))
+        expected += [(key, keys[0], len(keys), len(group) - len(keys)) for key in keys]
     assert_rows(customer_identity_groups(spark, folders[folder]), expected)
