@@ -5,6 +5,8 @@ import posixpath
 import re
 import shutil
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import BinaryIO
 from urllib.parse import quote
@@ -59,8 +61,9 @@ class Folder:
         """A seekable stream over a file's bytes as they are stored."""
         return self._filesystem.open_input_file(self._path(name))
 
-    def put(self, name: str, content: BinaryIO) -> None:
-        """Create or replace a file in one step. Repeated and concurrent attempts do no harm."""
+    @contextmanager
+    def create(self, name: str) -> Iterator[BinaryIO]:
+        """A stream that creates or replaces a file in one step at its end. Repeated attempts do no harm."""
         target = self._path(name)
         parent = posixpath.dirname(target)
         draft = f"{parent}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
@@ -68,8 +71,13 @@ class Folder:
         stream = self._filesystem.open_output_stream(draft, compression=None)
         try:
             with stream:
-                shutil.copyfileobj(content, stream, CHUNK_BYTES)
+                yield stream
             self._filesystem.move(draft, target)
         except Exception:
             self._filesystem.delete_file(draft)
             raise
+
+    def put(self, name: str, content: BinaryIO) -> None:
+        """Create or replace a file with what a stream holds."""
+        with self.create(name) as stream:
+            shutil.copyfileobj(content, stream, CHUNK_BYTES)
