@@ -25,6 +25,11 @@ def text_column() -> Column:
     return F.col("text").cast("string").alias("text")
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return "_" * max(map(len, rows.columns)) + stem
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows. Each holds at most `block_bytes` of text, plus its last row."""
     for batch in batches:
@@ -55,12 +60,8 @@ def map_blocks(rows: DataFrame, compute: BlockFunction, fields: str, block_bytes
 def annotate(
     docs: DataFrame, compute: BlockFunction, fields: str, block_bytes: int = BLOCK_BYTES
 ) -> tuple[DataFrame, str]:
-    """Add a struct of `fields` to every row, without a shuffle. Returns the rows and the struct's name.
-
-    The name is chosen so that it clashes with no column of `docs`, all of which are passed through.
-    """
-    name = "_" * max(map(len, docs.columns)) + "result"
-    result_type = StructType.fromDDL(fields)
+    """Add a struct of `fields` to every whole row, without a shuffle. Returns the rows and the struct's name."""
+    name, result_type = unused_name(docs, "result"), StructType.fromDDL(fields)
     schema = pa.schema(to_arrow_type(result_type))
 
     def add_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

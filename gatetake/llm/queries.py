@@ -6,16 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake.llm.decontamination import find_contamination
+from gatetake.llm.embedding_dedup import embedding_groups
 from gatetake.llm.language import LanguageProfiles, identify_languages
+from gatetake.llm.line_dedup import dedup_lines
 from gatetake.llm.pieces import encode_pieces, load_vocabulary
+from gatetake.llm.secrets import BASE_PATTERNS, RandomnessModel, corpus_samples, find_secrets
+from gatetake.llm.shingle_join import shingle_groups
 from gatetake.llm.token_files import read_token_files, write_token_files
+from gatetake.llm.toxicity import score_toxicity, train_toxicity
+from gatetake.llm.url_templates import Rule, judge_urls
 from gatetake.operators.frames import spread
+from gatetake.operators.joins import lookup
 from gatetake.storage import paths
 from gatetake.storage.scratch import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -32,6 +46,11 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
 
 
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    return dedup_lines(spread(read(spark, sf_dir, "documents")))
+
+
 def token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files and read them back: each one's offset, length and checksum."""
     folder = scratch_path(spark, "tokens")
@@ -41,6 +60,11 @@ def token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = No
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95, its group, and whether it is the one to keep."""
+    return embedding_groups(read(spark, sf_dir, "embeddings"))
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by profiles learned from those that are not held out."""
     docs = spread(read(spark, sf_dir, "documents"))
@@ -48,6 +72,29 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out(), "lang_pred", "score")
 
 
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets in every document: counts and a digest of those that the patterns find, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs, kinds = read(spark, sf_dir, "documents"), [pattern.kind for pattern in BASE_PATTERNS]
+    return find_secrets(docs, RandomnessModel.train(corpus_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def shingle_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8."""
+    return shingle_groups(spread(read(spark, sf_dir, "documents")))
+
+
 def piece_encoding(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids with a tenth of the merges dropped, checked by decoding."""
     vocabulary = load_vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -66,3 +113,23 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to allow or block every page's URL.
+
+    A page's path ends in the id of the document that it shows. The page is labelled bad if that document is labelled
+    toxic or of low quality.
+    """
+    pages = read(spark, sf_dir, "pages")
+    shown = F.regexp_extract("url", r"^[^?#]*/([0-9]+)[^0-9?#]*(?:[?#]|$)", 1).try_cast("bigint")
+    bad = read(spark, sf_dir, "labels").groupBy("doc_id").agg(F.expr("bool_or(toxic = 1 OR quality = 0) AS is_bad"))
+    return judge_urls(pages, lookup(pages.select("page_id", shown.alias("doc_id")), bad, "doc_id"), URL_RULES)
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is to be abusive, by a model learned from the labels that are not held out."""
+    docs = spread(read(spark, sf_dir, "documents"))
+    scored = score_toxicity(docs, train_toxicity(docs, read(spark, sf_dir, "labels").where(~held_out())))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted, "n_hits", "n_misspelled")

@@ -1,0 +1,194 @@
+"""Finding credentials in texts, with Spark's own functions only.
+
+Three patterns find the well-known shapes. For the rest, every long token is scored by two character Markov models,
+one of random strings and one of ordinary identifiers, and is reported if the log-likelihood ratio favours the first.
+Training is one aggregation of character pairs; scanning is an expression on each row, without a shuffle.
+"""
+
+import json
+import math
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gatetake.llm.blocks import text_column
+from gatetake.llm.expressions import let, running_totals
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """A kind of secret: the last `group` of a leftmost, non-overlapping match, if it has `min_length` characters."""
+
+    kind: str
+    regex: str
+    min_length: int
+    group: int = 0
+
+
+BASE_PATTERNS = (
+    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Pattern("access", r"AKIA[A-Z0-9]{16,}", 20),
+    Pattern("hex", r"[0-9a-f]{24,}", 24),
+)
+RANDOM_PATTERN = Pattern("random", r"[A-Za-z0-9+/_-]{16,}", 16)
+KINDS = [pattern.kind for pattern in (*BASE_PATTERNS, RANDOM_PATTERN)]
+
+_CHARACTER_CLASSES = (ascii_lowercase, ascii_uppercase, digits, "+/_-")
+_ALPHABET = "".join(_CHARACTER_CLASSES)
+_CLASS_OF = {character: members for members in _CHARACTER_CLASSES for character in members}
+
+# The least share of a transition's probability that comes from its character classes. It keeps a pair that the
+# samples happen to lack, such as one from another language, from counting as proof of randomness.
+_CLASS_SHARE = 0.3
+
+
+def _log_probabilities(pairs: Counter) -> list[float]:
+    """The log-probability of each character after each other one, in the order of the alphabet."""
+    seen, between, from_class = Counter(), Counter(), Counter()
+    for (first, second), count in pairs.items():
+        seen[first] += count
+        between[_CLASS_OF[first], _CLASS_OF[second]] += count
+        from_class[_CLASS_OF[first]] += count
+
+    def probability(first: str, second: str) -> float:
+        source, target = _CLASS_OF[first], _CLASS_OF[second]
+        by_class = (between[source, target] + 1) / (from_class[source] + len(_CHARACTER_CLASSES)) / len(target)
+        by_character = (pairs[first, second] + len(_ALPHABET) * by_class) / (seen[first] + len(_ALPHABET))
+        return _CLASS_SHARE * by_class + (1 - _CLASS_SHARE) * by_character
+
+    return [math.log(probability(first, second)) for first in _ALPHABET for second in _ALPHABET]
+
+
+@dataclass(frozen=True)
+class RandomnessModel:
+    """For each pair of characters, how much likelier it is in a random string than in an identifier, in nats."""
+
+    weights: list[float]
+
+    @classmethod
+    def train(cls, samples: DataFrame, max_weight: float = 3.0) -> "RandomnessModel":
+        """Fit both models on all rows (`sample`, `is_random`). No single pair may weigh over `max_weight`.
+
+        Rows with a null, and pairs with a character that no token can hold, are left out. Unless both labels
+        occur, the model finds nothing.
+        """
+        pairs = F.regexp_extract_all("sample", F.lit("(?=([A-Za-z0-9+/_-]{2}))"), 1)
+        labelled = samples.where("is_random IS NOT NULL").select("is_random", F.explode(pairs).alias("pair"))
+        counts = {True: Counter(), False: Counter()}
+        for is_random, pair, count in labelled.groupBy("is_random", "pair").count().collect():
+            counts[is_random][tuple(pair)] = count
+        if not all(counts.values()):
+            return cls([0.0] * len(_ALPHABET) ** 2)
+        ratios = (a - b for a, b in zip(_log_probabilities(counts[True]), _log_probabilities(counts[False])))
+        return cls([round(max(-max_weight, min(ratio, max_weight)), 2) for ratio in ratios])
+
+    def log_ratio(self, token: Column) -> Column:
+        """The log-likelihood ratio of a token made of letters, digits and `+/_-`."""
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+
+        def add(state: Column, place: Column) -> Column:
+            weight = F.get(weights, state["previous"] * len(_ALPHABET) + place)
+            return F.struct(place.alias("previous"), (state["total"] + F.coalesce(weight, F.lit(0.0))).alias("total"))
+
+        places = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(_ALPHABET)) - 1)
+        start = F.struct(F.lit(None).cast("int").alias("previous"), F.lit(0.0).alias("total"))
+        return F.aggregate(places, start, add, lambda state: state["total"])
+
+
+def _identifier(words: Column) -> Column:
+    """Some words, joined in one of the usual naming styles, and now and then numbered."""
+    style, capitalised = F.xxhash64(words), F.transform(words, lambda word: F.initcap(word))
+    styles = F.array(
+        F.array_join(words, ""),
+        F.array_join(capitalised, ""),
+        F.concat(F.lower(words[0]), F.array_join(F.slice(capitalised, 2, 2), "")),
+        *(F.array_join(words, separator) for separator in "_-/"),
+        *(F.upper(F.array_join(words, separator)) for separator in ("", "_")),
+    )
+    number = F.pmod(F.xxhash64(style), F.lit(10**12)).cast("string")
+    suffixes = F.array(*(F.concat(F.lit(separator), number) for separator in ("", "_", "-", "/")))
+    suffix = F.get(suffixes, F.pmod(F.hash(style), F.lit(16)))
+    return F.concat_ws("", F.get(styles, F.pmod(F.hash(words), F.size(styles))), suffix)
+
+
+def corpus_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
+    """Labelled samples (`sample`, `is_random`) for a corpus that has none, from `max_documents` chosen by hash.
+
+    Identifiers are made of the documents' own words, apart from what the base patterns find. Random strings are
+    digests of the documents, written in the alphabets that keys come in.
+    """
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    texts = docs.select("doc_id", text_column()).join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+    texts = texts.where("text IS NOT NULL").distinct()
+
+    plain = F.regexp_replace("text", "|".join(f"(?:{pattern.regex})" for pattern in BASE_PATTERNS), " ")
+    phrases = F.regexp_extract_all(plain, F.lit("[A-Za-z]++[^A-Za-z]*+[A-Za-z]*+[^A-Za-z]*+[A-Za-z]*+"), 0)
+    words = texts.select(F.explode(phrases)).select(F.split("col", "[^A-Za-z]+").alias("words"))
+    ordinary = words.select(_identifier(F.col("words")).alias("sample"), F.lit(False).alias("is_random"))
+
+    digest = F.sha2("text", 384)
+    encoded = F.base64(F.unhex(digest))
+    alphanumeric = F.translate(encoded, "+/", "")
+    short = F.left(digest, F.lit(40))
+    keys = [encoded, F.translate(encoded, "+/", "-_"), alphanumeric, F.upper(alphanumeric), F.lower(alphanumeric), short]
+    return ordinary.union(texts.select(F.explode(F.array(*keys)), F.lit(True)))
+
+
+def _spans(text: Column, pattern: Pattern, accepts: Callable[[Column], Column] | None = None) -> Column:
+    """(`start`, `rank`, `end`) of a pattern's secrets. Positions are the running lengths of gaps and matches."""
+
+    def accepted_length(match: Column) -> Column:
+        secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
+        return F.when((F.length(secret) >= pattern.min_length) & (accepts(secret) if accepts else True), F.length(secret))
+
+    def span(end: Column, length: Column) -> Column:
+        rank = F.lit(KINDS.index(pattern.kind)).alias("rank")
+        return F.when(length.isNotNull(), F.struct((end - length).alias("start"), rank, end.alias("end")))
+
+    def located(matches: Column, lengths: Column) -> Column:
+        steps = F.zip_with(F.split(text, pattern.regex), matches, lambda gap, match: F.length(gap) + F.length(match))
+        spans = F.array_compact(F.zip_with(running_totals(steps), lengths, span))
+        return F.when(F.exists(lengths, lambda length: length.isNotNull()), spans).otherwise(F.array())
+
+    return let(
+        F.regexp_extract_all(text, F.lit(pattern.regex), 0),
+        lambda matches: let(F.transform(matches, accepted_length), lambda lengths: located(matches, lengths)),
+    )
+
+
+def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 8.0) -> Column:
+    """An array of (`kind`, `start`, `end`) in code points with exclusive ends, by start and then as in `KINDS`.
+
+    The patterns' spans all stay, and may overlap. A token whose ratio reaches `min_log_ratio` adds a span of kind
+    `random`, unless a pattern has the very same one. Null and empty texts have no spans.
+    """
+
+    def extents(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.shiftleft(span["start"], 32) + span["end"])
+
+    def random_span(extent: Column) -> Column:
+        rank = F.lit(KINDS.index(RANDOM_PATTERN.kind)).alias("rank")
+        return F.struct(F.shiftright(extent, 32).alias("start"), rank, (extent % (1 << 32)).alias("end"))
+
+    def named(span: Column) -> Column:
+        return F.struct(F.get(F.lit(KINDS), span["rank"]).alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    text = F.coalesce(text, F.lit(""))
+    random = _spans(text, RANDOM_PATTERN, lambda token: model.log_ratio(token) >= min_log_ratio)
+    spans = let(
+        F.concat(*(_spans(text, pattern) for pattern in BASE_PATTERNS)),
+        lambda base: F.concat(base, F.transform(F.array_except(extents(random), extents(base)), random_span)),
+    )
+    return F.transform(F.sort_array(spans), named)
+
+
+def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0) -> DataFrame:
+    """`doc_id` and the `spans` of `secret_spans` for every whole text.
+
+    Null and repeated ids are passed through, other columns are ignored, and an empty table gives an empty one.
+    """
+    return docs.select("doc_id", secret_spans(F.col("text").cast("string"), model, min_log_ratio).alias("spans"))
