@@ -15,7 +15,7 @@ class Quantiser:
     """The two rotations for vectors of one dimension. Short vectors are padded, which tightens the bounds."""
 
     def __init__(self, dimension: int, seed: int):
-        self.bits = max(MIN_BITS, -(-dimension // 8) * 8)
+        self.dimension, self.bits = dimension, max(MIN_BITS, -(-dimension // 8) * 8)
         gaussian = np.random.default_rng([seed, dimension, 0]).standard_normal((2, self.bits, dimension))
         orthonormal, triangular = np.linalg.qr(gaussian)
         self._rotations = (orthonormal * np.sign(np.linalg.diagonal(triangular))[:, None, :]).astype(np.float32)
@@ -37,4 +37,6 @@ class Quantiser:
     def deviation(self, left_factors: np.ndarray, right_factors: np.ndarray, cosine: float) -> np.ndarray:
         """A bound on the standard deviation of `estimate` for pairs whose cosine is at least the given one."""
         left, right = (np.maximum(factors**-2 - 1, 0) for factors in (left_factors[:, 0, None], right_factors[:, 1]))
-        return np.sqrt(((left + right) * (1 - cosine**2) + left * right) / (self.bits - 1))
+        # The parts of the two errors that lie in the padding drop out of the product.
+        between_errors = left * right * ((self.dimension - 1) / (self.bits - 1))
+        return np.sqrt(((left + right) * (1 - cosine**2) + between_errors) / (self.bits - 1))
