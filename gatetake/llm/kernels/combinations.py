@@ -29,8 +29,9 @@ def _scales(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     lowest, highest = (np.frexp(bound)[1].astype(np.int64) - 1 for bound in (_least_partner(sizes, percent), sizes))
     n_scales = (highest - lowest + 1) * (sizes > 0)
     scale = 1 << ranges(lowest, n_scales)
-    affordable = (_least_partner(scale, percent) - 1) // _SLACK
-    return owners(n_scales), np.minimum(probing_prefix(scale, percent), affordable)
+    # A tiny set, or a low threshold, leaves room for so few groups that their combinations would be too many.
+    wanted, room = probing_prefix(scale, percent), (_least_partner(scale, percent) - 1) // _SLACK
+    return owners(n_scales), np.minimum(wanted, room) * (2 * room >= wanted)
 
 
 def signatures(
