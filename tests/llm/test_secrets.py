@@ -1,0 +1,82 @@
+"""Every key and password here is made up for the test."""
+
+import hashlib
+import random
+import re
+from string import ascii_letters, ascii_uppercase, digits
+
+import pyarrow.parquet as pq
+import pytest
+
+from gatetake.llm import queries
+from gatetake.llm.secrets import RandomnessModel, corpus_samples, find_secrets
+from tests.llm.support import ordered, table
+
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KINDS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+
+
+def brute_force(text):
+    spans = [
+        (kind, *match.span(group))
+        for kind, regex, group, least in KINDS
+        for match in re.finditer(regex, text or "")
+        if len(match[group]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def spans_of(docs, model):
+    return ordered((row.doc_id, list(map(tuple, row.spans))) for row in find_secrets(docs, model).collect())
+
+
+@pytest.fixture(scope="module")
+def model(spark, corpus):
+    return RandomnessModel.train(corpus_samples(queries.read(spark, corpus, "documents"), max_documents=400))
+
+
+def test_base_spans_on_odd_rows(spark):
+    chance = random.Random(0)
+    parts = ["token", "ApiKey", "paſſword", "=", ": ", " ", "'", "😀é", "\n", "AKIA", "ABCD2345", "0123456789ab", "x."]
+    texts = [
+        None,
+        "",
+        "token: token: abcdefgh",
+        "😀 SECRET='" + "0a" * 12 + "' passwd=AKIA" + "Z" * 16,
+        "é password = madeup1 " * 30_000,
+        *("".join(chance.choices(parts, k=150)) for _ in range(200)),
+    ]
+    rows = [*enumerate(texts), (None, texts[3]), (3, texts[3])]
+    untrained = RandomnessModel.train(corpus_samples(table(spark, [])))
+    assert spans_of(table(spark, rows), untrained) == ordered((doc_id, brute_force(text)) for doc_id, text in rows)
+    assert brute_force(texts[3]) == [("assign", 10, 34), ("hex", 10, 34), ("assign", 43, 63), ("access", 43, 63)]
+    assert spans_of(table(spark, []), untrained) == []
+
+
+def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
+    chance = random.Random(1)
+    alphabets = [ascii_letters + digits, ascii_letters + digits + "+/", ascii_uppercase + digits]
+    keys = ["".join(chance.choices(chance.choice(alphabets), k=chance.randint(24, 44))) for _ in range(200)]
+    identifiers = [
+        *("getElementsByTagName", "AbstractSingletonProxyFactory", "internationalization", "MAX_RETRY_ATTEMPTS"),
+        *("usr/local/share/applications", "background-attachment", "order_line_20250101", "4000123412341234"),
+    ]
+    found = dict(spans_of(table(spark, enumerate(f"é {token}." for token in identifiers + keys)), model))
+    assert [found[number] for number in range(len(identifiers))] == [[]] * len(identifiers)
+    caught = [found[number] == [("random", 2, 2 + len(key))] for number, key in enumerate(keys, len(identifiers))]
+    assert sum(caught) >= 190
+
+
+def test_the_model_does_not_repeat_a_base_span(spark, model):
+    key = "q8ZxK2vB9mW4jY7pF3dL6sQ1"
+    assert spans_of(table(spark, [(1, f"token={key} {key}")]), model) == [(1, [("assign", 6, 30), ("random", 31, 55)])]
+
+
+def test_the_query_is_native_and_equals_plain_matching(spark, corpus):
+    scanned, expected = queries.secret_scan(spark, corpus), []
+    assert not re.search("Python|Arrow|Pandas|Exchange", scanned._jdf.queryExecution().executedPlan().toString())
+    for row in pq.read_table(f"{corpus}/documents.parquet").to_pylist():
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force(row["text"]))
+        counts = (listed.count(kind[0]) for kind in KINDS)
+        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+    assert ordered(scanned) == ordered(expected)
