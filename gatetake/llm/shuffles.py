@@ -1,10 +1,11 @@
 """What the similarity joins share: stored steps, a shuffle for very many small records, and row identity."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake.llm.blocks import arrow_schema, as_batch, text_column
@@ -21,18 +22,25 @@ _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Records = dict[str, np.ndarray]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
+    """Change a setting of the session for the actions of one block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def store(rows: DataFrame, label: str, total: Column | None = None) -> tuple[DataFrame, int]:
     """Write a step's result to the shared folder. Returns it with the sum of `total`, by default its row count.
 
     The step's shuffle files are released at once; Spark would keep them until the application next collects garbage.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEAN_SHUFFLES)
-    settings.set(_CLEAN_SHUFFLES, True)
-    try:
-        stored, measured = materialize_measured(rows, label, F.sum(F.lit(1) if total is None else total).alias("total"))
-    finally:
-        settings.set(_CLEAN_SHUFFLES, before)
+    measure = F.sum(F.lit(1) if total is None else total).alias("total")
+    with setting(rows.sparkSession, _CLEAN_SHUFFLES, True):
+        stored, measured = materialize_measured(rows, label, measure)
     return stored, int(measured["total"] or 0)
 
 

@@ -7,13 +7,15 @@ Texts are range-partitioned by id and every task streams its own files. A file a
 writes the same bytes under the same name. The manifest is committed last, and readers go by it alone.
 """
 
+import os
 import struct
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,22 +25,31 @@ from gatetake.llm.blocks import arrow_schema, text_blocks, text_column
 from gatetake.llm.kernels.arrays import from_binaries, offsets_of, to_binaries, to_lists
 from gatetake.llm.kernels.seekable import FrameReader, FrameWriter
 from gatetake.llm.kernels.words import SPACED, split_words
+from gatetake.llm.shuffles import setting
 from gatetake.storage import paths
 from gatetake.storage.folders import Folder
 from gatetake.storage.paths import Location
 
-FILE_BYTES = 256 << 20
+FILE_BYTES = 128 << 20
 
 _MANIFEST = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 # A file's metadata: bytes per token id and the number of leading documents without id, then the other ids.
 _METADATA = "<II"
-_BLOCK_BYTES = 2 << 20
-_CACHED_WORDS = 500_000
-_CALL_BYTES = 1 << 18
+_BLOCK_BYTES = 4 << 20
+_CACHED_WORDS = 1 << 20
+_CALL_BYTES = 1 << 16
 _BATCH_TOKENS = 1 << 20
+_MARKER = "~"
 _SPACING_PROBE = " It's  12,5\tof\n\nthe\x0b\x0c\r tokens. "
 
 
+def _in_calls(texts: pa.Array, encode: Callable[[list[str]], pa.BinaryArray]) -> pa.BinaryArray:
+    """Encode a little at a time: the library needs about a hundred times a text's size in memory."""
+    calls = text_blocks([pa.record_batch({"text": texts.cast(pa.string())})], _CALL_BYTES)
+    packed = [encode(call["text"].to_numpy(zero_copy_only=False).tolist()) for call in calls]
+    return pa.chunked_array(packed, pa.binary()).combine_chunks()
+
+
 class _Encoder:
     """Encodes blocks of texts with the tokenizers library.
 
@@ -47,31 +58,49 @@ class _Encoder:
     """
 
     def __init__(self, definition: str, id_type: str):
-        self._tokenizer, self._id_type, self._known = Tokenizer.from_str(definition), id_type, {}
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode_each(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()]))
-        self._drops_spacing = whole == b"".join(words)
-
-    def _encode_each(self, texts: pa.Array) -> Iterator[bytes]:
-        for block in text_blocks([pa.record_batch({"text": texts})], _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(block["text"].to_pylist(), add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-            yield from to_binaries(ids.offsets.to_numpy(), ids.values.to_numpy().astype(self._id_type)).to_pylist()
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        (self._marker,) = self._ids([_MARKER])
+        self._by_words = whole == list(chain.from_iterable(words)) and len(self._marker) == 1
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_apart(self, texts: list[str]) -> pa.BinaryArray:
+        ids = pa.array(self._ids(texts), pa.list_(pa.int64()))
+        return to_binaries(ids.offsets.to_numpy(), ids.values.to_numpy().astype(self._id_type))
+
+    def _encode_together(self, words: list[str]) -> pa.BinaryArray:
+        """The library has a high cost per text, so words go as one text with a marker after each, unless they hold it."""
+        ids = np.array(self._ids([f" {_MARKER} ".join([*words, ""])])[0], self._id_type)
+        markers = np.flatnonzero(ids == self._marker[0])
+        if len(markers) != len(words):
+            return self._encode_apart(words)
+        return to_binaries(np.append(0, markers - np.arange(len(words))), np.delete(ids, markers))
+
+    def _encode_words(self, vocabulary: pa.BinaryArray) -> pa.BinaryArray:
+        # The words that came first are mostly the frequent ones, so those are the ones to keep.
+        known_words, known_ids = self._known_words[:_CACHED_WORDS], self._known_ids[:_CACHED_WORDS]
+        places, entries = pc.index_in(known_words, vocabulary).fill_null(-1).to_numpy(), np.full(len(vocabulary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = vocabulary.filter(entries < 0)
+        entries[entries < 0] = len(known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([known_words, new])
+        self._known_ids = pa.concat_arrays([known_ids, _in_calls(new, self._encode_together)])
+        return self._known_ids.take(entries)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, packed."""
-        if not self._drops_spacing:
-            return list(self._encode_each(texts))
+        if not self._by_words:
+            return _in_calls(texts, self._encode_apart).to_pylist()
         words = split_words(texts, SPACED)
         numbers, vocabulary = words.numbered()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        spellings = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._encode_each(pa.array(new, pa.string()))))
-        packed = pa.array([self._known[word] for word in spellings], pa.binary()).take(numbers)
-        word_offsets, ids = from_binaries(packed, self._id_type)
+        word_offsets, ids = from_binaries(self._encode_words(vocabulary).take(numbers), self._id_type)
         return to_binaries(word_offsets[words.offsets], ids).to_pylist()
 
 
@@ -142,7 +171,9 @@ def write_token_files(
     ordered = docs.select(F.col("doc_id").cast("bigint"), text).repartitionByRange(*order).sortWithinPartitions(*order)
     files = ordered.mapInArrow(write_range, _MANIFEST)
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    files.withColumn("start", start).write.parquet(paths.join(folder, "manifest"))
+    # Ranges of about a file's size give few, large files, and each task's known words serve more text.
+    with setting(docs.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", file_bytes):
+        files.withColumn("start", start).write.parquet(paths.join(folder, "manifest"))
     return read_manifest(docs.sparkSession, folder)
 
 
