@@ -12,7 +12,7 @@ signatures linear in a set's size. A set signs at each such scale that it or a s
 import numpy as np
 
 from gatetake.llm.kernels.arrays import changes, mix, offsets_of, owners, ranges, runs
-from gatetake.llm.kernels.sets import indexing_prefix, probing_prefix
+from gatetake.llm.kernels.sets import probing_prefix
 
 MAX_CLASS = 3
 
@@ -39,12 +39,12 @@ def signatures(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sign sets whose tokens are in the global order.
 
-    Returns, per signature: its set, its hash, its first token, and whether it lies in the shorter prefix that
-    suffices towards sets that are no smaller.
+    Returns, per signature: its set, its hash, its first token, and the number of the set's tokens that a partner
+    must lack if it shares no earlier signature.
     """
     sizes = np.diff(offsets)
     sets, n_groups = _scales(sizes, percent)
-    needed, needed_indexing = probing_prefix(sizes[sets], percent), indexing_prefix(sizes[sets], percent)
+    needed = probing_prefix(sizes[sets], percent)
     is_plain = classes[offsets[sets] + needed - 1] == 1
     lengths = needed + _SLACK * n_groups * ~is_plain
     prefix, taken = owners(lengths), ranges(offsets[sets], lengths)
@@ -69,4 +69,4 @@ def signatures(
         choices = n_before[newest] * ~complete
         last, hashes, newest = np.repeat(last, choices), np.repeat(hashes, choices), ranges(newest - choices, choices)
     last, hashes, first_tokens = map(np.concatenate, zip(*found))
-    return sets[prefix[last]], hashes, first_tokens, misses[last] <= needed_indexing[prefix[last]]
+    return sets[prefix[last]], hashes, first_tokens, misses[last] - 1

@@ -35,9 +35,9 @@ def probing_prefix(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
 
 
-def indexing_prefix(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Of any this many tokens of a set, every similar set that is no smaller has one."""
-    return np.minimum(sizes * (100 - percent) // (100 + percent) + 1, sizes)
+def largest_partner(sizes: np.ndarray, n_missing: np.ndarray, percent: int) -> np.ndarray:
+    """The length and positional filters in one: how large a similar set can be that lacks so many of the tokens."""
+    return np.maximum((sizes - n_missing) * (100 + percent) // percent - sizes, 0)
 
 
 def overlap_suffices(overlap, total_size, percent: int):

@@ -31,6 +31,7 @@ from gatetake.llm.kernels.sets import (
     check_threshold,
     difference_allows,
     fold,
+    largest_partner,
     overlap_suffices,
     probing_prefix,
     sorted_sets,
@@ -110,8 +111,7 @@ def _screen(postings: Records, percent: int, part_records: int) -> tuple:
     remaining, places = size - postings["position"], np.arange(len(order))
 
     # Lists are sorted by size, so the length and positional filters leave each posting a window of successors.
-    largest_partner = np.maximum(remaining * (100 + percent) // percent - size, 0)
-    window_end = np.searchsorted(lists | size, lists | largest_partner, "right")
+    window_end = np.searchsorted(lists | size, lists | largest_partner(size, postings["position"], percent), "right")
     looking, n_met, pairs = np.flatnonzero(window_end > places + 1), np.zeros(len(order), np.int64), []
     for step in count(1):
         other = looking + step

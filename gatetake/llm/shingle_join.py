@@ -4,12 +4,13 @@ Words are runs between ASCII white space, with A to Z lower-cased. Shingles are
 
 1. Documents with equal sets become one node, before the shuffle.
 2. A node is listed under the signatures of its prefix: single rare shingles, pairs of frequent ones and triples of
-   very frequent ones. Lists are cut where the length filter separates their members.
-3. Nodes that share a list are packed into cells of bounded size, and verified cell against cell with one matrix
-   product, which yields a spanning forest. No list of pairs is ever written.
+   very frequent ones. The length and positional filters then thin the lists out.
+3. Nodes that share a list are packed into cells of bounded size. A tile is a cell and a bounded batch of guests from
+   the cells that share a list with it. One matrix product verifies a tile and yields a spanning forest, so no list
+   of pairs is ever written.
 4. A large group of near copies would still need all pairs of its cells. So nodes of long lists are first verified
    within two independent packings only. That connects the group in linear time, and cells known to be connected
-   are never compared with each other. Every other pair of cells that shares a list is.
+   are never compared with each other.
 """
 
 from functools import partial
@@ -23,12 +24,22 @@ from pyspark.sql import functions as F
 from gatetake.llm.blocks import map_blocks, text_column, unused_name
 from gatetake.llm.kernels.arrays import from_binaries, mix, offsets_of, ranges, roots, runs, to_binaries
 from gatetake.llm.kernels.combinations import signatures
-from gatetake.llm.kernels.sets import check_threshold, fold, overlap_suffices, overlaps, sorted_sets
+from gatetake.llm.kernels.sets import (
+    check_threshold,
+    fold,
+    largest_partner,
+    overlap_suffices,
+    overlaps,
+    probing_prefix,
+    sorted_sets,
+)
 from gatetake.llm.kernels.words import SPACED_LOWER, split_words
 from gatetake.llm.rarity import HASH_MASK, LEVEL_SHIFT, PART_RECORDS, Rarity, frequency, n_parts, salted
 from gatetake.llm.shuffles import Records, doc_key, regroup, store, text_key, with_leaders
 from gatetake.operators.components import connected_components
+from gatetake.operators.frames import union_all
 from gatetake.operators.joins import lookup
+from gatetake.operators.versions import first_per_key
 
 CELL_NODES = 256
 
@@ -37,6 +48,8 @@ CLASS_FREQUENCIES = (64, 4096)
 
 # A node counts for one in its cell, and for one more with each this many shingles.
 _NODE_SHINGLES = 1024
+# A signature's lowest bits say how far into the prefix it lies, and its top byte is its rarest shingle's level.
+_DEPTH_MASK = 31
 _SET = ["digest", "check"]
 _ROW = "doc_id bigint, text_key bigint, n_shingles bigint, digest bigint, check bigint, signatures binary"
 _POSTING = {"signature": np.uint64, "node": np.int64, "size": np.int32}
@@ -47,13 +60,14 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(block: pa.RecordBatch, rarity: Rarity, width: int, percent: int, class_frequencies: tuple) -> tuple:
-    """A signature carries its rarest shingle's level in the top byte, and in the lowest bit whether it indexes."""
     offsets, shingles = _shingles(block["text"], width)
     offsets, tokens = sorted_sets(offsets, rarity.ranked(shingles))
     frequencies = frequency(tokens)
     classes = 1 + sum(frequencies >= bound for bound in class_frequencies)
-    sets, hashes, rarest, indexes = signatures(offsets, tokens, classes, percent)
-    signed = (rarest >> LEVEL_SHIFT << LEVEL_SHIFT | hashes & (HASH_MASK - 1) | indexes)[np.argsort(sets, kind="stable")]
+    sets, hashes, rarest, n_missing = signatures(offsets, tokens, classes, percent)
+    depths = n_missing * (_DEPTH_MASK + 1) // probing_prefix(np.diff(offsets), percent)[sets]
+    signed = rarest >> LEVEL_SHIFT << LEVEL_SHIFT | hashes & (HASH_MASK - _DEPTH_MASK) | depths.view(np.uint64)
+    signed = signed[np.argsort(sets, kind="stable")]
     return (
         block["doc_id"],
         block["text_key"],
@@ -67,29 +81,43 @@ def _describe(block: pa.RecordBatch, rarity: Rarity, width: int, percent: int, c
 def _postings(nodes: pa.RecordBatch, part_records: int) -> tuple[np.ndarray, Records]:
     offsets, signed = from_binaries(nodes["signatures"], np.uint64)
     node, size = (np.repeat(nodes[name].to_numpy(), np.diff(offsets)) for name in ("node", "n_shingles"))
-    return salted(signed | 1, node, part_records), {"signature": signed, "node": node, "size": size}
+    return salted(signed | _DEPTH_MASK, node, part_records), {"signature": signed, "node": node, "size": size}
+
+
+def _may_have_partner(keys: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether another posting may be within this one's reach and also reach it.
+
+    Both arrays hold the list in the high half. In the low half, the sorted `keys` hold the size and `reach` the size
+    of the largest possible partner.
+    """
+    places, ends = np.arange(len(keys)), np.searchsorted(keys, reach, "right")
+    before = np.append(-1, np.maximum.accumulate(reach))[np.minimum(places, ends)]
+    # Going backwards, the lists must count downwards for a maximum to stay within its own.
+    turn = 2 * (keys >> 32 << 32)
+    after = np.append(np.maximum.accumulate((reach - turn)[::-1])[::-1], np.iinfo(np.int64).min)[1:]
+    return (before >= keys) | ((ends > places + 1) & (after >= keys - turn))
 
 
 def _shared_lists(postings: Records, percent: int, part_records: int) -> tuple:
     """(`list`, `length`, `node`) for the lists that hold candidates. Lists with the same members get the same name."""
-    codes = pd.factorize(postings["signature"] | 1)[0]
-    is_cut = n_parts(postings["signature"], part_records) > 1
-    shared = np.flatnonzero((np.bincount(codes)[codes] > 1) | is_cut)
-    keys, indexes = codes << 32 | postings["size"], (postings["signature"] & 1).astype(bool)
-    order = shared[np.argsort(2 * keys[shared] - indexes[shared])]
-    signature, node, size = (postings[name][order] for name in _POSTING)
-    codes, keys, is_cut = codes[order], keys[order], is_cut[order]
-
-    # A list goes on only while some earlier member indexes this signature and is not too small for the next one.
-    reach = codes << 32 | np.where(is_cut, 1 << 31, size.astype(np.int64) * 100 // percent * indexes[order])
-    starts, lengths = runs(keys > np.append(0, np.maximum.accumulate(reach))[:-1])
-    members = fold(np.add, np.append(starts, len(order)), mix(node.view(np.uint64) + 1))
-    is_cut = is_cut[starts]
-    names = np.where(is_cut, signature[starts] | 1, members).view(np.int64)
-    kept = np.flatnonzero(((lengths > 1) | is_cut) & ~pd.Index(names).duplicated())
-    whole_lengths = np.where(is_cut, frequency(signature[starts]), lengths)
+    signature, size = postings["signature"] | _DEPTH_MASK, postings["size"].astype(np.int64)
+    codes, is_cut = pd.factorize(signature)[0], n_parts(signature, part_records) > 1
+    depths = (postings["signature"] & _DEPTH_MASK).view(np.int64)
+    n_missing = -(-depths * probing_prefix(size, percent) // (_DEPTH_MASK + 1))
+    keys, reach = codes << 32 | size, codes << 32 | np.where(is_cut, 1 << 31, largest_partner(size, n_missing, percent))
+    order = np.flatnonzero((np.bincount(codes)[codes] > 1) | is_cut)
+    order = order[np.argsort(keys[order])]
+    order = order[_may_have_partner(keys[order], reach[order]) | is_cut[order]]
+
+    # A list is divided where no earlier member reaches the next. A part of a list is passed on whole.
+    starts, lengths = runs(keys[order] > np.append(0, np.maximum.accumulate(reach[order]))[:-1])
+    nodes, firsts = postings["node"][order], order[starts]
+    members = fold(np.add, np.append(starts, len(order)), mix(nodes.view(np.uint64) + 1))
+    names = np.where(is_cut[firsts], signature[firsts], members).view(np.int64)
+    kept = np.flatnonzero(((lengths > 1) | is_cut[firsts]) & ~pd.Index(names).duplicated())
+    whole_lengths = np.where(is_cut[firsts], frequency(signature[firsts]), lengths)
     repeated = (np.repeat(values[kept], lengths[kept]) for values in (names, whole_lengths))
-    return *repeated, node[ranges(starts[kept], lengths[kept])]
+    return *repeated, nodes[ranges(starts[kept], lengths[kept])]
 
 
 def _forest(tile: pa.Table, width: int, percent: int) -> pa.Table:
@@ -101,31 +129,17 @@ def _forest(tile: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table({"a": nodes[nodes != reached], "b": reached[nodes != reached]})
 
 
-def _verify(tiled: DataFrame, width: int, percent: int) -> DataFrame:
-    tiles = tiled.select("tile", "node", "text").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _forest(tile, width, percent), "a bigint, b bigint")
-
-
 def _in_cells(members: DataFrame, cell_nodes: int) -> DataFrame:
-    """Add `cell`: each `family` is dealt by hash over as many cells as its weight needs."""
-    weight = F.sum(1 + F.col("n_shingles") / _NODE_SHINGLES)
-    dealt = lookup(members, members.groupBy("family").agg(F.ceil(weight / cell_nodes).alias("cells")), "family")
-    return dealt.withColumn("cell", F.xxhash64("family", F.pmod(F.xxhash64("family", "node"), "cells")))
+    """Add `cell`: each `family` is dealt by hash over as many cells as its total `load` needs."""
+    dealt = lookup(members, members.groupBy("family").agg(F.sum("weight").alias("load")), "family")
+    part = F.pmod(F.xxhash64("family", "node"), F.ceil(F.col("load") / cell_nodes))
+    return dealt.withColumn("cell", F.xxhash64("family", part))
 
 
 def _crowd_tiles(members: DataFrame, cell_nodes: int) -> DataFrame:
     """Each member of a long list in two cells: one of its longest list and one of its second longest."""
-    homes = F.array(F.col("homes")[0], F.element_at("homes", -1))
-    twice = members.where(F.col("homes")[0]["length"] > cell_nodes).select("*", F.posexplode(homes))
-    return _in_cells(twice.withColumn("family", F.xxhash64("pos", "col")), cell_nodes).withColumnRenamed("cell", "tile")
-
-
-def _placed(members: DataFrame, cell_nodes: int) -> DataFrame:
-    """Each member's `cell` and `unit`. A unit is a `crowd` of connected nodes with all its cells, or one other cell."""
-    family = F.coalesce("crowd", F.col("homes")[0]["list"])
-    return _in_cells(members.withColumn("family", family), cell_nodes).selectExpr(
-        "node", "text", "cell", "coalesce(crowd, cell) AS unit"
-    )
+    twice = members.where("is_crowded").select("node", "weight", F.posexplode(F.array("home", "second_home")))
+    return _in_cells(twice.withColumn("family", F.xxhash64("pos", "col")), cell_nodes).selectExpr("cell AS tile", "node")
 
 
 def _crowds(edges: DataFrame, cell_nodes: int) -> DataFrame:
@@ -135,36 +149,57 @@ def _crowds(edges: DataFrame, cell_nodes: int) -> DataFrame:
     return lookup(labels, large, "component", how="inner").select("node", F.xxhash64("component").alias("crowd"))
 
 
-def _remaining_tiles(placed: DataFrame, lists: DataFrame) -> DataFrame:
-    """The members of each cell outside the crowds, and of each pair of cells whose units differ and share a list."""
-    units = lookup(lists, placed.select("node", "unit"), "node").select("list", "unit").distinct()
-    meetings = units.join(units.toDF("list", "other"), "list").where("unit < other").drop("list").distinct()
-    cells = placed.select("unit", "cell").distinct()
-    pairs = meetings.join(cells, "unit").join(cells.toDF("other", "other_cell"), "other")
-    between = pairs.selectExpr("xxhash64(cell, other_cell) AS tile", "explode(array(cell, other_cell)) AS cell")
-    within = placed.where("unit = cell").withColumn("tile", F.col("cell"))
-    return placed.join(between, "cell").unionByName(within)
+def _placed(members: DataFrame, cell_nodes: int) -> DataFrame:
+    """Each member's `cell` and `unit`. A unit is a `crowd` of connected nodes with all its cells, or one other cell."""
+    families = members.selectExpr("node", "weight", "crowd", "coalesce(crowd, home) AS family")
+    return _in_cells(families, cell_nodes).selectExpr("node", "weight", "load", "cell", "coalesce(crowd, cell) AS unit")
 
 
-def _links(nodes: DataFrame, lists: DataFrame, texts: DataFrame, width: int, percent: int, cell_nodes: int) -> DataFrame:
-    """Edges between nodes, with the same components as the graph of all similar pairs."""
+def _remaining_tiles(placed: DataFrame, lists: DataFrame, cell_nodes: int) -> DataFrame:
+    """Where two units share a list, the nodes of the lighter are guests of each cell of the heavier.
+
+    A cell without guests is a tile of its own, unless it belongs to a crowd.
+    """
+    units = lookup(lists, placed, "node").select("list", "load", "unit").distinct()
+    meetings = units.join(units.toDF("list", "host_load", "host"), "list")
+    meetings = meetings.where("load < host_load OR (load = host_load AND unit < host)").select("unit", "host").distinct()
+    visits = meetings.join(placed.selectExpr("unit AS host", "cell AS family").distinct(), "host")
+    guests, _ = store(_in_cells(placed.join(visits, "unit").select("node", "weight", "family"), cell_nodes), "guests")
+    hosts = placed.join(guests.selectExpr("family AS cell", "cell AS tile").distinct(), "cell", "left")
+    hosts = hosts.where("tile IS NOT NULL OR unit = cell").selectExpr("coalesce(tile, cell) AS tile", "node")
+    return hosts.union(guests.select("cell", "node"))
+
+
+def _members(nodes: DataFrame, lists: DataFrame, texts: DataFrame, cell_nodes: int) -> DataFrame:
+    """The nodes that are in some list, with their two longest lists and their text."""
     longest = F.slice(F.sort_array(F.collect_set(F.struct("length", "list")), asc=False), 1, 2)
-    listed = nodes.select(doc_key(), "text_key", "node", "n_shingles").join(
-        lists.groupBy("node").agg(longest.alias("homes")), "node"
+    listed = nodes.join(lists.groupBy("node").agg(longest.alias("homes")), "node").select(
+        doc_key(),
+        "text_key",
+        "node",
+        (1 + F.col("n_shingles") / _NODE_SHINGLES).alias("weight"),
+        (F.col("homes")[0]["length"] > cell_nodes).alias("is_crowded"),
+        F.col("homes")[0]["list"].alias("home"),
+        F.element_at("homes", -1)["list"].alias("second_home"),
     )
     with_texts = lookup(texts.select(doc_key(), "text_key", "text"), listed, "doc_key", "text_key", how="inner")
-    once = with_texts.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy("doc_key")))
-    is_crowded = (F.col("homes")[0]["length"] > cell_nodes).cast("int")
-    members, n_crowded = store(once.where("copy = 1").select("node", "n_shingles", "homes", "text"), "members", is_crowded)
+    return first_per_key(with_texts, ["node"], [F.col("doc_key")]).drop("doc_key", "text_key")
+
+
+def _links(nodes: DataFrame, lists: DataFrame, texts: DataFrame, width: int, percent: int, cell_nodes: int) -> DataFrame:
+    """Edges between nodes, with the same components as the graph of all similar pairs."""
+    members, n_crowded = store(_members(nodes, lists, texts, cell_nodes), "members", F.col("is_crowded").cast("int"))
+
+    def verify(tiles: DataFrame) -> DataFrame:
+        filled = lookup(tiles, members.select("node", "text"), "node").groupBy("tile")
+        return store(filled.applyInArrow(lambda tile: _forest(tile, width, percent), "a bigint, b bigint"), "links")[0]
 
-    edges = members.selectExpr("node AS a", "node AS b").limit(0)
+    edges, labelled = [], members.withColumn("crowd", F.lit(None).cast("bigint"))
     if n_crowded:
-        edges, _ = store(_verify(_crowd_tiles(members, cell_nodes), width, percent), "crowd-links")
-        members = members.join(_crowds(edges, cell_nodes), "node", "left")
-    else:
-        members = members.withColumn("crowd", F.lit(None).cast("bigint"))
-    placed, _ = store(_placed(members, cell_nodes), "cells")
-    return edges.union(_verify(_remaining_tiles(placed, lists), width, percent))
+        edges.append(verify(_crowd_tiles(members, cell_nodes)))
+        labelled = members.join(_crowds(edges[0], cell_nodes), "node", "left")
+    placed, _ = store(_placed(labelled, cell_nodes), "cells")
+    return union_all([*edges, verify(_remaining_tiles(placed, lists, cell_nodes))])
 
 
 def _grouped(
@@ -177,8 +212,7 @@ def _grouped(
     describe = partial(_describe, rarity=rarity, width=width, percent=percent, class_frequencies=class_frequencies)
     rows, _ = store(map_blocks(texts, describe, _ROW), "shingled")
 
-    copy = F.row_number().over(Window.partitionBy(*_SET).orderBy(F.asc_nulls_last("doc_id"), "text_key"))
-    firsts = rows.where("n_shingles > 0").withColumn("copy", copy).where("copy = 1")
+    firsts = first_per_key(rows.where("n_shingles > 0"), _SET, [F.asc_nulls_last("doc_id"), F.col("text_key")])
     nodes, n_postings = store(firsts.withColumn("node", F.monotonically_increasing_id()), "nodes", F.length("signatures") / 8)
     emit = partial(_postings, part_records=part_records)
     share = partial(_shared_lists, percent=percent, part_records=part_records)

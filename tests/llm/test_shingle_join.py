@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from gatetake.llm import queries, sql
 from gatetake.llm.kernels.arrays import mix, offsets_of
 from gatetake.llm.kernels.combinations import signatures
+from gatetake.llm.kernels.sets import largest_partner
 from gatetake.llm.shingle_join import keep_one_per_group, shingle_groups
 from tests.llm.support import (
     assert_columns_kept,
@@ -68,8 +69,9 @@ def test_barely_similar_sets_share_a_signature(n_shared, percent, seed, split, r
     in_larger = np.append(~in_smaller[:n_apart], np.ones(n_shared, bool))
     members = np.concatenate([np.flatnonzero(in_smaller), np.flatnonzero(in_larger)])
     offsets = offsets_of([in_smaller.sum(), in_larger.sum()])
-    sets, hashes, _, indexes = signatures(offsets, tokens[members], classes[members], percent)
-    assert set(hashes[(sets == 0) & indexes]) & set(hashes[sets == 1])
+    sets, hashes, _, n_missing = signatures(offsets, tokens[members], classes[members], percent)
+    in_reach = largest_partner(np.diff(offsets)[sets], n_missing, percent) >= np.diff(offsets)[1 - sets]
+    assert set(hashes[(sets == 0) & in_reach]) & set(hashes[(sets == 1) & in_reach])
 
 
 def test_one_frequent_token_in_common_is_no_signature():
