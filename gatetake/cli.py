@@ -1,7 +1,7 @@
 """Run one job or query. The exit status is 0 on success and 1 on failure."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import getmembers, isfunction, signature
@@ -13,30 +13,35 @@ from gatetake import schemas
 from gatetake.audits import queries as audit_queries
 from gatetake.forecast import queries as forecast_queries
 from gatetake.forecast.model import RevenueModel
+from gatetake.forecast.scenarios import Question
+from gatetake.operators.frames import labels
 from gatetake.plans import logs, publish
 from gatetake.plans import queries as job_queries
 from gatetake.plans.load import load
 from gatetake.plans.refresh import log_formatter, refresh
-from gatetake.plans.stage import control_totals, stage
+from gatetake.plans.stage import control_totals, stage, stage_new
 from gatetake.plans.transform import transform
 from gatetake.reports import queries as report_queries
 from gatetake.reports.kpis import Selection
 from gatetake.session import build_session
 from gatetake.sources import queries as source_queries
 from gatetake.sources.extraction import extract
+from gatetake.sources.lake import open_lake
 from gatetake.sources.registry import DELIVERY_SOURCES, parse_registry
 from gatetake.sources.trees import open_tree
 from gatetake.staging import queries as staging_queries
-from gatetake.staging.documents import EXPORT_PATTERN
-from gatetake.staging.reader import Staging
+from gatetake.staging.reader import Staging, latest_table
+from gatetake.storage.layers import Layers
 from gatetake.storage.scratch import release_scratch
 from gatetake.storage.tables import write_parquet
+from gatetake.streaming import queries as streaming_queries
 from gatetake.streaming.customers import maintain_customers
-from gatetake.streaming.exports import fold_exports, latest_table
+from gatetake.streaming.exports import fold_exports, follow_deliveries
 from gatetake.streaming.requests import record_answers
 from gatetake.streaming.revenue import maintain_concession_totals, maintain_ticket_revenue
-from gatetake.streaming.runner import is_streamed, watch_files, watch_table
+from gatetake.streaming.runner import is_streamed, require_append_only, watch_table
 from gatetake.warehouse import queries as warehouse_queries
+from gatetake.warehouse.dimensions import Calendar
 from gatetake.warehouse.star import StoredStar, describe, open_star
 
 log = logging.getLogger(__name__)
@@ -53,6 +58,7 @@ QUERIES = {
         audit_queries,
         forecast_queries,
         job_queries,
+        streaming_queries,
     )
     for name, query in getmembers(module, isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
@@ -64,11 +70,12 @@ _ARGUMENTS = {
     "staging": {"help": "folder of the staging tables"},
     "warehouse": {"help": "folder of the warehouse"},
     "root": {"help": "folder for the lake, staging, warehouse, logs and run history"},
-    "data": {"help": "folder of staging tables, or a built warehouse"},
+    "data": {"help": "folder of staging tables, a built warehouse or a report snapshot"},
     "model": {"help": "folder of the saved model"},
     "logs": {"help": "folder with .log files"},
     "target": {"help": "folder to write to"},
     "store": {"help": "folder for the job's tables and progress"},
+    "folder": {"help": "folder of staging, a warehouse, a snapshot, a model or a stream's table"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "--sources": {
         "type": lambda path: parse_registry(Path(path).read_text(encoding="utf-8")),
@@ -76,6 +83,21 @@ _ARGUMENTS = {
         "help": "TOML file that declares the sources (default: the archives under drop/)",
     },
     "--report": {"help": "table for the files that could not be landed"},
+    "--rescan": {"action": "store_true", "help": "open all archives again, to restore a damaged lake"},
+    "--new-only": {"action": "store_true", "help": "stage only the files that are new or have changed"},
+    "--detail": {"action": "store_true", "help": "add the ticket and concession detail sheets"},
+    "--calendar": {
+        "type": date.fromisoformat,
+        "nargs": 2,
+        "metavar": ("FIRST", "LAST"),
+        "help": "first and last day of the calendar (default: {} {})".format(*Calendar()),
+    },
+    "--requests": {"help": "Parquet table of what-if requests"},
+    "--out": {"help": "folder for what the query writes or keeps between runs"},
+    "--opponent": {"help": "start from the last match against this opponent (default: the first by name)"},
+    "--venue": {"help": "play at this venue"},
+    "--month": {"type": int, "help": "play in this month, 1 to 12"},
+    "--weekend": {"action": BooleanOptionalAction, "help": "play on a weekend, or not"},
     "--csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--snapshot": {"help": "read this snapshot if the data folder does not exist"},
     "--model": {"help": "use this saved model instead of training one"},
@@ -85,7 +107,7 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
     **dict.fromkeys(
         ("orders", "products", "tickets", "concessions", "shop", "requests"),
-        {"help": "folder where their Parquet files land"},
+        {"help": "folder that their Parquet files are added to"},
     ),
 }
 
@@ -100,40 +122,88 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("extract", "deliveries", "--sources")
+def _calendar(args: Namespace) -> Calendar:
+    return Calendar(*args.calendar or ())
+
+
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.competition, args.start, args.end)
+
+
+def _feed(spark: SparkSession, args: Namespace, name: str, columns: schemas.Columns) -> DataFrame:
+    require_append_only(spark, getattr(args, name), args.store, name)
+    return watch_table(spark, getattr(args, name), columns, args.files_per_batch)
+
+
+@_command("extract", "deliveries", "--sources", "--report")
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """count the files and bytes that the sources would deliver"""
-    return extract(open_tree(spark, args.deliveries), args.sources).totals()
+    return extract(open_tree(spark, args.deliveries), args.sources, report=args.report).totals()
 
 
-@_command("load", "deliveries", "lake", "--sources", "--report")
+@_command("load", "deliveries", "lake", "--sources", "--report", "--rescan")
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """land new and changed files in the lake"""
-    return load(open_tree(spark, args.deliveries), args.sources, args.lake, args.report).groupBy("outcome").count()
+    entries = load(open_tree(spark, args.deliveries), args.sources, args.lake, args.report, args.rescan)
+    return entries.groupBy("outcome").count()
 
 
-@_command("stage", "lake", "staging", "--csv")
+@_command("stage", "lake", "staging", "--csv", "--new-only")
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """turn the lake's files into the twelve staging tables"""
-    return control_totals(stage(open_tree(spark, args.lake), args.staging, args.csv))
+    if args.new_only and args.csv:
+        raise ValueError("--csv needs a full run")
+    if args.new_only:
+        stage_new(open_lake(spark, args.lake), args.staging)
+    else:
+        stage(open_lake(spark, args.lake), args.staging, args.csv)
+    return control_totals(Staging(spark, args.staging).tables())
 
 
-@_command("transform", "staging", "warehouse")
+@_command("transform", "staging", "warehouse", "--calendar")
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the warehouse from the staging tables"""
-    return describe(transform(Staging(spark, args.staging), args.warehouse))
+    return describe(transform(Staging(spark, args.staging), args.warehouse, _calendar(args)))
 
 
-@_command("refresh", "deliveries", "root", "--sources")
+@_command("refresh", "deliveries", "root", "--sources", "--calendar")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """the daily run: load, stage and transform"""
-    return describe(refresh(open_tree(spark, args.deliveries), args.sources, args.root))
+    return describe(refresh(open_tree(spark, args.deliveries), args.sources, args.root, _calendar(args)))
 
 
-@_command("export", "data", "target")
+@_command("export", "data", "target", "--detail", "--calendar")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """publish match revenue, the matches and the calendar as CSV files"""
-    publish.export_spreadsheets(open_star(spark, args.data), args.target)
+    publish.export_spreadsheets(open_star(spark, args.data, _calendar(args)), args.target, args.detail)
+
+
+@_command("publish", "data", "target")
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """freeze match revenue and its model, to serve reports and what-ifs without any fact"""
+    return job_queries.publish_report_snapshot(spark, args.data, args.target)
+
+
+@_command("brief", "data", "--competition", "--start", "--end")
+def _brief(spark: SparkSession, args: Namespace) -> DataFrame:
+    """state the figures of chosen competitions and a period as a short text"""
+    return report_queries.selection_brief(spark, args.data, {"selected": _selection(args)})
+
+
+@_command("what-if", "data", "--model", "--opponent", "--competition", "--venue", "--month", "--weekend")
+def _what_if(spark: SparkSession, args: Namespace) -> DataFrame:
+    """predict the revenue of one hypothetical match, in each competition given"""
+    questions = {
+        competition or "asked": Question(args.opponent, competition, args.venue, args.month, args.weekend)
+        for competition in args.competition or [None]
+    }
+    return forecast_queries.ask_what_if(spark, args.data, questions, args.model)
+
+
+@_command("superseded", "folder")
+def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """list the layers that no new reader needs, and that may be removed with their markers"""
+    return labels(spark, "layer", Layers(spark, args.folder).superseded())
 
 
 @_command("snapshot", "data", "target")
@@ -154,16 +224,21 @@ def _archive_logs(spark: SparkSession, args: Namespace) -> None:
     logs.archive(logs.dated(open_tree(spark, args.logs).lines("**.log")), args.target)
 
 
-@_command("query", "name", "data", "--snapshot", "--model", "--competition", "--start", "--end")
+@_command(
+    "query", "name", "data", "--snapshot", "--model", "--requests", "--out", "--calendar", "--competition", "--start", "--end"
+)
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a report, audit or forecast"""
-    query, options = QUERIES[args.name], {}
-    if args.model:
-        options["model_dir"] = args.model
-    if args.competition or args.start or args.end:
-        selection = Selection(args.competition, args.start, args.end)
+    query = QUERIES[args.name]
+    given = {"model_dir": args.model, "requests": args.requests, "out": args.out}
+    options = {name: value for name, value in given.items() if value}
+    if args.calendar:
+        options["calendar"] = _calendar(args)
+    if (selection := _selection(args)) != Selection():
         takes_several = "selections" in signature(query).parameters
         options |= {"selections": {"selected": selection}} if takes_several else {"selection": selection}
+    if unknown := options.keys() - signature(query).parameters.keys():
+        raise ValueError(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
     data = StoredStar.live_or_snapshot(spark, args.data, args.snapshot).root if args.snapshot else args.data
     return query(spark, data, **options)
 
@@ -181,36 +256,43 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-exports", "lake", "store", "--files-per-batch")
 def _stream_exports(spark: SparkSession, args: Namespace) -> None:
     """fold newly landed exports into stored latest-version tables"""
-    fold_exports(watch_files(spark, args.lake, EXPORT_PATTERN, args.files_per_batch), args.store)
+    fold_exports(open_lake(spark, args.lake), args.store, args.files_per_batch)
+
+
+@_command("stream-deliveries", "deliveries", "root", "--sources", "--files-per-batch")
+def _stream_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """bring the lake and staging up with newly arrived archives"""
+    deliveries = open_tree(spark, args.deliveries)
+    return control_totals(follow_deliveries(deliveries, args.sources, args.root, args.files_per_batch))
 
 
 @_command("stream-revenue", "tickets", "products", "store", "--files-per-batch")
 def _stream_revenue(spark: SparkSession, args: Namespace) -> DataFrame:
     """bring ticket revenue per match up to date"""
-    tickets = watch_table(spark, args.tickets, schemas.TICKETS.columns, args.files_per_batch)
-    products = watch_table(spark, args.products, schemas.PRODUCTS.columns, args.files_per_batch)
+    tickets = _feed(spark, args, "tickets", schemas.TICKETS.columns)
+    products = _feed(spark, args, "products", schemas.PRODUCTS.columns)
     return maintain_ticket_revenue(tickets, products, args.store)
 
 
 @_command("stream-concessions", "concessions", "data", "store", "--files-per-batch")
 def _stream_concessions(spark: SparkSession, args: Namespace) -> DataFrame:
     """bring concession takings per day up to date"""
-    transactions = watch_table(spark, args.concessions, schemas.CONCESSIONS.columns, args.files_per_batch)
+    transactions = _feed(spark, args, "concessions", schemas.CONCESSIONS.columns)
     return maintain_concession_totals(transactions, open_star(spark, args.data).schedule, args.store)
 
 
 @_command("stream-customers", "orders", "concessions", "shop", "store", "--files-per-batch")
 def _stream_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """bring the customer dimension up to date"""
-    landing = [(args.orders, schemas.ORDERS), (args.concessions, schemas.CONCESSIONS), (args.shop, schemas.SHOP)]
-    orders, *tills = (watch_table(spark, folder, table.columns, args.files_per_batch) for folder, table in landing)
+    feeds = {"orders": schemas.ORDERS, "concessions": schemas.CONCESSIONS, "shop": schemas.SHOP}
+    orders, *tills = (_feed(spark, args, name, table.columns) for name, table in feeds.items())
     return maintain_customers(orders, tills, args.store)
 
 
 @_command("stream-what-if", "requests", "model", "store", "--files-per-batch")
 def _stream_what_if(spark: SparkSession, args: Namespace) -> DataFrame:
     """answer newly arrived what-if requests"""
-    requests = watch_table(spark, args.requests, schemas.SCENARIO_REQUESTS, args.files_per_batch)
+    requests = _feed(spark, args, "requests", schemas.SCENARIO_REQUESTS)
     return record_answers(requests, RevenueModel(spark, args.model), args.store)
 
 
@@ -223,6 +305,7 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.add_argument("--save", help="write the whole result as a Parquet table instead of showing its top")
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         command.add_argument("--master", help="Spark master URL, where spark-submit does not set one")
     return parser
 
@@ -233,7 +316,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     console.setFormatter(log_formatter())
     logging.basicConfig(handlers=[console])
     logging.getLogger("gatetake").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
         result = args.run(spark, args)
         if result is not None and args.save:

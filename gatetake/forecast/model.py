@@ -12,8 +12,9 @@ from gatetake.operators.frames import union_all
 from gatetake.operators.ridge import Ridge
 from gatetake.operators.validation import error_metrics, held_out_predictions
 from gatetake.storage import paths
+from gatetake.storage.layers import Layers, published
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import write_parquet
+from gatetake.storage.tables import find_table, write_parquet
 
 # The opponent is left out on purpose: most are met only once or twice a season, too seldom to learn from.
 MATCH_FEATURES = Features({"competition": "competition_name", "venue": "venue_name"}, ("month", "is_weekend"))
@@ -30,28 +31,38 @@ def reliability(ridge: Ridge, history: DataFrame) -> DataFrame:
 
 
 class RevenueModel:
-    """A model saved under `root` as three Parquet tables: `terms`, `metrics` and `match_history`."""
+    """The model that was last saved under `root`, as three Parquet tables: `terms`, `metrics` and `match_history`."""
 
     def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = root
+        self._folder = published(spark, root)
 
     @classmethod
     def train(cls, history: DataFrame, root: Location) -> RevenueModel:
-        """Save the history, evaluate by nested leave-one-out, fit on all matches and save that.
+        """Replace the model under a root. Until all its tables are written, readers get the earlier one."""
+        with Layers(history.sparkSession, root).replacing() as folder:
+            return cls.train_into(history, folder)
+
+    @classmethod
+    def train_into(cls, history: DataFrame, folder: Location) -> RevenueModel:
+        """Save the history in a new folder, evaluate by nested leave-one-out, and save the fit on all matches.
 
         With too few matches the terms and metrics are empty, and every prediction is null.
         """
-        model = cls(history.sparkSession, root)
-        model.history = write_parquet(history, paths.join(root, "match_history"))
+        model = cls(history.sparkSession, folder)
+        model.history = write_parquet(history, paths.join(folder, "match_history"))
         ridge = Ridge(model.history, MATCH_FEATURES, TARGET)
-        model.metrics = write_parquet(reliability(ridge, model.history), paths.join(root, "metrics"))
+        model.metrics = write_parquet(reliability(ridge, model.history), paths.join(folder, "metrics"))
         terms = ridge.best().where(F.col("n_rows") >= MIN_MATCHES)
-        model.terms = write_parquet(terms.drop("n_rows", "loo_mse"), paths.join(root, "terms"))
+        model.terms = write_parquet(terms.drop("n_rows", "loo_mse"), paths.join(folder, "terms"))
         return model
 
+    def exists(self) -> bool:
+        return bool(find_table(self.spark, self._folder, "terms"))
+
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(paths.join(self.root, name))
+        return self.spark.read.parquet(paths.join(self._folder, name))
 
     @cached_property
     def terms(self) -> DataFrame:

@@ -1,8 +1,10 @@
 """The revenue model and its uses, for a folder of staging tables or a built warehouse.
 
-Where `model_dir` is given, the model saved there is used. Otherwise one is trained and saved first.
+Where `model_dir` is given, the model saved there is used. Otherwise it is that of the data folder, if that is a
+published report snapshot, or else one is trained and saved first.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from gatetake import schemas
 from gatetake.forecast import scenarios, studies
 from gatetake.forecast.model import MATCH_FEATURES, TARGET, RevenueModel, reliability
+from gatetake.forecast.scenarios import Question
 from gatetake.operators.encoding import encode
 from gatetake.operators.frames import stack
 from gatetake.operators.ridge import Ridge
@@ -18,22 +21,26 @@ from gatetake.operators.validation import held_out_predictions
 from gatetake.reports.briefs import prediction_briefs
 from gatetake.reports.matches import dated_with_features
 from gatetake.reports.queries import match_history, revenue_brief
-from gatetake.reports.summaries import Writer, with_summaries
+from gatetake.reports.summaries import Writer, with_recorded_summaries, with_summaries
 from gatetake.staging.reader import Staging
 from gatetake.storage.scratch import materialize, scratch_path
-from gatetake.storage.tables import read_table
+from gatetake.storage.tables import find_table, read_table
 from gatetake.warehouse.star import DerivedStar, open_star
 
 
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> RevenueModel:
-    if model_dir:
-        return RevenueModel(spark, model_dir)
+    saved = RevenueModel(spark, model_dir or data_dir)
+    if model_dir or saved.exists():
+        return saved
     return RevenueModel.train(match_history(spark, data_dir), scratch_path(spark, "model"))
 
 
-def _answers(spark: SparkSession, data_dir: str, model: RevenueModel) -> DataFrame:
-    requests = read_table(spark, data_dir, "scenario_requests", columns=schemas.SCENARIO_REQUESTS)
-    return scenarios.answer_requests(requests, model)
+def _answers(spark: SparkSession, data_dir: str, model: RevenueModel, requests: str | None) -> DataFrame:
+    if requests:
+        asked = spark.read.schema(schemas.ddl(schemas.SCENARIO_REQUESTS)).parquet(requests)
+    else:
+        asked = read_table(spark, data_dir, "scenario_requests", columns=schemas.SCENARIO_REQUESTS)
+    return scenarios.answer_requests(asked, model)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,24 +89,47 @@ def score_scenarios(spark: SparkSession, data_dir: str, model_dir: str | None =
     return scenarios.score_grid(staging.latest(schemas.COMPETITIONS), staging.latest(schemas.VENUES), model)
 
 
-def what_if(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The answer to each request in the table `scenario_requests`, with the model's error margin."""
-    return _answers(spark, data_dir, _model(spark, data_dir, model_dir))
+def what_if(spark: SparkSession, data_dir: str, model_dir: str | None = None, requests: str | None = None) -> DataFrame:
+    """The answer to each of the `requests`, by default the table `scenario_requests`, with its error margin."""
+    return _answers(spark, data_dir, _model(spark, data_dir, model_dir), requests)
 
 
-def prediction_brief(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """One text brief per answered what-if request."""
-    model = _model(spark, data_dir, model_dir)
-    return prediction_briefs(_answers(spark, data_dir, model), model.figures.get("n_matches"))
+def ask_what_if(
+    spark: SparkSession, data_dir: str, questions: Mapping[str, Question] | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The answer to each named question, with no table of requests. The model is trained at most once."""
+    return scenarios.answer_questions(questions or {"default": Question()}, _model(spark, data_dir, model_dir))
 
 
-def narrative_summaries(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every monthly and what-if brief, summarised by the language model that the session's settings name."""
-    briefs = {
-        "revenue": revenue_brief(spark, data_dir).selectExpr("period AS subject", "brief"),
-        "prediction": prediction_brief(spark, data_dir, model_dir).selectExpr("string(request_id) AS subject", "brief"),
-    }
-    return with_summaries(stack(briefs, "kind"), Writer.configured(spark))
+def prediction_brief(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, requests: str | None = None
+) -> DataFrame:
+    """One text brief per answered what-if request."""
+    model = _model(spark, data_dir, model_dir)
+    return prediction_briefs(_answers(spark, data_dir, model, requests), model.figures.get("n_matches"))
+
+
+def narrative_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    requests: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Every monthly brief, and every what-if brief if there are requests, with a language model's summary.
+
+    The session's settings name the model, whose answers are kept in `out` for later runs. If they name none, the
+    replies recorded in the table `model_replies` are used, where the data folder has one.
+    """
+    briefs = {"revenue": revenue_brief(spark, data_dir).selectExpr("period AS subject", "brief")}
+    if requests or find_table(spark, data_dir, "scenario_requests"):
+        predictions = prediction_brief(spark, data_dir, model_dir, requests)
+        briefs["prediction"] = predictions.selectExpr("string(request_id) AS subject", "brief")
+    writer = Writer.configured(spark)
+    if writer is None and find_table(spark, data_dir, "model_replies"):
+        replies = read_table(spark, data_dir, "model_replies", columns=schemas.MODEL_REPLIES)
+        return with_recorded_summaries(stack(briefs, "kind"), replies)
+    return with_summaries(stack(briefs, "kind"), writer, out or scratch_path(spark, "summaries"))
 
 
 def ridge_per_team(spark: SparkSession, data_dir: str) -> DataFrame:

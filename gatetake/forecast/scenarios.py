@@ -1,13 +1,28 @@
 """Scoring hypothetical matches with a saved model."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.forecast.model import RevenueModel
-from gatetake.operators.encoding import MAX_TERMS
-from gatetake.operators.frames import collect_bounded
 from gatetake.operators.joins import lookup
-from gatetake.reports.matches import last_meetings
+from gatetake.reports.matches import dated_with_features, last_meetings
+
+_QUESTION = (
+    "request_id string, opponent string, competition_name string, venue_name string, match_month int, is_weekend boolean"
+)
+
+
+class Question(NamedTuple):
+    """One what-if. What it leaves open is as in the last match against the opponent, by default the first by name."""
+
+    opponent: str | None = None
+    competition: str | None = None
+    venue: str | None = None
+    month: int | None = None
+    weekend: bool | None = None
 
 
 def answer_requests(requests: DataFrame, model: RevenueModel) -> DataFrame:
@@ -28,7 +43,7 @@ def answer_requests(requests: DataFrame, model: RevenueModel) -> DataFrame:
         "month": F.coalesce("match_month", "last.month"),
         "is_weekend": F.coalesce(F.col("is_weekend").cast("int"), "last.is_weekend"),
     }
-    predicted = model.linear.predict()
+    predicted = F.col("predicted")
     answer = {
         **{name: F.col(name) for name in scenario},
         "predicted": predicted,
@@ -37,22 +52,34 @@ def answer_requests(requests: DataFrame, model: RevenueModel) -> DataFrame:
         "mae": F.lit(model.figures.get("mae")).cast("double"),
     }
     if_ok = [F.when(F.col("status") == "ok", value).alias(name) for name, value in answer.items()]
-    return (
-        lookup(requests, defaults, "opponent")
-        .withColumns({"status": status, **scenario})
-        .select("request_id", "opponent", "status", *if_ok)
-    )
+    scenarios = lookup(requests, defaults, "opponent").withColumns({"status": status, **scenario})
+    return model.linear.score(scenarios).select("request_id", "opponent", "status", *if_ok)
+
+
+def answer_questions(questions: Mapping[str, Question], model: RevenueModel) -> DataFrame:
+    """Answer named questions as requests, with the date of the last meeting and the number of meetings.
+
+    A model that could not be trained answers none.
+    """
+    meetings = model.history.groupBy("opponent").agg(F.max("match_date").alias("last_date"), F.count("*").alias("n_meetings"))
+    (first_opponent,) = meetings.agg(F.min("opponent")).first()
+    asked = [(name, *question) for name, question in questions.items() if model.figures]
+    requests = model.spark.createDataFrame(asked, _QUESTION).withColumn("opponent", F.ifnull("opponent", F.lit(first_opponent)))
+    answers = lookup(answer_requests(requests, model), meetings, "opponent").withColumnRenamed("request_id", "question")
+    return answers.withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in meetings.columns[1:]})
+
+
+def score_matches(matches: DataFrame, model: RevenueModel) -> DataFrame:
+    """Add each match's `predicted` revenue and the model's `mae`. Both are null for a match without a date."""
+    scored = model.linear.score(dated_with_features(matches))
+    dated = scored.select(*matches.columns, "predicted", F.lit(model.figures.get("mae")).cast("double").alias("mae"))
+    return dated.unionByName(matches.where("match_date IS NULL"), allowMissingColumns=True)
 
 
 def score_grid(competitions: DataFrame, venues: DataFrame, model: RevenueModel) -> DataFrame:
     """The prediction for every competition name at every venue name, in every month, on and off the weekend."""
-    venue_names = [row.name for row in collect_bounded(venues.select("name").dropna().distinct(), MAX_TERMS, "venues")]
-    return (
-        competitions.selectExpr("name AS competition_name")
-        .dropna()
-        .distinct()
-        .withColumn("venue_name", F.explode(F.lit(venue_names).cast("array<string>")))
-        .withColumn("month", F.expr("explode(sequence(1, 12))"))
-        .withColumn("is_weekend", F.expr("explode(array(0, 1))"))
-        .withColumn("predicted", model.linear.predict())
-    )
+    names = [rows.select("name").dropna().distinct() for rows in (competitions, venues)]
+    # The product is the result itself.
+    grid = names[0].toDF("competition_name").crossJoin(names[1].toDF("venue_name"))
+    grid = grid.selectExpr("*", "explode(sequence(1, 12)) AS month").selectExpr("*", "explode(array(0, 1)) AS is_weekend")
+    return model.linear.score(grid).drop("unseen_level")

@@ -31,14 +31,10 @@ def forecast_from(history: DataFrame, first_day: date) -> DataFrame:
     """Predict the matches from `first_day` on with a model of the earlier ones, of which it needs two."""
     history = materialize(history, "history")
     is_past = F.col("match_date") < first_day
-    model = LinearModel.from_terms(MATCH_FEATURES, Ridge(history.where(is_past), MATCH_FEATURES, TARGET).best())
-    return history.where(~is_past & F.lit(bool(model.coefficients))).select(
-        "session_id",
-        "match_date",
-        "opponent",
-        model.predict().alias("predicted"),
-        model.has_unseen_level().alias("unseen_level"),
-        F.col(TARGET).alias("actual"),
+    terms = materialize(Ridge(history.where(is_past), MATCH_FEATURES, TARGET).best(), "terms")
+    model = LinearModel.from_terms(MATCH_FEATURES, terms)
+    return model.score(history.where(~is_past & F.lit(bool(model.slopes)))).select(
+        "session_id", "match_date", "opponent", "predicted", "unseen_level", F.col(TARGET).alias("actual")
     )
 
 
@@ -68,8 +64,8 @@ def ticket_prices(tickets: DataFrame, matches: DataFrame, alpha: float = 1.0) ->
     features = dated_with_features(matches).select("session_id", *MATCH_FEATURES.columns)
     priced = lookup(tickets.dropna(subset="amount"), materialize(features, "matches"), "session_id", how="inner")
     priced = materialize(priced.select(*TICKET_FEATURES.columns, "amount"), "prices")
-    terms = Ridge(priced, TICKET_FEATURES, "amount", alphas=[alpha]).path()
-    error = F.col("amount") - LinearModel.from_terms(TICKET_FEATURES, terms).predict()
-    figures = priced.agg(F.count("*").cast("double").alias("n_tickets"), F.avg(F.abs(error)).alias("mae"))
+    terms = materialize(Ridge(priced, TICKET_FEATURES, "amount", alphas=[alpha]).path(), "terms")
+    scored = LinearModel.from_terms(TICKET_FEATURES, terms).score(priced)
+    figures = scored.selectExpr("double(count(*)) AS n_tickets", "avg(abs(amount - predicted)) AS mae")
     coefficients = terms.where("NOT is_baseline").selectExpr("term", "coefficient AS value")
     return coefficients.union(figures.dropna().unpivot([], None, "term", "value"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,13 +9,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetake.operators.frames import collect_bounded
+from gatetake.operators.joins import lookup
+from gatetake.operators.versions import first_per_key
 
 INTERCEPT = "intercept"
 
-# A model is solved as a dense square system of its terms. MLlib's normal-equation solver has the same bound.
-MAX_TERMS = 4096
-
 
 @dataclass(frozen=True)
 class Features:
@@ -65,37 +62,37 @@ def with_level_rank(terms: pd.DataFrame) -> pd.DataFrame:
 
 
 def encode(rows: DataFrame, features: Features, key: str) -> DataFrame:
-    """The design matrix in long form: one row per `key` and `feature`, zeros included."""
-    distinct = rows.select(F.inline(features.terms())).drop("value").distinct()
-    terms = with_level_rank(pd.DataFrame(collect_bounded(distinct, MAX_TERMS, "model terms"), columns=distinct.columns))
-    names = terms.loc[(terms["rank"] != 1) & (terms["term"] != INTERCEPT), "term"].tolist()
+    """The design matrix in long form: one row per `key` and `feature`, zeros included, for any number of levels."""
+    terms = rows.select(F.inline(features.terms())).drop("value").distinct().where(F.col("term") != INTERCEPT)
+    level_order = [F.asc_nulls_last("level_number"), F.asc_nulls_last("level")]
+    baselines = first_per_key(terms.dropna(subset="factor"), ["factor"], level_order)
+    names = terms.join(baselines, "term", "left_anti").selectExpr("term AS feature")
     value = F.try_element_at(F.map_from_arrays("terms.term", "terms.value"), "feature")
-    return rows.select(
-        key, features.terms().alias("terms"), F.explode(F.lit(names).cast("array<string>")).alias("feature")
-    ).select(key, "feature", F.zeroifnull(value).alias("value"))
+    # The product is the result itself.
+    dense = rows.select(key, features.terms().alias("terms")).crossJoin(names)
+    return dense.select(key, "feature", F.zeroifnull(value).alias("value"))
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Coefficients by term, with the baselines at zero. Without any, every prediction is null."""
+    """The intercept and the slopes by name, and a table of the levels' coefficients, with the baselines at zero."""
 
     features: Features
-    coefficients: Mapping[str, float]
+    slopes: Mapping[str, float]
+    levels: DataFrame
 
     @classmethod
     def from_terms(cls, features: Features, terms: DataFrame) -> LinearModel:
-        return cls(features, dict(collect_bounded(terms.select("term", "coefficient"), MAX_TERMS, "model terms")))
-
-    def _level_effects(self) -> list[Column]:
-        by_term = F.from_json(F.lit(json.dumps(self.coefficients)), "map<string, double>")
-        return [F.try_element_at(by_term, indicator) for indicator in self.features.indicators()]
-
-    def predict(self) -> Column:
-        """The prediction for a row. A level that the model never saw scores as the baseline."""
-        if not self.coefficients:
-            return F.lit(None).cast("double")
-        slopes = (F.col(name) * self.coefficients[name] for name in self.features.numbers)
-        return sum([*map(F.zeroifnull, self._level_effects()), *slopes], F.lit(self.coefficients[INTERCEPT]))
-
-    def has_unseen_level(self) -> Column:
-        return F.exists(F.array(*self._level_effects()), F.isnull)
+        """The model of a stored table of `term` and `coefficient`. Without any row, every prediction is null."""
+        terms = terms.select("term", "coefficient")
+        return cls(features, dict(terms.where(F.col("term").isin(INTERCEPT, *features.numbers)).collect()), terms)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `predicted`, and `unseen_level` for a row with a level that the model scores as the baseline."""
+        effects = [f"_effect_{factor}" for factor in self.features.factors]
+        for indicator, effect in zip(self.features.indicators(), effects, strict=True):
+            rows = lookup(rows.withColumn("_term", indicator), self.levels.toDF("_term", effect), "_term")
+        slopes = (F.col(name) * self.slopes.get(name) for name in self.features.numbers)
+        predicted = sum([*map(F.zeroifnull, effects), *slopes], F.lit(self.slopes.get(INTERCEPT)).cast("double"))
+        scored = rows.withColumns({"predicted": predicted, "unseen_level": F.exists(F.array(*effects), F.isnull)})
+        return scored.drop("_term", *effects)

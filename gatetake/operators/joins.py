@@ -23,6 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     Spark broadcasts the table if its size allows. Otherwise both sides are shuffled and the rows of a hot
     key are spread over as many tasks as they need.
     """
+    if how in ("inner", "left_semi"):
+        rows = rows.where(reduce(and_, map(F.isnotnull, keys)))
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = reduce(and_, (_reshuffled(key) == _reshuffled(other) for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

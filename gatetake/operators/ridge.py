@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetake.operators.encoding import INTERCEPT, MAX_TERMS, Features, with_level_rank
+from gatetake.operators.encoding import INTERCEPT, Features, with_level_rank
+from gatetake.operators.joins import lookup
 from gatetake.schemas import ddl
 from gatetake.storage.scratch import materialize_measured
 
@@ -61,8 +62,6 @@ class NormalEquations:
 
     def __init__(self, entries: pd.DataFrame):
         self.terms = with_level_rank(entries[entries["other"] == INTERCEPT]).set_index("term")
-        if len(self.terms) > MAX_TERMS:
-            raise ValueError(f"more than {MAX_TERMS} model terms")
         self.n_rows = self.terms.at[INTERCEPT, "xx"]
         rows, columns = (self.terms.index.get_indexer(entries[side]) for side in ("other", "term"))
         self._gram = np.zeros((len(self.terms), len(self.terms)))
@@ -87,16 +86,20 @@ class NormalEquations:
 
 
 class Blocks:
-    """A division of cells into enough blocks that each holds about `size` of them at most."""
+    """A division of cells into enough blocks that each holds about `size` of them at most.
 
-    def __init__(self, n_cells: int, size: int):
-        self._count = max(ceil(n_cells / size), 1)
-        self.own = f"pmod(hash(cell), {self._count})"
-        self.every = f"explode(sequence(0, {self._count - 1}))"
+    `own` and `every` are expressions for a cell's block and for all blocks. They divide all cells, or with
+    `count_sql` those of a group, whose number of blocks that expression gives.
+    """
+
+    def __init__(self, n_cells: int, size: int, count_sql: str | None = None):
+        self.count = max(ceil(n_cells / size), 1)
+        self.own = f"int(pmod(hash(cell), {count_sql or self.count}))"
+        self.every = f"explode(sequence(0, int({count_sql or self.count}) - 1))"
 
     def combine(self, parts: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
         """One row per key from one per key and block: the `summed` arrays add up, and the other columns agree."""
-        if self._count == 1:
+        if self.count == 1:
             return parts
         add_up = "reduce(collect_list({}), array(0D), (a, b) -> zip_with(a, b, (x, y) -> ifnull(x, 0) + y))"
         merged = {name: add_up if name in summed else "first({})" for name in parts.columns if name not in keys}
@@ -158,7 +161,7 @@ class Ridge:
         grouped = rows.dropna(subset=self.by).groupBy(*self.by, *features.columns, F.expr(self.magnitude_sql))
         self._cells, seen = materialize_measured(grouped.agg(*map(F.expr, statistics)), "cells", *map(F.expr, overall))
         self.n_cells, self.n_rows, self.offset = seen["n_cells"], seen["n_rows"], seen["offset"]
-        self._blocks = Blocks(self.n_cells, block_cells)
+        self._block_cells = block_cells
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -190,6 +193,16 @@ class Ridge:
             .agg(F.expr("sum(xx) AS xx"), F.expr(f"sum(xx * (mean - ({self.offset!r}D))) AS xy"))
         )
 
+    def in_blocks(self) -> tuple[Blocks, DataFrame, DataFrame]:
+        """The cells with their `block`, and each model's equations once for every block of its own cells."""
+        cells, equations, size = self.cells, self.equations, self._block_cells
+        blocks = Blocks(self.n_cells, size)
+        if self.by and blocks.count > 1:
+            counts = self._cells.groupBy(*self.by).agg(F.ceil(F.count("*") / size).alias("n_blocks"))
+            cells, equations = lookup(cells, counts, *self.by), lookup(equations, counts, *self.by)
+            blocks = Blocks(self.n_cells, size, "n_blocks")
+        return blocks, cells.withColumn("block", F.expr(blocks.own)), equations.withColumn("block", F.expr(blocks.every))
+
     @cached_property
     def _models(self) -> DataFrame:
         by, alphas, offset = self.by, self.alphas, self.offset
@@ -200,11 +213,10 @@ class Ridge:
                 fitted = [] if cells.empty else [dict(zip(by, key)) | _fit_block(cells, entries, alphas, offset)]
             return pd.DataFrame(fitted)
 
-        cells = self.cells.selectExpr("*", f"{self._blocks.own} AS block").groupBy(*by, "block")
-        equations = self.equations.selectExpr("*", f"{self._blocks.every} AS block").groupBy(*by, "block")
+        blocks, cells, equations = self.in_blocks()
         columns = {name: kind for name, kind in self._cells.dtypes if name in by} | _MODEL
-        parts = cells.cogroup(equations).applyInPandas(fit, ddl(columns))
-        return self._blocks.combine(parts, by, summed=["errors"])
+        parts = cells.groupBy(*by, "block").cogroup(equations.groupBy(*by, "block")).applyInPandas(fit, ddl(columns))
+        return blocks.combine(parts, by, summed=["errors"])
 
     def _with_best(self, name: str) -> DataFrame:
         return self._models.where("n_rows >= 2").withColumn(name, F.expr(best_index_sql("errors", "n_rows", "scale")))

@@ -1,7 +1,6 @@
 """Order-dependent operators that never sort a whole table, or a whole key, in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +13,6 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add a first column `position`, which numbers all rows from 1 in the given order."""
-    ranged = _in_ranges(rows, order)
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order)).cast("bigint")
-    return ranged.select((F.get(F.lit(offsets), "_range") + in_range).alias("position"), *rows.columns)
-
-
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `previous`, a struct of the given columns in the row just before with the same non-null keys.
 
@@ -38,3 +28,20 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return ranged.join(handed_on, [*keys, "_range"]).select(
         *rows.columns, F.coalesce(in_range, "_handed_on").alias("previous")
     )
+
+
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add `total_<column>`, the sum so far over the rows with the same keys. Keys and columns must not be null.
+
+    A key that spans several ranges carries the sum of the earlier ones into each.
+    """
+    ranged, kinds = _in_ranges(rows, [*keys, *order]), dict(rows.dtypes)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in columns))
+    carried = sums.select(*keys, "_range", *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in columns))
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(name: str) -> Column:
+        return (F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}")).cast(kinds[name]).alias(f"total_{name}")
+
+    return ranged.join(carried, [*keys, "_range"]).select(*rows.columns, *map(running, columns))

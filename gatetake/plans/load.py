@@ -4,22 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gatetake.sources.extraction import extract
+from gatetake.sources.extraction import extract, usable
 from gatetake.sources.lake import land
+from gatetake.sources.manifest import Manifest, failures
 from gatetake.sources.registry import Source
 from gatetake.sources.trees import FileTree
 from gatetake.storage.paths import Location
 from gatetake.storage.tables import write_parquet
 
 
-def load(deliveries: FileTree, sources: Sequence[Source], lake: Location, report: Location | None = None) -> DataFrame:
+def new_archives(deliveries: FileTree, sources: Sequence[Source], lake: Location) -> DataFrame:
+    """The listing of the sources' archives that no load into this lake has dealt with."""
+    zipped = [source for source in usable(sources) if source.type == "zip"]
+    return Manifest(deliveries.spark, lake).unopened(deliveries.listing(*{source.pattern for source in zipped}), zipped)
+
+
+def load(
+    deliveries: FileTree, sources: Sequence[Source], lake: Location, report: Location | None = None, rescan: bool = False
+) -> DataFrame:
     """Land what is new or changed, and return each file's outcome.
 
-    Files that could not be read or written are logged, and listed in full in the table `report` if given.
+    Archives that an earlier load has dealt with are not opened, unless `rescan` asks for it, which restores a
+    damaged lake. Every failure is recorded in the lake's manifest, and also in the table `report` if one is named.
     """
-    extraction = extract(deliveries, sources)
-    landed = land(extraction, lake)
+    opens_all = rescan or not Manifest(deliveries.spark, lake).live()
+    archives = deliveries if opens_all else deliveries.only(new_archives(deliveries, sources, lake))
+    entries = land(extract(deliveries, sources, archives=archives), lake)
     if report:
-        unwritable = landed.where("outcome = 'unwritable'").withColumnRenamed("outcome", "status").drop("file_name")
-        write_parquet(extraction.failures.unionByName(unwritable), report)
-    return landed
+        write_parquet(failures(entries), report)
+    return entries

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetake.functions.dates import leading_date
 from gatetake.storage.paths import Location
-
-LINES_PER_FILE = 2_000_000
+from gatetake.storage.scratch import materialize
 
 
 def dated(lines: DataFrame) -> DataFrame:
@@ -14,20 +13,14 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.select(leading_date("line").alias("day"), "line").dropna(subset="day")
 
 
-def archive(dated_lines: DataFrame, root: Location, lines_per_file: int = LINES_PER_FILE) -> None:
+def archive(dated_lines: DataFrame, root: Location) -> None:
     """Write each day as plain text under `day=<date>`, replacing those days and no others.
 
-    A day is one file, sorted and so in time order. Only a day with too many lines is salted over several.
+    A day's files, read in the order of their names, are sorted and so in time order. Their number follows its size.
     """
-    # Safe to broadcast: four-digit years have fewer than four million days, whatever the logs hold.
-    files_per_day = dated_lines.groupBy("day").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
-    by_day = (
-        dated_lines.withColumn("salt", F.hash("line", F.spark_partition_id()))
-        .join(F.broadcast(files_per_day), "day")
-        .repartition(dated_lines.sparkSession.sparkContext.defaultParallelism, "day", F.pmod("salt", "n_files"))
-        .select("day", "line")
-        .sortWithinPartitions("day", "line")
-    )
+    # Stored first, since cutting ranges reads its input twice. The number lets even a repeated line be divided.
+    numbered = materialize(dated_lines.withColumn("number", F.monotonically_increasing_id()), "log-lines")
+    by_day = numbered.repartitionByRange("day", "line", "number").drop("number").sortWithinPartitions("day", "line")
     by_day.write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(str(root))
 
 

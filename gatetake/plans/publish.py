@@ -1,37 +1,66 @@
-"""Publishing results for use away from the cluster: spreadsheets, and a snapshot for reports."""
+"""Publishing results for use away from the cluster: spreadsheets, and snapshots for reports."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gatetake.forecast.model import RevenueModel
 from gatetake.parallel import run_together
-from gatetake.reports.matches import spreadsheet_values
-from gatetake.reports.revenue import match_revenue
+from gatetake.reports import matches, revenue
 from gatetake.storage import paths
+from gatetake.storage.layers import Layers
 from gatetake.storage.paths import Location
 from gatetake.storage.tables import write_csv_file, write_parquet
-from gatetake.warehouse.star import REVENUE_TABLES, Star
+from gatetake.warehouse.dimensions import MATCH_COLUMNS
+from gatetake.warehouse.star import MATCH_REVENUE, REVENUE_TABLES, Star
 
 
-def export_spreadsheets(star: Star, folder: Location) -> dict[str, DataFrame]:
+def _write_sheets(star: Star, folder: Location, **sheets: tuple[DataFrame, list[str]]) -> dict[str, DataFrame]:
+    writes = {name: partial(write_csv_file, rows, folder, f"{name}.csv", order) for name, (rows, order) in sheets.items()}
+    return run_together(star.spark, writes)
+
+
+def export_spreadsheets(star: Star, folder: Location, detail: bool = False) -> dict[str, DataFrame]:
     """Replace one CSV file each, in date order, for match revenue, the matches and the calendar.
 
     They have a row per match or day, however large the sales behind them. Times are UTC, without a zone.
+    With `detail`, the sheets of `export_detail` are written too.
     """
-    matches = star.dim_matchs
-    revenue = spreadsheet_values(match_revenue(matches, star.live_tickets, star.fact_buvette))
-    sheets = {
-        "revenu_par_match": partial(write_csv_file, revenue, folder, "revenu_par_match.csv", ["date", "match_id"]),
-        "dim_matchs": partial(write_csv_file, matches, folder, "dim_matchs.csv", ["match_date", "session_id"]),
-        "dim_date": partial(write_csv_file, star.dim_date, folder, "dim_date.csv", ["date"]),
-    }
-    return run_together(star.spark, sheets)
+    sheets = _write_sheets(
+        star,
+        folder,
+        revenu_par_match=(matches.spreadsheet_values(star.match_revenue), ["date", "match_id"]),
+        dim_matchs=(star.dim_matchs, ["match_date", "session_id"]),
+        dim_date=(star.dim_date, ["date"]),
+    )
+    return sheets | export_detail(star, folder) if detail else sheets
+
+
+def export_detail(star: Star, folder: Location) -> dict[str, DataFrame]:
+    """Replace one CSV file each for a match's tickets by category, and its concessions by family and payment."""
+    tickets = matches.spreadsheet_detail(revenue.ticket_detail(star.live_tickets), star.schedule)
+    concessions = matches.spreadsheet_detail(revenue.concession_detail(star.fact_buvette), star.schedule)
+    return _write_sheets(
+        star,
+        folder,
+        detail_billetterie=(tickets, ["date", "match_id", "category_id"]),
+        detail_buvette=(concessions, ["date", "match_id", "famille", "moyen_paiement"]),
+    )
 
 
 def write_snapshot(star: Star, root: Location, suffix: str = ".parquet") -> None:
-    """Freeze the tables that match revenue needs, each as `<name><suffix>`."""
+    """Freeze the tables that match revenue needs, each as `<name><suffix>`, replacing the earlier ones together."""
+    with Layers(star.spark, root).replacing() as folder:
+        tables = {name: (getattr(star, name), paths.join(folder, name + suffix)) for name in REVENUE_TABLES}
+        run_together(star.spark, {name: partial(write_parquet, *table) for name, table in tables.items()})
+
 
-    def write(name: str) -> None:
-        write_parquet(getattr(star, name), paths.join(root, name + suffix))
+def publish_reports(star: Star, root: Location) -> None:
+    """Freeze revenue per match and a model trained on it, replacing the earlier ones together.
 
-    run_together(star.spark, {name: partial(write, name) for name in REVENUE_TABLES})
+    Given as the data folder, the root then serves the match reports and what-ifs without any fact.
+    """
+    with Layers(star.spark, root).replacing() as folder:
+        per_match = write_parquet(star.match_revenue, paths.join(folder, MATCH_REVENUE))
+        write_parquet(per_match.select(*MATCH_COLUMNS), paths.join(folder, "dim_matchs"))
+        RevenueModel.train_into(matches.history(per_match), folder)

@@ -6,30 +6,32 @@ They write under `out`, or else to a fresh place in the shared checkpoint folder
 from pyspark.sql import DataFrame, SparkSession
 
 from gatetake import schemas
+from gatetake.forecast.model import RevenueModel
+from gatetake.forecast.scenarios import score_matches
 from gatetake.operators.frames import stack
 from gatetake.plans import logs
 from gatetake.plans.load import load
-from gatetake.plans.publish import export_spreadsheets
+from gatetake.plans.publish import export_detail, export_spreadsheets, publish_reports
 from gatetake.plans.refresh import refresh
 from gatetake.plans.stage import control_totals, rejected_files, stage
 from gatetake.plans.transform import transform
-from gatetake.reports.revenue import match_revenue
 from gatetake.sources.extraction import extract
-from gatetake.sources.lake import contents
+from gatetake.sources.lake import contents, landed_files
 from gatetake.sources.registry import DELIVERY_SOURCES
-from gatetake.sources.trees import FolderTree, PackedTree, packed_lake
+from gatetake.sources.trees import PackedTree, packed_lake
 from gatetake.staging.documents import EXPORT_PATTERN
 from gatetake.staging.reader import Staging
 from gatetake.staging.records import ExportRecords
+from gatetake.storage import paths
 from gatetake.storage.scratch import scratch_path
-from gatetake.warehouse.star import REVENUE_TABLES, describe, open_star
+from gatetake.warehouse.star import StoredStar, describe, open_star
 
 
 def load_data_lake(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the delivered archives, and list the files that the lake then holds."""
     lake = out or scratch_path(spark, "lake")
     load(PackedTree.open(spark, data_dir), DELIVERY_SOURCES, lake)
-    return contents(FolderTree(spark, lake))
+    return contents(landed_files(spark, lake))
 
 
 def stage_exports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -44,8 +46,9 @@ def star_schema(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 def daily_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Go from the delivered archives to the warehouse, and give its revenue per match."""
-    warehouse = refresh(PackedTree.open(spark, data_dir), DELIVERY_SOURCES, out or scratch_path(spark, "refresh"))
-    return match_revenue(*(warehouse[name] for name in REVENUE_TABLES)).select(
+    root = out or scratch_path(spark, "refresh")
+    refresh(PackedTree.open(spark, data_dir), DELIVERY_SOURCES, root)
+    return StoredStar(spark, paths.join(root, "warehouse")).match_revenue.select(
         "session_id", "name", "match_date", "revenu_billetterie", "nb_billets", "revenu_buvette", "revenu_total"
     )
 
@@ -55,6 +58,26 @@ def export_gold_csv(spark: SparkSession, data_dir: str, out: str | None = None)
     return export_spreadsheets(open_star(spark, data_dir), out or scratch_path(spark, "gold"))["revenu_par_match"]
 
 
+def export_detail_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the ticket and concession detail sheets, and give the sales and revenue in every row of both."""
+    sheets = export_detail(open_star(spark, data_dir), out or scratch_path(spark, "gold"))
+    return stack(sheets, "sheet").selectExpr(
+        *("sheet", "match_id", "match", "date", "category_id", "famille", "moyen_paiement"),
+        "coalesce(nb_billets, n_transactions) AS n_sales",
+        "coalesce(revenu_billetterie, revenu_buvette) AS revenu",
+    )
+
+
+def publish_report_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish revenue per match with its model, and give every match and its prediction from that snapshot alone."""
+    root = out or scratch_path(spark, "report-snapshot")
+    publish_reports(open_star(spark, data_dir), root)
+    return score_matches(StoredStar(spark, root).match_revenue, RevenueModel(spark, root)).select(
+        *("session_id", "name", "match_date", "competition_name", "venue_name"),
+        *("revenu_billetterie", "revenu_buvette", "revenu_total", "nb_billets", "taux_remplissage", "predicted", "mae"),
+    )
+
+
 def archive_logs_by_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """File the lines of all workers' logs under their day, and give the archive's lines."""
     root = out or scratch_path(spark, "log-archive")

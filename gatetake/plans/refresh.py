@@ -7,20 +7,22 @@ import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake.plans import logs
 from gatetake.plans.load import load
-from gatetake.plans.stage import stage
+from gatetake.plans.stage import stage_new
 from gatetake.plans.transform import transform
+from gatetake.sources.lake import landed_files
 from gatetake.sources.registry import Source
-from gatetake.sources.trees import FileTree, FolderTree
+from gatetake.sources.trees import FileTree
 from gatetake.staging.reader import Staging
 from gatetake.storage import paths
 from gatetake.storage.paths import Location
+from gatetake.warehouse.dimensions import Calendar
 
 log = logging.getLogger(__name__)
 
@@ -64,14 +66,20 @@ def _logged(spark: SparkSession, root: Location, run_id: str, started_at: dateti
     finally:
         library.removeHandler(handler)
         library.setLevel(level)
-        paths.write_text(spark, paths.join(root, "logs", f"{run_id}.log"), handler.stream.getvalue())
-        lines = logs.dated(FolderTree(spark, root).lines("logs/*.log"))
+        # A log is filed under the day on which its run ended, so older folders hold no line of the days archived.
+        days = [started_at.date() + timedelta(n) for n in range((datetime.now(UTC).date() - started_at.date()).days + 1)]
+        paths.write_text(spark, paths.join(root, "logs", str(days[-1]), f"{run_id}.log"), handler.stream.getvalue())
+        folders = [folder for day in days if paths.exists(spark, folder := paths.join(root, "logs", str(day)))]
+        lines = logs.dated(spark.read.text(folders, lineSep="\n").toDF("line"))
         logs.archive(lines.where(F.col("day") >= started_at.date()), paths.join(root, "log_archive"))
 
 
-def refresh(deliveries: FileTree, sources: Sequence[Source], root: Location) -> dict[str, DataFrame]:
+def refresh(
+    deliveries: FileTree, sources: Sequence[Source], root: Location, calendar: Calendar = Calendar()
+) -> dict[str, DataFrame]:
     """Bring the `lake`, `staging` and `warehouse` folders under a root up to date, and return the warehouse.
 
+    Only new archives are opened, and only new and changed files are staged; the warehouse is then rebuilt.
     A step starts only after the one before has succeeded, and a failure is raised. Every step can be
     repeated, so after a stop the whole run is simply started again.
     """
@@ -89,11 +97,11 @@ def refresh(deliveries: FileTree, sources: Sequence[Source], root: Location) ->
         try:
             with _timed(run):
                 with step("load"):
-                    load(deliveries, sources, lake, report=paths.join(root, "undelivered_files"))
+                    load(deliveries, sources, lake)
                 with step("stage"):
-                    stage(FolderTree(spark, lake), staging)
+                    stage_new(landed_files(spark, lake), staging)
                 with step("transform"):
-                    return transform(Staging(spark, staging), warehouse)
+                    return transform(Staging(spark, staging), warehouse, calendar)
         finally:
             # One file per run, because object stores cannot append.
             paths.write_text(spark, paths.join(root, "run_history", f"{run_id}.json"), json.dumps(run) + "\n")

@@ -1,6 +1,6 @@
 """What the jobs return, stated in DuckDB SQL over views named like the tables. Tests compare the two."""
 
-from gatetake.reports.sql import REVENUE_PER_MATCH_SQL, half_even
+from gatetake.reports.sql import CONCESSION_REVENUE_DETAIL_SQL, REVENUE_PER_MATCH_SQL, TICKET_REVENUE_DETAIL_SQL, half_even
 from gatetake.warehouse import sql as star
 from gatetake.warehouse.sql import total
 
@@ -27,3 +27,15 @@ SELECT session_id AS match_id, nullif(name, '') AS match, match_date AS date,
        ({half_even("1000 * nb_billets", "venue_capacity")} * 0.1)::DECIMAL(18,1) AS taux_remplissage_pct
 FROM ({REVENUE_PER_MATCH_SQL})
 """
+
+EXPORT_DETAIL_CSV_SQL = f"""
+SELECT sheet, session_id AS match_id, nullif(name, '') AS match, match_date AS date, category_id,
+       nullif(famille, '') AS famille, nullif(moyen_paiement, '') AS moyen_paiement, n_sales, revenu
+FROM (SELECT 'detail_billetterie' AS sheet, session_id, category_id, nb_billets AS n_sales, revenu_billetterie AS revenu
+      FROM ({TICKET_REVENUE_DETAIL_SQL})
+      UNION ALL BY NAME
+      SELECT 'detail_buvette' AS sheet, session_id, famille, moyen_paiement, n_transactions AS n_sales,
+             revenu_buvette AS revenu
+      FROM ({CONCESSION_REVENUE_DETAIL_SQL}))
+LEFT JOIN ({star.DIM_MATCHS_SQL}) USING (session_id)
+"""

@@ -1,9 +1,13 @@
-"""The staging job: from the files of the lake to twelve flat tables."""
+"""The staging job: from the files of the lake to twelve flat tables.
 
-from collections.abc import Mapping
+Each run writes a layer of the staging folder, which readers see only once it is complete. `stage` takes the whole
+lake and supersedes all earlier layers; `stage_new` takes only the files that are new or have changed.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.functions.files import base_name
@@ -11,15 +15,21 @@ from gatetake.functions.money import total
 from gatetake.operators.frames import labels, stack, union_all
 from gatetake.operators.versions import latest_version
 from gatetake.parallel import run_together
-from gatetake.schemas import EXPORT_TABLES, MONEY, TEXT, TILL_TABLES, ExportTable, TillTable
+from gatetake.schemas import EXPORT_SOURCE, MONEY, STAGING_TABLES, TEXT, TILL_TABLES, ExportTable, TillTable
 from gatetake.sources.trees import FileTree
+from gatetake.staging import reader
 from gatetake.staging.documents import EXPORT_PATTERN
+from gatetake.staging.reader import FILE_KEY, Staging
 from gatetake.staging.records import ExportRecords
-from gatetake.staging.tills import read_till, till_pattern
+from gatetake.staging.tills import read_till
 from gatetake.storage import paths
+from gatetake.storage.layers import Layers
 from gatetake.storage.paths import Location
+from gatetake.storage.scratch import materialize_measured
 from gatetake.storage.tables import conform, write_csv, write_parquet, write_problems
 
+Tables = Sequence[ExportTable | TillTable]
+
 # The staging tables that hold money, each with the column that its control total sums.
 AMOUNT_COLUMNS = {
     "products": "amount_inc_tax",
@@ -30,48 +40,110 @@ AMOUNT_COLUMNS = {
 }
 
 
-def rejected_files(lake: FileTree, records: ExportRecords) -> DataFrame:
+def _with_file_key(files: DataFrame) -> DataFrame:
+    return files.withColumns({"source": F.substring_index("file_path", "/", 1), "source_file": base_name("file_path")})
+
+
+def _listing(lake: FileTree, tables: Tables) -> DataFrame:
+    return _with_file_key(lake.listing(*sorted({table.pattern for table in tables})))
+
+
+def rejected_files(lake: FileTree, records: ExportRecords, tills: Sequence[TillTable] = TILL_TABLES) -> DataFrame:
     """The exports and till files of a lake that staging can take nothing from, with the reason."""
-    tills = lake.unreadable(*map(till_pattern, TILL_TABLES))
-    return records.rejected_files().union(tills.select(base_name("file_path"), F.lit("cannot be read")))
+    unreadable = (_with_file_key(lake.unreadable(till.pattern)) for till in tills)
+    return union_all(
+        [
+            records.rejected_files().select(F.lit(EXPORT_SOURCE).alias("source"), "*"),
+            *(files.select(*FILE_KEY, F.lit("cannot be read").alias("error")) for files in unreadable),
+        ]
+    )
+
+
+def _write_layer(lake: FileTree, folder: str, tables: Tables, as_csv: bool = False) -> None:
+    spark, files, at = lake.spark, _listing(lake, tables), partial(paths.join, folder)
+    exported = [table for table in tables if isinstance(table, ExportTable)]
+    tills = [table for table in tables if isinstance(table, TillTable)]
+    write_table = write_csv if as_csv else write_parquet
+
+    def write_till(table: TillTable) -> None:
+        write_table(read_till(lake, table), at(table.name))
+
+    reading = {table.name: partial(write_till, table) for table in tills}
+    reading["files"] = partial(write_parquet, files.select(*FILE_KEY, "version"), at(reader.STAGED_FILES))
+    reading["exports"] = lambda: ExportRecords.parse(lake.read(EXPORT_PATTERN), exported).stored()
+    records = run_together(spark, reading)["exports"]
+
+    def write_records(table: ExportTable) -> None:
+        rows = records.rows(table)
+        write_table(latest_version(rows, table.key) if table.is_lookup else rows, at(table.name))
+
+    set_aside = {reader.REJECTED_FILES: rejected_files(lake, records, tills), reader.QUARANTINE: records.quarantined()}
+    writes = {table.name: partial(write_records, table) for table in exported}
+    writes |= {name: partial(write_problems, rows, at(name)) for name, rows in set_aside.items()}
+    if lookups := {table.name: records.rows(table) for table in exported if table.is_lookup}:
+        writes["versions"] = partial(write_parquet, stack(lookups, "table_name"), at(reader.LOOKUP_VERSIONS))
+    run_together(spark, writes)
 
 
 def stage(lake: FileTree, staging: Location, as_csv: bool = False) -> dict[str, DataFrame]:
-    """Replace the twelve staging tables, empty ones too, and return them as stored.
+    """Replace the twelve staging tables together, empty ones too, and return them as stored.
 
     Transactions keep every version and lookups only their latest. What cannot be staged does not stop the
     job: it goes to the tables `rejected_files` and `quarantine` beside the others.
     """
-    records = ExportRecords.parse(lake.read(EXPORT_PATTERN), EXPORT_TABLES).stored()
+    with Layers(lake.spark, staging).replacing() as folder:
+        _write_layer(lake, folder, STAGING_TABLES, as_csv)
+    return Staging(lake.spark, staging).tables()
 
-    def write(table: ExportTable | TillTable) -> DataFrame:
-        if isinstance(table, TillTable):
-            rows = read_till(lake, table)
-        else:
-            rows = latest_version(records.rows(table), table.key) if table.is_lookup else records.rows(table)
-        return (write_csv if as_csv else write_parquet)(rows, paths.join(staging, table.name))
 
-    set_aside = {"rejected_files": rejected_files(lake, records), "quarantine": records.quarantined()}
-    reports = {name: partial(write_problems, rows, paths.join(staging, name)) for name, rows in set_aside.items()}
-    tables = {table.name: partial(write, table) for table in (*EXPORT_TABLES, *TILL_TABLES)}
-    written = run_together(lake.spark, {**tables, **reports})
-    return {name: written[name] for name in tables}
+def unstaged_files(lake: FileTree, staging: Location, tables: Tables = STAGING_TABLES) -> DataFrame:
+    """The listing of the files whose present version is not staged, with the `staged_version` if there is one."""
+    files = _listing(lake, tables)
+    if not Layers(lake.spark, staging).live():
+        return files.withColumn("staged_version", F.lit(None).cast(TEXT))
+    staged = Staging(lake.spark, staging).staged_files().withColumnRenamed("version", "staged_version")
+    return files.join(staged, list(FILE_KEY), "left").where("NOT version <=> staged_version")
 
 
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per staging table, empty ones too: its rows, the files that they came from and its sum of money."""
+def stage_new(lake: FileTree, staging: Location, tables: Tables = STAGING_TABLES) -> None:
+    """Add the new and changed files of a lake to the staging tables, and read no others.
+
+    A changed file's rows replace all those of its earlier copy. Running this again changes nothing.
+    """
+    layers, n_changed = Layers(lake.spark, staging), 0
+    if layers.live():
+        counts = (F.count("*").alias("n_files"), F.count("staged_version").alias("n_changed"))
+        pending, seen = materialize_measured(unstaged_files(lake, staging, tables), "unstaged", *counts)
+        if not seen["n_files"]:
+            return
+        lake, n_changed = lake.only(pending), seen["n_changed"]
+    with layers.appending() as folder:
+        _write_layer(lake, folder, tables)
+        if n_changed:
+            changed = pending.dropna(subset="staged_version").select(*FILE_KEY)
+            write_parquet(changed, paths.join(folder, reader.REPLACED_FILES))
+
+
+def _amounts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every staged row as its `table_name`, `source_file` and `amount`."""
+    renamed = {name: rows.withColumnRenamed(AMOUNT_COLUMNS.get(name, "amount"), "amount") for name, rows in tables.items()}
+    return stack({name: conform(rows, {"source_file": TEXT, "amount": MONEY}) for name, rows in renamed.items()}, "table_name")
 
-    def measured(name: str) -> DataFrame:
-        renamed = tables[name].withColumnRenamed(AMOUNT_COLUMNS.get(name, "amount"), "amount")
-        return conform(renamed, {"source_file": TEXT, "amount": MONEY})
 
-    rows = stack({name: measured(name) for name in tables}, "table_name")
+def _money() -> Column:
+    return F.when(F.col("table_name").isin(*AMOUNT_COLUMNS), total("amount")).alias("amount")
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per staging table, empty ones too: its rows, the files that they came from and its sum of money."""
+    rows = _amounts(tables)
     return (
         union_all([labels(rows.sparkSession, "table_name", tables), rows])
         .groupBy("table_name")
-        .agg(
-            F.count("source_file").alias("n_rows"),
-            F.count_distinct("source_file").alias("n_files"),
-            F.when(F.col("table_name").isin(*AMOUNT_COLUMNS), total("amount")).alias("amount"),
-        )
+        .agg(F.count("source_file").alias("n_rows"), F.count_distinct("source_file").alias("n_files"), _money())
     )
+
+
+def file_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per staging table and file that has rows in it: those rows and their sum of money."""
+    return _amounts(tables).groupBy("table_name", "source_file").agg(F.count("*").alias("n_rows"), _money())

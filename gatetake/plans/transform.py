@@ -7,35 +7,54 @@ from pyspark.sql import DataFrame
 from gatetake.parallel import run_together
 from gatetake.staging.reader import Staging
 from gatetake.storage import paths
+from gatetake.storage.layers import Layers
 from gatetake.storage.paths import Location
 from gatetake.storage.scratch import materialize
-from gatetake.storage.tables import write_parquet
-from gatetake.warehouse.star import TABLE_NAMES, DerivedStar
+from gatetake.storage.tables import write_by_month, write_parquet
+from gatetake.warehouse.dimensions import Calendar
+from gatetake.warehouse.star import MATCH_REVENUE, TABLE_NAMES, DerivedStar
 
+# The date by whose month each fact is partitioned.
+DATE_COLUMNS = {
+    "fact_billetterie": "ticket_date",
+    "fact_buvette": "match_date",
+    "fact_boutique": "vente_date",
+    "fact_commandes": "order_date",
+    "fact_paiements": "payment_date",
+}
 
-def transform(staging: Staging, warehouse: Location) -> dict[str, DataFrame]:
-    """Replace the eight warehouse tables and return them as stored. A failed write fails the job.
 
-    What several tables need is computed once and read back: the latest orders, the matches, the ticket fact.
-    """
-    star, written = DerivedStar(staging), {}
+def _write_tables(star: DerivedStar, folder: str) -> dict[str, DataFrame]:
+    """What several tables need is computed once and read back: the latest orders, the matches, two of the facts."""
+    written = {}
 
     def write(name: str) -> DataFrame:
-        written[name] = write_parquet(getattr(star, name), paths.join(warehouse, name))
+        rows, path = getattr(star, name), paths.join(folder, name)
+        written[name] = write_by_month(rows, path, DATE_COLUMNS[name]) if name in DATE_COLUMNS else write_parquet(rows, path)
         return written[name]
 
-    def from_matches() -> None:
-        star.schedule = write("dim_matchs")
-        write("fact_buvette")
+    def write_all(*names: str, **chains) -> None:
+        run_together(star.spark, {name: partial(write, name) for name in names} | chains)
 
-    def from_tickets() -> None:
-        star.fact_billetterie = write("fact_billetterie")
-        write("fact_boutique")
+    def from_matches() -> None:
+        star.dim_matchs = star.schedule = write("dim_matchs")
+        star.fact_buvette = write("fact_buvette")
 
     def from_orders() -> None:
         star.orders = materialize(star.orders, "orders")
-        others = {name: partial(write, name) for name in ("dim_client", "fact_commandes", "fact_paiements")}
-        run_together(staging.spark, {"tickets": from_tickets, **others})
+        write_all("fact_billetterie", "dim_client", "fact_commandes", "fact_paiements")
+        star.fact_billetterie = star.live_tickets = written["fact_billetterie"]
+
+    write_all("dim_date", orders=from_orders, matches=from_matches)
+    write_all("fact_boutique", MATCH_REVENUE)
+    return written
 
-    run_together(staging.spark, {"orders": from_orders, "matches": from_matches, "dates": partial(write, "dim_date")})
+
+def transform(staging: Staging, warehouse: Location, calendar: Calendar = Calendar()) -> dict[str, DataFrame]:
+    """Replace the eight warehouse tables together, with revenue per match beside them, and return the eight.
+
+    A failed write fails the job, and readers keep the earlier warehouse.
+    """
+    with Layers(staging.spark, warehouse).replacing() as folder:
+        written = _write_tables(DerivedStar(staging, calendar), folder)
     return {name: written[name] for name in TABLE_NAMES}

@@ -1,10 +1,13 @@
 """Short French statements of the figures, from which a person or a language model writes a summary."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.functions.display import day_month_year, euros, month_name, paragraph, percent, phrase, signed_euros
 from gatetake.functions.text import blank_to_null
+from gatetake.reports.kpis import Selection
 
 
 def _earner(heading: str, prefix: str) -> Column:
@@ -27,6 +30,15 @@ def with_revenue_brief(figures: DataFrame, scope: Column) -> DataFrame:
     return figures.withColumn("brief", brief)
 
 
+def with_selection_brief(figures: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """Add what was chosen, as `competitions`, `start_date` and `end_date`, and a `brief` to rows of `by_selection`."""
+    choices = [(name, ", ".join(chosen.competitions), *chosen.period) for name, chosen in selections.items()]
+    schema = "selection string, competitions string, start_date date, end_date date"
+    described = figures.drop("competitions").join(figures.sparkSession.createDataFrame(choices, schema), "selection")
+    period = phrase("la période du ", day_month_year("start_date"), " au ", day_month_year("end_date"))
+    return with_revenue_brief(described, F.coalesce(period, F.lit("toute la saison")))
+
+
 def prediction_briefs(answers: DataFrame, n_matches: int | None) -> DataFrame:
     """One brief per what-if request that could be answered, by a model trained on `n_matches` matches."""
     labelled = answers.where(F.col("status") == "ok").withColumns(

@@ -23,6 +23,18 @@ class Selection:
     start: date | None = None
     end: date | None = None
 
+    @property
+    def period(self) -> tuple[date, date] | tuple[None, None]:
+        return (self.start, self.end) if self.start and self.end else (None, None)
+
+    def spelled_out(self, matches: DataFrame) -> "Selection":
+        """Without a list, every named competition of the matches; with no choice at all, their whole period too."""
+        if self.competitions is not None:
+            return self
+        names = F.sort_array(F.collect_set("competition_name"))
+        everything = Selection(*matches.agg(names, F.min("match_date"), F.max("match_date")).first())
+        return everything if self == Selection() else Selection(everything.competitions, self.start, self.end)
+
     def condition(self) -> Column:
         condition = F.lit(True)
         if self.competitions is not None:

@@ -7,7 +7,6 @@ from gatetake.functions import display
 from gatetake.functions.dates import day_name, is_weekend
 from gatetake.functions.money import rounded_fill_rate
 from gatetake.functions.text import opponent_name
-from gatetake.operators.sequences import with_position
 from gatetake.operators.versions import first_per_key
 
 
@@ -16,9 +15,12 @@ def _chronologically() -> list[Column]:
 
 
 def listing(revenue: DataFrame) -> DataFrame:
-    """Matches numbered in date order, with both revenues: the table and the series behind the charts."""
-    shown = revenue.select(
-        "session_id",
+    """Matches numbered in date order, with both revenues: the table and the series behind the charts.
+
+    The numbering runs over the calendar, which does not grow with sales.
+    """
+    return revenue.select(
+        F.row_number().over(Window.orderBy(*_chronologically())).cast("bigint").alias("position"),
         "match_date",
         "name",
         "competition_name",
@@ -29,7 +31,6 @@ def listing(revenue: DataFrame) -> DataFrame:
         "nb_billets",
         "taux_remplissage",
     )
-    return with_position(shown, _chronologically()).drop("session_id")
 
 
 def display_values(revenue: DataFrame) -> DataFrame:
@@ -63,6 +64,13 @@ def spreadsheet_values(revenue: DataFrame) -> DataFrame:
     )
 
 
+def spreadsheet_detail(detail: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Rows of a session under the spreadsheet's headings, with its name and date. Unknown sessions stay."""
+    named = schedule.selectExpr("session_id AS match_id", "name AS match", "match_date AS date")
+    joined = detail.withColumnRenamed("session_id", "match_id").join(named, "match_id", "left")
+    return joined.select(*named.columns, *detail.drop("session_id").columns)
+
+
 def filter_values(matches: DataFrame) -> DataFrame:
     """The distinct competitions, venues and opponents, numbered by code point and in French order.
 

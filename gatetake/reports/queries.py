@@ -2,35 +2,36 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatetake import schemas
 from gatetake.functions.dates import year_month
-from gatetake.reports import briefs, channels, estimates, kpis, matches, revenue
+from gatetake.reports import backfill, briefs, channels, estimates, kpis, matches, revenue
 from gatetake.reports.kpis import Selection
-from gatetake.storage.scratch import materialize_measured
+from gatetake.staging.reader import Staging
+from gatetake.storage.scratch import materialize, scratch_path
+from gatetake.storage.tables import write_parquet
+from gatetake.warehouse.dimensions import Calendar
 from gatetake.warehouse.star import open_star
 
 log = logging.getLogger(__name__)
 
-# The selections that are reported unless the caller gives others.
-STANDING_SELECTIONS = {
-    "all": Selection(),
-    "season": Selection(start=date(2025, 7, 1), end=date(2026, 6, 30)),
-    "league": Selection(("LIGUE DES SEPT RIVES", "SÉRIE FINALE DES RIVES"), start=date(2026, 1, 1)),
-    "none": Selection(()),
-}
-DETAIL_SELECTION = Selection(("LIGUE DES SEPT RIVES", "TROPHÉE OSTRAVENT"), date(2025, 10, 1), date(2026, 5, 31))
-
 _TOTALS = ("n_matches", "total_revenue", "avg_revenue", "avg_fill_rate")
 
 
+def _by_selection(per_match: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """The figures of each selection, computed now so that those without matches can be logged."""
+    figures = kpis.by_selection(per_match, selections).toArrow()
+    for name in sorted(selections.keys() - figures["selection"].to_pylist()):
+        log.warning("selection %r has no matches", name)
+    return per_match.sparkSession.createDataFrame(figures)
+
+
 def revenue_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each match earned: ticket and concession revenue, tickets sold and fill rate."""
-    star = open_star(spark, data_dir)
-    return revenue.match_revenue(star.dim_matchs, star.live_tickets, star.fact_buvette)
+    return open_star(spark, data_dir).match_revenue
 
 
 def ticket_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +60,27 @@ def ticket_sales_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.sales_curve(star.schedule_with_venues, star.live_tickets)
 
 
-def revenue_report(
-    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = STANDING_SELECTIONS
-) -> DataFrame:
+def backfill_ticket_revenue(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each session's ticket revenue as it stood after every export that changed it, from the staged versions."""
+    staging = Staging(spark, data_dir)
+    history = backfill.ticket_revenue_history(staging.rows(schemas.TICKETS), staging.rows(schemas.PRODUCTS))
+    return write_parquet(history, out or scratch_path(spark, "ticket-history"))
+
+
+def revenue_report(spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] | None = None) -> DataFrame:
     """Headline figures per named selection. A selection without matches is logged and gives no row."""
-    figures = kpis.by_selection(revenue_per_match(spark, data_dir), selections).select(
+    return _by_selection(revenue_per_match(spark, data_dir), selections or {"all": Selection()}).select(
         "selection", *_TOTALS, "best_match", "best_revenue", "worst_match", "worst_revenue"
     )
-    report, seen = materialize_measured(figures, "report", F.collect_set("selection").alias("names"))
-    for name in sorted(selections.keys() - seen["names"]):
-        log.warning("selection %r has no matches", name)
-    return report
+
+
+def selection_brief(spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] | None = None) -> DataFrame:
+    """One text brief per named selection. A selection without matches is logged and gives no row."""
+    per_match = materialize(revenue_per_match(spark, data_dir), "match-revenue")
+    chosen = {name: one.spelled_out(per_match) for name, one in (selections or {"default": Selection()}).items()}
+    return briefs.with_selection_brief(_by_selection(per_match, chosen), chosen).select(
+        "selection", "competitions", "start_date", "end_date", *_TOTALS[:2], "best_match", "worst_match", "brief"
+    )
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -90,23 +101,23 @@ def revenue_kpis_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_brief(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One text brief of the headline figures per month."""
-    dated = revenue_per_match(spark, data_dir).dropna(subset="match_date")
+def revenue_brief(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """One text brief of the selected matches' headline figures per month."""
+    dated = revenue_per_match(spark, data_dir).where(selection.condition()).dropna(subset="match_date")
     monthly = kpis.headline_figures(dated, year_month("match_date").alias("period"))
     return briefs.with_revenue_brief(monthly, F.col("period")).select(
         "period", "n_matches", "competitions", "total_revenue", "best_match", "worst_match", "brief"
     )
 
 
-def match_detail(spark: SparkSession, data_dir: str, selection: Selection = DETAIL_SELECTION) -> DataFrame:
+def match_detail(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The selected matches, numbered in date order."""
     return matches.listing(revenue_per_match(spark, data_dir).where(selection.condition()))
 
 
 def matches_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches, sorted by date, undated ones last."""
-    return match_detail(spark, data_dir, Selection()).orderBy("position")
+    return match_detail(spark, data_dir).orderBy("position")
 
 
 def format_report_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +151,9 @@ def customer_channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.customer_spend(star.dim_client, star.fact_billetterie, star.concession_sales, star.shop_lines)
 
 
-def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_channel_revenue(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Tickets, concessions, shop, delivery charges and payments per calendar day."""
-    return channels.daily_revenue(open_star(spark, data_dir))
+    return channels.daily_revenue(open_star(spark, data_dir, calendar))
 
 
 def shop_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:

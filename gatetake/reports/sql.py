@@ -217,3 +217,29 @@ SORTED_TICKET_PRICES_SQL = f"""
 SELECT session_id, list(amount ORDER BY amount) AS amounts
 FROM ({FACT_BILLETTERIE_SQL}) WHERE session_id IS NOT NULL AND amount IS NOT NULL GROUP BY session_id
 """
+
+BACKFILL_TICKET_REVENUE_SQL = f"""
+WITH exports AS (SELECT source_file AS export FROM tickets UNION SELECT source_file FROM order_products),
+ticket_spans AS (
+    SELECT *, lead(source_file) OVER (PARTITION BY ticket_id ORDER BY source_file, pos DESC) AS replaced_in FROM tickets
+),
+product_spans AS (
+    SELECT *, lead(source_file) OVER (PARTITION BY order_product_id ORDER BY source_file, pos DESC) AS replaced_in
+    FROM order_products
+),
+live AS (
+    SELECT export, session_id, ticket_id, amount
+    FROM ticket_spans t JOIN product_spans p USING (order_product_id)
+    JOIN exports ON export >= greatest(t.source_file, p.source_file)
+    WHERE NOT is_cancelled AND coalesce(export < least(t.replaced_in, p.replaced_in), true)
+),
+figures AS (
+    SELECT session_id, export AS source_file, count(ticket_id) AS nb_billets, {total("amount")} AS revenu_billetterie
+    FROM exports CROSS JOIN (SELECT DISTINCT session_id FROM tickets) LEFT JOIN live USING (export, session_id)
+    GROUP BY session_id, export
+)
+SELECT *, nb_billets - lag(nb_billets, 1, 0) OVER in_order AS delta_billets,
+       (revenu_billetterie - lag(revenu_billetterie, 1, 0) OVER in_order)::DECIMAL(28,2) AS delta_revenue
+FROM figures WINDOW in_order AS (PARTITION BY session_id ORDER BY source_file)
+QUALIFY delta_billets <> 0 OR delta_revenue <> 0
+"""

@@ -8,14 +8,19 @@ import os
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import whitespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake import web
+from gatetake.functions.text import blank_to_null
 from gatetake.operators.frames import map_rows
 from gatetake.operators.joins import lookup
-from gatetake.schemas import TEXT
+from gatetake.operators.versions import first_per_key
+from gatetake.schemas import INTEGER, TEXT
+from gatetake.storage.layers import LayeredTable
+from gatetake.storage.paths import Location
 from gatetake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -33,7 +38,9 @@ INSTRUCTIONS = {
     ),
 }
 
-_SUMMARY = dict.fromkeys(("kind", "brief", "status", "summary", "error"), TEXT)
+_ASKED = ("model", "kind", "brief")
+_REPLY = {**dict.fromkeys(_ASKED, TEXT), "http_status": "int", "body": TEXT, "error": TEXT}
+_SUMMARY = {**dict.fromkeys((*_ASKED, "status", "summary", "error"), TEXT), "batch": INTEGER}
 
 
 @dataclass(frozen=True)
@@ -51,13 +58,14 @@ class Writer:
     def configured(cls, spark: SparkSession) -> Writer | None:
         """The writer that the session's settings name, if they name one."""
         settings = [spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "model", "tokenVariable")]
-        return cls(*settings) if all(settings) else None
+        concurrency = int(spark.conf.get(SETTING_PREFIX + "concurrency", str(cls.concurrency)))
+        return cls(*settings, concurrency, send=web.send) if all(settings) else None
 
-    def write(self, kind: str, brief: str) -> dict:
-        """One summary, or the error. Rate limits and outages are retried."""
+    def ask(self, kind: str, brief: str) -> dict:
+        """The raw reply to one brief, or the error. Rate limits and outages are retried."""
         token = os.environ.get(self.token_variable)
         if not token:
-            return {"status": "not_configured", "error": f"environment variable {self.token_variable} is not set"}
+            return {"error": f"environment variable {self.token_variable} is not set"}
         messages = [{"role": "system", "content": INSTRUCTIONS[kind]}, {"role": "user", "content": brief}]
         request = web.build_request(self.url, token, json.dumps({"model": self.model, "messages": messages}).encode())
         answer = self.send(request)
@@ -65,17 +73,40 @@ class Writer:
             if answer.status is None or answer.status == 429 or answer.status >= 500:
                 time.sleep(delay)
                 answer = self.send(request)
-        try:
-            return {"status": "ok", "summary": json.loads(answer.body)["choices"][0]["message"]["content"].strip()}
-        except (TypeError, ValueError, LookupError, AttributeError):
-            return {"status": "failed", "error": answer.error or "the answer holds no summary"}
+        return {"http_status": answer.status, "body": (answer.body or b"").decode(errors="replace"), "error": answer.error}
 
 
-def with_summaries(briefs: DataFrame, writer: Writer | None) -> DataFrame:
+def _outcome(success: str) -> list[Column]:
+    """The `status`, `summary` and `error` of a raw reply. The summary is its first choice, without outer spaces."""
+    reply = F.from_json("body", "choices array<struct<message: struct<content: string>>>")
+    content = F.btrim(F.get(reply["choices"], 0)["message"]["content"], F.lit(whitespace))
+    is_answered = F.col("http_status").between(200, 299)
+    summary = F.when(is_answered, blank_to_null(content))
+    failure = F.when(is_answered, "the answer holds no summary").otherwise(F.concat(F.lit("HTTP "), "http_status"))
+    return [
+        F.when(summary.isNull(), "failed").otherwise(success).alias("status"),
+        summary.alias("summary"),
+        F.when(summary.isNull(), F.coalesce("error", failure, F.lit("no answer"))).alias("error"),
+    ]
+
+
+def with_recorded_summaries(briefs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add `status`, `summary` and `error` to rows that have a `kind` and a `subject`, from earlier raw replies.
+
+    A subject's latest sound reply is `recorded`. If it has none it has `failed`, or has `no_reply` at all.
+    """
+    subjects = "stack(2, 'revenue', period, 'prediction', string(request_id)) AS (kind, subject)"
+    read = replies.selectExpr("*", "string(NULL) AS error", subjects).dropna(subset="subject")
+    read = read.select("kind", "subject", "replied_at", "reply_id", *_outcome("recorded"))
+    best = first_per_key(read, ["kind", "subject"], [F.isnull("summary"), F.desc("replied_at"), F.desc("reply_id")])
+    return lookup(briefs, best.drop("replied_at", "reply_id"), "kind", "subject").fillna({"status": "no_reply"})
+
+
+def with_summaries(briefs: DataFrame, writer: Writer | None, store: Location) -> DataFrame:
     """Add `status`, `summary` and `error` to rows that have a `kind` and a `brief`.
 
-    Equal briefs are sent once, at most `writer.concurrency` at a time, and the answers are stored so that
-    reading the result again costs no calls. Without a writer nothing is sent and every row says so.
+    Equal briefs are sent once, at most `writer.concurrency` at a time. The answers are kept in `store`, so a later
+    run sends only new briefs and those that failed. Without a writer nothing is sent and every row says so.
     """
     if writer is None:
         missing = f"set {SETTING_PREFIX}url, .model and .tokenVariable"
@@ -83,8 +114,12 @@ def with_summaries(briefs: DataFrame, writer: Writer | None) -> DataFrame:
         nothing = {"status": F.lit("not_configured"), "summary": F.lit(None).cast(TEXT), "error": F.lit(missing)}
         return briefs.withColumns(nothing)
 
-    def summarise(row: dict) -> Iterator[dict]:
-        yield {**row, **writer.write(**row)}
+    def ask(row: dict) -> Iterator[dict]:
+        yield {**row, **writer.ask(row["kind"], row["brief"])}
 
-    distinct = briefs.select("kind", "brief").distinct().repartition(writer.concurrency)
-    return lookup(briefs, materialize(map_rows(distinct, summarise, _SUMMARY), "summaries"), "kind", "brief")
+    kept = LayeredTable(briefs.sparkSession, store, _SUMMARY, lambda rows: first_per_key(rows, _ASKED, [F.desc("batch")]))
+    briefs, batch = materialize(briefs.withColumn("model", F.lit(writer.model)), "briefs"), kept.next_batch()
+    unanswered = briefs.select(*_ASKED).distinct().join(kept.unfolded().where("status = 'ok'"), list(_ASKED), "left_anti")
+    replies = materialize(map_rows(unanswered.repartition(writer.concurrency), ask, _REPLY), "replies")
+    kept.add(batch, replies.select(*_ASKED, *_outcome("ok"), F.lit(batch).alias("batch")))
+    return lookup(briefs, kept.read(), *_ASKED).drop("model", "batch")

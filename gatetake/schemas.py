@@ -13,6 +13,9 @@ TEXT = "string"
 
 Columns = Mapping[str, str]
 
+# The lake folder of the order exports.
+EXPORT_SOURCE = "orders"
+
 
 def ddl(columns: Columns) -> str:
     """Column names and types as a schema string."""
@@ -35,6 +38,9 @@ class ExportTable:
     parent: ExportTable | None = None
     is_lookup: bool = False
 
+    source = EXPORT_SOURCE
+    pattern = f"{EXPORT_SOURCE}/*.json"
+
     @property
     def lineage(self) -> list[ExportTable]:
         """The kinds of record on the way down to this one, outermost first, itself last."""
@@ -67,6 +73,15 @@ class TillTable:
     fields: Columns
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def source(self) -> str:
+        return self.name
+
+    @property
+    def pattern(self) -> str:
+        """Where the feed's files lie in the lake."""
+        return f"{self.source}/*.csv"
+
     @property
     def columns(self) -> Columns:
         return {"source_file": TEXT, **self.fields}
@@ -259,6 +274,7 @@ TRANSACTION_TABLES = (ORDERS, PRODUCTS, TICKETS, CHARGES, PAYMENTS)
 LOOKUP_TABLES = (SESSIONS, VENUES, EVENTS, COMPETITIONS, TEAMS)
 EXPORT_TABLES = TRANSACTION_TABLES + LOOKUP_TABLES
 TILL_TABLES = (CONCESSIONS, SHOP)
+STAGING_TABLES = EXPORT_TABLES + TILL_TABLES
 
 # What staging tables are called in a folder shared with other data, where "orders" would be ambiguous.
 QUALIFIED_NAMES = {
@@ -280,6 +296,15 @@ SCENARIO_REQUESTS = {
     "is_weekend": FLAG,
 }
 
+MODEL_REPLIES = {
+    "reply_id": INTEGER,
+    "replied_at": "timestamp_ntz",
+    "period": TEXT,
+    "request_id": INTEGER,
+    "http_status": "int",
+    "body": TEXT,
+}
+
 SOURCE_FILES = {
     "file_path": TEXT,
     "modified_at": "timestamp_ntz",

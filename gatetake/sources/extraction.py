@@ -1,6 +1,7 @@
 """Extraction: one inventory of everything that the declared sources deliver."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,9 @@ from gatetake.sources.archives import SHARE_BYTES, archive_members
 from gatetake.sources.endpoints import fetch, snapshots
 from gatetake.sources.registry import Source, with_source
 from gatetake.sources.trees import FileTree, PackedTree
-from gatetake.storage.scratch import materialize_measured
-from gatetake.storage.tables import conform, warn_about
+from gatetake.storage.paths import Location
+from gatetake.storage.scratch import materialize_measured, report_path
+from gatetake.storage.tables import conform, write_problems
 
 log = logging.getLogger(__name__)
 
@@ -78,13 +80,17 @@ def _fault(source: Source) -> str | None:
     return None if source.url or source.pattern else "it has neither a pattern nor a URL"
 
 
+def usable(declared: Sequence[Source]) -> list[Source]:
+    return [source for source in declared if not _fault(source)]
+
+
 def _loose_files(tree: FileTree, sources: Sequence[Source]) -> DataFrame:
     return with_source(tree.fingerprints(*(source.pattern for source in sources)), sources).withColumns(
         {"file_name": base_name("file_path"), "status": F.when(F.isnull("sha256"), "unreadable").otherwise("ok")}
     )
 
 
-def _store_and_report(inventory: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def _store_and_report(inventory: DataFrame, sources: Sequence[Source], report: Location | None) -> DataFrame:
     found = F.array(*(F.count_if(source.owns()) for source in sources)).alias("found")
     n_failed = F.count_if(F.col("status") != "ok").alias("n_failed")
     stored, seen = materialize_measured(inventory, "inventory", found, n_failed)
@@ -92,30 +98,38 @@ def _store_and_report(inventory: DataFrame, sources: Sequence[Source]) -> DataFr
         if not n_found:
             wanted = f"{source.members} in {source.pattern}" if source.type == "zip" else source.pattern
             log.warning("source %s: nothing matches %s", source.name, wanted)
-    warn_about(_failures(stored), seen["n_failed"], "files that cannot be delivered")
+    if seen["n_failed"] or report:
+        write_problems(_failures(stored), report or report_path(stored.sparkSession, "undelivered-files"))
     return stored
 
 
 def extract(
-    tree: FileTree, declared: Sequence[Source], send: web.Send = web.send, share_bytes: int = SHARE_BYTES
+    tree: FileTree,
+    declared: Sequence[Source],
+    send: web.Send = web.send,
+    share_bytes: int = SHARE_BYTES,
+    archives: FileTree | None = None,
+    report: Location | None = None,
 ) -> Extraction:
-    """Take stock of all sources without landing anything.
+    """Take stock of all sources without landing anything. Zip sources look only in `archives`, if that is given.
 
-    A declaration that cannot be used is logged and skipped. A file that cannot be had is logged and stays in
-    the inventory with its status. Neither stops the rest.
+    A declaration that cannot be used is logged and skipped. A file that cannot be had stays in the inventory with
+    its status. Neither stops the rest. All such files are listed in the table `report`, or else in one that the
+    log names.
     """
     for source in filter(_fault, declared):
         log.error("source %s is skipped: %s", source.name, _fault(source))
-    sources = [source for source in declared if not _fault(source)]
+    sources = usable(declared)
     live = [source for source in sources if source.url]
     in_tree = [source for source in sources if not source.url]
     zipped, loose, recorded = ([source for source in in_tree if source.type == kind] for kind in SOURCE_TYPES)
 
-    parts, holders = [], {}
-    if in_tree:
-        holders[tree] = in_tree
+    parts, holders = [], defaultdict(list)
+    if loose or recorded:
+        holders[tree] += [*loose, *recorded]
     if zipped:
-        parts.append(("zip", archive_members(tree, zipped, share_bytes)))
+        holders[archives or tree] += zipped
+        parts.append(("zip", archive_members(archives or tree, zipped, share_bytes)))
     if loose:
         parts.append(("path", _loose_files(tree, loose)))
     if recorded:
@@ -127,4 +141,4 @@ def extract(
 
     typed = [part.withColumn("source_type", F.lit(kind)) for kind, part in parts] or [tree.spark.range(0)]
     inventory = union_all(conform(part, INVENTORY) for part in typed)
-    return Extraction(sources, _store_and_report(inventory, sources), holders)
+    return Extraction(sources, _store_and_report(inventory, sources, report), dict(holders))

@@ -8,37 +8,33 @@ from operator import or_
 from typing import BinaryIO
 from zipfile import ZipFile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake.operators.frames import union_all
+from gatetake.operators.joins import lookup
 from gatetake.operators.sequences import with_previous
-from gatetake.operators.versions import first_per_key
-from gatetake.schemas import TEXT
 from gatetake.sources.archives import READ_ERRORS, open_member
 from gatetake.sources.extraction import Extraction
-from gatetake.sources.trees import FileTree, Opener
+from gatetake.sources.manifest import ENTRY, LANDED, NAME, SUPERSEDED, Manifest, failures
+from gatetake.sources.trees import FileTree, FolderTree, Opener, open_tree
 from gatetake.storage import paths
 from gatetake.storage.folders import DRAFT_SUFFIX, Folder, fingerprint
 from gatetake.storage.paths import Location
-from gatetake.storage.scratch import materialize_measured
 from gatetake.storage.tables import conform, warn_about
 
 log = logging.getLogger(__name__)
 
-OUTCOMES = ("new", "changed", "unchanged", "unwritable")
-
-_NAME = ("source", "file_name")
 _ARRIVAL = ("modified_at", "file_path")
-_LANDED = dict.fromkeys((*_NAME, "file_path", "member", "outcome", "error"), TEXT)
+_LANDING_FAILURES = ("collision", "unwritable")
 
 
 def change_log(delivered: DataFrame) -> DataFrame:
     """Each delivery as `new`, `changed` or `unchanged`, against the one of the same name just before."""
     previous = F.col("previous.sha256")
     outcome = F.when(previous.isNull(), "new").when(previous == F.col("sha256"), "unchanged").otherwise("changed")
-    return with_previous(delivered.select(*_NAME, *_ARRIVAL, "sha256"), _NAME, _ARRIVAL, ["sha256"]).select(
-        "file_path", *_NAME, "sha256", previous.alias("previous_sha256"), outcome.alias("outcome")
+    return with_previous(delivered.select(*NAME, *_ARRIVAL, "sha256"), NAME, _ARRIVAL, ["sha256"]).select(
+        "file_path", *NAME, "sha256", previous.alias("previous_sha256"), outcome.alias("outcome")
     )
 
 
@@ -67,35 +63,70 @@ def _land_share(lake: Folder, share: dict, open_file: Opener) -> Iterator[dict]:
                 result = {"outcome": _land_file(lake, file, partial(open_content, file["member"]))}
             except READ_ERRORS as error:
                 result = {"outcome": "unwritable", "error": repr(error)}
-            yield {"file_path": share["file_path"], **file, **result}
+            yield {**file, **result}
+
+
+def _with_collisions(inventory: DataFrame) -> DataFrame:
+    """Flag loose files and answers that would land under one name. Archives flag their own members."""
+    is_loose = F.expr("status = 'ok' AND source_type <> 'zip'")
+    namesakes = inventory.where(is_loose).groupBy(*NAME).count().where("count > 1")
+    status = F.when(is_loose & F.isnotnull("count"), "collision").otherwise(F.col("status"))
+    return lookup(inventory, namesakes, *NAME).withColumn("status", status).drop("count")
+
+
+def _planned(extraction: Extraction, manifest: Manifest) -> DataFrame:
+    """The inventory with each file's `outcome`, which is still null for those to land."""
+    inventory = extraction.inventory
+    if any(source.type != "zip" for source in extraction.sources):
+        inventory = _with_collisions(inventory)
+    delivered = inventory.where("status = 'ok'").select(*NAME, *_ARRIVAL)
+    # What the lake holds competes too, except against a new reading of its own origin.
+    held = manifest.held().join(delivered, [*NAME, "file_path"], "left_anti").select(*NAME, *_ARRIVAL)
+    latest = delivered.union(held).groupBy(*NAME).agg(F.max(F.struct(*_ARRIVAL)).alias("latest"))
+    outcome = F.when(F.col("status") != "ok", F.col("status")).when(F.struct(*_ARRIVAL) < F.col("latest"), SUPERSEDED)
+    return lookup(inventory, latest, *NAME).withColumn("outcome", outcome)
 
 
 def land(extraction: Extraction, lake_root: Location) -> DataFrame:
-    """Bring the last delivery of each name into the lake, and return the outcome for each.
+    """Bring the latest delivery of each name into the lake. Returns the manifest's entries for the inventory.
 
     A file is compared with what the lake really holds and written, in one step, only if that differs.
     Nothing is deleted. A run that is repeated, or restarted after a stop, therefore ends with the same lake.
     """
     spark = extraction.inventory.sparkSession
-    land_share = partial(_land_share, Folder(paths.qualified(spark, lake_root)))
-    last_deliveries = first_per_key(extraction.delivered, _NAME, [F.desc(column) for column in _ARRIVAL])
-    parts = []
+    manifest, land_share = Manifest(spark, lake_root), partial(_land_share, Folder(paths.qualified(spark, lake_root)))
+    planned = _planned(extraction, manifest)
+    parts = [conform(planned.where("outcome IS NOT NULL"), ENTRY)]
     for tree, sources in extraction.holders.items():
-        shares = (
-            last_deliveries.where(reduce(or_, (source.owns() for source in sources)))
-            .groupBy("file_path", "share")
-            .agg(F.collect_list(F.struct(*_NAME, "member", "size_bytes", "sha256")).alias("files"))
-        )
-        patterns = {source.pattern or "**" for source in sources}
-        parts.append(tree.visit(tree.locate(shares, *patterns), land_share, _LANDED))
-    landed, counts = materialize_measured(
-        union_all(parts or [conform(spark.range(0), _LANDED)]),
-        "landed",
-        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
-    )
-    log.info("files for %s: %s", lake_root, ", ".join(f"{counts[outcome]} {outcome}" for outcome in OUTCOMES))
-    warn_about(landed.where("outcome = 'unwritable'"), counts["unwritable"], "files that cannot be written")
-    return landed
+        wanted = planned.where(F.isnull("outcome") & reduce(or_, (source.owns() for source in sources)))
+        shares = wanted.groupBy("file_path", "share").agg(F.collect_list(F.struct(*ENTRY)).alias("files"))
+        parts.append(tree.visit(tree.locate(shares), land_share, ENTRY))
+
+    seen, outcomes = Observation(), (*LANDED, SUPERSEDED, *_LANDING_FAILURES)
+    counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
+    entries = manifest.record(union_all(parts).observe(seen, *counts), extraction.sources)
+    log.info("files for %s: %s", lake_root, ", ".join(f"{seen.get[outcome]} {outcome}" for outcome in outcomes))
+    unlanded = failures(entries.where(F.col("outcome").isin(*_LANDING_FAILURES)))
+    warn_about(unlanded, sum(map(seen.get.get, _LANDING_FAILURES)), f"files not landed, all listed in {manifest.root}")
+    return entries
+
+
+def landed_files(spark: SparkSession, lake_root: Location) -> FolderTree:
+    """The lake as its manifest lists it. A file's version is its hash."""
+    held = Manifest(spark, lake_root).held()
+    listing = held.withColumns({"file_path": F.concat_ws("/", *NAME), "version": F.col("sha256")})
+    return FolderTree(spark, lake_root, listing)
+
+
+def open_lake(spark: SparkSession, lake_root: Location) -> FileTree:
+    """A lake that others may write to as well. It is listed unless its manifest accounts for all its bytes."""
+    manifest = Manifest(spark, lake_root)
+    if manifest.live():
+        (n_bytes,) = manifest.held().agg(F.zeroifnull(F.sum("size_bytes"))).first()
+        if n_bytes == paths.size_bytes(spark, lake_root) - paths.size_bytes(spark, manifest.root):
+            return landed_files(spark, lake_root)
+        log.warning("%s differs from its manifest, so its files are listed", lake_root)
+    return open_tree(spark, lake_root)
 
 
 def contents(lake: FileTree) -> DataFrame:

@@ -57,13 +57,11 @@ LOOSE_SOURCES = (
     Source("orders", "path", "lake/orders/ORDERS_*"),
     Source("tills", "path", "lake/*/*.csv"),
     Source("logs", "path", "logs/*.log"),
-    Source("refunds", "path", "lake/refunds/*"),
 )
 
 RECORDED_SOURCES = (Source("feeds", "api", "https://**"),)
 
-# Nothing reads FTP, so extraction reports the partners' source and goes on without it.
-ALL_SOURCES = (*DELIVERY_SOURCES, *LOOSE_SOURCES, *RECORDED_SOURCES, Source("partners", "ftp", "partners/*"))
+ALL_SOURCES = (*DELIVERY_SOURCES, *LOOSE_SOURCES, *RECORDED_SOURCES)
 
 
 def parse_registry(toml: str) -> list[Source]:

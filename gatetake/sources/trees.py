@@ -11,34 +11,48 @@ from functools import partial, reduce
 from operator import or_
 from typing import BinaryIO
 
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake.functions.files import content_sha256, lenient_text, matches_glob
-from gatetake.operators.frames import map_rows, spread
+from gatetake.operators.frames import map_rows, spread, union_all
 from gatetake.schemas import FLAG, INTEGER, SOURCE_FILES, TEXT, Columns
 from gatetake.storage import paths
 from gatetake.storage.folders import Folder, fingerprint
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import find_table, read_table
+from gatetake.storage.scratch import materialize, materialize_measured
+from gatetake.storage.tables import conform, find_table, read_table
 
 Opener = Callable[[], BinaryIO]
 Visitor = Callable[[dict, Opener], Iterator[dict]]
 
-# Text files in a folder are divided among tasks in spans of this size.
-SPAN_BYTES = 8 << 20
+# A list of wanted files up to this size is broadcast, so that packed contents stay where they are.
+BROADCAST_BYTES = 128 << 20
 
 _FILE = {"file_path": TEXT, "modified_at": "timestamp_ntz", "size_bytes": INTEGER}
 
+# A file's `version` changes when its content does.
+LISTING = {**_FILE, "version": TEXT}
 
-def _common_folder(patterns: tuple[str, ...]) -> str:
-    """The deepest folder that holds everything the patterns can match."""
-    fixed = posixpath.commonprefix([re.split(r"[*?\[]", pattern)[0] for pattern in patterns])
-    return fixed.rpartition("/")[0]
+# Paths that Spark's file sources take for hidden, unfinished, a URI or a glob.
+_SKIPPED_BY_SPARK = r"(^|/)[._]|\._COPYING_$|[:\\*?\[\]{}]"
+
+
+def _fixed_folder(pattern: str) -> str:
+    """The deepest folder that holds everything a pattern can match, with its final slash."""
+    return re.match(r"([^*?\[]*/)?", pattern)[0]
 
 
 def _matches_any(patterns: tuple[str, ...]) -> Column:
-    return reduce(or_, (matches_glob("file_path", pattern) for pattern in patterns))
+    # Parquet can skip row groups by the start of the path, though not by a regular expression.
+    start = posixpath.commonprefix([_fixed_folder(pattern) for pattern in patterns])
+    globs = (matches_glob("file_path", pattern) for pattern in patterns)
+    return F.col("file_path").startswith(start) & reduce(or_, globs, F.lit(False))
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    return files.select(F.explode(F.split(lenient_text("content"), "\n")).alias("line"))
 
 
 class FileTree(ABC):
@@ -46,37 +60,45 @@ class FileTree(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def listing(self, *patterns: str) -> DataFrame:
+        """The `LISTING` of the matching files, without reading them. It stays the same when more arrive."""
+
+    @abstractmethod
+    def only(self, listing: DataFrame) -> FileTree:
+        """The tree of just some rows of this tree's `listing`."""
+
     @abstractmethod
     def find(self, *patterns: str) -> DataFrame:
         """The matching files, with at least `file_path`, `modified_at` and `size_bytes`."""
 
     @abstractmethod
-    def locate(self, rows: DataFrame, *patterns: str) -> DataFrame:
-        """Make rows whose `file_path` an earlier `find` gave for these patterns ready for another `visit`."""
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Make rows whose `file_path` an earlier `find` gave ready for another `visit`."""
 
     @abstractmethod
     def visit(self, files: DataFrame, visitor: Visitor, columns: Columns) -> DataFrame:
         """In tasks, call `visitor(row, open_file)` for rows made from `find`. Opening may raise `OSError`."""
 
     @abstractmethod
-    def read(self, *patterns: str) -> DataFrame:
-        """`find` with each file's `content`, which is null if it cannot be read."""
+    def read(self, pattern: str) -> DataFrame:
+        """The `file_path` and `content` of the matching files. The content is null if it cannot be read."""
 
     @abstractmethod
     def fingerprints(self, *patterns: str) -> DataFrame:
         """`find` with each file's `sha256`. That and the size are null if it cannot be read."""
 
     @abstractmethod
-    def unreadable(self, *patterns: str) -> DataFrame:
+    def unreadable(self, pattern: str) -> DataFrame:
         """The `file_path` of each matching file that cannot be opened."""
 
-    def lines(self, pattern: str, span_bytes: int = SPAN_BYTES) -> DataFrame:
+    def lines(self, pattern: str) -> DataFrame:
         """Each `line` of the matching UTF-8 files. Lines end at LF or CRLF; empty ones are left out."""
-        line = F.explode(F.split(lenient_text("content"), r"\r?\n"))
-        return self._whole_lines(pattern, span_bytes).select(line.alias("line")).where("line <> ''")
+        line = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
+        return self._raw_lines(pattern).select(line.alias("line")).where("line <> ''")
 
-    def _whole_lines(self, pattern: str, span_bytes: int) -> DataFrame:
-        return self.read(pattern)
+    def _raw_lines(self, pattern: str) -> DataFrame:
+        return _split_lines(self.read(pattern))
 
 
 class PackedTree(FileTree):
@@ -97,13 +119,24 @@ class PackedTree(FileTree):
         inside = self._files.where(path.startswith(folder + "/"))
         return PackedTree(inside.withColumn("file_path", F.substr(path, F.lit(len(folder) + 2))))
 
+    def listing(self, *patterns: str) -> DataFrame:
+        return conform(self._files.where(_matches_any(patterns)).withColumn("version", F.col("modified_at")), LISTING)
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        measures = ("sum(octet_length(to_json(struct(*)))) AS n_bytes", "min(file_path) AS low", "max(file_path) AS high")
+        wanted, seen = materialize_measured(rows, "wanted-files", *map(F.expr, measures))
+        files = self._files.where(F.col("file_path").between(seen["low"], seen["high"]))
+        return files.join(F.broadcast(wanted) if (seen["n_bytes"] or 0) <= BROADCAST_BYTES else wanted, "file_path")
+
+    def only(self, listing: DataFrame) -> PackedTree:
+        return PackedTree(self._joined(listing.select("file_path")))
+
     def find(self, *patterns: str) -> DataFrame:
-        # Parquet can skip row groups by the start of the path, though not by a regular expression.
-        wanted = F.col("file_path").startswith(_common_folder(patterns)) & _matches_any(patterns)
-        return spread(self._files.where(wanted)).withColumn("size_bytes", F.octet_length("content").cast(INTEGER))
+        files = spread(self._files.where(_matches_any(patterns)))
+        return files.withColumn("size_bytes", F.octet_length("content").cast(INTEGER))
 
-    def locate(self, rows: DataFrame, *patterns: str) -> DataFrame:
-        return self.find(*patterns).join(rows, "file_path")
+    def locate(self, rows: DataFrame) -> DataFrame:
+        return spread(self._joined(rows))
 
     def visit(self, files: DataFrame, visitor: Visitor, columns: Columns) -> DataFrame:
         def open_cell(content: bytes | None) -> BinaryIO:
@@ -113,56 +146,82 @@ class PackedTree(FileTree):
 
         return map_rows(files, lambda row: visitor(row, partial(open_cell, row.pop("content"))), columns)
 
-    def read(self, *patterns: str) -> DataFrame:
-        return self.find(*patterns)
+    def read(self, pattern: str) -> DataFrame:
+        return self.find(pattern)
 
     def fingerprints(self, *patterns: str) -> DataFrame:
         return self.find(*patterns).withColumn("sha256", content_sha256("content"))
 
-    def unreadable(self, *patterns: str) -> DataFrame:
-        return self._files.where(F.isnull("content") & _matches_any(patterns)).select("file_path")
+    def unreadable(self, pattern: str) -> DataFrame:
+        return self._files.where(F.isnull("content") & _matches_any((pattern,))).select("file_path")
 
 
 class FolderTree(FileTree):
-    """A folder that every executor can reach. Tasks list and read it, and only names are shuffled."""
+    """A folder that every executor can reach, with a given `listing` or else one that tasks make.
+
+    Contents are read by Spark's own file sources. Only the files that those would skip or fail on go through Python.
+    """
 
-    def __init__(self, spark: SparkSession, root: Location):
+    def __init__(self, spark: SparkSession, root: Location, listing: DataFrame | None = None):
         self.spark = spark
         self._folder = Folder(paths.qualified(spark, root))
+        self._listings = {} if listing is None else {"": conform(listing, LISTING)}
+        self._probes: dict[str, tuple[DataFrame, int]] = {}
 
     def _dealt(self, names: DataFrame) -> DataFrame:
-        """Spread names over all cores: they are tiny next to the work that they stand for.
+        """Spread names over many tasks: they are tiny next to the work that they stand for.
 
         A hash keeps each one in its task even if a lost listing is redone after more files have arrived.
         """
         stable = (name for name, kind in names.dtypes if not kind.startswith("array"))
-        return names.repartition(self.spark.sparkContext.defaultParallelism, *stable)
+        n_shuffled = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return names.repartition(max(n_shuffled, self.spark.sparkContext.defaultParallelism), *stable)
 
-    def find(self, *patterns: str) -> DataFrame:
-        folder, top = self._folder, _common_folder(patterns)
-        columns = {**_FILE, "is_file": FLAG}
+    def _list(self, top: str) -> DataFrame:
+        folder, columns = self._folder, {**_FILE, "is_file": FLAG}
 
-        def listed(name: str, recursive: bool) -> Iterator[dict]:
-            for path, info in folder.entries(name, recursive).items():
-                yield {"file_path": path, "modified_at": info.mtime, "size_bytes": info.size, "is_file": info.is_file}
+        def listed(name: str) -> Iterator[dict]:
+            for path, info in folder.entries(name):
+                if info.type in (FileType.File, FileType.Directory):
+                    yield dict(zip(columns, (path, info.mtime, info.size, info.is_file), strict=True))
 
         def descend(entry: dict) -> Iterator[dict]:
-            yield from [entry] if entry["is_file"] else listed(entry["file_path"], recursive=True)
+            if entry["is_file"]:
+                yield entry
+            else:
+                for inner in listed(entry["file_path"]):
+                    yield from descend(inner)
+
+        entries = map_rows(self.spark.range(0, 1, numPartitions=1), lambda _: listed(top.rstrip("/")), columns)
+        files = map_rows(self._dealt(entries), descend, columns)
+        return materialize(files.select(*_FILE, F.concat_ws(" ", "modified_at", "size_bytes").alias("version")), "listing")
+
+    def listing(self, *patterns: str) -> DataFrame:
+        tops = set()
+        for folder in sorted(map(_fixed_folder, patterns)):
+            top = next((top for top in self._listings if folder.startswith(top)), folder)
+            if top not in self._listings:
+                self._listings[top] = self._list(top)
+            tops.add(top)
+        outermost = [top for top in tops if not any(top.startswith(other) for other in tops - {top})]
+        parts = [self._listings[top] for top in outermost] or [conform(self.spark.range(0), LISTING)]
+        return union_all(parts).where(_matches_any(patterns))
+
+    def only(self, listing: DataFrame) -> FolderTree:
+        return FolderTree(self.spark, self._folder.root, listing)
 
-        entries = map_rows(self.spark.range(0, 1, numPartitions=1), lambda _: listed(top, recursive=False), columns)
-        if any(re.search(r"/|\*\*", pattern.removeprefix(top + "/")) for pattern in patterns):
-            entries = map_rows(self._dealt(entries), descend, columns)
-        return entries.where(F.col("is_file") & _matches_any(patterns)).drop("is_file")
+    def find(self, *patterns: str) -> DataFrame:
+        return self.listing(*patterns).drop("version")
 
-    def locate(self, rows: DataFrame, *patterns: str) -> DataFrame:
+    def locate(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def visit(self, files: DataFrame, visitor: Visitor, columns: Columns) -> DataFrame:
         folder = self._folder
         return map_rows(self._dealt(files), lambda row: visitor(row, partial(folder.open, row["file_path"])), columns)
 
-    def _inspect(self, patterns: tuple[str, ...], inspect: Callable[[BinaryIO], tuple], columns: Columns) -> DataFrame:
-        """`find` with the columns that `inspect` takes from each open file; null where that fails."""
+    def _inspect(self, files: DataFrame, inspect: Callable[[BinaryIO], tuple], columns: Columns) -> DataFrame:
+        """The files with the columns that `inspect` takes from each open one; null where that fails."""
 
         def visitor(file: dict, open_file: Opener) -> Iterator[dict]:
             try:
@@ -172,55 +231,53 @@ class FolderTree(FileTree):
                 found = dict.fromkeys(columns)
             yield {**file, **found}
 
-        return self.visit(self.find(*patterns), visitor, {**_FILE, **columns})
-
-    def read(self, *patterns: str) -> DataFrame:
-        return self._inspect(patterns, lambda stream: (stream.read(),), {"content": "binary"})
-
-    def fingerprints(self, *patterns: str) -> DataFrame:
-        return self._inspect(patterns, fingerprint, {"size_bytes": INTEGER, "sha256": TEXT})
-
-    def unreadable(self, *patterns: str) -> DataFrame:
-        return self._inspect(patterns, lambda _: (True,), {"opens": FLAG}).where("opens IS NULL").select("file_path")
-
-    def visit_readable(self, files: DataFrame, work: Callable[[dict, BinaryIO], dict], columns: Columns) -> DataFrame:
-        """`visit` with one result per row, from the row and its open file. A file that will not open gives none."""
-
-        def visitor(row: dict, open_file: Opener) -> Iterator[dict]:
-            try:
-                stream = open_file()
-            except (FileNotFoundError, PermissionError):
-                return
-            with io.BufferedReader(stream) as buffered:
-                yield work(row, buffered)
-
-        return self.visit(files, visitor, columns)
-
-    def spans(self, pattern: str, span_bytes: int) -> DataFrame:
-        """The matching files cut into byte ranges from `offset` to `limit`, to be read with `read_span`."""
-        offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(span_bytes))
-        spans = self.find(pattern).withColumn("offset", F.explode(offsets))
-        return spans.withColumn("limit", F.least(F.col("offset") + span_bytes, "size_bytes"))
+        return self.visit(files, visitor, {**_FILE, **columns})
+
+    def _probed(self, pattern: str) -> tuple[DataFrame, int]:
+        """The matching files, with whether each `opens` and `is_ordinary`, and the number that are not ordinary."""
+        if pattern not in self._probes:
+            files = self._inspect(self.find(pattern), lambda _: (True,), {"opens": FLAG})
+            is_ordinary = F.isnotnull("opens") & (F.col("size_bytes") > 0) & ~F.col("file_path").rlike(_SKIPPED_BY_SPARK)
+            n_awkward = F.expr("count_if(NOT is_ordinary) AS n_awkward")
+            probed, seen = materialize_measured(files.withColumn("is_ordinary", is_ordinary), "probed", n_awkward)
+            self._probes[pattern] = probed, seen["n_awkward"]
+        return self._probes[pattern]
+
+    def _scan(
+        self, pattern: str, scan: Callable[[list[str]], DataFrame], convert: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """`scan` of the ordinary files, plus `convert` of the others' contents.
+
+        As for any scan, Spark indexes the paths in the application's main process. The streams take a lake that is
+        too large for that in batches.
+        """
+        files, n_awkward = self._probed(pattern)
+        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._folder.root)
+        names = files.where("is_ordinary").select("file_path").toArrow()["file_path"].to_pylist()
+        parts = [scan([paths.join(root, name) for name in names])] if names else []
+        if n_awkward or not names:
+            contents = self._inspect(files.where("NOT is_ordinary"), lambda file: (file.read(),), {"content": "binary"})
+            parts.append(convert(contents.select("file_path", "content")))
+        return union_all(parts)
 
-    def _whole_lines(self, pattern: str, span_bytes: int) -> DataFrame:
-        def read(span: dict, stream: BinaryIO) -> dict:
-            return {"content": read_span(span, stream)[1]}
+    def read(self, pattern: str) -> DataFrame:
+        def scan(files: list[str]) -> DataFrame:
+            relative = F.substr("path", F.lit(len(paths.join(self._folder.root, "")) + 1))
+            return self.spark.read.load(files, format="binaryFile").select(relative.alias("file_path"), "content")
 
-        return self.visit_readable(self.spans(pattern, span_bytes), read, {"content": "binary"})
+        return self._scan(pattern, scan, lambda files: files)
 
+    def _raw_lines(self, pattern: str) -> DataFrame:
+        def scan(files: list[str]) -> DataFrame:
+            return self.spark.read.text(files, lineSep="\n").select(lenient_text("value").alias("line"))
 
-def read_span(span: dict, stream: BinaryIO) -> tuple[int, bytes]:
-    """The position and the bytes of the whole lines that start within a span."""
+        return self._scan(pattern, scan, _split_lines)
 
-    def next_line_start(offset: int) -> int:
-        if not offset:
-            return 0
-        stream.seek(offset - 1)
-        return offset - 1 + len(stream.readline())
+    def fingerprints(self, *patterns: str) -> DataFrame:
+        return self._inspect(self.find(*patterns), fingerprint, {"size_bytes": INTEGER, "sha256": TEXT})
 
-    start, end = next_line_start(span["offset"]), next_line_start(span["limit"])
-    stream.seek(start)
-    return start, stream.read(end - start)
+    def unreadable(self, pattern: str) -> DataFrame:
+        return self._probed(pattern)[0].where("opens IS NULL").select("file_path")
 
 
 def packed_lake(spark: SparkSession, data_dir: Location) -> PackedTree:

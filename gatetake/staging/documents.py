@@ -5,21 +5,25 @@ turning null. A well-formed export is parsed once. Only the others take the slow
 JSON from unexpected shapes, salvages what it can and parses entry by entry.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.functions.files import base_name
-from gatetake.schemas import ORDERS, ExportTable
+from gatetake.schemas import MONEY, ORDERS, ExportTable
 
 # Where the exports lie in the lake.
-EXPORT_PATTERN = "orders/*.json"
+EXPORT_PATTERN = ExportTable.pattern
 
 # The layout of a JSON value: a dict for an object, a one-item list for an array and None for a scalar.
 Shape = dict | list | None
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+# The frame's key and the id in its last entry. No export can know it, so none can close or forge the frame.
+_FRAME = f"frame_{uuid.uuid4().hex}"
 
 
 def document_shape(tables: Sequence[ExportTable]) -> dict:
@@ -67,13 +71,22 @@ def _fill_in(outlined: Column, shape: Shape) -> Column:
 
 def _framed(text: Column, shape: Shape) -> Column:
     """Parse text inside a frame. On its own the reader would stop after one value and ignore what follows."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed, _type_of({"values": [shape], "closed": None, "fault": None}), _STRICT)
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"orders":[{{"order_id":"{_FRAME}"}}]}}]}}'))
+    return F.from_json(framed, _type_of({_FRAME: [shape], "fault": None}), _STRICT)
 
 
 def _only_value(frame: str) -> Column:
     """Whether a `_framed` text was exactly one valid value of its shape."""
-    return F.expr(f"({frame}.closed IS NOT NULL AND {frame}.fault IS NULL AND size({frame}.values) = 1) IS TRUE")
+    ends_next = F.get(f"{frame}.{_FRAME}", 1).cast("string").contains(_FRAME)
+    return F.isnull(f"{frame}.fault") & F.coalesce(ends_next, F.lit(False))
+
+
+def _with_exact_money(text: Column, tables: Sequence[ExportTable]) -> Column:
+    """Quote the amounts that are too long for a double, through which the reader would pass a bare number."""
+    keys = {table.path(name) for table in tables for name, kind in table.fields.items() if kind == MONEY}
+    number = r"(?=[-0-9.]{16})-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    amount = rf'("(?:{"|".join(sorted(keys))})"\s*:\s*)({number})(?=\s*[,}}])'
+    return F.regexp_replace(text, amount, '$1"$2"') if keys else text
 
 
 def parse_documents(files: DataFrame, tables: Sequence[ExportTable]) -> DataFrame:
@@ -85,7 +98,7 @@ def parse_documents(files: DataFrame, tables: Sequence[ExportTable]) -> DataFram
     - `rejected`: anything else. Only these have an `error` and no document.
     """
     shape = document_shape(tables)
-    text, is_json = F.col("text"), F.col("is_json")
+    text, is_json, regular = F.col("text"), F.col("is_json"), F.get(f"typed.{_FRAME}", 0)
     bracket = F.instr(text, "[")
     salvage = F.when(bracket > 0, F.from_json(F.substr(text, bracket), "array<string>", _STRICT))
     outline_type = _type_of(_outline(shape))
@@ -104,9 +117,9 @@ def parse_documents(files: DataFrame, tables: Sequence[ExportTable]) -> DataFram
     )
     # One projection per step: each parse is used several times and must not be inlined and repeated.
     return (
-        files.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
+        files.withColumn("text", _with_exact_money(F.try_validate_utf8(F.col("content").cast("string")), tables))
         .withColumn("typed", _framed(text, shape))
-        .withColumn("is_regular", _only_value("typed") & F.expr("get(typed.values, 0).orders IS NOT NULL"))
+        .withColumn("is_regular", _only_value("typed") & F.isnotnull(regular["orders"]))
         .withColumn("untyped", F.when(~F.col("is_regular"), _framed(text, None)))
         .withColumn("is_json", F.col("is_regular") | _only_value("untyped"))
         .withColumn("outline", F.when(~F.col("is_regular"), outline))
@@ -115,7 +128,7 @@ def parse_documents(files: DataFrame, tables: Sequence[ExportTable]) -> DataFram
             base_name("file_path").alias("source_file"),
             F.when(F.isnotnull("error"), "rejected").when(is_json, "ok").otherwise("salvaged").alias("status"),
             "error",
-            F.when(F.col("is_regular"), F.expr("typed.values[0]"))
+            F.when(F.col("is_regular"), regular)
             .when(F.isnull("error"), _fill_in(F.col("outline"), shape))
             .alias("document"),
         )

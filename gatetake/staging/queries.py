@@ -15,7 +15,7 @@ from gatetake.staging.documents import EXPORT_PATTERN, parse_documents
 from gatetake.staging.reader import Staging, ledger
 from gatetake.staging.records import ExportRecords
 from gatetake.staging.tills import read_till
-from gatetake.storage.scratch import materialize, scratch_path
+from gatetake.storage.scratch import materialize, report_path, scratch_path
 from gatetake.storage.tables import write_csv, write_parquet, write_problems
 
 
@@ -23,10 +23,14 @@ def _records(spark: SparkSession, data_dir: str, *tables: ExportTable) -> Export
     return ExportRecords.parse(packed_lake(spark, data_dir).read(EXPORT_PATTERN), tables)
 
 
+def _screened(spark: SparkSession, data_dir: str, quarantine: str | None, *tables: ExportTable) -> ExportRecords:
+    records = _records(spark, data_dir, *tables).stored()
+    write_problems(records.quarantined(), quarantine or report_path(spark, "quarantine"))
+    return records
+
+
 def _flatten(spark: SparkSession, data_dir: str, table: ExportTable, quarantine: str | None) -> DataFrame:
-    records = _records(spark, data_dir, table).stored()
-    write_problems(records.quarantined(), quarantine or scratch_path(spark, "quarantine"))
-    return records.rows(table)
+    return _screened(spark, data_dir, quarantine, table).rows(table)
 
 
 def scan_order_documents(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -36,7 +40,7 @@ def scan_order_documents(spark: SparkSession, data_dir: str, quarantine: str | N
     sizes = (F.zeroifnull(F.array_size(entries)).cast("bigint").alias(name) for name, entries in counted.items())
     scanned = materialize(documents.select("source_file", "status", *sizes, "error"), "scanned")
     rejected = scanned.where("status = 'rejected'").select("source_file", "error")
-    write_problems(rejected, quarantine or scratch_path(spark, "rejected-files"))
+    write_problems(rejected, quarantine or report_path(spark, "rejected-files"))
     return scanned
 
 
@@ -88,12 +92,12 @@ def flatten_payments(spark: SparkSession, data_dir: str, quarantine: str | None
 def quarantine_bad_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the transaction records that cannot be typed, with their raw values, and list them."""
     quarantined = _records(spark, data_dir, *schemas.TRANSACTION_TABLES).quarantined()
-    return write_parquet(quarantined, out or scratch_path(spark, "quarantine")).drop("raw_values")
+    return write_parquet(quarantined, out or report_path(spark, "quarantine")).drop("raw_values")
 
 
-def extract_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_lookups(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """The latest session, venue, event, competition and team records, with their number of versions."""
-    records = _records(spark, data_dir, *schemas.LOOKUP_TABLES).stored()
+    records = _screened(spark, data_dir, quarantine, *schemas.LOOKUP_TABLES)
     versions = stack({table.name: records.rows(table) for table in schemas.LOOKUP_TABLES}, "table_name")
     shown = ("name", "label", "code", "start_at", "venue_id", "competition_id", "capacity")
     versions = versions.select("table_name", "id", "source_file", "pos", *shown)

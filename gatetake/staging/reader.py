@@ -1,32 +1,127 @@
 """Access to a folder of staging tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gatetake.operators.joins import lookup
 from gatetake.operators.versions import latest_version
-from gatetake.schemas import INTEGER, MONEY, TEXT, ExportTable, TillTable, qualified_name
+from gatetake.schemas import (
+    EXPORT_SOURCE,
+    INTEGER,
+    MONEY,
+    STAGING_TABLES,
+    TEXT,
+    Columns,
+    ExportTable,
+    TillTable,
+    ddl,
+    qualified_name,
+)
+from gatetake.storage import paths
+from gatetake.storage.layers import LatestTable, Layers
 from gatetake.storage.paths import Location
 from gatetake.storage.tables import conform, read_table
 
+# What a layer of staging holds beside the twelve tables.
+STAGED_FILES = "staged_files"
+REPLACED_FILES = "replaced_files"
+LOOKUP_VERSIONS = "lookup_versions"
+REJECTED_FILES = "rejected_files"
+QUARANTINE = "quarantine"
+
+FILE_KEY = {"source": TEXT, "source_file": TEXT}
+_QUARANTINED = {
+    "table_name": TEXT,
+    "source_file": TEXT,
+    "pos": "int",
+    "bad_columns": TEXT,
+    "raw_values": "map<string, string>",
+}
+
+
+def _layer() -> Column:
+    """The name of the layer that a row is read from. Later layers have greater names."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+
 
 class Staging:
-    """The staging tables under one root. A table is only looked for when it is first asked for."""
+    """The staging tables under one root, as they were when the first of them was asked for.
+
+    The root holds plain tables, or the layers that staging runs have written. A file's rows are then those of the
+    last layer that staged it.
+    """
 
     def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = {}
 
+    @cached_property
+    def _folders(self) -> list[str]:
+        return Layers(self.spark, self.root).folders()
+
+    def _scan(self, folders: list[str], name: str, columns: Columns) -> DataFrame:
+        rows = self.spark.read.schema(ddl(columns)).parquet(*(paths.join(folder, name) for folder in folders))
+        return rows.withColumn("layer", _layer())
+
+    @cached_property
+    def _replacements(self) -> DataFrame | None:
+        folders = [folder for folder in self._folders if paths.exists(self.spark, paths.join(folder, REPLACED_FILES))]
+        if not folders:
+            return None
+        return self._scan(folders, REPLACED_FILES, FILE_KEY).groupBy(*FILE_KEY).agg(F.max("layer").alias("last_layer"))
+
+    def _read(self, *names: str, columns: Columns, source: Column) -> DataFrame:
+        first, *later = self._folders
+        rows = read_table(self.spark, first, *names, columns=columns)
+        if not later:
+            return rows
+        rows = rows.withColumn("layer", _layer()).union(self._scan(later, names[-1], columns))
+        if self._replacements is not None:
+            marked = lookup(rows.withColumn("source", source), self._replacements, *FILE_KEY)
+            rows = marked.where("last_layer IS NULL OR layer = last_layer")
+        return rows.select(*columns)
+
+    def _rows(self, table: ExportTable | TillTable) -> DataFrame:
+        source = F.lit(table.source)
+        if isinstance(table, ExportTable) and table.is_lookup and len(self._folders) > 1:
+            # A replaced export may take the latest version away, so the choice is made among all of them.
+            versions = self._read(LOOKUP_VERSIONS, columns={"table_name": TEXT, **table.columns}, source=source)
+            return latest_version(versions.where(F.col("table_name") == table.name), table.key).drop("table_name")
+        return self._read(qualified_name(table), table.name, columns=table.columns, source=source)
+
     def rows(self, table: ExportTable | TillTable) -> DataFrame:
         """Every staged row: all versions and repeats."""
         if table.name not in self._tables:
-            names = (qualified_name(table), table.name)
-            self._tables[table.name] = read_table(self.spark, self.root, *names, columns=table.columns)
+            self._tables[table.name] = self._rows(table)
         return self._tables[table.name]
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {table.name: self.rows(table) for table in STAGING_TABLES}
+
     def latest(self, table: ExportTable) -> DataFrame:
         """The latest version of each record."""
         return latest_version(self.rows(table), table.key)
 
+    def staged_files(self) -> DataFrame:
+        """Each lake file that has been staged, with the `version` of it."""
+        return self._read(STAGED_FILES, columns={**FILE_KEY, "version": TEXT}, source=F.col("source"))
+
+    def rejected_files(self) -> DataFrame:
+        """The exports and till files that gave nothing, with the reason."""
+        return self._read(REJECTED_FILES, columns={**FILE_KEY, "error": TEXT}, source=F.col("source"))
+
+    def quarantine(self) -> DataFrame:
+        """The records that could not be typed, with their raw values."""
+        return self._read(QUARANTINE, columns=_QUARANTINED, source=F.lit(EXPORT_SOURCE))
+
+
+def latest_table(spark: SparkSession, store: Location, table: ExportTable) -> LatestTable:
+    """A store's table of latest versions, which staged rows can be merged into."""
+    return LatestTable(spark, paths.join(store, table.name), table.columns, table.key)
+
 
 def ledger(rows: DataFrame, table: ExportTable) -> DataFrame:
     """Rows of any transaction table in one common form: id, version, order and amount including tax."""

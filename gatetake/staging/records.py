@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetake.schemas import TEXT, ExportTable
+from gatetake.schemas import FLAG, TEXT, ExportTable
 from gatetake.staging.documents import parse_documents
 from gatetake.storage.scratch import materialize
 
@@ -42,8 +42,13 @@ def _records_sql(table: ExportTable) -> str:
 
 def _faults_sql(table: ExportTable) -> str:
     """The sorted names of a record's columns whose value does not convert, or the empty string."""
+
+    def is_bad(value: str, kind: str) -> str:
+        # Spark's cast would also take words such as "no" and "y" for flags.
+        return f"{value} NOT IN ('true', 'false')" if kind == FLAG else f"try_cast({value} AS {kind}) IS NULL"
+
     checks = (
-        f"if(raw[{index}] IS NOT NULL AND try_cast(raw[{index}] AS {kind}) IS NULL, '{name}', NULL)"
+        f"if(raw[{index}] IS NOT NULL AND {is_bad(f'raw[{index}]', kind)}, '{name}', NULL)"
         for index, (name, kind) in sorted(enumerate(table.values.items()), key=lambda item: item[1])
         if kind != TEXT
     )

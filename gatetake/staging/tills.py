@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 from gatetake.functions.files import base_name, lenient_text
 from gatetake.functions.text import blank_to_null
 from gatetake.schemas import TillTable
-from gatetake.sources.blocks import csv_blocks
-from gatetake.sources.trees import SPAN_BYTES, FileTree, FolderTree
+from gatetake.sources.trees import FileTree
 from gatetake.storage.tables import BYTE_ORDER_MARK
 
 # Quoted text, in which quotes are doubled. If it is never closed, it runs to the end.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
 
 
-def till_pattern(table: TillTable) -> str:
-    """Where a feed's files lie in the lake."""
-    return f"{table.name}/*.csv"
-
-
 def _records(text: Column, delimiter: str) -> Column:
     """The records that are not blank. They end at LF or CRLF, except inside a field that starts with a quote."""
     record = rf'(?:[^"\r\n]++|(?<![^{re.escape(delimiter)}\n]){_QUOTED}|"|\r(?!\n))++'
@@ -69,8 +63,6 @@ def parse_till_files(files: DataFrame, table: TillTable) -> DataFrame:
     )
 
 
-def read_till(lake: FileTree, table: TillTable, block_bytes: int = SPAN_BYTES) -> DataFrame:
-    """The staging rows of one till feed in a lake. Files in a folder may be of any size."""
-    if isinstance(lake, FolderTree):
-        return parse_till_files(csv_blocks(lake, till_pattern(table), table.delimiter, block_bytes), table)
-    return parse_till_files(lake.read(till_pattern(table)), table)
+def read_till(lake: FileTree, table: TillTable) -> DataFrame:
+    """The staging rows of one till feed in a lake."""
+    return parse_till_files(lake.read(table.pattern), table)

@@ -1,6 +1,7 @@
 """Byte-level access to a shared folder, for tasks that read or write raw files."""
 
 import hashlib
+import os
 import posixpath
 import re
 import shutil
@@ -48,10 +49,17 @@ class Folder:
     def _path(self, name: str) -> str:
         return posixpath.join(self._connection[1], name)
 
-    def entries(self, name: str = "", recursive: bool = False) -> dict[str, fs.FileInfo]:
-        """What a subfolder holds, by name relative to the root; nothing if it is missing."""
-        selector = fs.FileSelector(self._path(name), allow_not_found=True, recursive=recursive)
-        return {info.path.removeprefix(self._path("")): info for info in self._filesystem.get_file_info(selector)}
+    def entries(self, name: str = "") -> Iterator[tuple[str, fs.FileInfo]]:
+        """What a subfolder holds directly, by name relative to the root; nothing if it is missing.
+
+        A mounted folder is streamed. For other storage, PyArrow can only fetch a folder's names at once.
+        """
+        folder, filesystem = self._path(name), self._filesystem
+        if filesystem.type_name == "local" and os.path.isdir(folder):
+            infos = (filesystem.get_file_info(entry.path) for entry in os.scandir(folder))
+        else:
+            infos = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return ((info.path.removeprefix(self._path("")), info) for info in infos)
 
     def size(self, name: str) -> int | None:
         """The size of a file, or None if there is no such file."""

@@ -1,48 +1,55 @@
-"""Parquet tables that are updated batch by batch without being rewritten."""
+"""Tables that are replaced or extended in one step, by folders that count only once they are complete."""
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatetake.operators.versions import latest_version, merged
 from gatetake.schemas import Columns, ddl
 from gatetake.storage import paths
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import conform
+from gatetake.storage.tables import UnfinishedError, conform
 
 MAX_LAYERS = 16
+KEY_RANGES = 32
 
+_MARKER = re.compile(r"(batches-(\d+)-(\d+)(?:-\w+)?)\.done")
 
-class _Layer(NamedTuple):
-    """The folder that holds the rows of the batches from `first` to `last`."""
+
+class Layer(NamedTuple):
+    """The folder that holds what the batches from `first` to `last` wrote."""
 
     first: int
     last: int
-
-    @property
-    def name(self) -> str:
-        return f"batches-{self.first:09d}-{self.last:09d}"
+    path: str
 
 
-class LayeredTable:
-    """A table that is the `fold` of the rows that its numbered batches wrote, each into a folder of its own.
+class Layers:
+    """The numbered batches under a root. A layer that starts at batch 0 replaces all before it.
 
-    The fold, such as a sum or a latest version per key, must give the same result when it is applied to its
-    own output and more rows. An update then costs the size of the batch, not of the table. A folder counts
-    only once a marker beside it says that it is complete, so a stop at any moment leaves the old or the new
-    table, and a batch that is run again writes nothing. There must be one writer at a time.
+    Every attempt writes a new folder, and then a marker beside it. A stop at any moment therefore leaves readers
+    the old state or the new one, and nothing is ever overwritten or deleted. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: Location, columns: Columns, fold: Callable[[DataFrame], DataFrame]):
-        self.spark, self.root, self.columns, self._fold = spark, root, columns, fold
+    def __init__(self, spark: SparkSession, root: Location):
+        self.spark, self.root = spark, root
+
+    def _complete(self) -> list[Layer]:
+        markers = filter(None, map(_MARKER.fullmatch, paths.children(self.spark, self.root)))
+        return [Layer(int(marker[2]), int(marker[3]), paths.join(self.root, marker[1])) for marker in markers]
 
-    def _complete(self) -> list[_Layer]:
-        markers = (re.fullmatch(r"batches-(\d+)-(\d+)\.done", name) for name in paths.children(self.spark, self.root))
-        return [_Layer(*map(int, marker.groups())) for marker in markers if marker]
+    def _attempts(self) -> list[str]:
+        names = paths.children(self.spark, self.root)
+        return [paths.join(self.root, name) for name in names if _MARKER.fullmatch(f"{name}.done")]
 
-    def _live(self, before: int | None = None) -> list[_Layer]:
+    def live(self, before: int | None = None) -> list[Layer]:
         """The widest layers that cover the batches before a number, or all batches, oldest first."""
         live = []
         for layer in sorted(self._complete(), key=lambda layer: (layer.first, -layer.last)):
@@ -50,65 +57,126 @@ class LayeredTable:
                 live.append(layer)
         return live
 
-    def _scan(self, layers: list[_Layer]) -> DataFrame:
-        if not layers:
-            return conform(self.spark.range(0).limit(0), self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*(self._path(layer) for layer in layers))
+    def is_unfinished(self) -> bool:
+        """Whether runs have begun here but none has ended."""
+        return not self._complete() and bool(self._attempts())
+
+    def folders(self) -> list[str]:
+        """Where the tables are: in the live layers, or else in the root itself."""
+        if self.is_unfinished():
+            raise UnfinishedError(f"no run has been completed in {self.root}")
+        return [layer.path for layer in self.live()] or [str(self.root)]
+
+    def next_batch(self) -> int:
+        return max((layer.last + 1 for layer in self._complete()), default=0)
+
+    @contextmanager
+    def _publishing(self, first: int, last: int) -> Iterator[str]:
+        path = paths.join(self.root, f"batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}")
+        yield path
+        paths.write_text(self.spark, f"{path}.done", "")
+
+    def appending(self) -> AbstractContextManager[str]:
+        """A folder to write to, which joins the live layers if the block ends without an error."""
+        return self._publishing(self.next_batch(), self.next_batch())
+
+    def replacing(self) -> AbstractContextManager[str]:
+        """A folder to write to, which becomes the only live layer if the block ends without an error."""
+        return self._publishing(0, self.next_batch())
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, nor a rerun of the last batch. Ask while no job is writing."""
+        needed = {layer.path for layer in (*self.live(), *self.live(before=self.next_batch() - 1))}
+        return [path for path in self._attempts() if path not in needed]
+
 
-    def _path(self, layer: _Layer) -> str:
-        return paths.join(self.root, layer.name)
+def published(spark: SparkSession, root: Location) -> str:
+    """The folder with the current tables of a root that is always replaced whole."""
+    return Layers(spark, root).folders()[-1]
 
-    def _write(self, layer: _Layer, rows: DataFrame) -> DataFrame:
-        if layer not in self._complete():
-            folded = conform(self._fold(conform(rows, self.columns)), self.columns)
-            folded.write.parquet(self._path(layer), mode="overwrite")
-            paths.write_text(self.spark, self._path(layer) + ".done", "")
-        return self._scan([layer])
+
+class LayeredTable(Layers):
+    """A table that is the `fold` of the rows that its batches wrote.
+
+    The fold, such as a sum or a latest version per key, must give the same result when it is applied to its
+    own output and more rows. An update then costs the size of the batch, not of the table, and a batch that is
+    run again writes nothing. With a `key`, each layer is laid out in its order, so that `near` can skip most of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: Location,
+        columns: Columns,
+        fold: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
+    ):
+        super().__init__(spark, root)
+        self.columns, self._fold, self.key = columns, fold, key
+
+    def _scan(self, layers: list[Layer]) -> DataFrame:
+        if not layers:
+            return conform(self.spark.range(0).limit(0), self.columns)
+        return self.spark.read.schema(ddl(self.columns)).parquet(*(layer.path for layer in layers))
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> DataFrame:
+        if written := [layer for layer in self._complete() if (layer.first, layer.last) == (first, last)]:
+            return self._scan(written[:1])
+        folded = conform(self._fold(conform(rows, self.columns)), self.columns)
+        if self.key:
+            folded = folded.repartitionByRange(self.key).sortWithinPartitions(self.key)
+        with self._publishing(first, last) as path:
+            folded.write.parquet(path)
+        return self._scan([Layer(first, last, path)])
 
     def _compact(self, before: int) -> None:
         """Fold the newest layers into one when there are many, stopping at one that outweighs them all."""
-        older = self._live(before)
+        older = self.live(before)
         if len(older) < MAX_LAYERS:
             return
-        sizes = {layer: paths.size_bytes(self.spark, self._path(layer)) for layer in older}
+        sizes = {layer: paths.size_bytes(self.spark, layer.path) for layer in older}
         newest = []
         while len(older) > MAX_LAYERS // 2 or (older and sizes[older[-1]] <= sum(map(sizes.get, newest))):
             newest.insert(0, older.pop())
-        self._write(_Layer(newest[0].first, newest[-1].last), self._scan(newest))
-
-    def next_batch(self) -> int:
-        return max((layer.last + 1 for layer in self._complete()), default=0)
+        self._write(newest[0].first, newest[-1].last, self._scan(newest))
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Fold a batch's rows into the table, and return them as they were stored."""
         self._compact(before=batch)
-        return self._write(_Layer(batch, batch), rows)
+        return self._write(batch, batch, rows)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table as of a batch."""
-        self._write(_Layer(0, batch), rows)
+        self._write(0, batch, rows)
 
     def unfolded(self, before: int | None = None) -> DataFrame:
-        """The stored rows before folding, for a caller that narrows them to a few keys first."""
-        return self._scan(self._live(before))
+        """The stored rows before folding."""
+        return self._scan(self.live(before))
+
+    def near(self, keys: DataFrame, column: str, before: int | None = None) -> DataFrame:
+        """The `unfolded` rows whose `column` lies in a few ranges that cover its values in `keys`.
+
+        The ranges reach the Parquet scan, which then skips the files, row groups and pages outside them.
+        """
+        if not self.live(before):
+            return self.unfolded(before)
+        key = F.col(column)
+        ranges = keys.select(key).distinct().repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
+        bounds = ranges.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
+        wanted = (key.between(low, high) | (key.isNull() & has_null) for _, low, high, has_null in bounds)
+        return self.unfolded(before).where(reduce(or_, wanted, F.lit(False)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        layers = self._live(before)
+        layers = self.live(before)
         return conform(self._fold(self._scan(layers)), self.columns) if len(layers) > 1 else self._scan(layers)
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a rerun of the last batch needs. None is ever deleted here."""
-        needed = {*self._live(), *self._live(before=self.next_batch() - 1)}
-        return [self._path(layer) for layer in self._complete() if layer not in needed]
-
 
 class LatestTable(LayeredTable):
     """The latest version of every id. A stored row gives way only to a later version, and then whole."""
 
     def __init__(self, spark: SparkSession, root: Location, columns: Columns, key: str):
-        super().__init__(spark, root, columns, lambda rows: latest_version(rows, key))
-        self.key = key
+        super().__init__(spark, root, columns, lambda rows: latest_version(rows, key), key)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert rows as the next batch. Merging them again, or older ones, leaves the table as it is.

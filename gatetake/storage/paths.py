@@ -54,6 +54,16 @@ def size_bytes(spark: SparkSession, path: Location) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def read_text(spark: SparkSession, path: Location) -> str:
+    """The text of one small file."""
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: Location, text: str) -> None:
     """Write one small file, such as a marker or a run's record."""
     filesystem, location = resolve(spark, path)

@@ -29,6 +29,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return paths.join(shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex}")
 
 
+def report_path(spark: SparkSession, label: str) -> str:
+    """A fresh path for a report that the caller gave no place for. Unlike scratch, it outlives the run."""
+    return paths.join(shared_folder(spark), "gatetake-reports", f"{label}-{uuid.uuid4().hex}")
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this run made. DataFrames that read from it stop working."""
     filesystem, folder = paths.resolve(spark, paths.join(shared_folder(spark), _RUN_FOLDER))

@@ -9,12 +9,13 @@ from gatetake.schemas import Columns, ddl
 from gatetake.storage import paths
 from gatetake.storage.folders import Folder
 from gatetake.storage.paths import Location
-from gatetake.storage.scratch import scratch_path
+from gatetake.storage.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\ufeff"
 LOGGED_EXAMPLES = 10
+MONTH_COLUMN = "sale_month"
 
 # What Spark leaves in the folder of a table: parts, markers, unfinished attempts and checksums.
 _TABLE_FILES = "{part-*,_*,.*.crc}"
@@ -33,10 +34,23 @@ _CSV_DIALECT = {
 }
 
 
+class UnfinishedError(OSError):
+    """A folder holds only what a failed or running write has left, and so must not be read as a table."""
+
+
+def _is_unfinished(spark: SparkSession, path: str) -> bool:
+    if paths.is_file(spark, path) or paths.exists(spark, paths.join(path, "_SUCCESS")):
+        return False
+    return paths.exists(spark, paths.join(path, "_temporary")) or not paths.count_children(spark, path, "[!_.]*")
+
+
 def find_table(spark: SparkSession, root: Location, *names: str) -> str | None:
     """The first of the named tables under a root, as `<name>.parquet` or as a folder `<name>`."""
     candidates = (paths.join(root, name + suffix) for name in names for suffix in (".parquet", ""))
-    return next((path for path in candidates if paths.exists(spark, path)), None)
+    path = next((path for path in candidates if paths.exists(spark, path)), None)
+    if path and _is_unfinished(spark, path):
+        raise UnfinishedError(f"the table {path} was never completed")
+    return path
 
 
 def read_table(spark: SparkSession, root: Location, *names: str, columns: Columns) -> DataFrame:
@@ -63,10 +77,15 @@ def warn_about(rows: DataFrame, count: int, what: str) -> None:
 
 
 def _replace(rows: DataFrame, path: Location, file_format: str, **options) -> int:
-    """Write a table in place of an earlier one. Spark would clear any folder, so a mistyped path is refused."""
+    """Write a table in place of an earlier one. Spark would clear any folder, so a mistyped path is refused.
+
+    It would also clear it before it starts, so the earlier table is not touched until all new rows are computed.
+    """
     n_entries, n_table_files = (paths.count_children(rows.sparkSession, path, names) for names in ("*", _TABLE_FILES))
     if n_entries > n_table_files or paths.is_file(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds something other than a table")
+    if n_entries:
+        rows = materialize(rows, "replacement")
     written = Observation()
     rows.observe(written, F.expr("count(*) AS n_rows")).write.save(str(path), file_format, "overwrite", **options)
     n_rows = written.get["n_rows"]
@@ -80,6 +99,15 @@ def write_parquet(rows: DataFrame, path: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def write_by_month(rows: DataFrame, path: Location, date_column: str) -> DataFrame:
+    """Write a new table with a folder for each month of a date, and return it as stored, without the month."""
+    monthly = rows.withColumn(MONTH_COLUMN, F.trunc(date_column, "month")).hint("rebalance", MONTH_COLUMN)
+    if not _replace(monthly, path, "parquet", partitionBy=MONTH_COLUMN):
+        # Without rows there is no month, and so no file that would hold the columns.
+        rows.limit(0).write.parquet(str(path), mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).drop(MONTH_COLUMN)
+
+
 def write_problems(rows: DataFrame, path: Location) -> None:
     """Replace a table of things that were set aside, and warn if there are any.
 
@@ -113,7 +141,7 @@ def write_csv_file(rows: DataFrame, folder: Location, name: str, order: list[str
     spark = rows.sparkSession
     parts = Folder(paths.qualified(spark, scratch_path(spark, "csv")))
     write_csv(rows.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order)), parts.root)
-    (part,) = (entry for entry in parts.entries() if entry.startswith("part-"))
+    (part,) = (entry for entry in paths.children(spark, parts.root) if entry.startswith("part-"))
     with parts.open(part) as content:
         Folder(paths.qualified(spark, folder)).put(name, content)
     return read_csv(spark, paths.join(folder, name), dict(rows.dtypes))

@@ -34,12 +34,12 @@ def maintain_customers(order_stream: DataFrame, till_streams: list[DataFrame], s
     """
     spark = order_stream.sparkSession
     orders = LatestTable(spark, paths.join(store, "orders"), _ORDER, ORDERS.key)
-    support = LayeredTable(spark, paths.join(store, "support"), _SUPPORT, _summed)
+    support = LayeredTable(spark, paths.join(store, "support"), _SUPPORT, _summed, key="ext_id")
     dimension = LayeredTable(spark, paths.join(store, "dim_client"), _CUSTOMER, _newest)
 
     def apply(rows: DataFrame, batch: int) -> None:
         new_orders = orders.add(batch, rows.where("is_order"))
-        old_orders = having_key(orders.unfolded(before=batch), new_orders, ORDERS.key)
+        old_orders = having_key(orders.near(new_orders, ORDERS.key, before=batch), new_orders, ORDERS.key)
         moves = (
             transitions(old_orders, new_orders, ORDERS.key)
             .selectExpr("stack(2, -1, before, 1, after) AS (n_rows, version)")
@@ -51,7 +51,7 @@ def maintain_customers(order_stream: DataFrame, till_streams: list[DataFrame], s
         touched = changes.where("n_rows <> 0").select("ext_id").distinct()
         supported = F.col("n_rows") > 0
         customers = (
-            _summed(lookup(support.unfolded(before=batch + 1), touched, "ext_id", how="left_semi"))
+            _summed(lookup(support.near(touched, "ext_id", before=batch + 1), touched, "ext_id", how="left_semi"))
             .groupBy("ext_id")
             .agg(
                 F.min(F.when(supported, F.col("customer_id"))).alias("customer_id"),

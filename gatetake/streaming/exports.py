@@ -1,40 +1,50 @@
-"""Folding order exports into latest-version tables as they land."""
+"""Following the lake and the delivered archives, file by file as they land."""
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gatetake.parallel import run_together
-from gatetake.schemas import TRANSACTION_TABLES, ExportTable
-from gatetake.staging.records import ExportRecords
+from gatetake.plans.load import load, new_archives
+from gatetake.plans.stage import stage_new, unstaged_files
+from gatetake.schemas import TRANSACTION_TABLES
+from gatetake.sources.lake import landed_files
+from gatetake.sources.registry import Source
+from gatetake.sources.trees import FileTree
+from gatetake.staging.reader import Staging
 from gatetake.storage import paths
-from gatetake.storage.layers import LatestTable
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import write_problems
-from gatetake.streaming.runner import for_each_batch
+from gatetake.streaming.runner import for_each_arrival
 
 
-def latest_table(spark: SparkSession, store: Location, table: ExportTable) -> LatestTable:
-    return LatestTable(spark, paths.join(store, table.name), table.columns, table.key)
+def fold_exports(lake: FileTree, store: Location, files_per_batch: int | None = None) -> dict[str, DataFrame]:
+    """Upsert a lake's new and changed exports into the five transaction tables of a store, and return those.
+
+    Each batch is parsed once and becomes a layer of the folder `staging`, with its rejected files and quarantined
+    records. Readers take each id's latest version. Older ones stay stored, because a mended export replaces all
+    rows of its earlier copy and may so withdraw a newer version.
+    """
+    folder = paths.join(store, "staging")
+    pending = unstaged_files(lake, folder, TRANSACTION_TABLES)
+    for_each_arrival(lake, pending, store, lambda files: stage_new(files, folder, TRANSACTION_TABLES), files_per_batch)
+    staging = Staging(lake.spark, folder)
+    return {table.name: staging.latest(table) for table in TRANSACTION_TABLES}
 
 
-def fold_exports(exports: DataFrame, store: Location) -> dict[str, DataFrame]:
-    """Upsert a stream of export files into the five transaction tables of a store, and return those.
+def follow_deliveries(
+    deliveries: FileTree, sources: Sequence[Source], root: Location, files_per_batch: int | None = None
+) -> dict[str, DataFrame]:
+    """Keep `lake` and `staging` under a root up with the arriving archives, and return the twelve tables.
 
-    Each batch is parsed once. Its rejected files and untypable records go to `rejected_files` and
-    `quarantine` in the store, under the batch's number.
+    Only new archives are opened and only new or changed files are staged. The copy from the latest archive holds,
+    in whichever order they arrive. The daily run can work on the same root, though not at the same time.
     """
-    spark = exports.sparkSession
-    stored = {table.name: latest_table(spark, store, table) for table in TRANSACTION_TABLES}
-
-    def apply(files: DataFrame, batch: int) -> None:
-        records = ExportRecords.parse(files, TRANSACTION_TABLES).stored()
-        writes = {}
-        for table in TRANSACTION_TABLES:
-            writes[table.name] = partial(stored[table.name].add, batch, records.rows(table))
-        for name, rows in {"quarantine": records.quarantined(), "rejected_files": records.rejected_files()}.items():
-            writes[name] = partial(write_problems, rows, paths.join(store, name, f"batch={batch}"))
-        run_together(spark, writes)
-
-    for_each_batch(exports, store, apply)
-    return {name: table.read() for name, table in stored.items()}
+    spark, lake, staging = deliveries.spark, paths.join(root, "lake"), paths.join(root, "staging")
+    zipped = [source for source in sources if source.type == "zip"]
+
+    def apply(archives: FileTree) -> None:
+        load(archives, zipped, lake)
+        stage_new(landed_files(spark, lake), staging)
+
+    pending = new_archives(deliveries, zipped, lake)
+    for_each_arrival(deliveries, pending, paths.join(root, "stream"), apply, files_per_batch)
+    return Staging(spark, staging).tables()

@@ -1,5 +1,6 @@
 """Ticket revenue per match and concession takings per day, kept current."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,9 @@ _TAKINGS = {
     "montant": MONEY_TOTAL,
 }
 
+# Given some keys and their column, gives at least the stored rows that have one of them.
+Stored = Callable[[DataFrame, str], DataFrame]
+
 
 def _summed(entries: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in _REVENUE if name != "session_id")
@@ -37,24 +41,26 @@ def _summed(entries: DataFrame) -> DataFrame:
 
 
 def revenue_entries(
-    old_tickets: DataFrame, new_tickets: DataFrame, old_products: DataFrame, new_products: DataFrame
+    old_tickets: Stored, new_tickets: DataFrame, old_products: Stored, new_products: DataFrame
 ) -> DataFrame:
     """What a batch changes: for each ticket it touches, minus what that counted for and plus what it does now.
 
-    A ticket is touched by a version of its own or of its product. The stored versions are only filtered down
-    to those, so what is regrouped grows with the batch and not with the history.
+    A ticket is touched by a version of its own or of its product. Stored versions are read only in the key ranges
+    of those, and only those are regrouped, so the work grows with the batch and not with the history.
     """
-    of_new_products = lookup(old_tickets, new_products, "order_product_id", how="left_semi")
-    touched = union_all([new_tickets, of_new_products]).select("ticket_id")
+    nearby = old_tickets(new_products, "order_product_id")
+    of_new_products = lookup(nearby, new_products, "order_product_id", how="left_semi")
+    touched = materialize(union_all([new_tickets, of_new_products]).select("ticket_id"), "touched-ids")
     tickets = materialize(
-        transitions(having_key(old_tickets, touched, "ticket_id"), new_tickets, "ticket_id")
+        transitions(having_key(old_tickets(touched, "ticket_id"), touched, "ticket_id"), new_tickets, "ticket_id")
         .selectExpr("ticket_id", "stack(2, -1, before, 1, after) AS (sign, version)")
         .select("ticket_id", "sign", "version.*")
         .dropna(subset=["session_id", "order_product_id"]),
         "touched-tickets",
     )
     needed = tickets.select("order_product_id").distinct()
-    products = transitions(having_key(old_products, needed, "order_product_id"), new_products, "order_product_id")
+    stored_products = having_key(old_products(needed, "order_product_id"), needed, "order_product_id")
+    products = transitions(stored_products, new_products, "order_product_id")
     return (
         lookup(tickets, products, "order_product_id", how="inner")
         .where("NOT if(sign < 0, before.is_cancelled, after.is_cancelled)")
@@ -82,7 +88,7 @@ def maintain_ticket_revenue(ticket_stream: DataFrame, product_stream: DataFrame,
     def apply(rows: DataFrame, batch: int) -> None:
         upserts = {kind: partial(table.add, batch, rows.where(rows.kind == kind)) for kind, table in versions.items()}
         new = run_together(spark, upserts)
-        old = {kind: table.unfolded(before=batch) for kind, table in versions.items()}
+        old = {kind: partial(table.near, before=batch) for kind, table in versions.items()}
         entries = revenue_entries(old["tickets"], new["tickets"], old["products"], new["products"])
         revenue.replace(batch, revenue.read(before=batch).unionByName(entries))
 

@@ -1,35 +1,50 @@
 """Starting streams from landing folders, and running them until they have caught up."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gatetake.schemas import Columns, ddl
+from gatetake.sources.trees import LISTING, FileTree
 from gatetake.storage import paths
 from gatetake.storage.paths import Location
+from gatetake.storage.scratch import materialize_measured
+from gatetake.storage.tables import conform
 
 PROGRESS = "progress"
 
+# Unless the caller sets a size, pending files make at least so many batches, of at most so many files.
+MIN_BATCHES = 3
+FILES_PER_BATCH = 50_000
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest one that it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+_WITNESSES = "_feeds"
 
 
 def watch_table(
     spark: SparkSession, folder: Location, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
-    return _reader(spark, files_per_batch).schema(ddl(columns)).parquet(str(folder))
+    # By default Spark ignores a file that is a week older than the newest one that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d").schema(ddl(columns))
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
+
 
+def require_append_only(spark: SparkSession, folder: Location, store: Location, feed: str) -> None:
+    """Refuse a folder that has lost the newest file of the store's last run.
 
-def watch_files(spark: SparkSession, root: Location, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """The `file_path` and `content` of the non-empty files that land under a root. Each path is taken once."""
-    reader = _reader(spark, files_per_batch).format("binaryFile")
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return files.load(paths.join(root, pattern)).selectExpr("path AS file_path", "content")
+    A table that is written again has the same rows in files of other names, which a stream would count twice.
+    Older files may be archived.
+    """
+    witness = paths.join(store, _WITNESSES, feed)
+    earlier = paths.read_text(spark, witness) if paths.exists(spark, witness) else None
+    files = spark.read.load(str(folder), format="binaryFile")
+    newest, is_there = files.agg(F.max_by("path", "modificationTime"), F.bool_or(F.col("path") == earlier)).first()
+    if earlier and not is_there:
+        raise ValueError(f"{folder} no longer holds {earlier}: a stream needs a folder that is only added to")
+    paths.write_text(spark, witness, newest or "")
 
 
 def is_streamed(spark: SparkSession, store: Location) -> bool:
@@ -37,14 +52,38 @@ def is_streamed(spark: SparkSession, store: Location) -> bool:
     return paths.exists(spark, paths.join(store, PROGRESS))
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, store: Location) -> None:
-    """Process everything that has landed since the last run with this store, and then stop."""
-    if paths.children(spark, store) and not is_streamed(spark, store):
+def _claim(spark: SparkSession, store: Location) -> None:
+    if set(paths.children(spark, store)) - {_WITNESSES} and not is_streamed(spark, store):
         raise ValueError(f"{store} holds tables but no progress, so new batches would be mistaken for replays")
     paths.write_text(spark, paths.join(store, PROGRESS, "_started"), "")
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, store: Location) -> None:
+    """Process everything that has landed since the last run with this store, and then stop."""
+    _claim(spark, store)
     query = writer.option("checkpointLocation", paths.join(store, PROGRESS)).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, store: Location, apply: Callable[[DataFrame, int], None]) -> None:
     catch_up(stream.sparkSession, stream.writeStream.foreachBatch(apply), store)
+
+
+def for_each_arrival(
+    tree: FileTree,
+    pending: DataFrame,
+    store: Location,
+    apply: Callable[[FileTree], None],
+    files_per_batch: int | None = None,
+) -> None:
+    """Stream the `pending` rows of a tree's listing, and `apply` each batch of files. It must be safe to repeat.
+
+    Spark's file source would miss empty and hidden files and those replaced in place. So the names are appended to
+    a queue in the store, and the stream follows that queue. Without pending files there is one empty batch.
+    """
+    spark, queue = tree.spark, paths.join(store, PROGRESS, "arrivals")
+    _claim(spark, store)
+    names, seen = materialize_measured(conform(pending, LISTING), "arrivals", F.count("*").alias("n_files"))
+    size = files_per_batch or min(FILES_PER_BATCH, ceil(seen["n_files"] / MIN_BATCHES)) or 1
+    names.repartition(ceil(seen["n_files"] / size) or 1).write.parquet(queue, mode="append")
+    for_each_batch(watch_table(spark, queue, LISTING, 1), store, lambda files, _: apply(tree.only(files)))

@@ -1,6 +1,7 @@
 """The match, customer and date dimensions. Exported records come in as their latest versions."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 from gatetake.functions.dates import day_name, instant, is_weekend, utc_date
 from gatetake.operators.frames import union_all
 
-# The first and last day of the reporting calendar.
-CALENDAR_START = date(2025, 7, 1)
-CALENDAR_END = date(2026, 12, 31)
+
+class Calendar(NamedTuple):
+    """The first and last day that is reported on."""
+
+    first: date = date(2025, 7, 1)
+    last: date = date(2026, 12, 31)
+
 
 MATCH_COLUMNS = (
     "session_id",
@@ -79,8 +84,9 @@ def dim_client(orders: DataFrame, *tills: DataFrame) -> DataFrame:
     return customer_sightings(orders, *tills).groupBy("ext_id").agg(F.min("customer_id").alias("customer_id"))
 
 
-def dim_date(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
+def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per day, both ends included. Names are English and Sunday is day 1."""
+    first, last = calendar
     days = spark.range(0, (last - first).days + 1, numPartitions=1)
     return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date")).select(
         "date",

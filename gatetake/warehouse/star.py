@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from gatetake import schemas
 from gatetake.functions.money import total
 from gatetake.operators.frames import stack
+from gatetake.reports import revenue
 from gatetake.staging.reader import Staging
 from gatetake.storage import paths
+from gatetake.storage.layers import Layers, published
 from gatetake.storage.paths import Location
-from gatetake.storage.tables import conform, find_table
+from gatetake.storage.tables import MONTH_COLUMN, conform, find_table
 from gatetake.warehouse import dimensions, facts
+from gatetake.warehouse.dimensions import Calendar
 
 # The tables of the warehouse, each with the column that holds its money.
 AMOUNT_COLUMNS = {
@@ -30,8 +33,9 @@ AMOUNT_COLUMNS = {
 }
 TABLE_NAMES = tuple(AMOUNT_COLUMNS)
 
-# The tables that match revenue is computed from.
+# The tables that match revenue is computed from, and the one that it is stored in.
 REVENUE_TABLES = ("dim_matchs", "fact_billetterie", "fact_buvette")
+MATCH_REVENUE = "match_revenue"
 
 
 class DerivedStar:
@@ -41,9 +45,10 @@ class DerivedStar:
     `fact_billetterie`. A report that does not need the joined columns uses that and saves the shuffles.
     """
 
-    def __init__(self, staging: Staging):
+    def __init__(self, staging: Staging, calendar: Calendar = Calendar()):
         self.spark = staging.spark
         self.staging = staging
+        self.calendar = calendar
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -68,7 +73,7 @@ class DerivedStar:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.dim_date(self.spark)
+        return dimensions.dim_date(self.spark, self.calendar)
 
     @cached_property
     def live_tickets(self) -> DataFrame:
@@ -106,6 +111,10 @@ class DerivedStar:
     def fact_paiements(self) -> DataFrame:
         return facts.fact_paiements(self.successful_payments, self.orders)
 
+    @cached_property
+    def match_revenue(self) -> DataFrame:
+        return revenue.match_revenue(self.dim_matchs, self.live_tickets, self.fact_buvette)
+
 
 def _stored(name: str) -> property:
     return property(lambda star: star.table(name))
@@ -121,14 +130,30 @@ class StoredStar:
 
     @classmethod
     def live_or_snapshot(cls, spark: SparkSession, live: Location, snapshot: Location) -> StoredStar:
-        """The live warehouse if its root exists, so that reports also work where only a snapshot was shipped."""
-        return cls(spark, live) if paths.exists(spark, live) else cls(spark, snapshot, "snapshot")
+        """The live warehouse if it exists, so that reports also work where only a snapshot was shipped.
+
+        One whose first build has not ended does not exist yet.
+        """
+        is_live = paths.exists(spark, live) and not Layers(spark, live).is_unfinished()
+        return cls(spark, live) if is_live else cls(spark, snapshot, "snapshot")
+
+    @cached_property
+    def folder(self) -> str:
+        """Where the tables are. It is looked up once, so that all of them come from the same build."""
+        return published(self.spark, self.root)
 
     def table(self, name: str) -> DataFrame:
-        path = find_table(self.spark, self.root, name)
+        path = find_table(self.spark, self.folder, name)
         if path is None:
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path).drop(MONTH_COLUMN)
+
+    @property
+    def match_revenue(self) -> DataFrame:
+        """Revenue per match as it was stored, so that no fact is read; failing that, from the facts."""
+        if find_table(self.spark, self.folder, MATCH_REVENUE):
+            return self.table(MATCH_REVENUE)
+        return revenue.match_revenue(*map(self.table, REVENUE_TABLES))
 
     dim_matchs = schedule = schedule_with_venues = _stored("dim_matchs")
     dim_client = _stored("dim_client")
@@ -143,11 +168,10 @@ class StoredStar:
 Star = DerivedStar | StoredStar
 
 
-def open_star(spark: SparkSession, data_dir: Location) -> Star:
-    """The star of a folder that holds either a built warehouse or staging tables."""
-    if find_table(spark, data_dir, "dim_matchs"):
-        return StoredStar(spark, data_dir)
-    return DerivedStar(Staging(spark, data_dir))
+def open_star(spark: SparkSession, data_dir: Location, calendar: Calendar = Calendar()) -> Star:
+    """The star of a folder that holds a built warehouse, which has its own calendar, or else staging tables."""
+    stored = StoredStar(spark, data_dir)
+    return stored if find_table(spark, stored.folder, "dim_matchs") else DerivedStar(Staging(spark, data_dir), calendar)
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:

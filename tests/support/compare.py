@@ -60,6 +60,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, rows)
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the scans of a frame without shuffles read when it is computed."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     frame.collect()

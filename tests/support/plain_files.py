@@ -68,7 +68,7 @@ def landed(data_dir: str) -> dict[str, bytes]:
 
 def parse_export(content: bytes | None) -> tuple[str, dict]:
     """An export's status and document, with numbers left as text."""
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
     if content is None or content.decode(errors="ignore").encode() != content:
         return "rejected", {}
     text = content.decode()
@@ -106,7 +106,7 @@ def _typed(value, kind: str):
     if value is None or value == "":
         return None
     if kind == schemas.FLAG:
-        return value if isinstance(value, bool) else _BAD
+        return value if isinstance(value, bool) else {"true": True, "false": False}.get(str(value), _BAD)
     if kind == schemas.TEXT:
         return value
     try:

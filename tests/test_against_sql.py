@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from gatetake import examples
 from gatetake.warehouse.dimensions import dim_date
 from gatetake.warehouse.sql import DIM_DATE_SQL
 from tests.support.compare import assert_matches_sql
@@ -11,7 +12,7 @@ from tests.support.compare import assert_matches_sql
 PACKAGES = ("sources", "staging", "warehouse", "reports", "audits", "forecast", "plans")
 
 STATED = [
-    pytest.param(query, sql, id=name)
+    pytest.param(getattr(examples, name, query), sql, id=name)
     for package in PACKAGES
     for name, query in vars(import_module(f"gatetake.{package}.queries")).items()
     if (sql := getattr(import_module(f"gatetake.{package}.sql"), f"{name.upper()}_SQL", None))

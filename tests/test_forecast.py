@@ -8,21 +8,23 @@ from itertools import product
 import numpy as np
 import pytest
 
+from gatetake import examples
 from gatetake.forecast import queries
 from gatetake.forecast.model import MATCH_FEATURES, TARGET
-from gatetake.functions.display import MONTH_NAMES
 from gatetake.operators.ridge import Ridge
 from gatetake.operators.validation import held_out_predictions
+from gatetake.plans.queries import publish_report_snapshot
 from gatetake.reports.queries import revenue_brief
-from gatetake.reports.sql import LAST_MATCH_PER_OPPONENT_SQL, MATCH_HISTORY_SQL
+from gatetake.reports.sql import LAST_MATCH_PER_OPPONENT_SQL, MATCH_HISTORY_SQL, REVENUE_PER_MATCH_SQL
 from gatetake.staging.sql import latest
 from gatetake.warehouse.sql import FACT_BILLETTERIE_SQL
 from tests.support import plain_ridge
 from tests.support.compare import assert_rows, records, rows_of
 from tests.support.plain_ridge import ALPHAS, FACTORS, NUMBERS, PlainRidge
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_tables
 
 CLOSE = 1e-7
+MONTH_NAMES = "Janvier Février Mars Avril Mai Juin Juillet Août Septembre Octobre Novembre Décembre".split()
 
 
 @pytest.fixture(scope="module", params=["sample", "hostile"])
@@ -129,12 +131,70 @@ def test_prediction_briefs_state_their_figures(spark, folder, history, trained):
         assert all(text in row.brief for text in [*amounts, *filter(None, names), f"{len(history)} matchs"])
 
 
-def test_every_brief_is_put_up_for_a_summary(spark, folder, trained):
+def test_every_brief_is_put_up_for_a_summary(spark, folder, sample, trained):
     monthly = [("revenue", row.period, row.brief) for row in revenue_brief(spark, folder).collect()]
     briefs = queries.prediction_brief(spark, folder, trained[0]).collect()
     expected = monthly + [("prediction", str(row.request_id), row.brief) for row in briefs]
     summaries = queries.narrative_summaries(spark, folder, trained[0])
-    assert_rows(summaries.drop("error"), [(*row, "not_configured", None) for row in expected])
+    assert_rows(summaries.select("kind", "subject", "brief"), expected)
+    outcomes = {(row.status, bool(row.summary)) for row in summaries.collect()}
+    recorded = {("recorded", True), ("failed", False), ("no_reply", False)}
+    assert outcomes == (recorded if folder == sample else {("not_configured", False)})
+
+
+def test_single_questions(spark, folder, history, predict, metrics):
+    last = min(records(folder, LAST_MATCH_PER_OPPONENT_SQL), key=lambda row: row["opponent"])
+    opponent, actual = last["opponent"], last[TARGET]
+
+    def answer(name: str, **overrides) -> tuple:
+        scenario = [(last | overrides)[column] for column in MATCH_FEATURES.columns]
+        figures = (predict(*scenario), actual, predict(*scenario) - float(actual), metrics["mae"], last["match_date"])
+        return name, opponent, "ok", *scenario, *figures, sum(row["opponent"] == opponent for row in history)
+
+    expected = [
+        answer("default"),
+        answer("moved", venue_name="DÔME TRÉVANNE", month=12, is_weekend=1),
+        answer("new_cup", competition_name="COUPE DES ÎLES ULVES", is_weekend=0),
+        ("typo", opponent, "bad_month", *[None] * 10),
+        ("stranger", "Zorvignac", "unknown_opponent", *[None] * 10),
+    ]
+    assert_rows(examples.ask_what_if(spark, folder), expected, CLOSE)
+
+
+def test_a_report_snapshot_answers_as_the_tables_do(spark, folder, history, trained, predict, metrics, tmp_path):
+    snapshot = str(tmp_path)
+    published = publish_report_snapshot(spark, folder, snapshot)
+    scored = {row["session_id"]: (predict(*map(row.get, MATCH_FEATURES.columns)), metrics["mae"]) for row in history}
+    expected = [
+        (*map(match.get, published.columns[:-2]), *scored.get(match["session_id"], (None, None)))
+        for match in records(folder, REVENUE_PER_MATCH_SQL)
+    ]
+    assert_rows(published, expected, CLOSE)
+    for report in (examples.revenue_report, examples.match_detail):
+        assert_rows(report(spark, snapshot), rows_of(report(spark, folder)))
+    answers = queries.what_if(spark, snapshot, requests=f"{folder}/scenario_requests.parquet")
+    assert_rows(answers, rows_of(queries.what_if(spark, folder, trained[0])), CLOSE)
+
+
+def test_thousands_of_venues_are_encoded_and_scored(spark, tmp_path):
+    lookups = {
+        "venues": [{"id": number, "name": f"Hall {number}"} for number in range(5000)],
+        "competitions": [{"id": 1, "name": "Cup"}],
+    }
+    matches = [{"id": number, "venue_id": number, "start_at": "2026-01-03"} for number in range(5000)]
+    encoded = queries.encode_features(spark, write_tables(tmp_path / "many", match_sessions=matches, **lookups))
+    assert_rows(encoded.where("session_id = 7").selectExpr("count(*)", "sum(value)"), [(4999 + 2, 3.0)])
+    grid = queries.score_scenarios(spark, write_tables(tmp_path / "few", match_sessions=matches[:3], **lookups))
+    assert grid.dropna().count() == 5000 * 24
+
+
+def test_a_small_group_sends_its_equations_to_one_block_only(spark):
+    features = ("'A' AS competition_name", "'X' AS venue_name", "id AS month", "0 AS is_weekend")
+    rows = spark.range(80).selectExpr("if(id < 40, 0, id DIV 2) AS team", *features, f"id * id AS {TARGET}")
+    divided, whole = (Ridge(rows, MATCH_FEATURES, TARGET, by=["team"], block_cells=size) for size in (4, 100))
+    blocks = divided.in_blocks()[2].select("team", "block").distinct()
+    assert_rows(blocks.groupBy("team").count(), [(0, 10), *((team, 1) for team in range(20, 40))])
+    assert_rows(divided.best(), rows_of(whole.best()), CLOSE)
 
 
 def test_one_model_per_team(spark, folder, history):
@@ -189,6 +249,9 @@ def test_ticket_prices(spark, folder):
         queries.train_revenue_model,
         queries.score_scenarios,
         queries.prediction_brief,
+        examples.ask_what_if,
+        examples.selection_brief,
+        publish_report_snapshot,
         queries.ridge_per_team,
         queries.forecast_next_season,
         queries.revenue_drivers,

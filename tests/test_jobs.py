@@ -8,12 +8,20 @@ from pathlib import Path
 
 import pytest
 
+from gatetake import web
 from gatetake.cli import main
-from gatetake.plans import logs, refresh
+from gatetake.forecast import model
+from gatetake.forecast.model import RevenueModel
+from gatetake.plans import logs, refresh, stage, transform
 from gatetake.plans.queries import archive_logs_by_day, daily_refresh, load_data_lake
+from gatetake.reports.queries import match_detail, revenue_per_match
 from gatetake.reports.sql import REVENUE_PER_MATCH_SQL
+from gatetake.reports.summaries import SETTING_PREFIX
 from gatetake.schemas import QUALIFIED_NAMES, TICKETS
-from gatetake.streaming.exports import latest_table
+from gatetake.sources.manifest import Manifest
+from gatetake.staging.reader import Staging, latest_table
+from gatetake.storage.layers import published
+from gatetake.storage.tables import UnfinishedError, write_parquet
 from gatetake.warehouse.star import TABLE_NAMES, StoredStar
 from tests.support import plain_files
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -88,6 +96,17 @@ def root(spark, deliveries, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture
+def result(spark, tmp_path):
+    """Runs a command that must succeed, and gives its whole result."""
+
+    def saved(*arguments):
+        assert run(*arguments, "--save", tmp_path / "result") == 0
+        return spark.read.parquet(str(tmp_path / "result"))
+
+    return saved
+
+
 def test_the_daily_run_builds_the_warehouse(spark, root):
     star = StoredStar(spark, root / "warehouse")
     assert_rows(star.dim_client, [("A", 1), ("B", 2), ("C", 3), ("D", None), ("E", None)])
@@ -97,7 +116,7 @@ def test_the_daily_run_builds_the_warehouse(spark, root):
     assert_rows(star.fact_boutique.select("ext_id", "session_id", "total"), shop)
     assert_rows(star.fact_commandes.select("ext_id", "amount"), [("A", 2)])
     assert_rows(star.fact_paiements.select("payment_id", "amount"), [(2, 42)])
-    rejected = spark.read.parquet(str(root / "staging" / "rejected_files"))
+    rejected = Staging(spark, root / "staging").rejected_files()
     assert_rows(rejected.select("source_file"), [("ORDERS_20250904.json",)])
 
 
@@ -107,7 +126,7 @@ def test_a_failed_step_stops_the_run_and_a_restart_recovers(spark, deliveries, r
 
     before = warehouse_rows(spark, root / "warehouse")
     with monkeypatch.context() as patch:
-        patch.setattr(refresh, "stage", fail)
+        patch.setattr(refresh, "stage_new", fail)
         assert run("refresh", deliveries, root) == 1
     assert any("[ERROR]" in row.line for row in logs.read_archive(spark, root / "log_archive").collect())
     assert run("refresh", deliveries, root) == 0
@@ -118,6 +137,126 @@ def test_a_failed_step_stops_the_run_and_a_restart_recovers(spark, deliveries, r
     assert rows_of(history) == [succeeded, ("failed", ["success", "failed"]), succeeded]
 
 
+def test_a_second_run_reads_only_the_new_archive_and_equals_a_rebuild(spark, tmp_path):
+    # One export comes again unchanged, one mended, one without its cancellation and its new date, and a till is new.
+    second = {
+        "lot/orders/ORDERS_20250901.json.gz": DELIVERY["lot/orders/ORDERS_20250901.json.gz"],
+        "lot/orders/ORDERS_20250902.json.gz": export([]),
+        "lot/orders/ORDERS_20250904.json.gz": export([order(5, "A", [(12, 99)])]),
+        "lot/fb_transactions_2.csv": b"date_match,montant\n2025-11-02,1",
+    }
+    archives = {"drop/a.zip": plain_files.zipped(DELIVERY), "drop/b.zip": plain_files.zipped(second)}
+    daily, rebuilt = tmp_path / "daily", tmp_path / "rebuilt"
+    assert run("refresh", write_folder(tmp_path / "in", {"drop/a.zip": archives["drop/a.zip"]}), daily) == 0
+    assert run("refresh", write_folder(tmp_path / "in", archives), daily) == 0
+    assert run("refresh", tmp_path / "in", rebuilt) == 0
+
+    assert_rows(Manifest(spark, daily / "lake").read().where("batch = 1").select("file_path"), [("drop/b.zip",)] * 4)
+    parsed = spark.read.parquet(f"{published(spark, daily / 'staging')}/staged_files").select("source_file")
+    assert_rows(parsed, [("ORDERS_20250902.json",), ("ORDERS_20250904.json",), ("fb_transactions_2.csv",)])
+    assert warehouse_rows(spark, daily / "warehouse") == warehouse_rows(spark, rebuilt / "warehouse")
+    totals = revenue_per_match(spark, daily / "warehouse").select("session_id", "revenu_total")
+    assert_rows(totals, [(10, 90), (11, 99), (12, 100)])
+    assert Staging(spark, daily / "staging").rejected_files().collect() == []
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "module", "last_table", "read"),
+    [
+        ("stage", "lake", stage, "payments", lambda spark, folder: Staging(spark, folder).rows(TICKETS)),
+        ("transform", "staging", transform, "match_revenue", revenue_per_match),
+        ("train", "warehouse", model, "terms", lambda spark, folder: RevenueModel(spark, folder).metrics),
+        ("publish", "warehouse", model, "terms", revenue_per_match),
+    ],
+    ids=["stage", "transform", "train", "publish"],
+)
+def test_a_job_that_fails_midway_shows_readers_nothing_of_it(
+    spark, folders, root, tmp_path, monkeypatch, command, source, module, last_table, read
+):
+    def write_all_but_the_last(rows, path):
+        if path.endswith(last_table):
+            raise OSError("disk full")
+        return write_parquet(rows, path)
+
+    def fail_on_other_input():
+        with monkeypatch.context() as patch:
+            patch.setattr(module, "write_parquet", write_all_but_the_last)
+            assert run(command, folders["empty"], tmp_path) == 1
+
+    fail_on_other_input()
+    with pytest.raises(UnfinishedError):
+        read(spark, tmp_path)
+    assert StoredStar.live_or_snapshot(spark, tmp_path, root / "warehouse").origin == "snapshot"
+    assert run(command, root / source, tmp_path) == 0
+    earlier = rows_of(read(spark, tmp_path))
+    fail_on_other_input()
+    assert earlier
+    assert_rows(read(spark, tmp_path), earlier)
+
+
+def test_facts_lie_by_month_and_reports_read_none(spark, root):
+    months = {Path(file).parent.name for file in StoredStar(spark, root / "warehouse").fact_buvette.inputFiles()}
+    assert months == {"sale_month=2025-10-01"}
+    assert {Path(file).parent.name for file in match_detail(spark, root / "warehouse").inputFiles()} == {"match_revenue"}
+
+
+def test_a_brief_for_a_selection(root, result):
+    chosen = ["--competition", "LEAGUE", "--start", "2025-10-01", "--end", "2025-10-31"]
+    (brief,) = result("brief", root / "warehouse", *chosen).collect()
+    assert brief[1:6] == ("LEAGUE", date(2025, 10, 1), date(2025, 10, 31), 1, 90)
+    assert "du 01/10/2025 au 31/10/2025" in brief.brief
+    monthly = result("query", "revenue_brief", root / "warehouse", "--competition", "CUP")
+    assert_rows(monthly.select("period", "total_revenue"), [("2025-10", 55)])
+    assert result("query", "match_detail", root / "warehouse").count() == 3
+
+
+def test_one_what_if_and_a_table_of_them(spark, root, tmp_path, result):
+    assert run("publish", root / "warehouse", tmp_path / "reports") == 0
+    asked = ["--opponent", "Alpha", "--month", 10, "--no-weekend"]
+    (answer,) = result("what-if", root / "warehouse", "--model", tmp_path / "reports", *asked).collect()
+    assert answer[1:7] == ("Alpha", "ok", "LEAGUE", "Small", 10, 0)
+    assert (answer.last_actual, answer.last_date, answer.n_meetings) == (0, date(2025, 11, 2), 2)
+    spark.sql("SELECT 'Alpha' opponent, 10 match_month, false is_weekend").write.parquet(str(tmp_path / "requests"))
+    answers = result("query", "what_if", tmp_path / "reports", "--requests", tmp_path / "requests")
+    assert_rows(answers.select("predicted"), [(answer.predicted,)])
+
+
+def test_summaries_are_paid_for_once(root, tmp_path, result, settings, monkeypatch):
+    def send(request):
+        """A made-up language model."""
+        with open(tmp_path / "calls", "a") as calls:
+            calls.write(".")
+        return web.Answer(200, body=b'{"choices": [{"message": {"content": "Bilan"}}]}')
+
+    monkeypatch.setattr(web, "send", send)
+    named = {"url": "https://model.invalid/chat", "model": "small", "tokenVariable": "MADE_UP_TOKEN"}
+    with settings({SETTING_PREFIX + name: value for name, value in named.items()}):
+        for _ in range(2):
+            summaries = result("query", "narrative_summaries", root / "warehouse", "--out", tmp_path / "kept")
+            assert_rows(summaries.select("subject", "summary"), [("2025-10", "Bilan"), ("2025-11", "Bilan")])
+    assert (tmp_path / "calls").read_text() == ".."
+
+
+def test_detail_sheets_and_a_later_calendar(root, tmp_path, result):
+    built = result("transform", root / "staging", tmp_path / "warehouse", "--calendar", "2027-01-01", "2027-01-31")
+    assert built.where("table_name = 'dim_date'").first().n_rows == 31
+    assert run("export", tmp_path / "warehouse", tmp_path / "sheets", "--detail") == 0
+    assert len(list((tmp_path / "sheets").iterdir())) == 5
+    assert (tmp_path / "sheets" / "detail_billetterie.csv").read_text("utf-8").splitlines() == [
+        "\ufeffmatch_id,match,date,category_id,nb_billets,nb_free,revenu_billetterie,avg_price",
+        "10,HOME - Alpha,2025-10-04,,4,0,80.00,20.0",
+        "11,HOME - Bêta,2025-10-09,,1,0,50.00,50.0",
+    ]
+
+
+def test_a_file_put_into_the_lake_by_hand_is_staged(deliveries, tmp_path, result):
+    streamed = result("stream-deliveries", deliveries, tmp_path)
+    assert streamed.where("table_name = 'orders'").first().n_rows == 5
+    write_folder(tmp_path / "lake", {"orders/by hand.json": b'{"orders": [{"order_id": 9}]}'})
+    staged = result("stage", tmp_path / "lake", tmp_path / "staging", "--new-only")
+    assert staged.where("table_name = 'orders'").first().n_rows == 6
+
+
 def test_the_jobs_run_alone_and_through_csv_staging(spark, deliveries, root, tmp_path, capsys):
     assert run("extract", deliveries) == 0
     assert "|all                   |6 " in capsys.readouterr().out
@@ -163,23 +302,32 @@ def test_sources_come_from_a_registry_file(deliveries, tmp_path):
     assert [path.name for path in (tmp_path / "lake" / "archives").iterdir()] == ["a.zip"]
 
 
-def test_the_streaming_commands(spark, root, tmp_path):
-    def result(command: str, *inputs: str):
-        store, saved = tmp_path / command, tmp_path / f"{command}-result"
-        assert run(command, *(root / folder for folder in inputs), store, "--save", saved) == 0
-        return spark.read.parquet(str(saved))
+def test_the_streaming_commands(spark, root, tmp_path, result):
+    staged = Path(published(spark, root / "staging"))
+    revenue = result("stream-revenue", staged / "tickets", staged / "products", tmp_path / "revenue")
+    assert_rows(revenue, [(10, 4, 80), (11, 1, 50)])
+    channels = (staged / name for name in ("orders", "fb_transactions", "boutique_ventes_avoirs"))
+    customers = result("stream-customers", *channels, tmp_path / "customers")
+    assert_rows(customers, rows_of(StoredStar(spark, root / "warehouse").dim_client))
+
 
-    assert_rows(result("stream-revenue", "staging/tickets", "staging/products"), [(10, 4, 80), (11, 1, 50)])
-    takings = result("stream-concessions", "staging/fb_transactions", "warehouse")
-    assert_rows(takings.select("session_id", "montant"), [(10, 10), (11, 5), (None, 9)])
-    channels = ("staging/orders", "staging/fb_transactions", "staging/boutique_ventes_avoirs")
-    assert_rows(result("stream-customers", *channels), rows_of(StoredStar(spark, root / "warehouse").dim_client))
+def test_a_rewritten_feed_is_refused_and_an_extended_one_is_not(spark, root, tmp_path, result):
+    staged, feed = f"{published(spark, root / 'staging')}/fb_transactions", tmp_path / "feed"
+    rest = (root / "warehouse", tmp_path / "store")
+    for times in (1, 2):
+        spark.read.parquet(staged).write.parquet(str(feed), mode="append")
+        takings = result("stream-concessions", feed, *rest).select("session_id", "montant")
+        assert_rows(takings, [(10, 10 * times), (11, 5 * times), (None, 9 * times)])
+    assert run("stream-concessions", staged, *rest) == 1
+    write_parquet(spark.read.parquet(str(feed)), feed)
+    assert run("stream-concessions", feed, *rest) == 1
 
 
 def test_merging_and_streaming_store_the_same_tickets_but_never_share_a_store(spark, root, tmp_path):
     assert run("merge", root / "staging", tmp_path / "merged") == 0
     assert run("stream-exports", root / "lake", tmp_path / "streamed") == 0
-    merged, streamed = (latest_table(spark, tmp_path / name, TICKETS).read() for name in ("merged", "streamed"))
+    merged = latest_table(spark, tmp_path / "merged", TICKETS).read()
+    streamed = Staging(spark, tmp_path / "streamed" / "staging").latest(TICKETS)
     assert merged.count() == 6
     assert_rows(streamed, rows_of(merged))
     assert run("merge", root / "staging", tmp_path / "streamed") == 1
@@ -212,17 +360,19 @@ def test_archiving_replaces_only_its_own_days(spark, make_tree, tmp_path):
     }
     archive = tmp_path / "archive"
     write_folder(archive, {"day=2026-01-01/part-0.txt": b"2026-01-01 stays\n", "day=2026-01-02/part-0.txt": b"goes\n"})
-    logs.archive(logs.dated(make_tree(files).lines("**.log", span_bytes=7)), archive)
+    logs.archive(logs.dated(make_tree(files).lines("**.log")), archive)
     expected = [(date(2026, 1, 1), "2026-01-01 stays"), *plain_files.dated_lines(files)]
     assert_rows(logs.read_archive(spark, archive), expected)
 
 
-def test_only_a_busy_day_is_split_over_several_files(spark, tmp_path):
-    lines = spark.range(1000).selectExpr("concat(if(id < 50, '2026-01-01 ', '2026-01-02 '), id) AS line")
-    logs.archive(logs.dated(lines), tmp_path, lines_per_file=100)
-    quiet, busy = (len(list(day.glob("part-*"))) for day in sorted(tmp_path.glob("day=*")))
-    assert quiet == 1 < busy
-    assert_rows(logs.read_archive(spark, tmp_path).select("line"), rows_of(lines))
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_day_reads_in_order_however_many_files_it_needs(spark, tmp_path, settings, is_large):
+    lines = spark.range(1000).selectExpr("concat('2026-01-02 ', if(id < 600, 0, hash(id))) AS line")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": not is_large}):
+        logs.archive(logs.dated(lines), tmp_path)
+    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("day=2026-01-02/part-*"))]
+    assert [line for part in parts for line in part] == sorted(line for (line,) in lines.collect())
+    assert max(map(len, parts)) < 300 if is_large else len(parts) == 1
 
 
 @pytest.mark.parametrize("job", [archive_logs_by_day, daily_refresh, load_data_lake])

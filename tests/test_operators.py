@@ -13,7 +13,7 @@ from gatetake.operators.components import connected_components
 from gatetake.operators.containment import contained_pairs
 from gatetake.operators.frames import collect_bounded
 from gatetake.operators.joins import lookup
-from gatetake.operators.sequences import with_position, with_previous
+from gatetake.operators.sequences import with_previous, with_running_totals
 from gatetake.operators.versions import latest_version
 from tests.support import plain_files
 from tests.support.compare import assert_rows, final_plan
@@ -83,10 +83,11 @@ def test_contained_pairs_equal_the_comparison_of_all_pairs(spark):
     assert_rows(pairs.selectExpr("subset.key AS a", "superset.key AS b"), expected)
 
 
-def test_positions_and_predecessors_carry_across_ranges(spark, settings):
+def test_running_totals_and_predecessors_carry_across_ranges(spark, settings):
     rows = spark.range(600).selectExpr("if(id < 500, 0, id DIV 3) AS key", "id")
     with settings(MANY_PARTITIONS):
-        assert_rows(with_position(rows, [F.desc("id")]).select("id", "position"), [(i, 600 - i) for i in range(600)])
+        totals = with_running_totals(rows, ["key"], ["id"], ["id"]).select("id", "total_id")
+        assert_rows(totals, [(i, sum(range(0 if i < 500 else max(500, i - i % 3), i + 1))) for i in range(600)])
         previous = with_previous(rows, ["key"], ["id"], ["id"]).selectExpr("id", "previous.id AS before")
         firsts = {0, 500, *range(501, 600, 3)}
         assert_rows(previous, [(i, None if i in firsts else i - 1) for i in range(600)])

@@ -1,14 +1,14 @@
 """The reports that SQL cannot state exactly: estimates, briefs and summaries."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from gatetake import web
+from gatetake import examples, schemas, web
 from gatetake.reports import queries, sql
 from gatetake.reports.kpis import Selection
-from gatetake.reports.summaries import SETTING_PREFIX, Writer, with_summaries
+from gatetake.reports.summaries import SETTING_PREFIX, Writer, with_recorded_summaries, with_summaries
 from tests.support.compare import assert_rows, final_plan, records, run_sql
 
 
@@ -85,16 +85,69 @@ def test_equal_briefs_are_summarised_once_and_failures_are_kept(spark, tmp_path)
 
     briefs = spark.createDataFrame([("revenue", "a"), ("revenue", "a"), ("prediction", "down")], ["kind", "brief"])
     writer = Writer("https://model.invalid/chat", "small", "MADE_UP_TOKEN", retry_delays=(0, 0), send=send)
-    summaries = with_summaries(briefs, writer).drop("kind")
+    summaries = with_summaries(briefs, writer, tmp_path / "store").drop("kind")
     assert summaries.count() == 3
     assert_rows(summaries, [("a", "ok", "Résumé a", None)] * 2 + [("down", "failed", None, "HTTP 429")])
     assert [(tmp_path / brief).read_text() for brief in ("a", "down")] == ["..", "..."]
 
 
-def test_without_a_language_model_the_rows_say_so(spark, settings):
+def test_without_a_language_model_the_rows_say_so(spark, settings, tmp_path):
     assert Writer.configured(spark) is None
     briefs = spark.sql("SELECT 'revenue' AS kind, 'a' AS brief")
-    assert_rows(with_summaries(briefs, None).select("status", "summary"), [("not_configured", None)])
-    named = {"url": "https://model.invalid/chat", "model": "small", "tokenVariable": "UNSET_TOKEN"}
+    assert_rows(with_summaries(briefs, None, tmp_path).select("status", "summary"), [("not_configured", None)])
+    named = {"url": "https://model.invalid/chat", "model": "small", "tokenVariable": "UNSET_TOKEN", "concurrency": 3}
     with settings({SETTING_PREFIX + name: value for name, value in named.items()}):
-        assert Writer.configured(spark).write("revenue", "a")["status"] == "not_configured"
+        writer = Writer.configured(spark)
+    assert writer.concurrency == 3
+    assert writer.ask("revenue", "a") == {"error": "environment variable UNSET_TOKEN is not set"}
+
+
+def test_the_latest_sound_recorded_reply_is_taken(spark):
+    def body(*contents):
+        return json.dumps({"choices": [{"message": {"content": content}} for content in contents]})
+
+    # Made-up replies: (hour, period, request, status, body).
+    replies = [
+        (1, "2026-01", None, 200, body("older")),
+        (2, "2026-01", None, 200, body(' "Bilan" été\n', "second choice")),
+        (3, "2026-01", None, 200, body("cut")[:-3]),
+        (3, "2026-01", None, 500, body("error page")),
+        (1, None, 1, 200, body(" ")),
+        (1, None, 2, 200, body()),
+        (1, None, 3, 429, "<html>"),
+        (1, None, 4, None, None),
+    ]
+    rows = [(number, datetime(2026, 2, 1, hour), *rest) for number, (hour, *rest) in enumerate(replies)]
+    briefs = spark.createDataFrame([("revenue", "2026-01"), *(("prediction", n) for n in "12345")], ["kind", "subject"])
+    assert_rows(
+        with_recorded_summaries(briefs, spark.createDataFrame(rows, schemas.ddl(schemas.MODEL_REPLIES))).drop("kind"),
+        [
+            ("2026-01", "recorded", '"Bilan" été', None),
+            *((subject, "failed", None, "the answer holds no summary") for subject in "12"),
+            ("3", "failed", None, "HTTP 429"),
+            ("4", "failed", None, "no answer"),
+            ("5", "no_reply", None, None),
+        ],
+    )
+
+
+def test_selection_briefs_state_what_was_chosen(spark, folder, caplog):
+    matches = records(folder, f"FROM ({sql.REVENUE_PER_MATCH_SQL}) ORDER BY match_date, session_id")
+    dates = sorted({match["match_date"] for match in matches} - {None})
+    choices = {
+        "default": (sorted({match["competition_name"] for match in matches} - {None}), dates[0], dates[-1]),
+        "winter": (["TROPHÉE OSTRAVENT", "SÉRIE FINALE DES RIVES"], date(2025, 12, 1), date(2026, 2, 28)),
+        "open": (["LIGUE DES SEPT RIVES"], None, None),
+    }
+    briefs = {row.selection: row for row in examples.selection_brief(spark, folder).collect()}
+    for name, (competitions, start, end) in choices.items():
+        dated = [match for match in matches if not start or start <= (match["match_date"] or date.min) <= end]
+        if chosen := [match for match in dated if match["competition_name"] in competitions]:
+            row, revenues = briefs.pop(name), [match["revenu_total"] for match in chosen]
+            names = [chosen[revenues.index(extreme(revenues))]["name"] for extreme in (max, min)]
+            assert row[1:-1] == (", ".join(competitions), start, end, len(chosen), sum(revenues), *names)
+            period = f"du {start:%d/%m/%Y} au {end:%d/%m/%Y}" if start else "toute la saison"
+            mean = f"{round(sum(revenues) / len(revenues)):,} €".replace(",", " ")
+            assert all(text in row.brief for text in (row.competitions, period, mean))
+    assert not briefs
+    assert "'none' has no matches" in caplog.text

@@ -3,22 +3,25 @@
 import gzip
 import io
 import logging
+import re
 from datetime import datetime
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 
 import pytest
 
-from gatetake import web
+from gatetake import examples, web
 from gatetake.plans import queries as jobs
 from gatetake.plans.load import load
 from gatetake.sources import queries
 from gatetake.sources.extraction import extract
 from gatetake.sources.lake import land
+from gatetake.sources.manifest import Manifest, failures
 from gatetake.sources.registry import ALL_SOURCES, DELIVERY_SOURCES, Source, parse_registry
 from gatetake.sources.trees import FolderTree, PackedTree
+from gatetake.storage.scratch import release_scratch
 from tests.support import plain_files
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, final_plan, rows_of
 from tests.support.plain_files import sha256, zipped
 from tests.support.tables import write_folder, write_packed, write_tables
 
@@ -52,11 +55,15 @@ LAKE = {
 
 
 def files_in(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.glob("[!_]*/**/*") if path.is_file()}
 
 
 def stamps(folder: Path) -> dict:
-    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.glob("*/*")}
+    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.glob("[!_]*/*")}
+
+
+def landing_outcomes(entries) -> dict[str, str]:
+    return {row.file_name: row.outcome for row in entries.collect() if row.outcome in ("new", "changed", "unchanged")}
 
 
 def test_archive_queries_equal_plain_extraction(spark, sample):
@@ -88,6 +95,7 @@ def test_registry_is_the_union_of_its_sources_in_any_order(spark, sample, caplog
     delivered = [row for part in parts for row in part.collect() if row.status == "ok"]
     expected = [(*row[:3], row.file_name, row.size_bytes, row.sha256) for row in delivered]
     assert_rows(queries.source_registry(spark, sample, ALL_SOURCES[::-1]), expected)
+    assert_rows(examples.source_registry(spark, sample), expected)
     assert "type 'ftp' is unknown" in caplog.text
     assert "refunds: nothing matches" in caplog.text
 
@@ -130,12 +138,13 @@ def test_loading_again_writes_only_what_differs_and_deletes_nothing(make_tree, t
     assert files_in(lake) == LAKE
 
     before = stamps(lake)
-    assert {row.outcome for row in load(tree, DELIVERY_SOURCES, lake).collect()} == {"unchanged"}
+    assert load(tree, DELIVERY_SOURCES, lake).collect() == []
+    assert set(landing_outcomes(load(tree, DELIVERY_SOURCES, lake, rescan=True)).values()) == {"unchanged"}
     assert stamps(lake) == before
 
     interrupted = tmp_path / "interrupted"
     write_folder(interrupted, {"orders/a.json": b"xx", "orders/b.json": b"b1", "orders/older.json": b"stays"})
-    outcomes = {row.file_name: row.outcome for row in load(tree, DELIVERY_SOURCES, interrupted).collect()}
+    outcomes = landing_outcomes(load(tree, DELIVERY_SOURCES, interrupted))
     assert [outcomes[name] for name in ("a.json", "b.json", "cut.json")] == ["changed", "unchanged", "new"]
     assert files_in(interrupted) == LAKE | {"orders/older.json": b"stays"}
 
@@ -149,6 +158,48 @@ def test_an_unwritable_file_is_reported_and_the_others_land(make_tree, spark, tm
     assert files_in(tmp_path / "lake").keys() == LAKE.keys() - {"orders/a.json"} | {"orders/a.json/in the way"}
 
 
+def test_a_late_old_archive_replaces_nothing_and_a_new_source_reopens_all(make_tree, tmp_path):
+    tree, lake = make_tree(DROP), tmp_path / "lake"
+    load(tree.only(tree.listing("drop/third.zip")), DELIVERY_SOURCES, lake)
+    late = load(tree.only(tree.listing("drop/third.zip", "drop/1/second.zip")), DELIVERY_SOURCES, lake)
+    assert_rows(late.select("file_name", "outcome"), [("a.json", "superseded"), ("b.json", "new")])
+    load(tree, [*DELIVERY_SOURCES, Source("others", "zip", "drop/**.zip", members="x/*/a.json")], lake)
+    assert files_in(lake) == LAKE | {"others/a.json": b"a1"}
+
+
+def test_an_archive_with_an_unwritable_file_is_opened_again(make_tree, tmp_path):
+    tree, in_the_way = make_tree(DROP), tmp_path / "lake" / "orders" / "a.json"
+    in_the_way.mkdir(parents=True)
+    load(tree, DELIVERY_SOURCES, tmp_path / "lake")
+    in_the_way.rmdir()
+    assert_rows(load(tree, DELIVERY_SOURCES, tmp_path / "lake").select("file_path", "outcome"), [("drop/third.zip", "new")])
+
+
+def test_every_bad_archive_is_stored(spark, make_tree, tmp_path, caplog):
+    tree = make_tree({f"drop/{number}.zip": b"no archive" for number in range(25)})
+    load(tree, DELIVERY_SOURCES, tmp_path / "lake")
+    assert failures(Manifest(spark, tmp_path / "lake").read()).count() == 25
+    report = re.search(r"set aside in (\S+): 25", caplog.text)[1]
+    release_scratch(spark)
+    assert spark.read.parquet(report).count() == 25
+
+
+def test_loose_files_that_share_a_name_are_reported(make_tree, tmp_path):
+    tree = make_tree({"tills/north/day.csv": b"north", "tills/south/day.csv": b"south", "tills/night.csv": b"night"})
+    sources = [Source("tills", "path", "tills/**.csv")]
+    failed = failures(load(tree, sources, tmp_path / "lake")).select("file_path", "status")
+    assert_rows(failed, [("tills/north/day.csv", "collision"), ("tills/south/day.csv", "collision")])
+    assert files_in(tmp_path / "lake") == {"tills/night.csv": b"night"}
+    assert extract(tree, sources).delivered.count() == 3
+
+
+def test_packed_contents_are_not_shuffled_to_meet_their_names(spark, tmp_path, settings):
+    tree = PackedTree.open(spark, write_packed(tmp_path, DROP))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(tree.locate(tree.listing("drop/1/*").select("file_path")))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_loose_files_are_taken_as_they_are(make_tree, tmp_path):
     packed = gzip.compress(b"stays packed")
     tree = make_tree({"in/a.gz": packed, "in/.empty": b"", "in/deeper/b.gz": b"b", "IN/c.gz": b"c"})

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -12,16 +13,18 @@ import pytest
 from gatetake import schemas
 from gatetake.plans.queries import stage_exports
 from gatetake.plans.stage import AMOUNT_COLUMNS
-from gatetake.sources.blocks import csv_blocks
 from gatetake.sources.trees import FolderTree
 from gatetake.staging import queries
 from gatetake.staging.records import ExportRecords
 from gatetake.staging.tills import read_till
+from gatetake.storage.layers import published
 from tests.support import plain_files
 from tests.support.compare import assert_rows, final_plan
 from tests.support.plain_files import at, entries_at
 from tests.support.tables import write_folder, write_packed
 
+TYPED_PARSE = r"from_json\(StructField\(frame_\w+,ArrayType\(StructType"
+
 ORDER = {
     "order_id": "1",
     "language": 'br]ack[et "quoted" \\',
@@ -47,7 +50,8 @@ AWKWARD_EXPORTS = [
     json.dumps({"included": INCLUDED}),
     json.dumps([ORDER]),
     "\ufeff" + SOUND,
-    *(SOUND + tail for tail in ("\n-- end --", "}", "]", ",", ",{}", SOUND)),
+    *(SOUND + tail for tail in ("\n-- end --", "}", "]", ",", ",{}", SOUND, '],"x":[1', "]}", ',{}],"x":[{}')),
+    '{"orders": [{"order_id": NaN}]}',
     *("{}", "null", "5", '"[]"', " ", '{"orders": null}', '{"orders": {}}', '{"orders": ""}', '{"orders": []}'),
     "{'orders': [{'order_id': 1}]}",
     '{"orders": [{"order_id": tru, "event_id": 1}, {"order_id": 2}]}',
@@ -128,8 +132,10 @@ def test_quarantine(spark, folder, lake):
     assert_rows(queries.quarantine_bad_records(spark, folder), expected)
 
 
-def test_lookups(spark, folder, lake):
-    lookups, expected = queries.extract_lookups(spark, folder), []
+def test_lookups(spark, folder, lake, tmp_path):
+    lookups, expected = queries.extract_lookups(spark, folder, str(tmp_path)), []
+    quarantined = [row for table in schemas.LOOKUP_TABLES for row in plain_files.flatten(lake, table)[1]]
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("raw_values"), quarantined)
     for table in schemas.LOOKUP_TABLES:
         versions = plain_files.flatten(lake, table)[0]
         counts = Counter(row["id"] for row in versions)
@@ -146,7 +152,7 @@ def test_till_files(spark, folder, lake):
 def test_the_staging_job_writes_twelve_tables(spark, folder, lake, tmp_path):
     totals, expected = stage_exports(spark, folder, str(tmp_path)), []
     for name, rows in plain_files.staged(lake).items():
-        assert_rows(spark.read.parquet(str(tmp_path / name)), values(rows))
+        assert_rows(spark.read.parquet(f"{published(spark, tmp_path)}/{name}"), values(rows))
         amount = sum(row[AMOUNT_COLUMNS[name]] or 0 for row in rows) if name in AMOUNT_COLUMNS else None
         expected.append((name, len(rows), len({row["source_file"] for row in rows}), amount))
     assert_rows(totals, expected)
@@ -179,6 +185,42 @@ def test_one_export_by_hand(spark, tmp_path):
     assert charge.raw_values == {"charge_id": "7", "order_id": "un", "delivery_mode_id": None, "amount": None}
 
 
+def test_text_that_only_resembles_json_is_salvaged(spark, tmp_path):
+    start = '{"orders": [{"order_id": 1}], "included": {"sessions": [{"id": 1}]}'
+    endings = {"nan": ', "x": NaN}', "infinite": ', "x": +INF}', "trailing": '}],"x":[1', "sound": "}"}
+    folder = write_packed(tmp_path, {f"lake/orders/{name}.json": (start + end).encode() for name, end in endings.items()})
+    expected = [("sound.json", "ok", 1, 1), *((f"{name}.json", "salvaged", 1, 0) for name in list(endings)[:3])]
+    assert_rows(queries.scan_order_documents(spark, folder).drop("error"), expected)
+
+
+def test_long_amounts_keep_their_digits_and_only_true_and_false_are_flags(spark, tmp_path):
+    payments = [
+        '{"id": 1, "amount": 1234567890123456.78, "is_cancelled": false}',
+        '{"id": 2, "is_cancelled": "true", "amount" : 0.00499999999999999999 }',
+        '{"id": 3, "amount": -0.005000000000000000001e0, "date": "\\"amount\\": 1234567890123456.78,"}',
+        *(f'{{"id": 4, "is_cancelled": {flag}}}' for flag in ('"n"', '"no"', '"y"', '"f"', "0", '"TRUE"')),
+    ]
+    folder = write_packed(tmp_path, {"lake/orders/a.json": b'{"orders": [{"payments": [%s]}]}' % ",".join(payments).encode()})
+    flattened = queries.flatten_payments(spark, folder, str(tmp_path / "bad"))
+    assert_rows(
+        flattened.select("amount", "is_cancelled", "payment_time"),
+        [
+            (Decimal("1234567890123456.78"), False, None),
+            (Decimal("0.00"), True, None),
+            (Decimal("-0.01"), None, '"amount": 1234567890123456.78,'),
+        ],
+    )
+    assert_rows(spark.read.parquet(str(tmp_path / "bad")).select("bad_columns"), [("is_cancelled",)] * 6)
+
+
+def test_an_untypable_lookup_is_quarantined(spark, tmp_path):
+    exports = {name: {"included": {"venues": [{"id": 1, "capacity": seats}]}} for name, seats in [("a", 8), ("b", "big")]}
+    folder = write_packed(tmp_path, {f"lake/orders/{name}.json": json.dumps(one).encode() for name, one in exports.items()})
+    lookups = queries.extract_lookups(spark, folder, str(tmp_path / "bad"))
+    assert_rows(lookups.select("source_file", "capacity"), [("a.json", 8)])
+    assert_rows(spark.read.parquet(str(tmp_path / "bad")).drop("raw_values"), [("venues", "b.json", 0, "capacity")])
+
+
 @pytest.mark.parametrize("table", schemas.EXPORT_TABLES, ids=lambda table: table.name)
 def test_every_declared_path_finds_values_in_the_sample(sample, table):
     rows = plain_files.flatten(plain_files.files_under(sample, "lake/"), table)[0]
@@ -188,18 +230,17 @@ def test_every_declared_path_finds_values_in_the_sample(sample, table):
 def test_flattening_parses_once_and_does_not_shuffle(spark, sample):
     files = spark.read.parquet(f"{sample}/source_files.parquet")
     plan = final_plan(ExportRecords.parse(files, schemas.EXPORT_TABLES).rows(schemas.TICKETS))
-    assert plan.count("from_json(StructField(values,ArrayType(StructType") == 1
+    assert len(re.findall(TYPED_PARSE, plan)) == 1
     assert "Exchange" not in plan
 
 
 def test_salvage_does_not_repeat_the_typed_parse(spark, sample):
     plan = final_plan(queries.salvage_truncated_json(spark, sample))
-    assert plan.count("from_json(StructField(values,ArrayType(StructType") == 1
+    assert len(re.findall(TYPED_PARSE, plan)) == 1
 
 
-@pytest.mark.parametrize("block_bytes", [3, 50, 10_000_000])
-def test_till_files_cut_into_blocks_give_the_same_rows(spark, tmp_path, block_bytes):
-    chance, text = random.Random(block_bytes), io.StringIO()
+def test_till_files_in_a_folder_keep_quotes_and_line_breaks(spark, tmp_path):
+    chance, text = random.Random(3), io.StringIO()
     for number in range(300):
         fields = ["".join(chance.choices(['"', ",", "\n", "\r\n", "é", " "], k=chance.randint(0, 9))) for _ in range(2)]
         csv.writer(text).writerow([fields[0], number, fields[1]])
@@ -208,5 +249,16 @@ def test_till_files_cut_into_blocks_give_the_same_rows(spark, tmp_path, block_by
     files["fb_transactions/long.csv"] = f'\ufeff"famille",transaction_id,ext_id\n{text.getvalue()}'.encode()
     tree = FolderTree(spark, write_folder(tmp_path, files))
     expected = values(plain_files.till_rows(files, schemas.CONCESSIONS))
-    assert_rows(read_till(tree, schemas.CONCESSIONS, block_bytes), expected)
-    assert (csv_blocks(tree, "*/long.csv", ",", block_bytes).count() > 50) == (block_bytes < 100)
+    assert_rows(read_till(tree, schemas.CONCESSIONS), expected)
+
+
+def test_spark_reads_ordinary_files_itself_and_no_awkward_one_is_lost(spark, tmp_path):
+    ordinary = {"orders/a é+%20#.json": b"a", "orders/b.json": b"b\r\n"}
+    tree = FolderTree(spark, write_folder(tmp_path / "lake [1]", ordinary))
+    assert_rows(tree.read("orders/*.json"), ordinary.items())
+    assert not re.search("Python|Arrow|Pandas", final_plan(tree.read("orders/*.json")) + final_plan(tree.lines("**")))
+
+    awkward = {f"orders/{name}.json": name.encode() for name in ("_c", ".d", "e:f", "[g]", "{h}", "i*", "j\\k", "")}
+    tree = FolderTree(spark, write_folder(tmp_path / "lake [1]", awkward | {"orders/empty.json": b""}))
+    assert_rows(tree.read("orders/*.json"), [*ordinary.items(), *awkward.items(), ("orders/empty.json", b"")])
+    assert_rows(tree.lines("**"), [(content.decode().strip(),) for content in (ordinary | awkward).values() if content])

@@ -8,10 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from gatetake.storage import layers
-from gatetake.storage.layers import LatestTable, LayeredTable
+from gatetake.storage.layers import LatestTable, LayeredTable, Layers, published
 from gatetake.storage.scratch import shared_folder
-from gatetake.storage.tables import read_csv, write_csv, write_parquet
-from tests.support.compare import assert_rows
+from gatetake.storage.tables import UnfinishedError, read_csv, read_table, write_csv, write_parquet
+from tests.support.compare import assert_rows, rows_scanned
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -44,6 +44,38 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_failed_write_keeps_the_earlier_table_and_is_never_read(spark, tmp_path):
+    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('stopped')) AS id")
+    write_parquet(spark.range(2), tmp_path / "earlier")
+    for name in ("earlier", "first"):
+        with pytest.raises(Exception, match="stopped"):
+            write_parquet(failing, tmp_path / name)
+    assert_rows(read_table(spark, tmp_path, "earlier", columns={"id": "bigint"}), [(0,), (1,)])
+    with pytest.raises(UnfinishedError):
+        read_table(spark, tmp_path, "first", columns={"id": "bigint"})
+
+
+def test_an_unfinished_layer_is_refused_and_then_superseded(spark, tmp_path):
+    with pytest.raises(KeyboardInterrupt), Layers(spark, tmp_path).replacing() as abandoned:
+        write_parquet(spark.range(1), f"{abandoned}/table")
+        raise KeyboardInterrupt
+    with pytest.raises(UnfinishedError):
+        published(spark, tmp_path)
+    with Layers(spark, tmp_path).replacing() as complete:
+        write_parquet(spark.range(2), f"{complete}/table")
+    assert published(spark, tmp_path) == complete
+    assert Layers(spark, tmp_path).superseded() == [abandoned]
+
+
+def test_a_few_keys_read_little_of_a_large_table(spark, tmp_path):
+    table = LatestTable(spark, tmp_path, {"id": "bigint", "source_file": "string", "pos": "int"}, "id")
+    table.add(0, spark.range(1_000_000).selectExpr("nullif(id, 0) AS id", "'a' AS source_file", "0 AS pos"))
+    keys = [(None,), (5,), (999_990,), (2_000_000,)]
+    nearby = table.near(spark.createDataFrame(keys, "id bigint"), "id")
+    assert rows_scanned(nearby) < 100_000
+    assert_rows(nearby.select("id"), keys[:3])
+
+
 def test_merging_is_idempotent_and_a_failed_merge_changes_nothing(spark, tmp_path):
     columns = {"id": "bigint", "source_file": "string", "pos": "int", "value": "string"}
     table = LatestTable(spark, tmp_path, columns, "id")

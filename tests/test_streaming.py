@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,15 +13,20 @@ from pyspark.errors import StreamingQueryException
 from gatetake import schemas
 from gatetake.forecast.model import RevenueModel
 from gatetake.forecast.queries import what_if
+from gatetake.plans.stage import AMOUNT_COLUMNS
 from gatetake.reports.queries import match_history
 from gatetake.reports.sql import TICKET_REVENUE_SQL
-from gatetake.staging.documents import EXPORT_PATTERN
+from gatetake.sources.lake import open_lake
+from gatetake.sources.registry import DELIVERY_SOURCES
+from gatetake.sources.trees import PackedTree
+from gatetake.staging.reader import Staging
 from gatetake.storage import paths
 from gatetake.streaming.customers import maintain_customers
-from gatetake.streaming.exports import fold_exports
+from gatetake.streaming.exports import fold_exports, follow_deliveries
+from gatetake.streaming.queries import incremental_refresh, stream_deliveries
 from gatetake.streaming.requests import record_answers
 from gatetake.streaming.revenue import maintain_concession_totals, maintain_ticket_revenue
-from gatetake.streaming.runner import watch_files, watch_table
+from gatetake.streaming.runner import watch_table
 from gatetake.warehouse.sql import DIM_CLIENT_SQL, FACT_BUVETTE_SQL
 from gatetake.warehouse.star import open_star
 from tests.support import plain_files
@@ -64,7 +70,7 @@ def stop_before_completing(monkeypatch):
         write_text = paths.write_text
 
         def failing(spark, path, text):
-            if f"/{table}/" in path and path.endswith("1.done"):
+            if re.search(rf"/{table}/batches-\d+-0+1-\w+\.done", path):
                 raise OSError("stopped")
             write_text(spark, path, text)
 
@@ -156,25 +162,62 @@ def test_concession_totals_equal_the_batch_result(spark, folders, landing, store
 
 
 def test_exports_fold_into_the_latest_versions(spark, sample, tmp_path, store, stop_before_completing):
-    lake = {path: content for path, content in plain_files.files_under(sample, "lake/").items() if content}
-    lake["orders/zz é+%20.json"] = json.dumps({"orders": [{"order_id": 1}]}).encode()
+    def export(*order_ids) -> bytes:
+        return json.dumps({"orders": [{"order_id": order_id} for order_id in order_ids]}).encode()
+
+    lake = {path: content for path, content in plain_files.files_under(sample, "lake/").items() if content is not None}
+    lake |= {"orders/zz é+%20.json": export(1), "orders/_U.json": export(2), "orders/empty.json": b""}
+    lake |= {"orders/zzz cut.json": export(3), "orders/zzz withdrawn.json": export(4)}
+    # These two arrive first with other contents, made up for the test, and are then mended in place.
+    unmended = {"orders/zzz cut.json": export(3)[:-5], "orders/zzz withdrawn.json": export(1, 4, 5, "bad")}
     newer = {path: lake[path] for path in sorted(lake)[-45:]}
 
     def job():
-        return fold_exports(watch_files(spark, tmp_path / "lake", EXPORT_PATTERN), store)
+        return fold_exports(open_lake(spark, tmp_path / "lake"), store, files_per_batch=1000)
 
-    write_folder(tmp_path / "lake", newer)
+    write_folder(tmp_path / "lake", newer | unmended)
     job()
-    write_folder(tmp_path / "lake", {path: lake[path] for path in lake.keys() - newer.keys()})
-    stop_before_completing(job, "tickets")
-    stored, quarantined = job(), []
+    write_folder(tmp_path / "lake", {path: lake[path] for path in lake.keys() - newer.keys() | unmended.keys()})
+    stop_before_completing(job, "staging")
+    job()
+    forget_last_commit(store)
+    stored, staging, quarantined = job(), Staging(spark, store / "staging"), []
     for table in schemas.TRANSACTION_TABLES:
         versions, bad = plain_files.flatten(lake, table)
         assert_rows(stored[table.name], [row.values() for row in plain_files.latest(versions, table.key)])
         quarantined += bad
-    assert_rows(spark.read.parquet(str(store / "quarantine")).drop("raw_values", "batch"), quarantined)
+    assert_rows(staging.quarantine().drop("raw_values"), quarantined)
     rejected = [(file,) for file, (status, _) in plain_files.exports(lake).items() if status == "rejected"]
-    assert_rows(spark.read.parquet(str(store / "rejected_files")).select("source_file"), rejected)
+    assert_rows(staging.rejected_files().select("source_file"), rejected)
+
+
+def test_a_packed_lake_folds_into_the_latest_versions(spark, sample):
+    lake = plain_files.files_under(sample, "lake/")
+    expected = [
+        (table.name, row[table.key], row["source_file"], row["pos"], row["order_id"], amount)
+        for table in schemas.TRANSACTION_TABLES
+        for row in plain_files.latest(plain_files.flatten(lake, table)[0], table.key)
+        for amount in [row.get("amount_inc_tax", row.get("amount"))]
+    ]
+    assert_rows(incremental_refresh(spark, sample), expected)
+
+
+def test_deliveries_in_any_order_equal_staging_the_copies_that_hold(spark, sample, store, stop_before_completing):
+    deliveries = PackedTree.open(spark, sample)
+    stop_before_completing(lambda: follow_deliveries(deliveries, DELIVERY_SOURCES, store), "staging")
+    totals, expected = stream_deliveries(spark, sample, str(store)), []
+    tables = Staging(spark, store / "staging").tables()
+    for name, rows in plain_files.staged(plain_files.landed(sample)).items():
+        assert_rows(tables[name], [row.values() for row in rows])
+        for file in {row["source_file"] for row in rows}:
+            amounts = [row.get(AMOUNT_COLUMNS.get(name)) or 0 for row in rows if row["source_file"] == file]
+            expected.append((name, file, len(amounts), sum(amounts) if name in AMOUNT_COLUMNS else None))
+    assert_rows(totals, expected)
+
+
+@pytest.mark.parametrize("query", [incremental_refresh, stream_deliveries])
+def test_no_files_give_no_rows(spark, folders, query):
+    assert query(spark, folders["empty"]).collect() == []
 
 
 def test_each_request_is_answered_once(spark, folders, landing, store, tmp_path):
