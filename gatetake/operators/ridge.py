@@ -201,7 +201,9 @@ class Ridge:
             counts = self._cells.groupBy(*self.by).agg(F.ceil(F.count("*") / size).alias("n_blocks"))
             cells, equations = lookup(cells, counts, *self.by), lookup(equations, counts, *self.by)
             blocks = Blocks(self.n_cells, size, "n_blocks")
-        return blocks, cells.withColumn("block", F.expr(blocks.own)), equations.withColumn("block", F.expr(blocks.every))
+        # Renamed to themselves, so that Spark can tell the columns from those of the cells.
+        equations = equations.toDF(*equations.columns).withColumn("block", F.expr(blocks.every))
+        return blocks, cells.withColumn("block", F.expr(blocks.own)), equations
 
     @cached_property
     def _models(self) -> DataFrame:
