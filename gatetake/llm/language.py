@@ -136,8 +136,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows identified as a wanted language, by default any learned one, with at least `min_score`.
 
-    So null, empty and letterless texts go. Rows keep all their columns; a null `lang` becomes the prediction.
+    So null, empty and letterless texts go. Rows keep all their columns; a null `lang` becomes the prediction. If no
+    language was learned there is nothing to judge by, and every text with a letter stays.
     """
+    if not profiles.grams and wanted is None:
+        return docs.where(text_column().rlike(r"\p{L}"))
     predicted, result = annotate(docs, profiles.predict, _PREDICTION)
     language, score = F.col(result)["lang_pred"], F.col(result)["score"]
     accepted = [lang for lang in profiles.grams if lang != UNDETERMINED and (wanted is None or lang in wanted)]

@@ -51,6 +51,7 @@ def test_equals_plain_profiles_on_odd_rows(spark, profiles):
 def test_empty_tables(spark, profiles):
     untrained = LanguageProfiles.train(table(spark, [], SCHEMA))
     assert ordered(identify_languages(table(spark, [(1, "the")]), untrained)) == [(1, "und", 0.0)]
+    assert ordered(keep_languages(table(spark, [(1, "the"), (2, "2"), (3, None)]), untrained).select("doc_id")) == [(1,)]
     assert identify_languages(table(spark, []), profiles).collect() == []
 
 
