@@ -111,6 +111,8 @@ _ARGUMENTS = {
     ),
 }
 
+_SELECTION = ("--competition", "--start", "--end")
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -184,7 +186,7 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return job_queries.publish_report_snapshot(spark, args.data, args.target)
 
 
-@_command("brief", "data", "--competition", "--start", "--end")
+@_command("brief", "data", *_SELECTION)
 def _brief(spark: SparkSession, args: Namespace) -> DataFrame:
     """state the figures of chosen competitions and a period as a short text"""
     return report_queries.selection_brief(spark, args.data, {"selected": _selection(args)})
@@ -224,9 +226,7 @@ def _archive_logs(spark: SparkSession, args: Namespace) -> None:
     logs.archive(logs.dated(open_tree(spark, args.logs).lines("**.log")), args.target)
 
 
-@_command(
-    "query", "name", "data", "--snapshot", "--model", "--requests", "--out", "--calendar", "--competition", "--start", "--end"
-)
+@_command("query", "name", "data", "--snapshot", "--model", "--requests", "--out", "--calendar", *_SELECTION)
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a report, audit or forecast"""
     query = QUERIES[args.name]

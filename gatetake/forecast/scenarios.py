@@ -11,7 +11,8 @@ from gatetake.operators.joins import lookup
 from gatetake.reports.matches import dated_with_features, last_meetings
 
 _QUESTION = (
-    "request_id string, opponent string, competition_name string, venue_name string, match_month int, is_weekend boolean"
+    "request_id string, opponent string, competition_name string, venue_name string,"
+    " match_month int, is_weekend boolean"
 )
 
 
@@ -61,10 +62,13 @@ def answer_questions(questions: Mapping[str, Question], model: RevenueModel) ->
 
     A model that could not be trained answers none.
     """
-    meetings = model.history.groupBy("opponent").agg(F.max("match_date").alias("last_date"), F.count("*").alias("n_meetings"))
+    meetings = model.history.groupBy("opponent").agg(
+        F.max("match_date").alias("last_date"), F.count("*").alias("n_meetings")
+    )
     (first_opponent,) = meetings.agg(F.min("opponent")).first()
     asked = [(name, *question) for name, question in questions.items() if model.figures]
-    requests = model.spark.createDataFrame(asked, _QUESTION).withColumn("opponent", F.ifnull("opponent", F.lit(first_opponent)))
+    requests = model.spark.createDataFrame(asked, _QUESTION)
+    requests = requests.withColumn("opponent", F.ifnull("opponent", F.lit(first_opponent)))
     answers = lookup(answer_requests(requests, model), meetings, "opponent").withColumnRenamed("request_id", "question")
     return answers.withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in meetings.columns[1:]})
 
@@ -81,5 +85,6 @@ def score_grid(competitions: DataFrame, venues: DataFrame, model: RevenueModel)
     names = [rows.select("name").dropna().distinct() for rows in (competitions, venues)]
     # The product is the result itself.
     grid = names[0].toDF("competition_name").crossJoin(names[1].toDF("venue_name"))
-    grid = grid.selectExpr("*", "explode(sequence(1, 12)) AS month").selectExpr("*", "explode(array(0, 1)) AS is_weekend")
+    grid = grid.selectExpr("*", "explode(sequence(1, 12)) AS month")
+    grid = grid.selectExpr("*", "explode(array(0, 1)) AS is_weekend")
     return model.linear.score(grid).drop("unseen_level")

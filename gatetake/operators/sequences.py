@@ -30,7 +30,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     )
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Add `total_<column>`, the sum so far over the rows with the same keys. Keys and columns must not be null.
 
     A key that spans several ranges carries the sum of the earlier ones into each.

@@ -20,7 +20,11 @@ def new_archives(deliveries: FileTree, sources: Sequence[Source], lake: Location
 
 
 def load(
-    deliveries: FileTree, sources: Sequence[Source], lake: Location, report: Location | None = None, rescan: bool = False
+    deliveries: FileTree,
+    sources: Sequence[Source],
+    lake: Location,
+    report: Location | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
     """Land what is new or changed, and return each file's outcome.
 

@@ -16,8 +16,11 @@ from gatetake.warehouse.star import MATCH_REVENUE, REVENUE_TABLES, Star
 
 
 def _write_sheets(star: Star, folder: Location, **sheets: tuple[DataFrame, list[str]]) -> dict[str, DataFrame]:
-    writes = {name: partial(write_csv_file, rows, folder, f"{name}.csv", order) for name, (rows, order) in sheets.items()}
-    return run_together(star.spark, writes)
+    def write(name: str) -> DataFrame:
+        rows, order = sheets[name]
+        return write_csv_file(rows, folder, f"{name}.csv", order)
+
+    return run_together(star.spark, {name: partial(write, name) for name in sheets})
 
 
 def export_spreadsheets(star: Star, folder: Location, detail: bool = False) -> dict[str, DataFrame]:

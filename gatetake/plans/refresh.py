@@ -67,11 +67,12 @@ def _logged(spark: SparkSession, root: Location, run_id: str, started_at: dateti
         library.removeHandler(handler)
         library.setLevel(level)
         # A log is filed under the day on which its run ended, so older folders hold no line of the days archived.
-        days = [started_at.date() + timedelta(n) for n in range((datetime.now(UTC).date() - started_at.date()).days + 1)]
+        first_day = started_at.date()
+        days = [first_day + timedelta(n) for n in range((datetime.now(UTC).date() - first_day).days + 1)]
         paths.write_text(spark, paths.join(root, "logs", str(days[-1]), f"{run_id}.log"), handler.stream.getvalue())
         folders = [folder for day in days if paths.exists(spark, folder := paths.join(root, "logs", str(day)))]
         lines = logs.dated(spark.read.text(folders, lineSep="\n").toDF("line"))
-        logs.archive(lines.where(F.col("day") >= started_at.date()), paths.join(root, "log_archive"))
+        logs.archive(lines.where(F.col("day") >= first_day), paths.join(root, "log_archive"))
 
 
 def refresh(

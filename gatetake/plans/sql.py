@@ -1,6 +1,11 @@
 """What the jobs return, stated in DuckDB SQL over views named like the tables. Tests compare the two."""
 
-from gatetake.reports.sql import CONCESSION_REVENUE_DETAIL_SQL, REVENUE_PER_MATCH_SQL, TICKET_REVENUE_DETAIL_SQL, half_even
+from gatetake.reports.sql import (
+    CONCESSION_REVENUE_DETAIL_SQL,
+    REVENUE_PER_MATCH_SQL,
+    TICKET_REVENUE_DETAIL_SQL,
+    half_even,
+)
 from gatetake.warehouse import sql as star
 from gatetake.warehouse.sql import total
 

@@ -126,8 +126,12 @@ def stage_new(lake: FileTree, staging: Location, tables: Tables = STAGING_TABLES
 
 def _amounts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every staged row as its `table_name`, `source_file` and `amount`."""
-    renamed = {name: rows.withColumnRenamed(AMOUNT_COLUMNS.get(name, "amount"), "amount") for name, rows in tables.items()}
-    return stack({name: conform(rows, {"source_file": TEXT, "amount": MONEY}) for name, rows in renamed.items()}, "table_name")
+
+    def measured(name: str) -> DataFrame:
+        renamed = tables[name].withColumnRenamed(AMOUNT_COLUMNS.get(name, "amount"), "amount")
+        return conform(renamed, {"source_file": TEXT, "amount": MONEY})
+
+    return stack({name: measured(name) for name in tables}, "table_name")
 
 
 def _money() -> Column:

@@ -1,5 +1,6 @@
 """The transform job: from the staging tables to the warehouse."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,11 +30,11 @@ def _write_tables(star: DerivedStar, folder: str) -> dict[str, DataFrame]:
     written = {}
 
     def write(name: str) -> DataFrame:
-        rows, path = getattr(star, name), paths.join(folder, name)
-        written[name] = write_by_month(rows, path, DATE_COLUMNS[name]) if name in DATE_COLUMNS else write_parquet(rows, path)
+        writer = partial(write_by_month, date_column=DATE_COLUMNS[name]) if name in DATE_COLUMNS else write_parquet
+        written[name] = writer(getattr(star, name), paths.join(folder, name))
         return written[name]
 
-    def write_all(*names: str, **chains) -> None:
+    def write_all(*names: str, **chains: Callable[[], None]) -> None:
         run_together(star.spark, {name: partial(write, name) for name in names} | chains)
 
     def from_matches() -> None:

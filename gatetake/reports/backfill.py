@@ -36,7 +36,8 @@ def _product_flips(versions: DataFrame) -> DataFrame:
         "order_product_id", "source_file", "int(is_cancelled IS FALSE) AS live"
     )
     compared = with_previous(states, ["order_product_id"], ["source_file"], ["live"])
-    return compared.selectExpr("order_product_id", "source_file", "live - ifnull(previous.live, 0) AS flip").where("flip <> 0")
+    flips = compared.selectExpr("order_product_id", "source_file", "live - ifnull(previous.live, 0) AS flip")
+    return flips.where("flip <> 0")
 
 
 def ticket_revenue_history(ticket_versions: DataFrame, product_versions: DataFrame) -> DataFrame:

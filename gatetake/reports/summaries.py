@@ -73,7 +73,8 @@ class Writer:
             if answer.status is None or answer.status == 429 or answer.status >= 500:
                 time.sleep(delay)
                 answer = self.send(request)
-        return {"http_status": answer.status, "body": (answer.body or b"").decode(errors="replace"), "error": answer.error}
+        body = (answer.body or b"").decode(errors="replace")
+        return {"http_status": answer.status, "body": body, "error": answer.error}
 
 
 def _outcome(success: str) -> list[Column]:
@@ -102,6 +103,10 @@ def with_recorded_summaries(briefs: DataFrame, replies: DataFrame) -> DataFrame:
     return lookup(briefs, best.drop("replied_at", "reply_id"), "kind", "subject").fillna({"status": "no_reply"})
 
 
+def _newest(answers: DataFrame) -> DataFrame:
+    return first_per_key(answers, _ASKED, [F.desc("batch")])
+
+
 def with_summaries(briefs: DataFrame, writer: Writer | None, store: Location) -> DataFrame:
     """Add `status`, `summary` and `error` to rows that have a `kind` and a `brief`.
 
@@ -117,9 +122,9 @@ def with_summaries(briefs: DataFrame, writer: Writer | None, store: Location) ->
     def ask(row: dict) -> Iterator[dict]:
         yield {**row, **writer.ask(row["kind"], row["brief"])}
 
-    kept = LayeredTable(briefs.sparkSession, store, _SUMMARY, lambda rows: first_per_key(rows, _ASKED, [F.desc("batch")]))
+    kept = LayeredTable(briefs.sparkSession, store, _SUMMARY, _newest)
     briefs, batch = materialize(briefs.withColumn("model", F.lit(writer.model)), "briefs"), kept.next_batch()
-    unanswered = briefs.select(*_ASKED).distinct().join(kept.unfolded().where("status = 'ok'"), list(_ASKED), "left_anti")
+    unanswered = briefs.select(*_ASKED).subtract(kept.unfolded().where("status = 'ok'").select(*_ASKED))
     replies = materialize(map_rows(unanswered.repartition(writer.concurrency), ask, _REPLY), "replies")
     kept.add(batch, replies.select(*_ASKED, *_outcome("ok"), F.lit(batch).alias("batch")))
     return lookup(briefs, kept.read(), *_ASKED).drop("model", "batch")

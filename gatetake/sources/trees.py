@@ -123,8 +123,9 @@ class PackedTree(FileTree):
         return conform(self._files.where(_matches_any(patterns)).withColumn("version", F.col("modified_at")), LISTING)
 
     def _joined(self, rows: DataFrame) -> DataFrame:
-        measures = ("sum(octet_length(to_json(struct(*)))) AS n_bytes", "min(file_path) AS low", "max(file_path) AS high")
-        wanted, seen = materialize_measured(rows, "wanted-files", *map(F.expr, measures))
+        n_bytes = F.expr("sum(octet_length(to_json(struct(*)))) AS n_bytes")
+        low, high = F.min("file_path").alias("low"), F.max("file_path").alias("high")
+        wanted, seen = materialize_measured(rows, "wanted-files", n_bytes, low, high)
         files = self._files.where(F.col("file_path").between(seen["low"], seen["high"]))
         return files.join(F.broadcast(wanted) if (seen["n_bytes"] or 0) <= BROADCAST_BYTES else wanted, "file_path")
 
@@ -194,7 +195,8 @@ class FolderTree(FileTree):
 
         entries = map_rows(self.spark.range(0, 1, numPartitions=1), lambda _: listed(top.rstrip("/")), columns)
         files = map_rows(self._dealt(entries), descend, columns)
-        return materialize(files.select(*_FILE, F.concat_ws(" ", "modified_at", "size_bytes").alias("version")), "listing")
+        version = F.concat_ws(" ", "modified_at", "size_bytes")
+        return materialize(files.select(*_FILE, version.alias("version")), "listing")
 
     def listing(self, *patterns: str) -> DataFrame:
         tops = set()
@@ -237,7 +239,8 @@ class FolderTree(FileTree):
         """The matching files, with whether each `opens` and `is_ordinary`, and the number that are not ordinary."""
         if pattern not in self._probes:
             files = self._inspect(self.find(pattern), lambda _: (True,), {"opens": FLAG})
-            is_ordinary = F.isnotnull("opens") & (F.col("size_bytes") > 0) & ~F.col("file_path").rlike(_SKIPPED_BY_SPARK)
+            is_skipped = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_SKIPPED_BY_SPARK)
+            is_ordinary = F.isnotnull("opens") & ~is_skipped
             n_awkward = F.expr("count_if(NOT is_ordinary) AS n_awkward")
             probed, seen = materialize_measured(files.withColumn("is_ordinary", is_ordinary), "probed", n_awkward)
             self._probes[pattern] = probed, seen["n_awkward"]

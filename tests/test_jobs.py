@@ -197,7 +197,8 @@ def test_a_job_that_fails_midway_shows_readers_nothing_of_it(
 def test_facts_lie_by_month_and_reports_read_none(spark, root):
     months = {Path(file).parent.name for file in StoredStar(spark, root / "warehouse").fact_buvette.inputFiles()}
     assert months == {"sale_month=2025-10-01"}
-    assert {Path(file).parent.name for file in match_detail(spark, root / "warehouse").inputFiles()} == {"match_revenue"}
+    scanned = {Path(file).parent.name for file in match_detail(spark, root / "warehouse").inputFiles()}
+    assert scanned == {"match_revenue"}
 
 
 def test_a_brief_for_a_selection(root, result):

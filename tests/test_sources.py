@@ -172,7 +172,8 @@ def test_an_archive_with_an_unwritable_file_is_opened_again(make_tree, tmp_path)
     in_the_way.mkdir(parents=True)
     load(tree, DELIVERY_SOURCES, tmp_path / "lake")
     in_the_way.rmdir()
-    assert_rows(load(tree, DELIVERY_SOURCES, tmp_path / "lake").select("file_path", "outcome"), [("drop/third.zip", "new")])
+    again = load(tree, DELIVERY_SOURCES, tmp_path / "lake")
+    assert_rows(again.select("file_path", "outcome"), [("drop/third.zip", "new")])
 
 
 def test_every_bad_archive_is_stored(spark, make_tree, tmp_path, caplog):

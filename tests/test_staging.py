@@ -92,6 +92,10 @@ def lake(folder) -> dict:
     return plain_files.files_under(folder, "lake/")
 
 
+def write_exports(folder, **texts: str) -> str:
+    return write_packed(folder, {f"lake/orders/{name}.json": text.encode() for name, text in texts.items()})
+
+
 def values(rows: list[dict]) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
@@ -188,7 +192,7 @@ def test_one_export_by_hand(spark, tmp_path):
 def test_text_that_only_resembles_json_is_salvaged(spark, tmp_path):
     start = '{"orders": [{"order_id": 1}], "included": {"sessions": [{"id": 1}]}'
     endings = {"nan": ', "x": NaN}', "infinite": ', "x": +INF}', "trailing": '}],"x":[1', "sound": "}"}
-    folder = write_packed(tmp_path, {f"lake/orders/{name}.json": (start + end).encode() for name, end in endings.items()})
+    folder = write_exports(tmp_path, **{name: start + end for name, end in endings.items()})
     expected = [("sound.json", "ok", 1, 1), *((f"{name}.json", "salvaged", 1, 0) for name in list(endings)[:3])]
     assert_rows(queries.scan_order_documents(spark, folder).drop("error"), expected)
 
@@ -200,7 +204,7 @@ def test_long_amounts_keep_their_digits_and_only_true_and_false_are_flags(spark,
         '{"id": 3, "amount": -0.005000000000000000001e0, "date": "\\"amount\\": 1234567890123456.78,"}',
         *(f'{{"id": 4, "is_cancelled": {flag}}}' for flag in ('"n"', '"no"', '"y"', '"f"', "0", '"TRUE"')),
     ]
-    folder = write_packed(tmp_path, {"lake/orders/a.json": b'{"orders": [{"payments": [%s]}]}' % ",".join(payments).encode()})
+    folder = write_exports(tmp_path, a='{"orders": [{"payments": [' + ",".join(payments) + "]}]}")
     flattened = queries.flatten_payments(spark, folder, str(tmp_path / "bad"))
     assert_rows(
         flattened.select("amount", "is_cancelled", "payment_time"),
@@ -214,8 +218,8 @@ def test_long_amounts_keep_their_digits_and_only_true_and_false_are_flags(spark,
 
 
 def test_an_untypable_lookup_is_quarantined(spark, tmp_path):
-    exports = {name: {"included": {"venues": [{"id": 1, "capacity": seats}]}} for name, seats in [("a", 8), ("b", "big")]}
-    folder = write_packed(tmp_path, {f"lake/orders/{name}.json": json.dumps(one).encode() for name, one in exports.items()})
+    sound, faulty = (json.dumps({"included": {"venues": [{"id": 1, "capacity": seats}]}}) for seats in (8, "big"))
+    folder = write_exports(tmp_path, a=sound, b=faulty)
     lookups = queries.extract_lookups(spark, folder, str(tmp_path / "bad"))
     assert_rows(lookups.select("source_file", "capacity"), [("a.json", 8)])
     assert_rows(spark.read.parquet(str(tmp_path / "bad")).drop("raw_values"), [("venues", "b.json", 0, "capacity")])
