@@ -58,8 +58,8 @@ class FmIndex:
     def _step_back(self, rows: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
         """Where each row's suffix sorts once a symbol is put before it; by default the one that precedes it."""
         for bit, level in enumerate(self._levels):
-            ones = level.rank(rows)
-            rows = np.where(level.at(rows) if symbols is None else symbols >> bit & 1, level.n_zeros + ones, rows - ones)
+            ones, is_one = level.rank(rows), level.at(rows) if symbols is None else symbols >> bit & 1
+            rows = np.where(is_one, level.n_zeros + ones, rows - ones)
         return rows
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

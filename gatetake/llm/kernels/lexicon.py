@@ -32,7 +32,8 @@ class LexiconTrie:
         branches = list(node_of)[1:]
         self._alphabet, letters = np.unique([ord(prefix[-1]) for prefix in branches], return_inverse=True)
         self._letter = np.append(0, letters)
-        self._n_children = np.bincount(np.array([node_of[prefix[:-1]] for prefix in branches], int), minlength=len(node_of))
+        parents = np.array([node_of[prefix[:-1]] for prefix in branches], np.int64)
+        self._n_children = np.bincount(parents, minlength=len(node_of))
         self._first_child = 1 + offsets_of(self._n_children)
         self._term = np.full(len(node_of), -1)
         self._term[[node_of[term] for term in terms]] = np.arange(len(terms))

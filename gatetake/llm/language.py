@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetake.llm.blocks import annotate, text_blocks, text_column
-from gatetake.llm.kernels.arrays import changes, ranges, runs
+from gatetake.llm.kernels.arrays import changes, ranges
 from gatetake.llm.kernels.words import code_points
 from gatetake.operators.frames import collect_bounded
 

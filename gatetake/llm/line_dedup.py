@@ -41,10 +41,7 @@ from gatetake.llm.rarity import PART_RECORDS, Rarity, n_parts, salted
 from gatetake.llm.shuffles import Records, doc_key, regroup, store, text_key
 from gatetake.operators.joins import lookup
 
-_LINE = (
-    "doc_key bigint, text_key bigint, line_no int, size int, "
-    "digest bigint, low bigint, high bigint, prefix binary"
-)
+_LINE = "doc_key bigint, text_key bigint, line_no int, size int, digest bigint, low bigint, high bigint, prefix binary"
 _POSTING = {
     "token": np.uint64,
     "position": np.int32,
@@ -107,7 +104,7 @@ def _screen(postings: Records, percent: int, part_records: int) -> tuple:
     lists = pd.factorize(postings["token"])[0] << 32
     order = np.argsort(lists | postings["size"])
     postings, lists = {name: values[order] for name, values in postings.items()}, lists[order]
-    size, low, high = postings["size"].astype(np.int64), postings["low"].view(np.uint64), postings["high"].view(np.uint64)
+    size, (low, high) = postings["size"].astype(np.int64), (postings[half].view(np.uint64) for half in ("low", "high"))
     remaining, places = size - postings["position"], np.arange(len(order))
 
     # Lists are sorted by size, so the length and positional filters leave each posting a window of successors.

@@ -132,9 +132,8 @@ def corpus_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
 
     digest = F.sha2("text", 384)
     encoded = F.base64(F.unhex(digest))
-    alphanumeric = F.translate(encoded, "+/", "")
-    short = F.left(digest, F.lit(40))
-    keys = [encoded, F.translate(encoded, "+/", "-_"), alphanumeric, F.upper(alphanumeric), F.lower(alphanumeric), short]
+    url_safe, alphanumeric = F.translate(encoded, "+/", "-_"), F.translate(encoded, "+/", "")
+    keys = [encoded, url_safe, alphanumeric, F.upper(alphanumeric), F.lower(alphanumeric), F.left(digest, F.lit(40))]
     return ordinary.union(texts.select(F.explode(F.array(*keys)), F.lit(True)))
 
 
@@ -143,7 +142,8 @@ def _spans(text: Column, pattern: Pattern, accepts: Callable[[Column], Column] |
 
     def accepted_length(match: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        return F.when((F.length(secret) >= pattern.min_length) & (accepts(secret) if accepts else True), F.length(secret))
+        is_long = F.length(secret) >= pattern.min_length
+        return F.when(is_long & accepts(secret) if accepts else is_long, F.length(secret))
 
     def span(end: Column, length: Column) -> Column:
         rank = F.lit(KINDS.index(pattern.kind)).alias("rank")
@@ -175,7 +175,8 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 8.
         return F.struct(F.shiftright(extent, 32).alias("start"), rank, (extent % (1 << 32)).alias("end"))
 
     def named(span: Column) -> Column:
-        return F.struct(F.get(F.lit(KINDS), span["rank"]).alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        kind = F.get(F.lit(KINDS), span["rank"])
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     text = F.coalesce(text, F.lit(""))
     random = _spans(text, RANDOM_PATTERN, lambda token: model.log_ratio(token) >= min_log_ratio)

@@ -8,7 +8,7 @@ Training learns the terms, the ordinary words that merely resemble them, and the
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -58,7 +58,7 @@ def _split(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(plain, '["“”„«»]', ' " '), _QUOTED_WORDS)
 
 
-def _among(vocabulary: pa.Array, words) -> np.ndarray:
+def _among(vocabulary: pa.Array, words: Sequence[str]) -> np.ndarray:
     return pc.is_in(vocabulary, pa.array(words, pa.binary())).to_numpy(zero_copy_only=False)
 
 
@@ -75,15 +75,20 @@ class ToxicityModel:
     def __post_init__(self):
         object.__setattr__(self, "trie", LexiconTrie(list(self.terms)))
 
-    def _context_factors(self, hits: np.ndarray, docs: np.ndarray, words: Words, places_of) -> np.ndarray:
-        first = np.maximum(hits - self.context.window, words.offsets[docs])
-        after = np.minimum(hits + self.context.window + 1, words.offsets[docs + 1])
+    def _context_factors(
+        self, hits: np.ndarray, docs: np.ndarray, offsets: np.ndarray, numbers: np.ndarray, vocabulary: pa.Array
+    ) -> np.ndarray:
+        first = np.maximum(hits - self.context.window, offsets[docs])
+        after = np.minimum(hits + self.context.window + 1, offsets[docs + 1])
+
+        def places_of(cues: Sequence[str]) -> np.ndarray:
+            return np.flatnonzero(_among(vocabulary, cues)[numbers])
 
         def between(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
             return np.searchsorted(places, end) - np.searchsorted(places, start)
 
         marks = places_of(['"'])
-        is_open = between(marks, words.offsets[docs], hits) % 2 == 1
+        is_open = between(marks, offsets[docs], hits) % 2 == 1
         signs = (
             (self.context.quoted, is_open & (between(marks, first, hits) > 0) & (between(marks, hits, after) > 0)),
             (self.context.reported, between(places_of(REPORTING_WORDS), first, after) > 0),
@@ -104,7 +109,7 @@ class ToxicityModel:
         hits = np.flatnonzero((term_of >= 0)[numbers])
         docs, terms = np.searchsorted(words.offsets, hits, "right") - 1, term_of[numbers[hits]]
         misspelled = np.minimum(distance_of[numbers[hits]], 1)
-        factors = self._context_factors(hits, docs, words, lambda cues: np.flatnonzero(_among(vocabulary, cues)[numbers]))
+        factors = self._context_factors(hits, docs, words.offsets, numbers, vocabulary)
         evidence = np.reshape(list(self.terms.values()), (-1, 2))[terms, misspelled] * factors
 
         order = np.lexsort((-evidence, terms, docs))
@@ -144,7 +149,7 @@ def _valid_text() -> Column:
 def _training_texts(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """(`text`, `toxic`) for a sample chosen by hash. Copies count once, or their rare words would all look abusive."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    chosen = known.agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    chosen = known.agg(F.expr("max(int(toxic) <> 0) AS toxic")).orderBy(F.xxhash64("doc_id")).limit(max_documents)
 
     def sign(block: pa.RecordBatch) -> tuple:
         least_shingle = fold(np.minimum, *split_words(block["text"], ALPHANUMERIC_LOWER).shingles(3))

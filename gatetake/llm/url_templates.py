@@ -75,14 +75,12 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _steps(shapes: DataFrame) -> DataFrame:
     """One row per segment of each shape's template. `parent` names the path that leads to it."""
-    segments = F.col("segments")
-    steps = F.transform(
-        segments,
-        lambda segment, depth: F.struct(
-            depth.alias("depth"), F.xxhash64(F.slice(segments, 1, depth), depth).alias("parent"), segment.alias("segment")
-        ),
-    )
-    return shapes.select("host", "leaf", *_COUNTS, F.inline(steps))
+
+    def step(segment: Column, depth: Column) -> Column:
+        parent = F.xxhash64(F.slice("segments", 1, depth), depth)
+        return F.struct(depth.alias("depth"), parent.alias("parent"), segment.alias("segment"))
+
+    return shapes.select("host", "leaf", *_COUNTS, F.inline(F.transform("segments", step)))
 
 
 def _generalised(shapes: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -158,6 +156,6 @@ def judge_urls(
     matched = match_rules(pages, rules)
     labelled = lookup(matched, labels.groupBy("page_id").agg(F.bool_or("is_bad").alias("is_bad")), "page_id")
     leaves = learn_templates(labelled.withColumn("is_bad", F.expr("coalesce(verdict = 'block', is_bad)")), settings)
-    return lookup(matched.select("*", _shape()), leaves, "host", "shape").selectExpr(
-        "page_id", "host", "path", "rule", "coalesce(verdict, if(rejected, 'block', 'allow')) AS verdict", "template", "purity"
-    )
+    verdict = "coalesce(verdict, if(rejected, 'block', 'allow')) AS verdict"
+    judged = lookup(matched.select("*", _shape()), leaves, "host", "shape")
+    return judged.selectExpr("page_id", "host", "path", "rule", verdict, "template", "purity")

@@ -17,7 +17,8 @@ def sentence(seed, n_words=40):
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    table(spark, [(1, sentence("item", 12))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = table(spark, [(1, sentence("item", 12))], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -45,7 +46,8 @@ def test_every_stage_takes_effect(spark, folder):
 
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     decoded = decode_pieces(encode(spark, docs, folder), load_vocabulary(queries.tokenizer_file(queries.PIECE_MODEL)))
-    assert dict(decoded.collect()) == {1: texts[1], 2: sentence(2), 5: f"{sentence(5)} .", 9: texts[9], None: texts[None]}
+    untouched = {doc_id: texts[doc_id] for doc_id in (1, 9, None)}
+    assert dict(decoded.collect()) == {**untouched, 2: sentence(2), 5: f"{sentence(5)} ."}
 
 
 def test_an_empty_corpus(spark, folder):

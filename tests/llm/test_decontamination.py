@@ -32,11 +32,14 @@ def brute_force(doc_id, text, items, width):
 
 
 def findings(*arguments, **options):
-    return ordered((*row[:4], list(map(tuple, row.spans))) for row in find_contamination(*arguments, **options).collect())
+    found = find_contamination(*arguments, **options).collect()
+    return ordered((*row[:4], list(map(tuple, row.spans))) for row in found)
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.integers(0, 3), max_size=200), st.lists(st.integers(-1, 3), min_size=1, max_size=4), st.integers(1, 9))
+@given(
+    st.lists(st.integers(0, 3), max_size=200), st.lists(st.integers(-1, 3), min_size=1, max_size=4), st.integers(1, 9)
+)
 def test_the_index_finds_every_occurrence(body, phrase, sample_rate):
     symbols = [*body, 4]
     assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
@@ -54,8 +57,8 @@ def test_equals_plain_search_on_odd_rows(spark):
 
     items = [*((n, text(chance.randint(3, 9))) for n in range(14)), (20, None), (21, "?!"), (None, "a b"), (3, "7 7")]
     items.append((30, items[0][1]))
-    rows = [*((n, text(chance.randint(0, 150))) for n in range(80)), (80, None), (81, text(40_000)), (82, "b a"), (83, "b")]
-    rows += [(None, items[0][1]), rows[5]]
+    rows = [(n, text(chance.randint(0, 150))) for n in range(80)]
+    rows += [(80, None), (81, text(40_000)), (82, "b a"), (83, "b"), (None, items[0][1]), rows[5]]
     expected = ordered(brute_force(*row, items, 4) for row in rows)
     assert findings(table(spark, rows), table(spark, items, ITEMS), width=4, shard_bytes=3000) == expected
     assert sum(row[2] > 0 for row in expected) > 40
@@ -68,7 +71,7 @@ def test_empty_tables(spark):
 
 
 def test_passages_are_cut_out(spark):
-    docs = table(spark, [(1, "Été: What is two? Then, what is TWO."), (2, "What is two?"), (3, "What is it?"), (4, None)])
+    docs = table(spark, enumerate(["Été: What is two? Then, what is TWO.", "What is two?", "What is it?", None], 1))
     kept = cut_contamination(docs, table(spark, [(1, "what is two")], ITEMS))
     assert ordered(kept.select("doc_id", "text")) == [(1, "Été: ? Then, ."), (3, "What is it?"), (4, None)]
     assert_columns_kept(kept, docs)

@@ -40,7 +40,8 @@ def profiles(spark):
 
 
 def test_equals_plain_profiles_on_odd_rows(spark, profiles):
-    texts = [None, "", "12 + 3 = ²Ⅳ", "a", "THE COAST", "la Côte", "İ на севере", "中文", "the " * 10 + "le pays " * 200_000]
+    texts = [None, "", "12 + 3 = ²Ⅳ", "a", "THE COAST", "la Côte", "İ на севере", "中文"]
+    texts.append("the " * 10 + "le pays " * 200_000)
     rows = [*enumerate(texts), (None, "north"), (4, "THE COAST")]
     found = identify_languages(table(spark, rows), profiles)
     assert_rows(found, [(doc_id, *brute_force(text, 90, 40)) for doc_id, text in rows])
@@ -51,7 +52,8 @@ def test_equals_plain_profiles_on_odd_rows(spark, profiles):
 def test_empty_tables(spark, profiles):
     untrained = LanguageProfiles.train(table(spark, [], SCHEMA))
     assert ordered(identify_languages(table(spark, [(1, "the")]), untrained)) == [(1, "und", 0.0)]
-    assert ordered(keep_languages(table(spark, [(1, "the"), (2, "2"), (3, None)]), untrained).select("doc_id")) == [(1,)]
+    kept = keep_languages(table(spark, [(1, "the"), (2, "2"), (3, None)]), untrained)
+    assert ordered(kept.select("doc_id")) == [(1,)]
     assert identify_languages(table(spark, []), profiles).collect() == []
 
 

@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -41,12 +40,17 @@ def brute_force(text, key, dropout):
     ]:
         place = min(candidates)[1]
         symbols[place : place + 2] = [(symbols[place][0], symbols[place][1] + symbols[place + 1][1])]
-    spelled = ([piece] if LIBRARY.piece_to_id(piece) else [f"<0x{b:02X}>" for b in piece.encode()] for _, piece in symbols)
-    return [LIBRARY.piece_to_id(piece) for pieces in spelled for piece in pieces]
+    ids = []
+    for _, piece in symbols:
+        known = LIBRARY.piece_to_id(piece)
+        ids += [known] if known else [LIBRARY.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()]
+    return ids
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(SYLLABLES), max_size=25).map("".join), min_size=1, max_size=4), st.floats(0, 1))
+@given(
+    st.lists(st.lists(st.sampled_from(SYLLABLES), max_size=25).map("".join), min_size=1, max_size=4), st.floats(0, 1)
+)
 def test_dropout_equals_merging_one_pair_at_a_time(texts, dropout):
     offsets, ids = merges.encode(VOCABULARY, pa.array(texts), np.arange(len(texts)), dropout)
     expected = [brute_force(text, key, dropout) for key, text in enumerate(texts)]

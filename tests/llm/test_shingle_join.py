@@ -28,7 +28,7 @@ def brute_force(rows, width=5, percent=80):
     texts = [spaced_words(text) for _, text in rows]
     sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in texts]
     reached, _ = groups(len(rows), lambda a, b: similar(sets[a], sets[b], percent))
-    return ordered((row[0], len(shingles), smallest_id(rows, members)) for row, shingles, members in zip(rows, sets, reached))
+    return ordered((row[0], len(sets[n]), smallest_id(rows, reached[n])) for n, row in enumerate(rows))
 
 
 def families(seed):
@@ -112,7 +112,8 @@ def test_an_empty_table(spark):
 def test_one_row_of_each_group_stays(spark):
     docs = table(spark, [(2, "a b"), (1, "A b"), (1, "a B"), (3, "c"), (3, "c"), (4, None), (5, None), (None, "d")])
     kept = keep_one_per_group(docs)
-    assert ordered(kept.selectExpr("doc_id", "lower(text)")) == [(1, "a b"), (3, "c"), (4, None), (5, None), (None, "d")]
+    expected = [(1, "a b"), (3, "c"), (4, None), (5, None), (None, "d")]
+    assert ordered(kept.selectExpr("doc_id", "lower(text)")) == expected
     assert_columns_kept(kept, docs)
 
 

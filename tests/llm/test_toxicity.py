@@ -26,7 +26,9 @@ def edit_distance(a, b):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("aé", min_size=1, max_size=12), unique=True), st.lists(st.text("aaééz", max_size=14), max_size=30))
+@given(
+    st.lists(st.text("aé", min_size=1, max_size=12), unique=True), st.lists(st.text("aaééz", max_size=14), max_size=30)
+)
 def test_the_automata_equal_plain_edit_distances(terms, words):
     def nearest(word):
         distances = [(edit_distance(word, term), number, len(term)) for number, term in enumerate(terms)]
@@ -47,7 +49,8 @@ def model(spark):
             words.insert(chance.randrange(60), extra)
         rows.append((number, " ".join(words), int(toxic)))
     rows += [(number, f"A nitwit, copied with its harmless marmalade. {FILLER}", 1) for number in range(400, 500)]
-    docs = table(spark, [*rows, (500, None, 1), (None, "nitwit", 0), (501, "", None)], "doc_id bigint, text string, toxic int")
+    rows += [(500, None, 1), (None, "nitwit", 0), (501, "", None)]
+    docs = table(spark, rows, "doc_id bigint, text string, toxic int")
     return train_toxicity(docs, docs)
 
 
