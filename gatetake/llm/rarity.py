@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from gatetake.llm.blocks import text_blocks
-from gatetake.llm.kernels.arrays import GOLDEN, from_binaries, mix, to_binaries
+from gatetake.llm.kernels.arrays import GOLDEN, from_binaries, mix
 
 LEVEL_SHIFT = 56
 HASH_MASK = (1 << LEVEL_SHIFT) - 1
@@ -24,12 +25,20 @@ _SLOT_MASK = _SLICES * _SLICE_SLOTS - 1
 _LEVELS_PER_DOUBLING = 6
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts are mostly small, so their bytes compress well once those of equal significance lie together."""
+    return zstandard.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view(np.uint32)
+
+
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
-        counts = from_binaries(batch["counts"], np.uint32)[1].reshape(-1, _SLICE_SLOTS)
-        for number, row in zip(batch["slice"].to_pylist(), counts):
-            totals[number] = totals.get(number, 0) + row.astype(np.int64)
+        for number, packed in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
+            totals[number] = totals.get(number, 0) + _unpacked(packed).astype(np.int64)
     if totals:
         counts = [total.astype(np.float32).tobytes() for total in totals.values()]
         yield pa.record_batch({"slice": list(totals), "counts": counts})
@@ -50,8 +59,7 @@ class Rarity:
             for block in text_blocks(batches):
                 np.add.at(counts.ravel(), (tokens_of(block["text"]) & _SLOT_MASK).view(np.int64), np.uint32(1))
             used = np.flatnonzero(counts.any(axis=1))
-            offsets = np.arange(len(used) + 1) * _SLICE_SLOTS
-            yield pa.record_batch({"slice": used, "counts": to_binaries(offsets, counts[used].ravel())})
+            yield pa.record_batch({"slice": used, "counts": pa.array((_packed(counts[n]) for n in used), pa.binary())})
 
         fields = "slice bigint, counts binary"
         partial = texts.select("text").mapInArrow(count_partition, fields)
