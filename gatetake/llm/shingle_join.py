@@ -210,13 +210,14 @@ def _grouped(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_key(), text_column())
     rarity = Rarity.count(texts, lambda block: _shingles(block, width)[1])
     describe = partial(_describe, rarity=rarity, width=width, percent=percent, class_frequencies=class_frequencies)
-    rows, _ = store(map_blocks(texts, describe, _ROW), "shingled")
+    described = map_blocks(texts, describe, _ROW).withColumn("node", F.monotonically_increasing_id())
+    rows, n_postings = store(described, "shingled", F.length("signatures") / 8)
+    first = [F.asc_nulls_last("doc_id"), F.col("text_key"), F.col("node")]
+    nodes, _ = store(first_per_key(rows.where("n_shingles > 0").drop("signatures"), _SET, first), "nodes")
 
-    firsts = first_per_key(rows.where("n_shingles > 0"), _SET, [F.asc_nulls_last("doc_id"), F.col("text_key")])
-    nodes, n_postings = store(firsts.withColumn("node", F.monotonically_increasing_id()), "nodes", F.length("signatures") / 8)
     emit = partial(_postings, part_records=part_records)
     share = partial(_shared_lists, percent=percent, part_records=part_records)
-    signed = nodes.select("node", "n_shingles", "signatures")
+    signed = rows.select("node", "n_shingles", "signatures").join(nodes, "node", "left_semi")
     found = regroup(signed, emit, _POSTING, n_postings, share, "list bigint, length bigint, node bigint")
     lists, _ = store(found.distinct(), "lists")
 
