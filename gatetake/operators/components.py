@@ -4,7 +4,8 @@ Each pass merges what is connected within a chunk of edges into one root. A node
 chunks then links its roots, and those links are the next pass's smaller graph. Roots are chosen by a hash
 that changes with the pass, so a constant share of the nodes is expected to go each time and even a single
 long chain takes logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Any cut into chunks is correct, so the edges of a hub may be split over many tasks.
+analysis", 2020). Any cut into chunks is correct, so the edges of a hub may be split over many tasks,
+and a graph that has shrunk to the size of one chunk is finished in one more pass.
 """
 
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, chunk_edges: int, is_one_chunk: bool) -> DataFrame:
     """One pass: per node its sorted `roots`, at most one for each chunk that holds the node."""
 
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,11 +52,11 @@ def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
 
     # For a fixed seed this hash permutes the 64-bit integers, so no two nodes share one.
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    owned = hashed.withColumn("owner", F.greatest("hash_a", "hash_b"))
+    dealt = owned.coalesce(1) if is_one_chunk else owned.hint("rebalance", "owner")
     return (
-        hashed.withColumn("owner", F.greatest("hash_a", "hash_b"))
-        .hint("rebalance", "owner")
         # Sorted, so that a task that is run again cuts the same chunks.
-        .sortWithinPartitions("owner", "a", "b")
+        dealt.sortWithinPartitions("owner", "a", "b")
         .mapInArrow(merge_chunks, "node bigint, root bigint")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("root")).alias("roots"))
@@ -69,14 +70,14 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     same component, the same for all of them.
     """
     edges = edges.toDF("a", "b").where("a <> b")
-    passes = []
+    passes, is_one_chunk, n_left = [], False, F.sum(F.size("roots") - 1).alias("n_edges")
     while True:
-        contracted, measured = materialize_measured(
-            _contract(edges, len(passes), chunk_edges), "components", F.count_if(F.size("roots") > 1).alias("n_shared")
-        )
+        contraction = _contract(edges, len(passes), chunk_edges, is_one_chunk)
+        contracted, measured = materialize_measured(contraction, "components", n_left)
         passes.append(contracted.selectExpr("node", "roots[0] AS component"))
-        if not measured["n_shared"]:
+        if not measured["n_edges"]:
             break
+        is_one_chunk = measured["n_edges"] < chunk_edges
         edges = contracted.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a <> b").distinct()
 
     labels = passes.pop()
