@@ -1,6 +1,6 @@
 """What the similarity joins share: stored steps, a shuffle for very many small records, and row identity."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -23,14 +23,16 @@ Records = dict[str, np.ndarray]
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
-    """Change a setting of the session for the actions of one block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def settings(spark: SparkSession, values: Mapping[str, bool | int]) -> Iterator[None]:
+    """Change settings of the session for the actions of one block."""
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def store(rows: DataFrame, label: str, total: Column | None = None) -> tuple[DataFrame, int]:
@@ -39,7 +41,7 @@ def store(rows: DataFrame, label: str, total: Column | None = None) -> tuple[Dat
     The step's shuffle files are released at once; Spark would keep them until the application next collects garbage.
     """
     measure = F.sum(F.lit(1) if total is None else total).alias("total")
-    with setting(rows.sparkSession, _CLEAN_SHUFFLES, True):
+    with settings(rows.sparkSession, {_CLEAN_SHUFFLES: True}):
         stored, measured = materialize_measured(rows, label, measure)
     return stored, int(measured["total"] or 0)
 

@@ -25,7 +25,7 @@ from gatetake.llm.blocks import arrow_schema, text_blocks, text_column
 from gatetake.llm.kernels.arrays import from_binaries, offsets_of, to_binaries, to_lists
 from gatetake.llm.kernels.seekable import FrameReader, FrameWriter
 from gatetake.llm.kernels.words import SPACED, split_words
-from gatetake.llm.shuffles import setting
+from gatetake.llm.shuffles import settings
 from gatetake.storage import paths
 from gatetake.storage.folders import Folder
 from gatetake.storage.paths import Location
@@ -35,7 +35,7 @@ FILE_BYTES = 128 << 20
 _MANIFEST = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
 # A file's metadata: bytes per token id and the number of leading documents without id, then the other ids.
 _METADATA = "<II"
-_BLOCK_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
 _CACHED_WORDS = 1 << 20
 _CALL_BYTES = 1 << 16
 _BATCH_TOKENS = 1 << 20
@@ -156,8 +156,8 @@ def write_token_files(
 
     def encode_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         encoder, end = _Encoder(definition, f"<u{id_bytes}"), end_id.to_bytes(id_bytes, "little")
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            yield from zip(block["doc_id"].to_pylist(), (ids + end for ids in encoder.encode(block["text"])))
+        for batch in batches:
+            yield from zip(batch["doc_id"].to_pylist(), (ids + end for ids in encoder.encode(batch["text"])))
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, documents = Folder(root), encode_range(batches)
@@ -172,7 +172,11 @@ def write_token_files(
     files = ordered.mapInArrow(write_range, _MANIFEST)
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     # Ranges of about a file's size give few, large files, and each task's known words serve more text.
-    with setting(docs.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", file_bytes):
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
+        "spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES,
+    }
+    with settings(docs.sparkSession, sizes):
         files.withColumn("start", start).write.parquet(paths.join(folder, "manifest"))
     return read_manifest(docs.sparkSession, folder)
 
