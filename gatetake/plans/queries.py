@@ -19,7 +19,6 @@ from gatetake.sources.extraction import extract
 from gatetake.sources.lake import contents, landed_files
 from gatetake.sources.registry import DELIVERY_SOURCES
 from gatetake.sources.trees import PackedTree, packed_lake
-from gatetake.staging.documents import EXPORT_PATTERN
 from gatetake.staging.reader import Staging
 from gatetake.staging.records import ExportRecords
 from gatetake.storage import paths
@@ -88,7 +87,7 @@ def archive_logs_by_day(spark: SparkSession, data_dir: str, out: str | None = No
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive, member and landed file that gives nothing, with the step that drops it and the reason."""
     lake = packed_lake(spark, data_dir)
-    records = ExportRecords.parse(lake.read(EXPORT_PATTERN), [schemas.ORDERS])
+    records = ExportRecords.read(lake, [schemas.ORDERS])
     failures = {
         "load": extract(PackedTree.open(spark, data_dir), DELIVERY_SOURCES).failures.drop("source"),
         "stage": rejected_files(lake, records).selectExpr("source_file AS file_path", "'rejected' AS status", "error"),

@@ -18,7 +18,6 @@ from gatetake.parallel import run_together
 from gatetake.schemas import EXPORT_SOURCE, MONEY, STAGING_TABLES, TEXT, TILL_TABLES, ExportTable, TillTable
 from gatetake.sources.trees import FileTree
 from gatetake.staging import reader
-from gatetake.staging.documents import EXPORT_PATTERN
 from gatetake.staging.reader import FILE_KEY, Staging
 from gatetake.staging.records import ExportRecords
 from gatetake.staging.tills import read_till
@@ -70,7 +69,7 @@ def _write_layer(lake: FileTree, folder: str, tables: Tables, as_csv: bool = Fal
 
     reading = {table.name: partial(write_till, table) for table in tills}
     reading["files"] = partial(write_parquet, files.select(*FILE_KEY, "version"), at(reader.STAGED_FILES))
-    reading["exports"] = lambda: ExportRecords.parse(lake.read(EXPORT_PATTERN), exported).stored()
+    reading["exports"] = lambda: ExportRecords.read(lake, exported).stored()
     records = run_together(spark, reading)["exports"]
 
     def write_records(table: ExportTable) -> None:

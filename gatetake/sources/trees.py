@@ -8,6 +8,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from math import ceil
 from operator import or_
 from typing import BinaryIO
 
@@ -26,6 +27,10 @@ from gatetake.storage.tables import conform, find_table, read_table
 
 Opener = Callable[[], BinaryIO]
 Visitor = Callable[[dict, Opener], Iterator[dict]]
+Parse = Callable[[DataFrame], DataFrame]
+
+# Spark indexes the files of a scan in one process, so a folder is scanned about this many files at a time.
+SCAN_FILES = 200_000
 
 # A list of wanted files up to this size is broadcast, so that packed contents stay where they are.
 BROADCAST_BYTES = 128 << 20
@@ -51,6 +56,10 @@ def _matches_any(patterns: tuple[str, ...]) -> Column:
     return F.col("file_path").startswith(start) & reduce(or_, globs, F.lit(False))
 
 
+def _unparsed(files: DataFrame) -> DataFrame:
+    return files
+
+
 def _split_lines(files: DataFrame) -> DataFrame:
     return files.select(F.explode(F.split(lenient_text("content"), "\n")).alias("line"))
 
@@ -81,8 +90,8 @@ class FileTree(ABC):
         """In tasks, call `visitor(row, open_file)` for rows made from `find`. Opening may raise `OSError`."""
 
     @abstractmethod
-    def read(self, pattern: str) -> DataFrame:
-        """The `file_path` and `content` of the matching files. The content is null if it cannot be read."""
+    def read(self, pattern: str, parse: Parse = _unparsed) -> DataFrame:
+        """What `parse` makes of each matching file's `file_path` and `content`, which is null if unreadable."""
 
     @abstractmethod
     def fingerprints(self, *patterns: str) -> DataFrame:
@@ -98,7 +107,7 @@ class FileTree(ABC):
         return self._raw_lines(pattern).select(line.alias("line")).where("line <> ''")
 
     def _raw_lines(self, pattern: str) -> DataFrame:
-        return _split_lines(self.read(pattern))
+        return self.read(pattern, _split_lines)
 
 
 class PackedTree(FileTree):
@@ -147,8 +156,8 @@ class PackedTree(FileTree):
 
         return map_rows(files, lambda row: visitor(row, partial(open_cell, row.pop("content"))), columns)
 
-    def read(self, pattern: str) -> DataFrame:
-        return self.find(pattern)
+    def read(self, pattern: str, parse: Parse = _unparsed) -> DataFrame:
+        return parse(self.find(pattern))
 
     def fingerprints(self, *patterns: str) -> DataFrame:
         return self.find(*patterns).withColumn("sha256", content_sha256("content"))
@@ -167,7 +176,7 @@ class FolderTree(FileTree):
         self.spark = spark
         self._folder = Folder(paths.qualified(spark, root))
         self._listings = {} if listing is None else {"": conform(listing, LISTING)}
-        self._probes: dict[str, tuple[DataFrame, int]] = {}
+        self._probes: dict[str, tuple[DataFrame, dict]] = {}
 
     def _dealt(self, names: DataFrame) -> DataFrame:
         """Spread names over many tasks: they are tiny next to the work that they stand for.
@@ -235,40 +244,37 @@ class FolderTree(FileTree):
 
         return self.visit(files, visitor, {**_FILE, **columns})
 
-    def _probed(self, pattern: str) -> tuple[DataFrame, int]:
-        """The matching files, with whether each `opens` and `is_ordinary`, and the number that are not ordinary."""
+    def _probed(self, pattern: str) -> tuple[DataFrame, dict]:
+        """The matching files, with whether each `opens` and `is_ordinary`, and how many are and are not ordinary."""
         if pattern not in self._probes:
             files = self._inspect(self.find(pattern), lambda _: (True,), {"opens": FLAG})
             is_skipped = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_SKIPPED_BY_SPARK)
             is_ordinary = F.isnotnull("opens") & ~is_skipped
-            n_awkward = F.expr("count_if(NOT is_ordinary) AS n_awkward")
-            probed, seen = materialize_measured(files.withColumn("is_ordinary", is_ordinary), "probed", n_awkward)
-            self._probes[pattern] = probed, seen["n_awkward"]
+            counts = map(F.expr, ("count_if(is_ordinary) AS n_ordinary", "count_if(NOT is_ordinary) AS n_awkward"))
+            probed = files.withColumn("is_ordinary", is_ordinary)
+            self._probes[pattern] = materialize_measured(probed, "probed", *counts)
         return self._probes[pattern]
 
-    def _scan(
-        self, pattern: str, scan: Callable[[list[str]], DataFrame], convert: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """`scan` of the ordinary files, plus `convert` of the others' contents.
-
-        As for any scan, Spark indexes the paths in the application's main process. The streams take a lake that is
-        too large for that in batches.
-        """
-        files, n_awkward = self._probed(pattern)
+    def _scan(self, pattern: str, scan: Callable[[list[str]], DataFrame], parse: Parse) -> DataFrame:
+        """`scan` of the ordinary files' paths, plus `parse` of the other files' contents."""
+        files, counts = self._probed(pattern)
         root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._folder.root)
-        names = files.where("is_ordinary").select("file_path").toArrow()["file_path"].to_pylist()
-        parts = [scan([paths.join(root, name) for name in names])] if names else []
-        if n_awkward or not names:
+        n_scans, parts = ceil(counts["n_ordinary"] / SCAN_FILES), []
+        for number in range(n_scans):
+            names = files.where(f"is_ordinary AND pmod(hash(file_path), {n_scans}) = {number}").select("file_path")
+            if batch := [paths.join(root, name) for name in names.toArrow()["file_path"].to_pylist()]:
+                parts.append(scan(batch) if n_scans == 1 else materialize(scan(batch), "scanned"))
+        if counts["n_awkward"] or not parts:
             contents = self._inspect(files.where("NOT is_ordinary"), lambda file: (file.read(),), {"content": "binary"})
-            parts.append(convert(contents.select("file_path", "content")))
+            parts.append(parse(contents.select("file_path", "content")))
         return union_all(parts)
 
-    def read(self, pattern: str) -> DataFrame:
+    def read(self, pattern: str, parse: Parse = _unparsed) -> DataFrame:
         def scan(files: list[str]) -> DataFrame:
-            relative = F.substr("path", F.lit(len(paths.join(self._folder.root, "")) + 1))
-            return self.spark.read.load(files, format="binaryFile").select(relative.alias("file_path"), "content")
+            relative = F.substr("path", F.lit(len(paths.join(self._folder.root, "")) + 1)).alias("file_path")
+            return parse(self.spark.read.load(files, format="binaryFile").select(relative, "content"))
 
-        return self._scan(pattern, scan, lambda files: files)
+        return self._scan(pattern, scan, parse)
 
     def _raw_lines(self, pattern: str) -> DataFrame:
         def scan(files: list[str]) -> DataFrame:

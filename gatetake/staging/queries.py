@@ -20,7 +20,7 @@ from gatetake.storage.tables import write_csv, write_parquet, write_problems
 
 
 def _records(spark: SparkSession, data_dir: str, *tables: ExportTable) -> ExportRecords:
-    return ExportRecords.parse(packed_lake(spark, data_dir).read(EXPORT_PATTERN), tables)
+    return ExportRecords.read(packed_lake(spark, data_dir), tables)
 
 
 def _screened(spark: SparkSession, data_dir: str, quarantine: str | None, *tables: ExportTable) -> ExportRecords:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.schemas import FLAG, TEXT, ExportTable
-from gatetake.staging.documents import parse_documents
+from gatetake.sources.trees import FileTree
+from gatetake.staging.documents import EXPORT_PATTERN, parse_documents
 from gatetake.storage.scratch import materialize
 
 # The kind of record that stands for a rejected export. Its one value is the reason.
@@ -76,6 +77,11 @@ class ExportRecords:
         faults = " ".join(f"WHEN '{table.name}' THEN {_faults_sql(table)}" for table in tables)
         return cls(records.selectExpr(f"CASE table_name {faults} END AS bad_columns", "*"), tables)
 
+    @classmethod
+    def read(cls, lake: FileTree, tables: Sequence[ExportTable]) -> "ExportRecords":
+        """The records for the given tables in a lake's exports."""
+        return cls(lake.read(EXPORT_PATTERN, lambda files: cls.parse(files, tables)._records), tables)
+
     def stored(self) -> "ExportRecords":
         """Parse now, once, for a caller that is going to read the records more than once."""
         by_table = "table_name" if len(self._tables) > 1 else None

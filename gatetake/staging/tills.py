@@ -65,4 +65,4 @@ def parse_till_files(files: DataFrame, table: TillTable) -> DataFrame:
 
 def read_till(lake: FileTree, table: TillTable) -> DataFrame:
     """The staging rows of one till feed in a lake."""
-    return parse_till_files(lake.read(table.pattern), table)
+    return lake.read(table.pattern, lambda files: parse_till_files(files, table))

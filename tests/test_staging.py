@@ -13,6 +13,7 @@ import pytest
 from gatetake import schemas
 from gatetake.plans.queries import stage_exports
 from gatetake.plans.stage import AMOUNT_COLUMNS
+from gatetake.sources import trees
 from gatetake.sources.trees import FolderTree
 from gatetake.staging import queries
 from gatetake.staging.records import ExportRecords
@@ -256,12 +257,13 @@ def test_till_files_in_a_folder_keep_quotes_and_line_breaks(spark, tmp_path):
     assert_rows(read_till(tree, schemas.CONCESSIONS), expected)
 
 
-def test_spark_reads_ordinary_files_itself_and_no_awkward_one_is_lost(spark, tmp_path):
+def test_spark_reads_ordinary_files_itself_and_no_awkward_one_is_lost(spark, tmp_path, monkeypatch):
     ordinary = {"orders/a é+%20#.json": b"a", "orders/b.json": b"b\r\n"}
     tree = FolderTree(spark, write_folder(tmp_path / "lake [1]", ordinary))
     assert_rows(tree.read("orders/*.json"), ordinary.items())
     assert not re.search("Python|Arrow|Pandas", final_plan(tree.read("orders/*.json")) + final_plan(tree.lines("**")))
 
+    monkeypatch.setattr(trees, "SCAN_FILES", 1)
     awkward = {f"orders/{name}.json": name.encode() for name in ("_c", ".d", "e:f", "[g]", "{h}", "i*", "j\\k", "")}
     tree = FolderTree(spark, write_folder(tmp_path / "lake [1]", awkward | {"orders/empty.json": b""}))
     assert_rows(tree.read("orders/*.json"), [*ordinary.items(), *awkward.items(), ("orders/empty.json", b"")])
