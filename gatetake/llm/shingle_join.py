@@ -14,6 +14,7 @@ Words are runs between ASCII white space, with A to Z lower-cased. Shingles are
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,17 +36,12 @@ from gatetake.llm.kernels.sets import (
 )
 from gatetake.llm.kernels.words import SPACED_LOWER, split_words
 from gatetake.llm.rarity import HASH_MASK, LEVEL_SHIFT, PART_RECORDS, Rarity, frequency, n_parts, salted
-from gatetake.llm.shuffles import Records, doc_key, regroup, store, text_key, with_leaders
+from gatetake.llm.shuffles import LINKS, Records, doc_key, regroup, store, text_key, with_groups
 from gatetake.operators.components import connected_components
 from gatetake.operators.frames import union_all
 from gatetake.operators.joins import lookup
 from gatetake.operators.versions import first_per_key
 
-CELL_NODES = 256
-
-# From these frequencies on, shingles are combined in pairs and in triples.
-CLASS_FREQUENCIES = (64, 4096)
-
 # A node counts for one in its cell, and for one more with each this many shingles.
 _NODE_SHINGLES = 1024
 # A signature's lowest bits say how far into the prefix it lies, and its top byte is its rarest shingle's level.
@@ -55,6 +51,15 @@ _ROW = "doc_id bigint, text_key bigint, n_shingles bigint, digest bigint, check
 _POSTING = {"signature": np.uint64, "node": np.int64, "size": np.int32}
 
 
+class Plan(NamedTuple):
+    """Settings that change the work of a join, and never its result."""
+
+    # From these frequencies on, shingles are combined in pairs and in triples.
+    class_frequencies: tuple[int, int] = (64, 4096)
+    cell_nodes: int = 256
+    part_records: int = PART_RECORDS
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return split_words(texts, SPACED_LOWER).shingles(width)
 
@@ -120,13 +125,19 @@ def _shared_lists(postings: Records, percent: int, part_records: int) -> tuple:
     return *repeated, nodes[ranges(starts[kept], lengths[kept])]
 
 
-def _forest(tile: pa.Table, width: int, percent: int) -> pa.Table:
-    """Edges that connect exactly those nodes of a tile that its similar pairs connect."""
+def _verify_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
+    """A spanning forest of a tile's similar pairs, as edges from `node` to `reached`, and each node's `n_links`.
+
+    Only the pairs that are this tile's to count are counted: host with guest, and in a cell's first tile its hosts.
+    """
     offsets, shingles = sorted_sets(*_shingles(tile["text"].combine_chunks(), width))
-    sizes, nodes = np.diff(offsets), tile["node"].to_numpy()
+    sizes = np.diff(offsets)
+    nodes, copies, is_host, is_first = (tile[name].to_numpy() for name in ("node", "copies", "is_host", "is_first"))
     similar = overlap_suffices(overlaps(offsets, shingles), sizes[:, None] + sizes, percent)
-    reached = nodes[roots(len(nodes), *np.nonzero(np.triu(similar, 1)))]
-    return pa.table({"a": nodes[nodes != reached], "b": reached[nodes != reached]})
+    np.fill_diagonal(similar, False)
+    reached = nodes[roots(len(nodes), *np.nonzero(np.triu(similar)))]
+    n_links = (similar & ((is_host[:, None] != is_host) | (is_first[:, None] & is_first))) @ copies
+    return pa.table({"node": nodes, "reached": reached, "n_links": n_links}).filter(similar.any(axis=1))
 
 
 def _in_cells(members: DataFrame, cell_nodes: int) -> DataFrame:
@@ -139,12 +150,13 @@ def _in_cells(members: DataFrame, cell_nodes: int) -> DataFrame:
 def _crowd_tiles(members: DataFrame, cell_nodes: int) -> DataFrame:
     """Each member of a long list in two cells: one of its longest list and one of its second longest."""
     twice = members.where("is_crowded").select("node", "weight", F.posexplode(F.array("home", "second_home")))
-    return _in_cells(twice.withColumn("family", F.xxhash64("pos", "col")), cell_nodes).selectExpr("cell AS tile", "node")
+    cells = _in_cells(twice.withColumn("family", F.xxhash64("pos", "col")), cell_nodes)
+    return cells.selectExpr("cell AS tile", "node", "true AS is_host", "false AS is_first")
 
 
-def _crowds(edges: DataFrame, cell_nodes: int) -> DataFrame:
+def _crowds(links: DataFrame, cell_nodes: int) -> DataFrame:
     """(`node`, `crowd`) for the components that are worth cells of their own."""
-    labels = connected_components(edges)
+    labels = connected_components(links.select("node", "reached"))
     large = labels.groupBy("component").count().where(F.col("count") * 4 > cell_nodes)
     return lookup(labels, large, "component", how="inner").select("node", F.xxhash64("component").alias("crowd"))
 
@@ -161,22 +173,32 @@ def _remaining_tiles(placed: DataFrame, lists: DataFrame, cell_nodes: int) -> Da
     A cell without guests is a tile of its own, unless it belongs to a crowd.
     """
     units = lookup(lists, placed, "node").select("list", "load", "unit").distinct()
-    meetings = units.join(units.toDF("list", "host_load", "host"), "list")
-    meetings = meetings.where("load < host_load OR (load = host_load AND unit < host)").select("unit", "host").distinct()
+    meetings = (
+        units.join(units.toDF("list", "host_load", "host"), "list")
+        .where("load < host_load OR (load = host_load AND unit < host)")
+        .select("unit", "host")
+        .distinct()
+    )
     visits = meetings.join(placed.selectExpr("unit AS host", "cell AS family").distinct(), "host")
     guests, _ = store(_in_cells(placed.join(visits, "unit").select("node", "weight", "family"), cell_nodes), "guests")
-    hosts = placed.join(guests.selectExpr("family AS cell", "cell AS tile").distinct(), "cell", "left")
-    hosts = hosts.where("tile IS NOT NULL OR unit = cell").selectExpr("coalesce(tile, cell) AS tile", "node")
-    return hosts.union(guests.select("cell", "node"))
+    is_first = "row_number() OVER (PARTITION BY family ORDER BY cell) = 1 AS is_first"
+    tiles = guests.select("family", "cell").distinct().selectExpr("family", "cell AS tile", is_first)
+    return (
+        placed.join(tiles.withColumnRenamed("family", "cell"), "cell", "left")
+        .where("tile IS NOT NULL OR unit = cell")
+        .selectExpr("ifnull(tile, cell) AS tile", "node", "true AS is_host", "ifnull(is_first, true) AS is_first")
+        .union(guests.selectExpr("cell", "node", "false AS is_host", "false AS is_first"))
+    )
 
 
 def _members(nodes: DataFrame, lists: DataFrame, texts: DataFrame, cell_nodes: int) -> DataFrame:
     """The nodes that are in some list, with their two longest lists and their text."""
     longest = F.slice(F.sort_array(F.collect_set(F.struct("length", "list")), asc=False), 1, 2)
     listed = nodes.join(lists.groupBy("node").agg(longest.alias("homes")), "node").select(
-        doc_key(),
+        "doc_key",
         "text_key",
         "node",
+        "copies",
         (1 + F.col("n_shingles") / _NODE_SHINGLES).alias("weight"),
         (F.col("homes")[0]["length"] > cell_nodes).alias("is_crowded"),
         F.col("homes")[0]["list"].alias("home"),
@@ -186,65 +208,63 @@ def _members(nodes: DataFrame, lists: DataFrame, texts: DataFrame, cell_nodes: i
     return first_per_key(with_texts, ["node"], [F.col("doc_key")]).drop("doc_key", "text_key")
 
 
-def _links(nodes: DataFrame, lists: DataFrame, texts: DataFrame, width: int, percent: int, cell_nodes: int) -> DataFrame:
-    """Edges between nodes, with the same components as the graph of all similar pairs."""
-    members, n_crowded = store(_members(nodes, lists, texts, cell_nodes), "members", F.col("is_crowded").cast("int"))
+def _links(
+    members: DataFrame, lists: DataFrame, has_crowds: bool, width: int, percent: int, cell_nodes: int
+) -> DataFrame:
+    """The rows of `_verify_tile`, whose edges have the same components as the graph of all similar pairs."""
 
     def verify(tiles: DataFrame) -> DataFrame:
-        filled = lookup(tiles, members.select("node", "text"), "node").groupBy("tile")
-        return store(filled.applyInArrow(lambda tile: _forest(tile, width, percent), "a bigint, b bigint"), "links")[0]
+        filled = lookup(tiles, members.select("node", "copies", "text"), "node").groupBy("tile")
+        return store(filled.applyInArrow(lambda tile: _verify_tile(tile, width, percent), LINKS), "links")[0]
 
-    edges, labelled = [], members.withColumn("crowd", F.lit(None).cast("bigint"))
-    if n_crowded:
-        edges.append(verify(_crowd_tiles(members, cell_nodes)))
-        labelled = members.join(_crowds(edges[0], cell_nodes), "node", "left")
+    links, labelled = [], members.withColumn("crowd", F.lit(None).cast("bigint"))
+    if has_crowds:
+        links.append(verify(_crowd_tiles(members, cell_nodes)))
+        labelled = members.join(_crowds(links[0], cell_nodes), "node", "left")
     placed, _ = store(_placed(labelled, cell_nodes), "cells")
-    return union_all([*edges, verify(_remaining_tiles(placed, lists, cell_nodes))])
+    return union_all([*links, verify(_remaining_tiles(placed, lists, cell_nodes))])
 
 
-def _grouped(
-    docs: DataFrame, width: int, percent: int, class_frequencies: tuple, cell_nodes: int, part_records: int
-) -> DataFrame:
-    """Every row's `doc_id`, `text_key`, `n_shingles` and `leader`, the first row of its group."""
+def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool, plan: Plan) -> DataFrame:
+    """Every row's `doc_id`, `n_shingles`, `n_links` if they are counted, and `leader`, the first row of its group."""
     check_threshold(percent)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_key(), text_column())
     rarity = Rarity.count(texts, lambda block: _shingles(block, width)[1])
-    describe = partial(_describe, rarity=rarity, width=width, percent=percent, class_frequencies=class_frequencies)
+    describe = partial(_describe, rarity=rarity, width=width, percent=percent, class_frequencies=plan.class_frequencies)
     described = map_blocks(texts, describe, _ROW).withColumn("node", F.monotonically_increasing_id())
     rows, n_postings = store(described, "shingled", F.length("signatures") / 8)
-    first = [F.asc_nulls_last("doc_id"), F.col("text_key"), F.col("node")]
-    nodes, _ = store(first_per_key(rows.where("n_shingles > 0").drop("signatures"), _SET, first), "nodes")
+    first = F.min(F.struct(doc_key(), "text_key", "doc_id", "node", "n_shingles")).alias("first")
+    classes = rows.where("n_shingles > 0").groupBy(*_SET).agg(first, F.count("*").alias("copies"))
+    nodes, _ = store(classes.select(*_SET, "first.*", "copies"), "nodes")
 
-    emit = partial(_postings, part_records=part_records)
-    share = partial(_shared_lists, percent=percent, part_records=part_records)
+    emit = partial(_postings, part_records=plan.part_records)
+    share = partial(_shared_lists, percent=percent, part_records=plan.part_records)
     signed = rows.select("node", "n_shingles", "signatures").join(nodes, "node", "left_semi")
     found = regroup(signed, emit, _POSTING, n_postings, share, "list bigint, length bigint, node bigint")
     lists, _ = store(found.distinct(), "lists")
 
+    members, n_crowded = store(_members(nodes, lists, texts, plan.cell_nodes), "members", F.expr("int(is_crowded)"))
+    links = _links(members, lists, n_crowded > 0 and not count_links, width, percent, plan.cell_nodes)
     rank = F.struct(doc_key(), "text_key", "doc_id")
-    leaders = with_leaders(nodes, _links(nodes, lists, texts, width, percent, cell_nodes), rank).select(*_SET, "leader")
-    return lookup(rows, leaders, *_SET).select("doc_id", "text_key", "n_shingles", F.coalesce("leader", rank).alias("leader"))
+    groups = with_groups(nodes, links, rank).select(*_SET, "leader", "n_links")
+    return lookup(rows, groups, *_SET).withColumn("leader", F.coalesce("leader", rank)).fillna({"n_links": 0})
 
 
 def shingle_groups(
-    docs: DataFrame,
-    width: int = 5,
-    percent: int = 80,
-    class_frequencies: tuple[int, int] = CLASS_FREQUENCIES,
-    cell_nodes: int = CELL_NODES,
-    part_records: int = PART_RECORDS,
+    docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = False, plan: Plan = Plan()
 ) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id`, the smallest id that a row reaches through similar documents.
 
     A document is its set of `width`-word shingles; a shorter one is a single shingle. Two link when their Jaccard
-    similarity is at least `percent` %, ties included. The last three parameters change only the plan.
+    similarity is at least `percent` %, ties included. `count_links` adds `n_links`, the number of other rows that a
+    row links with. Every pair within a group of near copies must then be verified, which takes quadratic time.
 
-    A null, empty or blank text has no shingles and links with nothing. Every row is judged by its own text, also if
-    its id is null or repeated; a group without any id has a null `component_id`. Other columns are ignored, and an
-    empty table gives an empty one.
+    A null, empty or blank text has no shingles and links with nothing, and a very long one counts whole. Every row is
+    judged by its own text, also if its id is null or repeated; a group without any id has a null `component_id`.
+    Other columns are ignored, and an empty table gives an empty one.
     """
-    grouped = _grouped(docs, width, percent, class_frequencies, cell_nodes, part_records)
-    return grouped.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", "leader.doc_id AS component_id", *["n_links"] * count_links]
+    return _grouped(docs, width, percent, count_links, plan).selectExpr(*columns)
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -252,7 +272,7 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     Of rows that tie, or that repeat both id and text, exactly one stays.
     """
-    grouped = _grouped(docs, width, percent, CLASS_FREQUENCIES, CELL_NODES, PART_RECORDS)
+    grouped = _grouped(docs, width, percent, count_links=False, plan=Plan())
     *keys, copy = (unused_name(docs, name) for name in ("doc_key", "text_key", "copy"))
     leaders = grouped.select("leader.doc_key", "leader.text_key").distinct().toDF(*keys)
     keyed = docs.withColumns(dict(zip(keys, (doc_key(), text_key()))))

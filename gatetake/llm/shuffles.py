@@ -16,6 +16,9 @@ from gatetake.storage.scratch import materialize_measured
 
 BUCKET_RECORDS = 1 << 18
 
+# An edge of a spanning forest, and a part of the number of rows that its first node links with.
+LINKS = "node bigint, reached bigint, n_links bigint"
+
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Parallel arrays by name.
@@ -92,3 +95,16 @@ def with_leaders(nodes: DataFrame, edges: DataFrame, rank: Column) -> DataFrame:
     """Add `leader` to one row per `node`: the least `rank` that it reaches over the edges, its own included."""
     labelled = lookup(nodes, connected_components(edges), "node").withColumn("component", F.coalesce("component", "node"))
     return lookup(labelled, labelled.groupBy("component").agg(F.min(rank).alias("leader")), "component")
+
+
+def with_groups(nodes: DataFrame, links: DataFrame, rank: Column) -> DataFrame:
+    """Add `leader` and `n_links` to one row per `node`, each of which stands for `copies` equal rows.
+
+    The leader is the least `rank` that the node reaches over the `LINKS`, its own included.
+    """
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = counts.join(connected_components(links.select("node", "reached")), "node", "left")
+    labelled = nodes.join(linked, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "n_links": F.zeroifnull("n_links") + F.col("copies") - 1}
+    )
+    return lookup(labelled, labelled.groupBy("component").agg(F.min(rank).alias("leader")), "component")

@@ -9,7 +9,7 @@ from gatetake.llm import queries, sql
 from gatetake.llm.kernels.arrays import mix, offsets_of
 from gatetake.llm.kernels.combinations import signatures
 from gatetake.llm.kernels.sets import largest_partner
-from gatetake.llm.shingle_join import keep_one_per_group, shingle_groups
+from gatetake.llm.shingle_join import Plan, keep_one_per_group, shingle_groups
 from tests.llm.support import (
     assert_columns_kept,
     edited,
@@ -27,8 +27,8 @@ from tests.support.compare import assert_matches_sql
 def brute_force(rows, width=5, percent=80):
     texts = [spaced_words(text) for _, text in rows]
     sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in texts]
-    reached, _ = groups(len(rows), lambda a, b: similar(sets[a], sets[b], percent))
-    return ordered((row[0], len(sets[n]), smallest_id(rows, reached[n])) for n, row in enumerate(rows))
+    reached, n_links = groups(len(rows), lambda a, b: similar(sets[a], sets[b], percent))
+    return ordered((row[0], len(sets[n]), smallest_id(rows, reached[n]), n_links[n]) for n, row in enumerate(rows))
 
 
 def families(seed):
@@ -45,16 +45,18 @@ def families(seed):
 
 
 @pytest.mark.parametrize(
-    "width, percent, plan",
+    "width, percent, count_links, plan",
     [
-        (5, 80, {}),
-        (5, 80, {"class_frequencies": (2, 50), "cell_nodes": 16, "part_records": 40}),
-        (2, 90, {"class_frequencies": (0, 0), "cell_nodes": 32}),
+        (5, 80, False, Plan()),
+        (5, 80, False, Plan(class_frequencies=(2, 50), cell_nodes=16, part_records=40)),
+        (2, 90, False, Plan(class_frequencies=(0, 0), cell_nodes=32)),
+        (5, 80, True, Plan(cell_nodes=8)),
     ],
 )
-def test_equals_comparing_all_pairs(spark, width, percent, plan):
-    rows = families(len(plan))
-    assert ordered(shingle_groups(table(spark, rows), width, percent, **plan)) == brute_force(rows, width, percent)
+def test_equals_comparing_all_pairs(spark, width, percent, count_links, plan):
+    rows = families(plan.cell_nodes)
+    expected = [row if count_links else row[:3] for row in brute_force(rows, width, percent)]
+    assert ordered(shingle_groups(table(spark, rows), width, percent, count_links, plan)) == expected
 
 
 @settings(max_examples=400, deadline=None)
@@ -100,9 +102,10 @@ def test_odd_rows(spark):
         (9, " ".join(long_words)),
         (10, " ".join(long_words[9_000:])),
     ]
-    found = ordered(shingle_groups(table(spark, rows)))
+    found = ordered(shingle_groups(table(spark, rows), count_links=True))
     assert found == brute_force(rows)
-    assert {(5, 5, 4), (8, 1, 8), (None, 1, 6), (None, 1, None), (10, 190_996, 9), (3, 0, 3)} <= set(found)
+    assert {(5, 5, 4, 1), (8, 1, 8, 0), (10, 190_996, 9, 1), (3, 0, 3, 0)} <= set(found)
+    assert {(None, 1, 6, 3), (None, 1, None, 0)} <= set(found)
 
 
 def test_an_empty_table(spark):
