@@ -31,6 +31,9 @@ _NO_ENTRY = NO_RANK << 32
 # Stepping together costs the whole block for every step of the longest run, so longer runs use a heap of their own.
 _LONG_RUN = 256
 
+# One agenda takes whole runs of about this many symbols in all, also within a very long text.
+_AGENDA_SYMBOLS = 100_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -98,6 +101,16 @@ class _Agenda:
             self._merge(best[busy] & _POSITION_MASK)
 
 
+def _next_cut(vocabulary: Vocabulary, symbols: np.ndarray, position: int) -> int:
+    """The first position from this one on at which a run begins."""
+    for start in range(position, len(symbols), _LONG_RUN):
+        stretch = symbols[start - 1 : start + _LONG_RUN]
+        apart = np.flatnonzero(vocabulary.pairs.get_indexer(stretch[:-1] << ID_BITS | stretch[1:]) < 0)
+        if len(apart):
+            return start + apart[0]
+    return len(symbols) - 1
+
+
 def encode(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and piece ids of the texts. Skips depend on a text's key, the position and the two symbols."""
     # Each text gets a barrier to the one before, and the space that SentencePiece puts before a text that has any.
@@ -106,7 +119,11 @@ def encode(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, dropout: f
     symbols = np.append(vocabulary.symbol_of_point.take(points, mode="clip").astype(np.int64), _GONE)
     symbols[firsts] = symbols[firsts[sizes == 2] + 1] = _GONE
     salts = np.repeat(keys.view(np.uint64), sizes) + ranges(0, sizes).view(np.uint64) * GOLDEN
-    _Agenda(vocabulary, symbols, salts, dropout).work_off()
+    start = 1
+    while start < len(points):
+        end = _next_cut(vocabulary, symbols, start + _AGENDA_SYMBOLS)
+        _Agenda(vocabulary, symbols[start - 1 : end + 1], salts[start - 1 : end], dropout).work_off()
+        start = end
 
     positions = np.flatnonzero(symbols != _GONE)
     ids, widths = symbols[positions], np.ones(len(positions), np.int64)
