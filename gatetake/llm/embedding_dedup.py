@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ MAX_CLIQUES = 256
 
 _MIN_BAND_BITS = 4
 _DIGEST = ["digest", "check"]
+_CODE = ["dimension", "codes", "factors"]
 _TILE = ["band", "bucket", "low", "high"]
-_CODED = "node bigint, copies bigint, dimension int, unit binary, codes binary, factors binary, buckets array<bigint>"
+_CODED = "node bigint, dimension int, codes binary, factors binary, buckets array<bigint>"
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dtype: type, *shape: int) -> np.ndarray:
@@ -46,6 +48,13 @@ def _binaries(matrix: np.ndarray) -> pa.Array:
     return to_binaries(np.arange(len(matrix) + 1) * matrix[0].size, matrix.ravel())
 
 
+def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one dimension at length 1, in double precision. Scaling them first keeps the squares finite."""
+    vectors = pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         dimensions = batch["dimension"].to_numpy()
@@ -71,15 +80,11 @@ class _Search:
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for dimension, rows in _by_dimension(batches):
-            vectors = rows["vector"].flatten().to_numpy().reshape(-1, dimension)
-            vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            random = np.random.default_rng([self.seed, dimension, 1])
+            units, random = _units(rows["vector"]), np.random.default_rng([self.seed, dimension, 1])
             sides = units @ random.standard_normal((self.n_bands, dimension, self.band_bits)) >= 0
             keys = (sides @ (1 << np.arange(self.band_bits))).T + random.integers(1 << 62, size=self.n_bands)
             buckets = to_lists(np.arange(len(rows) + 1) * self.n_bands, mix(keys.ravel().view(np.uint64)).view(np.int64))
-            stored = map(_binaries, (units, *self.quantiser(dimension).encode(units)))
-            yield rows["node"], rows["copies"], rows["dimension"], *stored, buckets
+            yield rows["node"], rows["dimension"], *map(_binaries, self.quantiser(dimension).encode(units)), buckets
 
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows of a tile that the codes cannot rule out. The lower node takes the first code."""
@@ -100,7 +105,7 @@ class _Search:
         for earlier in buckets.T[: tile["band"][0].as_py()]:
             is_new = earlier[left] != earlier[right]
             left, right = left[is_new], right[is_new]
-        units = _matrix(tile["unit"], np.float64)
+        units = _units(tile["vector"])
         (rows, in_rows), (columns, in_columns) = (np.unique(ends, return_inverse=True) for ends in (left, right))
         linked = (units[rows] @ units[columns].T)[in_rows, in_columns] >= self.threshold
         left, right, nodes, copies = left[linked], right[linked], tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -109,59 +114,86 @@ class _Search:
         return pa.table({"node": nodes, "reached": reached, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
 
-def _with_cliques(coded: DataFrame, threshold: float, part_nodes: int) -> DataFrame:
-    """Add `clique`: the first centre of a full bucket that lies within half the threshold angle, or 0 if none does."""
-    placed = coded.withColumn("bucket", F.col("buckets")[0])
+def _sum_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for dimension, rows in _by_dimension(batches):
+        buckets, units = rows["bucket"].to_numpy(), _units(rows["vector"])
+        for bucket in np.unique(buckets):
+            total = units[buckets == bucket].sum(axis=0)
+            yield pa.record_batch({"bucket": np.full(dimension, bucket), "place": np.arange(dimension), "total": total})
+
+
+def _centres(coded: DataFrame, nodes: DataFrame, part_nodes: int) -> list[np.ndarray]:
+    """The mean directions of the first band's overfull buckets, fullest first."""
+    placed = coded.select("node", F.col("buckets")[0].alias("bucket"))
     sizes = placed.groupBy("bucket").count().where(F.col("count") > part_nodes)
     fullest = [row.bucket for row in sizes.orderBy(F.desc("count"), "bucket").take(MAX_CLIQUES)]
     if not fullest:
-        return coded.withColumn("clique", F.lit(0).cast("bigint"))
-
-    def sum_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for _, rows in _by_dimension(batches):
-            buckets, units = rows["bucket"].to_numpy(), _matrix(rows["unit"], np.float64)
-            for bucket in np.unique(buckets).tolist():
-                sums[bucket] = sums.get(bucket, 0) + units[buckets == bucket].sum(axis=0)
-        for bucket, total in sums.items():
-            yield pa.record_batch({"bucket": [bucket], "dimension": [len(total)], "unit": [total.tobytes()]})
-
-    fields = "bucket bigint, dimension bigint, unit binary"
-    members = placed.where(F.col("bucket").isin(fullest)).select("bucket", "dimension", "unit")
-    totals = members.mapInArrow(sum_units, fields).repartition("bucket").mapInArrow(sum_units, fields).collect()
-    centres = [np.frombuffer(row.unit) for row in sorted(totals, key=lambda row: fullest.index(row.bucket))]
+        return []
+    members = placed.where(F.col("bucket").isin(fullest)).join(nodes, "node").select("bucket", "dimension", "vector")
+    sums = members.mapInArrow(_sum_units, "bucket bigint, place bigint, total double").groupBy("bucket", "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "total")))["total"]
+    totals = dict(sums.agg(F.sum("total").alias("total")).groupBy("bucket").agg(in_order).collect())
+    return [np.array(totals[bucket]) for bucket in fullest]
+
+
+def _cliques(nodes: DataFrame, centres: list[np.ndarray], threshold: float) -> DataFrame:
+    """The nodes within half the threshold angle of a centre. `clique` numbers the first such centre, from 1."""
     least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dimension, rows in _by_dimension(batches):
-            units, cliques = _matrix(rows["unit"], np.float64), np.zeros(len(rows), np.int64)
+            units, cliques = _units(rows["vector"]), np.zeros(len(rows), np.int64)
             for number, centre in enumerate(centres, start=1):
                 if len(centre) == dimension:
                     cliques[(cliques == 0) & (units @ centre > least_cosine * np.linalg.norm(centre))] = number
-            yield rows.append_column("clique", pa.array(cliques))
+            yield rows.select(["node", "copies"]).append_column("clique", pa.array(cliques)).filter(cliques > 0)
 
-    return store(coded.mapInArrow(assign, f"{_CODED}, clique bigint"), "cliques")[0]
+    members = nodes.mapInArrow(assign, "node bigint, copies bigint, clique bigint")
+    return store(members, "cliques")[0] if centres else members.limit(0)
 
 
-def _tiles(coded: DataFrame, part_nodes: int) -> DataFrame:
-    """Each node's codes, once for every part of each of its buckets that it must meet. A part holds one clique."""
-    entries = coded.select("node", "clique", "dimension", "codes", "factors", F.posexplode("buckets").alias("band", "bucket"))
+def _tiles(coded: DataFrame, cliques: DataFrame, part_nodes: int) -> DataFrame:
+    """Each node's codes, once for every part of each of its buckets that it must meet.
+
+    A part holds nodes of one clique, or of none, which counts as clique 0. Most buckets are one such part.
+    """
+    labelled = coded.join(cliques, "node", "left").fillna({"clique": 0})
+    entries = labelled.select("node", "clique", *_CODE, F.posexplode("buckets").alias("band", "bucket"))
     layouts = (
         entries.groupBy("bucket", "clique")
         .agg(F.ceil(F.count("*") / part_nodes).alias("n_parts"))
         .groupBy("bucket")
         .agg(F.map_from_entries(F.collect_list(F.struct("clique", "n_parts"))).alias("layout"))
+        .where("size(layout) > 1 OR NOT layout[0] <=> 1")
     )
     return (
-        lookup(entries, layouts, "bucket")
+        lookup(entries, store(layouts, "layouts")[0], "bucket")
+        .withColumn("layout", F.expr("ifnull(layout, map(0L, 1L))"))
         .selectExpr("*", "shiftleft(clique, 32) + pmod(xxhash64(node), layout[clique]) AS part", "explode(layout)")
         .where("clique = 0 OR key <> clique")
         .withColumn("other", F.expr("explode(sequence(shiftleft(key, 32), shiftleft(key, 32) + value - 1))"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select(*_TILE, "part", "node", "dimension", "codes", "factors")
+        .select(*_TILE, "part", "node", *_CODE)
     )
 
 
+def _links(nodes: DataFrame, search: _Search, part_nodes: int) -> DataFrame:
+    """Rows (`node`, `reached`, `n_links`) whose edges span the components, and whose counts add up per node."""
+    schema, vectors = arrow_schema(_CODED), nodes.select("node", "copies", "dimension", "vector")
+    encoded = vectors.mapInArrow(lambda batches: (as_batch(rows, schema) for rows in search.encode(batches)), _CODED)
+    coded, _ = store(encoded, "codes")
+    cliques = _cliques(vectors, _centres(coded, vectors, part_nodes), search.threshold)
+
+    tiles = _tiles(coded, cliques, part_nodes)
+    screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), tiles.drop(*_CODE).schema)
+    fetched = lookup(store(screened, "undecided")[0], coded.join(vectors.drop("dimension"), "node"), "node")
+    fields = "node bigint, reached bigint, n_links bigint"
+    confirmed, _ = store(fetched.groupBy(*_TILE).applyInArrow(lambda tile: search.confirm(tile), fields), "links")
+
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("reached"), F.sum("copies").alias("total"))
+    return confirmed.union(cliques.join(F.broadcast(totals), "clique").selectExpr("node", "reached", "total - copies"))
+
+
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return is_finite & F.exists(vector, lambda value: value != 0)
@@ -188,29 +220,18 @@ def embedding_groups(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie strictly between 0 and 1")
-    vector = F.col("embedding").cast("array<double>")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.when(_has_direction(vector), vector).alias("vector"))
     rows = rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _DIGEST})
-    distinct = rows.where("vector IS NOT NULL").groupBy("vector", *_DIGEST)
+    distinct = rows.where("vector IS NOT NULL").groupBy("vector", F.size("vector").alias("dimension"), *_DIGEST)
     numbered = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes, n_nodes = store(numbered.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     band_bits = max(_MIN_BAND_BITS, (n_nodes // bucket_nodes).bit_length())
     meeting_chance = (1 - math.acos(threshold) / math.pi) ** band_bits
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-meeting_chance))
-    search, schema = _Search(threshold, confidence, band_bits, n_bands, seed), arrow_schema(_CODED)
-    vectors = nodes.select("node", "copies", F.size("vector").alias("dimension"), "vector")
-    encoded = vectors.mapInArrow(lambda batches: (as_batch(batch, schema) for batch in search.encode(batches)), _CODED)
-    coded = _with_cliques(store(encoded, "codes")[0], threshold, part_nodes)
-
-    tiles = _tiles(coded, part_nodes)
-    screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), tiles.select(*_TILE, "part", "node").schema)
-    fetched = lookup(screened, coded, "node").groupBy(*_TILE)
-    links, _ = store(fetched.applyInArrow(lambda tile: search.confirm(tile), "node long, reached long, n_links long"), "links")
-
-    members = coded.where("clique > 0").select("node", "copies", "clique")
-    cliques = members.groupBy("clique").agg(F.min("node").alias("reached"), F.sum("copies").alias("total"))
-    links = links.union(members.join(F.broadcast(cliques), "clique").selectExpr("node", "reached", "total - copies"))
+    links = _links(nodes, _Search(threshold, confidence, band_bits, n_bands, seed), part_nodes)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
     groups = with_leaders(nodes.drop("vector"), links.select("node", "reached"), F.col("first_id")).join(counts, "node", "left")
     return lookup(rows, groups, *_DIGEST).selectExpr(

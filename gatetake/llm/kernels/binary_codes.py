@@ -8,7 +8,7 @@ first code and another's second is then an unbiased estimate of their cosine, wi
 
 import numpy as np
 
-MIN_BITS = 256
+MIN_BITS = 128
 
 
 class Quantiser:
