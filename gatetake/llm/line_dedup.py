@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gatetake.llm.blocks import map_blocks, text_column, unused_name
 from gatetake.llm.expressions import let, lower_ascii
-from gatetake.llm.kernels.arrays import from_binaries, mix, offsets_of, owners, ranges, to_binaries
+from gatetake.llm.kernels.arrays import changes, from_binaries, mix, offsets_of, owners, ranges, runs, to_binaries
 from gatetake.llm.kernels.sets import (
     check_threshold,
     difference_allows,
@@ -54,7 +54,7 @@ _POSTING = {
 }
 _SCREENED = (
     "token bigint, position bigint, doc_key bigint, line_no int, line bigint, size bigint, low bigint, high bigint, "
-    "parts bigint, is_open boolean, proposed bigint"
+    "parts bigint, is_open boolean, proposed bigint, n_differing bigint"
 )
 _ORDER = ("doc_key", "line_no", "line")
 
@@ -99,10 +99,20 @@ def _postings(lines: pa.RecordBatch, part_records: int) -> tuple[np.ndarray, Rec
     return salted(tokens, postings["line"], part_records), {**postings, "token": tokens, "position": ranges(0, sizes)}
 
 
+def _list_order(postings: Records, keys: np.ndarray) -> np.ndarray:
+    """Sort by `keys`. Long ties go by age, so that in a large group every line but the first meets an earlier one."""
+    order = np.argsort(keys)
+    _, lengths = runs(changes(keys[order]))
+    in_long_tie = np.repeat(lengths > _ENOUGH_PARTNERS, lengths)
+    tied = order[in_long_tie]
+    order[in_long_tie] = tied[np.lexsort((postings["line_no"][tied], postings["doc_key"][tied], keys[tied]))]
+    return order
+
+
 def _screen(postings: Records, percent: int, part_records: int) -> tuple:
     """The postings that may take part in a match. One `is_open` if it may have an earlier partner in its list."""
     lists = pd.factorize(postings["token"])[0] << 32
-    order = np.argsort(lists | postings["size"])
+    order = _list_order(postings, lists | postings["size"])
     postings, lists = {name: values[order] for name, values in postings.items()}, lists[order]
     size, (low, high) = postings["size"].astype(np.int64), (postings[half].view(np.uint64) for half in ("low", "high"))
     remaining, places = size - postings["position"], np.arange(len(order))
@@ -141,18 +151,25 @@ def _screen(postings: Records, percent: int, part_records: int) -> tuple:
     kept = np.union1d(np.flatnonzero(is_open), earlier)
     proposed = pa.array(postings["line"][best[kept] % len(order)], mask=best[kept] == nobody)
     postings["token"] = postings["token"].view(np.int64)
-    return *(postings[name][kept] for name in _POSTING), parts[kept], is_open[kept], proposed
+    return *(postings[name][kept] for name in _POSTING), parts[kept], is_open[kept], proposed, best[kept] // len(order)
 
 
 def _all_candidates(probes: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Every (`line`, `earlier`) that passes the filters. A probe visits each part of its list."""
-    x = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("x")
-    y = postings.withColumn("part", F.pmod(F.xxhash64("line"), "parts")).alias("y")
-    total = F.expr("x.size + y.size")
+    """Every (`line`, `earlier`) that passes the filters.
+
+    A probe first picks the sizes and positions in its list that the length and positional filters allow. Those are
+    part of the join key, so it meets only such postings, in each part of the list.
+    """
+    slot = ["token", "other_size", "other_position"]
+    y = postings.selectExpr("*", "size other_size", "position other_position", "pmod(xxhash64(line), parts) part")
+    possible_overlap, total = F.expr("least(size - position, other_size - other_position)"), F.expr("size + other_size")
+    x = probes.join(y.select(*slot).distinct(), "token").where(overlap_suffices(possible_overlap, total, percent))
+    n_differing = F.expr("bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high)")
     return (
-        x.join(y, ["token", "part"])
-        .where(difference_allows(F.expr("bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high)"), total, percent))
-        .where(overlap_suffices(F.expr("least(x.size - x.position, y.size - y.position)"), total, percent))
+        x.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        .alias("x")
+        .join(y.alias("y"), [*slot, "part"])
+        .where(difference_allows(n_differing, F.expr("x.size + y.size"), percent))
         .where(F.struct(*(f"y.{name}" for name in _ORDER)) < F.struct(*(f"x.{name}" for name in _ORDER)))
         .selectExpr("x.line", "y.line AS earlier")
         .distinct()
@@ -189,7 +206,8 @@ def _surviving_lines(texts: DataFrame, percent: int, part_records: int) -> DataF
     involved = lines.join(postings.select("line").distinct(), "line", "left_semi")
     words, _ = store(_words_of(involved, texts), "line-words")
 
-    proposals = postings.where("proposed IS NOT NULL").groupBy("line").agg(F.min("proposed").alias("earlier"))
+    likeliest = F.min_by("proposed", "n_differing").alias("earlier")
+    proposals = postings.where("proposed IS NOT NULL").groupBy("line").agg(likeliest)
     settled, _ = store(_verified(proposals, words, percent), "settled")
     probes = postings.where("is_open").join(settled, "line", "left_anti")
     late, _ = store(_verified(_all_candidates(probes, postings, percent), words, percent), "settled")
