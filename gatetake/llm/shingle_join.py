@@ -44,10 +44,13 @@ from gatetake.operators.versions import first_per_key
 
 # A node counts for one in its cell, and for one more with each this many shingles.
 _NODE_SHINGLES = 1024
+_HUBS = 8
+
 # A signature's lowest bits say how far into the prefix it lies, and its top byte is its rarest shingle's level.
 _DEPTH_MASK = 31
 _SET = ["digest", "check"]
 _ROW = "doc_id bigint, text_key bigint, n_shingles bigint, digest bigint, check bigint, signatures binary"
+_LISTED = "list bigint, length bigint, is_cut boolean, node bigint, size bigint, reach bigint"
 _POSTING = {"signature": np.uint64, "node": np.int64, "size": np.int32}
 
 
@@ -104,12 +107,13 @@ def _may_have_partner(keys: np.ndarray, reach: np.ndarray) -> np.ndarray:
 
 
 def _shared_lists(postings: Records, percent: int, part_records: int) -> tuple:
-    """(`list`, `length`, `node`) for the lists that hold candidates. Lists with the same members get the same name."""
+    """The `_LISTED` rows of the lists that hold candidates. Lists with the same members get the same name."""
     signature, size = postings["signature"] | _DEPTH_MASK, postings["size"].astype(np.int64)
     codes, is_cut = pd.factorize(signature)[0], n_parts(signature, part_records) > 1
     depths = (postings["signature"] & _DEPTH_MASK).view(np.int64)
     n_missing = -(-depths * probing_prefix(size, percent) // (_DEPTH_MASK + 1))
-    keys, reach = codes << 32 | size, codes << 32 | np.where(is_cut, 1 << 31, largest_partner(size, n_missing, percent))
+    largest = largest_partner(size, n_missing, percent)
+    keys, reach = codes << 32 | size, codes << 32 | np.where(is_cut, 1 << 31, largest)
     order = np.flatnonzero((np.bincount(codes)[codes] > 1) | is_cut)
     order = order[np.argsort(keys[order])]
     order = order[_may_have_partner(keys[order], reach[order]) | is_cut[order]]
@@ -121,8 +125,26 @@ def _shared_lists(postings: Records, percent: int, part_records: int) -> tuple:
     names = np.where(is_cut[firsts], signature[firsts], members).view(np.int64)
     kept = np.flatnonzero(((lengths > 1) | is_cut[firsts]) & ~pd.Index(names).duplicated())
     whole_lengths = np.where(is_cut[firsts], frequency(signature[firsts]), lengths)
-    repeated = (np.repeat(values[kept], lengths[kept]) for values in (names, whole_lengths))
-    return *repeated, nodes[ranges(starts[kept], lengths[kept])]
+    per_list = (np.repeat(values[kept], lengths[kept]) for values in (names, whole_lengths, is_cut[firsts]))
+    listed = order[ranges(starts[kept], lengths[kept])]
+    return *per_list, postings["node"][listed], size[listed], largest[listed]
+
+
+def _thinned(lists: DataFrame) -> DataFrame:
+    """Apply the length and positional filters to the lists that were cut into parts, which no task saw whole."""
+    shapes = lists.where("is_cut").select("list", "size", "reach").distinct()
+    others = shapes.groupBy("list", "size").max("reach").toDF("list", "other_size", "other_reach")
+    viable = shapes.join(others, "list").where("other_size <= reach AND size <= other_reach").select(shapes.columns)
+    return lists.where("NOT is_cut").union(lookup(lists, viable.distinct(), *shapes.columns, how="left_semi"))
+
+
+def _candidate_lists(signed: DataFrame, n_postings: int, percent: int, part_records: int) -> DataFrame:
+    emit = partial(_postings, part_records=part_records)
+    share = partial(_shared_lists, percent=percent, part_records=part_records)
+    found = regroup(signed, emit, _POSTING, n_postings, share, _LISTED)
+    distinct = found.groupBy(*found.drop("reach").columns).agg(F.max("reach").alias("reach"))
+    lists, n_cut = store(distinct, "lists", F.expr("int(is_cut)"))
+    return store(_thinned(lists), "lists")[0] if n_cut else lists
 
 
 def _verify_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
@@ -148,10 +170,16 @@ def _in_cells(members: DataFrame, cell_nodes: int) -> DataFrame:
 
 
 def _crowd_tiles(members: DataFrame, cell_nodes: int) -> DataFrame:
-    """Each member of a long list in two cells: one of its longest list and one of its second longest."""
-    twice = members.where("is_crowded").select("node", "weight", F.posexplode(F.array("home", "second_home")))
-    cells = _in_cells(twice.withColumn("family", F.xxhash64("pos", "col")), cell_nodes)
-    return cells.selectExpr("cell AS tile", "node", "true AS is_host", "false AS is_first")
+    """Each member of a long list in two cells: one of its longest list and one of its second longest.
+
+    Copies may resemble only their original, so the members with the least of their own join every cell.
+    """
+    twice = members.where("is_crowded").selectExpr("*", "explode(array(home, xxhash64(second_home))) AS family")
+    cells = _in_cells(twice.select("node", "weight", "family"), cell_nodes)
+    ranked = twice.selectExpr("*", "row_number() OVER (PARTITION BY family ORDER BY typicality DESC, node) AS place")
+    hubs = cells.select("family", "cell").distinct().join(ranked.where(F.col("place") <= _HUBS), "family")
+    tiled = cells.select("cell", "node").union(hubs.select("cell", "node"))
+    return tiled.selectExpr("cell AS tile", "node", "true AS is_host", "false AS is_first")
 
 
 def _crowds(links: DataFrame, cell_nodes: int) -> DataFrame:
@@ -194,11 +222,13 @@ def _remaining_tiles(placed: DataFrame, lists: DataFrame, cell_nodes: int) -> Da
 def _members(nodes: DataFrame, lists: DataFrame, texts: DataFrame, cell_nodes: int) -> DataFrame:
     """The nodes that are in some list, with their two longest lists and their text."""
     longest = F.slice(F.sort_array(F.collect_set(F.struct("length", "list")), asc=False), 1, 2)
-    listed = nodes.join(lists.groupBy("node").agg(longest.alias("homes")), "node").select(
+    per_node = lists.groupBy("node").agg(longest.alias("homes"), F.expr("max(reach / size) AS typicality"))
+    listed = nodes.join(per_node, "node").select(
         "doc_key",
         "text_key",
         "node",
         "copies",
+        "typicality",
         (1 + F.col("n_shingles") / _NODE_SHINGLES).alias("weight"),
         (F.col("homes")[0]["length"] > cell_nodes).alias("is_crowded"),
         F.col("homes")[0]["list"].alias("home"),
@@ -237,12 +267,8 @@ def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool, plan:
     classes = rows.where("n_shingles > 0").groupBy(*_SET).agg(first, F.count("*").alias("copies"))
     nodes, _ = store(classes.select(*_SET, "first.*", "copies"), "nodes")
 
-    emit = partial(_postings, part_records=plan.part_records)
-    share = partial(_shared_lists, percent=percent, part_records=plan.part_records)
     signed = rows.select("node", "n_shingles", "signatures").join(nodes, "node", "left_semi")
-    found = regroup(signed, emit, _POSTING, n_postings, share, "list bigint, length bigint, node bigint")
-    lists, _ = store(found.distinct(), "lists")
-
+    lists = _candidate_lists(signed, n_postings, percent, plan.part_records)
     members, n_crowded = store(_members(nodes, lists, texts, plan.cell_nodes), "members", F.expr("int(is_crowded)"))
     links = _links(members, lists, n_crowded > 0 and not count_links, width, percent, plan.cell_nodes)
     rank = F.struct(doc_key(), "text_key", "doc_id")
