@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.llm.blocks import arrow_schema, as_batch
-from gatetake.llm.kernels.arrays import from_binaries, mix, roots, to_binaries, to_lists
+from gatetake.llm.kernels.arrays import from_binaries, roots, to_binaries, to_lists
 from gatetake.llm.kernels.binary_codes import Quantiser
-from gatetake.llm.shuffles import store, with_leaders
+from gatetake.llm.shuffles import LINKS, store, with_groups
 from gatetake.operators.joins import lookup
 
 BUCKET_NODES = 256
@@ -82,8 +82,9 @@ class _Search:
         for dimension, rows in _by_dimension(batches):
             units, random = _units(rows["vector"]), np.random.default_rng([self.seed, dimension, 1])
             sides = units @ random.standard_normal((self.n_bands, dimension, self.band_bits)) >= 0
+            # A random offset for each band and dimension keeps their buckets apart.
             keys = (sides @ (1 << np.arange(self.band_bits))).T + random.integers(1 << 62, size=self.n_bands)
-            buckets = to_lists(np.arange(len(rows) + 1) * self.n_bands, mix(keys.ravel().view(np.uint64)).view(np.int64))
+            buckets = to_lists(np.arange(len(rows) + 1) * self.n_bands, keys.ravel())
             yield rows["node"], rows["dimension"], *map(_binaries, self.quantiser(dimension).encode(units)), buckets
 
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -187,8 +188,7 @@ def _links(nodes: DataFrame, search: _Search, part_nodes: int) -> DataFrame:
     tiles = _tiles(coded, cliques, part_nodes)
     screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), tiles.drop(*_CODE).schema)
     fetched = lookup(store(screened, "undecided")[0], coded.join(vectors.drop("dimension"), "node"), "node")
-    fields = "node bigint, reached bigint, n_links bigint"
-    confirmed, _ = store(fetched.groupBy(*_TILE).applyInArrow(lambda tile: search.confirm(tile), fields), "links")
+    confirmed, _ = store(fetched.groupBy(*_TILE).applyInArrow(lambda tile: search.confirm(tile), LINKS), "links")
 
     totals = cliques.groupBy("clique").agg(F.min("node").alias("reached"), F.sum("copies").alias("total"))
     return confirmed.union(cliques.join(F.broadcast(totals), "clique").selectExpr("node", "reached", "total - copies"))
@@ -232,11 +232,10 @@ def embedding_groups(
     meeting_chance = (1 - math.acos(threshold) / math.pi) ** band_bits
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-meeting_chance))
     links = _links(nodes, _Search(threshold, confidence, band_bits, n_bands, seed), part_nodes)
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
-    groups = with_leaders(nodes.drop("vector"), links.select("node", "reached"), F.col("first_id")).join(counts, "node", "left")
+    groups = with_groups(nodes.drop("vector"), links, F.col("first_id"))
     return lookup(rows, groups, *_DIGEST).selectExpr(
         "vec_id",
-        "coalesce(copies - 1, 0) + coalesce(n_near, 0) AS n_links",
+        "coalesce(n_links, 0) AS n_links",
         "coalesce(leader, vec_id) AS component_id",
         "vec_id <=> coalesce(leader, vec_id) AS kept",
     )

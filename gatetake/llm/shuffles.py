@@ -91,12 +91,6 @@ def text_key() -> Column:
     return F.xxhash64(text_column()).alias("text_key")
 
 
-def with_leaders(nodes: DataFrame, edges: DataFrame, rank: Column) -> DataFrame:
-    """Add `leader` to one row per `node`: the least `rank` that it reaches over the edges, its own included."""
-    labelled = lookup(nodes, connected_components(edges), "node").withColumn("component", F.coalesce("component", "node"))
-    return lookup(labelled, labelled.groupBy("component").agg(F.min(rank).alias("leader")), "component")
-
-
 def with_groups(nodes: DataFrame, links: DataFrame, rank: Column) -> DataFrame:
     """Add `leader` and `n_links` to one row per `node`, each of which stands for `copies` equal rows.
 
