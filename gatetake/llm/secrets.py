@@ -163,28 +163,18 @@ def _spans(text: Column, pattern: Pattern, accepts: Callable[[Column], Column] |
 def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 8.0) -> Column:
     """An array of (`kind`, `start`, `end`) in code points with exclusive ends, by start and then as in `KINDS`.
 
-    The patterns' spans all stay, and may overlap. A token whose ratio reaches `min_log_ratio` adds a span of kind
-    `random`, unless a pattern has the very same one. Null and empty texts have no spans.
+    A token whose ratio reaches `min_log_ratio` adds a span of kind `random`. Each kind is found on its own, so spans
+    may overlap, and a pattern's find that is also random is unlikely to be a placeholder. Null and empty texts have
+    no spans.
     """
 
-    def extents(spans: Column) -> Column:
-        return F.transform(spans, lambda span: F.shiftleft(span["start"], 32) + span["end"])
-
-    def random_span(extent: Column) -> Column:
-        rank = F.lit(KINDS.index(RANDOM_PATTERN.kind)).alias("rank")
-        return F.struct(F.shiftright(extent, 32).alias("start"), rank, (extent % (1 << 32)).alias("end"))
-
     def named(span: Column) -> Column:
         kind = F.get(F.lit(KINDS), span["rank"])
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     text = F.coalesce(text, F.lit(""))
     random = _spans(text, RANDOM_PATTERN, lambda token: model.log_ratio(token) >= min_log_ratio)
-    spans = let(
-        F.concat(*(_spans(text, pattern) for pattern in BASE_PATTERNS)),
-        lambda base: F.concat(base, F.transform(F.array_except(extents(random), extents(base)), random_span)),
-    )
-    return F.transform(F.sort_array(spans), named)
+    return F.transform(F.sort_array(F.concat(*(_spans(text, pattern) for pattern in BASE_PATTERNS), random)), named)
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0) -> DataFrame:

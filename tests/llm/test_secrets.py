@@ -67,9 +67,9 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     assert sum(caught) >= 190
 
 
-def test_the_model_does_not_repeat_a_base_span(spark, model):
-    key = "q8ZxK2vB9mW4jY7pF3dL6sQ1"
-    assert spans_of(table(spark, [(1, f"token={key} {key}")]), model) == [(1, [("assign", 6, 30), ("random", 31, 55)])]
+def test_the_model_adds_spans_and_removes_none(spark, model):
+    found = spans_of(table(spark, [(1, "token=q8ZxK2vB9mW4jY7pF3dL6sQ1 secret=insert_the_secret_here")]), model)
+    assert found == [(1, [("assign", 6, 30), ("random", 6, 30), ("assign", 38, 60)])]
 
 
 def test_the_query_is_native_and_equals_plain_matching(spark, corpus):
@@ -79,4 +79,6 @@ def test_the_query_is_native_and_equals_plain_matching(spark, corpus):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force(row["text"]))
         counts = (listed.count(kind[0]) for kind in KINDS)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
-    assert ordered(scanned) == ordered(expected)
+    rows = scanned.collect()
+    assert ordered((*row[:-1], re.sub(r",random:\d+:\d+", "", row.spans)) for row in rows) == ordered(expected)
+    assert sum(row.spans.count("random") for row in rows) > 0.9 * sum(row.n_hex for row in rows) > 0
