@@ -124,18 +124,19 @@ def _shared_lists(postings: Records, percent: int, part_records: int) -> tuple:
     members = fold(np.add, np.append(starts, len(order)), mix(nodes.view(np.uint64) + 1))
     names = np.where(is_cut[firsts], signature[firsts], members).view(np.int64)
     kept = np.flatnonzero(((lengths > 1) | is_cut[firsts]) & ~pd.Index(names).duplicated())
-    whole_lengths = np.where(is_cut[firsts], frequency(signature[firsts]), lengths)
-    per_list = (np.repeat(values[kept], lengths[kept]) for values in (names, whole_lengths, is_cut[firsts]))
+    per_list = (np.repeat(values[kept], lengths[kept]) for values in (names, lengths, is_cut[firsts]))
     listed = order[ranges(starts[kept], lengths[kept])]
     return *per_list, postings["node"][listed], size[listed], largest[listed]
 
 
-def _thinned(lists: DataFrame) -> DataFrame:
-    """Apply the length and positional filters to the lists that were cut into parts, which no task saw whole."""
-    shapes = lists.where("is_cut").select("list", "size", "reach").distinct()
-    others = shapes.groupBy("list", "size").max("reach").toDF("list", "other_size", "other_reach")
-    viable = shapes.join(others, "list").where("other_size <= reach AND size <= other_reach").select(shapes.columns)
-    return lists.where("NOT is_cut").union(lookup(lists, viable.distinct(), *shapes.columns, how="left_semi"))
+def _reassembled(lists: DataFrame) -> DataFrame:
+    """Filter the lists that were cut into parts, which no task saw whole, and give them their whole length."""
+    shape, cut = ["list", "size", "reach"], lists.where("is_cut").drop("length")
+    shapes = cut.groupBy(*shape).count()
+    others = shapes.groupBy("list", "size").max("reach").toDF("same_list", "other_size", "other_reach")
+    viable = shapes.join(others, F.expr("list = same_list AND other_size <= reach AND size <= other_reach"), "semi")
+    measured = viable.select(*shape, F.sum("count").over(Window.partitionBy("list")).alias("length"))
+    return lists.where("NOT is_cut").unionByName(lookup(cut, measured, *shape, how="inner"))
 
 
 def _candidate_lists(signed: DataFrame, n_postings: int, percent: int, part_records: int) -> DataFrame:
@@ -144,7 +145,7 @@ def _candidate_lists(signed: DataFrame, n_postings: int, percent: int, part_reco
     found = regroup(signed, emit, _POSTING, n_postings, share, _LISTED)
     distinct = found.groupBy(*found.drop("reach").columns).agg(F.max("reach").alias("reach"))
     lists, n_cut = store(distinct, "lists", F.expr("int(is_cut)"))
-    return store(_thinned(lists), "lists")[0] if n_cut else lists
+    return store(_reassembled(lists), "lists")[0] if n_cut else lists
 
 
 def _verify_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
@@ -222,7 +223,9 @@ def _remaining_tiles(placed: DataFrame, lists: DataFrame, cell_nodes: int) -> Da
 def _members(nodes: DataFrame, lists: DataFrame, texts: DataFrame, cell_nodes: int) -> DataFrame:
     """The nodes that are in some list, with their two longest lists and their text."""
     longest = F.slice(F.sort_array(F.collect_set(F.struct("length", "list")), asc=False), 1, 2)
-    per_node = lists.groupBy("node").agg(longest.alias("homes"), F.expr("max(reach / size) AS typicality"))
+    # The fewer rare shingles a node has, the earlier in its prefix it enters a long list, and the greater its reach.
+    typicality = F.max(F.when(F.col("length") > cell_nodes, F.expr("reach / size")))
+    per_node = lists.groupBy("node").agg(longest.alias("homes"), typicality.alias("typicality"))
     listed = nodes.join(per_node, "node").select(
         "doc_key",
         "text_key",

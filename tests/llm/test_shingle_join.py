@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gatetake.llm import queries, sql
+from gatetake.llm import queries, shingle_join, sql
 from gatetake.llm.kernels.arrays import mix, offsets_of
 from gatetake.llm.kernels.combinations import signatures
 from gatetake.llm.kernels.sets import largest_partner
@@ -24,9 +24,12 @@ from tests.llm.support import (
 from tests.support.compare import assert_matches_sql
 
 
+def shingled(words, width=5):
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def brute_force(rows, width=5, percent=80):
-    texts = [spaced_words(text) for _, text in rows]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    sets = [shingled(spaced_words(text), width) for _, text in rows]
     reached, n_links = groups(len(rows), lambda a, b: similar(sets[a], sets[b], percent))
     return ordered((row[0], len(sets[n]), smallest_id(rows, reached[n]), n_links[n]) for n, row in enumerate(rows))
 
@@ -84,6 +87,26 @@ def test_one_frequent_token_in_common_is_no_signature():
         assert bool(set(hashes[sets == 0]) & set(hashes[sets == 1])) == expected
 
 
+def test_large_groups_are_verified_in_linear_time(spark, monkeypatch):
+    remaining, n_rows = shingle_join._remaining_tiles, []
+
+    def counted(*given):
+        tiles = remaining(*given)
+        n_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(shingle_join, "_remaining_tiles", counted)
+    # The copies are mostly similar only to their original, and the filled-in forms just fail to be similar at all.
+    chance, original, form = random.Random(0), [f"o{n}" for n in range(120)], [f"f{n}" for n in range(104)]
+    copies = [edited(chance, original, 3) for _ in range(3000)]
+    forms = [form + [f"{number}-{n}" for n in range(18)] for number in range(3000)]
+    texts = [original, *(copy for copy in copies if similar(shingled(copy), shingled(original), 80)), *forms]
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    found = shingle_groups(docs, plan=Plan(cell_nodes=64, part_records=1000)).where("doc_id <> component_id")
+    assert ordered(found.groupBy("component_id").count()) == [(0, len(texts) - 3001)]
+    assert n_rows[0] < len(texts)
+
+
 def test_odd_rows(spark):
     long_words = [f"n{number}" for number in range(200_000)]
     rows = [
