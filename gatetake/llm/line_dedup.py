@@ -243,10 +243,12 @@ def _with_rewrite(docs: DataFrame, percent: int, part_records: int) -> tuple[Dat
 def dedup_lines(docs: DataFrame, percent: int = 80, part_records: int = PART_RECORDS) -> DataFrame:
     """`doc_id`, the `text` without its repeated lines, and how many lines with words were kept and removed.
 
-    Lines end at line feeds. Those without words always stay, so null and empty texts come back as they are. Rows
-    without an id come last in the order. Rows with the same id and text are one document and all get its result;
-    those with the same id and another text are ordered by line number, and of two similar lines that tie one stays.
-    Other columns are ignored, and an empty table gives an empty one. `part_records` changes only the plan.
+    Lines end at line feeds and may be of any length. Those without words always stay, so null and empty texts come
+    back as they are.
+
+    Rows without an id come last in the order. Rows with the same id and text are one document and all get its
+    result; those with the same id and another text are ordered by line number, and of two similar lines that tie one
+    stays. Other columns are ignored, and an empty table gives an empty one. `part_records` changes only the plan.
     """
     rewritten, result = _with_rewrite(docs.select("doc_id", "text"), percent, part_records)
     return rewritten.select("doc_id", f"{result}.*")

@@ -76,7 +76,7 @@ class _Encoder:
         return to_binaries(ids.offsets.to_numpy(), ids.values.to_numpy().astype(self._id_type))
 
     def _encode_together(self, words: list[str]) -> pa.BinaryArray:
-        """The library has a high cost per text, so words go as one text with a marker after each, unless they hold it."""
+        """The library costs much per text, so words go as one text with a marker after each, unless they hold it."""
         ids = np.array(self._ids([f" {_MARKER} ".join([*words, ""])])[0], self._id_type)
         markers = np.flatnonzero(ids == self._marker[0])
         if len(markers) != len(words):

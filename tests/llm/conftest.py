@@ -4,5 +4,11 @@ import pytest
 
 
 @pytest.fixture(scope="session")
-def corpus() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def scales() -> str:
+    """The folder that holds the sample tables at each size."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def corpus(scales) -> str:
+    return f"{scales}/sf0.01"

@@ -3,7 +3,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from gatetake.llm import queries
+from gatetake.llm import line_dedup, queries
 from gatetake.llm.line_dedup import dedup_lines, remove_repeated_lines
 from tests.llm.support import assert_columns_kept, edited, ordered, prose, similar, spaced_words, table
 
@@ -39,6 +39,16 @@ def test_equals_comparing_all_pairs(spark, percent, part_records):
     assert ordered(dedup_lines(table(spark, rows), percent, part_records)) == brute_force(rows, percent)
 
 
+def test_large_groups_of_templated_lines_cost_one_verification_a_line(spark, monkeypatch):
+    verify, n_pairs = line_dedup._verified, []
+    monkeypatch.setattr(line_dedup, "_verified", lambda *given: n_pairs.append(given[0].count()) or verify(*given))
+    # The first lines all match each other, and the second ones all just fail to.
+    rows = [(number, f"a b c d e f g h i x{number}\nk l m n o p q y{number}") for number in range(3000)]
+    counts = dedup_lines(table(spark, rows), part_records=500).groupBy("n_kept", "n_removed").count()
+    assert ordered(counts) == [(1, 1, 2999), (2, 0, 1)]
+    assert sum(n_pairs) < 3500
+
+
 def test_odd_rows(spark):
     long_text = "\n".join(f"line{number}" for number in range(50_000))
     rows = [
@@ -84,7 +94,7 @@ def test_a_fraction_is_no_threshold(spark):
         dedup_lines(table(spark, []), 0.8)
 
 
-def test_the_query_equals_comparing_all_pairs(spark, corpus):
-    folder = corpus.replace("sf0.01", "sf0.001")
+def test_the_query_equals_comparing_all_pairs(spark, scales):
+    folder = f"{scales}/sf0.001"
     rows = pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_pandas().values.tolist()
     assert ordered(queries.line_dedup(spark, folder)) == brute_force(rows, 80)

@@ -88,8 +88,8 @@ def test_empty_tables(spark):
     assert score_toxicity(table(spark, []), untrained).collect() == []
 
 
-def test_held_out_accuracy(spark, corpus):
-    folder = corpus.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy(spark, scales):
+    folder = f"{scales}/sf0.1"
     scored = queries.toxicity(spark, folder).where("held_out").join(queries.read(spark, folder, "labels"), "doc_id")
     flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85
