@@ -1,8 +1,10 @@
 """From raw documents to training tokens: identify languages, remove repeats and benchmark passages, and encode.
 
 Each stage takes all that the one before kept. Its result is written to the shared checkpoint folder and read again,
-so a lost executor costs only part of one stage. All stages but the last return the columns that they were given,
-with `n_chars` following the text. The operators' docstrings say what becomes of null, empty and repeated rows.
+so a lost executor costs only part of one stage.
+
+Every stage works on whole texts, however long, and turns an empty table into an empty one. All but the last return
+the columns that they were given, extra ones of any name included, and `n_chars` follows the text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +25,47 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that read as one of the languages that the corpus is labelled with."""
+    """Keep the documents that read as one of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go. A null `lang` is not learned from and becomes the prediction, the first by
+    name on ties. Rows with null or repeated ids are each judged alone.
+    """
     docs = spread(docs)
     return keep_languages(docs, LanguageProfiles.train(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, exactly or nearly, and documents that had no others."""
+    """Remove lines that repeat an earlier one, exactly or nearly, and documents that had no others.
+
+    Null and empty texts stay as they are. Rows without an id count as the last. A repeated row is one document, so
+    its copies get the same text; of two similar lines that tie in order, one stays.
+    """
     return _recounted(remove_repeated_lines(spread(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    The first has the smallest id, with null last. Of tied or repeated rows exactly one stays. Null and empty texts
+    are near nothing.
+    """
     return keep_one_per_group(spread(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur in the benchmark, and drop documents that had no others."""
+    """Cut out the passages that occur in the benchmark, and drop documents that had no others.
+
+    Null and empty texts stay as they are, and rows with null or repeated ids are each treated alone.
+    """
     return _recounted(cut_contamination(spread(docs), read(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as SentencePiece ids with merge dropout, and check that they decode to its text."""
+    """Encode each document as SentencePiece ids with merge dropout, and check that they decode to its text.
+
+    Returns `doc_id`, `piece_ids`, `n_pieces` and `lossless`. An empty text has no pieces and a null one null
+    `piece_ids`. Repeated rows are encoded alike, and a null id is a key like any other.
+    """
     return encode_pieces(spread(docs), load_vocabulary(tokenizer_file(PIECE_MODEL)))
 
 
