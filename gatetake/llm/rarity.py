@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from gatetake.llm.blocks import text_blocks
-from gatetake.llm.kernels.arrays import GOLDEN, from_binaries, mix
+from gatetake.llm.kernels.arrays import GOLDEN, mix
 
 LEVEL_SHIFT = 56
 HASH_MASK = (1 << LEVEL_SHIFT) - 1
@@ -34,14 +34,18 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view(np.uint32)
 
 
-def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _levels(counts: np.ndarray) -> bytes:
+    excess = np.maximum(counts - np.median(counts), 0)
+    return np.minimum(_LEVELS_PER_DOUBLING * np.log2(1 + excess), 255).astype(np.uint8).tobytes()
+
+
+def _level_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
         for number, packed in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
             totals[number] = totals.get(number, 0) + _unpacked(packed).astype(np.int64)
     if totals:
-        counts = [total.astype(np.float32).tobytes() for total in totals.values()]
-        yield pa.record_batch({"slice": list(totals), "counts": counts})
+        yield pa.record_batch({"slice": list(totals), "levels": list(map(_levels, totals.values()))})
 
 
 @dataclass(frozen=True)
@@ -61,14 +65,11 @@ class Rarity:
             used = np.flatnonzero(counts.any(axis=1))
             yield pa.record_batch({"slice": used, "counts": pa.array((_packed(counts[n]) for n in used), pa.binary())})
 
-        fields = "slice bigint, counts binary"
-        partial = texts.select("text").mapInArrow(count_partition, fields)
-        summed = partial.repartition("slice").mapInArrow(_sum_slices, fields).toArrow()
-        counts = np.zeros((_SLICES, _SLICE_SLOTS), np.float32)
-        for batch in summed.to_batches():
-            counts[batch["slice"].to_numpy()] = from_binaries(batch["counts"], np.float32)[1].reshape(-1, _SLICE_SLOTS)
-        excess = np.maximum(counts.ravel() - np.median(counts), 0)
-        return cls(np.minimum(_LEVELS_PER_DOUBLING * np.log2(1 + excess), 255).astype(np.uint8))
+        counted = texts.select("text").mapInArrow(count_partition, "slice bigint, counts binary").repartition("slice")
+        levels = np.zeros((_SLICES, _SLICE_SLOTS), np.uint8)
+        for number, packed in counted.mapInArrow(_level_slices, "slice bigint, levels binary").collect():
+            levels[number] = np.frombuffer(packed, np.uint8)
+        return cls(levels.ravel())
 
     def ranked(self, tokens: np.ndarray) -> np.ndarray:
         """The tokens with their level as the top byte, so that they sort rarest first."""
