@@ -68,5 +68,8 @@ def annotate(
         for block in text_blocks(batches, block_bytes):
             yield block.append_column(name, as_batch(compute(block), schema).to_struct_array())
 
-    docs = docs.withColumn("text", text_column())
-    return docs.mapInArrow(add_results, StructType([*docs.schema, StructField(name, result_type)])), name
+    # Other columns travel under their position, since Arrow functions cannot take every name.
+    plain_names = (column if column == "text" else f"c{place}" for place, column in enumerate(docs.columns))
+    plain = docs.toDF(*plain_names).withColumn("text", text_column())
+    annotated = plain.mapInArrow(add_results, StructType([*plain.schema, StructField(name, result_type)]))
+    return annotated.toDF(*docs.columns, name), name

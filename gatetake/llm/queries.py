@@ -133,3 +133,20 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_toxicity(docs, train_toxicity(docs, read(spark, sf_dir, "labels").where(~held_out())))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(), "score", predicted, "n_hits", "n_misspelled")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        line_dedup,
+        token_files,
+        embedding_dedup,
+        language_id,
+        secret_scan,
+        shingle_join,
+        piece_encoding,
+        decontamination,
+        url_filter,
+        toxicity,
+    )
+}

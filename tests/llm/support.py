@@ -18,6 +18,7 @@ _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 def table(spark, rows: Iterable[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
     """The rows over a few partitions, with extra columns whose names clash with the operators' own."""
     extra = {name: F.lit(f"own {name}") for name in CLASHING}
+    extra["meta.tags"] = F.create_map(F.lit("a"), F.array(F.lit(1)))
     return spark.createDataFrame(list(rows), schema).coalesce(3).withColumns(extra)
 
 
