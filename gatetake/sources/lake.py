@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack
 from functools import cache, partial, reduce
-from operator import or_
+from operator import add, or_
 from typing import BinaryIO
 from zipfile import ZipFile
 
@@ -119,11 +119,11 @@ def landed_files(spark: SparkSession, lake_root: Location) -> FolderTree:
 
 
 def open_lake(spark: SparkSession, lake_root: Location) -> FileTree:
-    """A lake that others may write to as well. It is listed unless its manifest accounts for all its bytes."""
+    """A lake that others may write to as well. It is listed unless its manifest accounts for all files and bytes."""
     manifest = Manifest(spark, lake_root)
     if manifest.live():
-        (n_bytes,) = manifest.held().agg(F.zeroifnull(F.sum("size_bytes"))).first()
-        if n_bytes == paths.size_bytes(spark, lake_root) - paths.size_bytes(spark, manifest.root):
+        listed = manifest.held().agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+        if tuple(map(add, listed, paths.usage(spark, manifest.root))) == paths.usage(spark, lake_root):
             return landed_files(spark, lake_root)
         log.warning("%s differs from its manifest, so its files are listed", lake_root)
     return open_tree(spark, lake_root)

@@ -134,7 +134,7 @@ class LayeredTable(Layers):
         older = self.live(before)
         if len(older) < MAX_LAYERS:
             return
-        sizes = {layer: paths.size_bytes(self.spark, layer.path) for layer in older}
+        sizes = {layer: paths.usage(self.spark, layer.path)[1] for layer in older}
         newest = []
         while len(older) > MAX_LAYERS // 2 or (older and sizes[older[-1]] <= sum(map(sizes.get, newest))):
             newest.insert(0, older.pop())

@@ -49,9 +49,11 @@ def children(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def size_bytes(spark: SparkSession, path: Location) -> int:
+def usage(spark: SparkSession, path: Location) -> tuple[int, int]:
+    """The number of files below a path, and their bytes."""
     filesystem, location = resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def read_text(spark: SparkSession, path: Location) -> str:

@@ -18,6 +18,7 @@ from gatetake.reports.queries import match_detail, revenue_per_match
 from gatetake.reports.sql import REVENUE_PER_MATCH_SQL
 from gatetake.reports.summaries import SETTING_PREFIX
 from gatetake.schemas import QUALIFIED_NAMES, TICKETS
+from gatetake.sources.lake import open_lake
 from gatetake.sources.manifest import Manifest
 from gatetake.staging.reader import Staging, latest_table
 from gatetake.storage.layers import published
@@ -250,9 +251,13 @@ def test_detail_sheets_and_a_later_calendar(root, tmp_path, result):
     ]
 
 
-def test_a_file_put_into_the_lake_by_hand_is_staged(deliveries, tmp_path, result):
+def test_a_file_put_into_the_lake_by_hand_is_staged(spark, deliveries, tmp_path, result, caplog):
     streamed = result("stream-deliveries", deliveries, tmp_path)
     assert streamed.where("table_name = 'orders'").first().n_rows == 5
+    assert open_lake(spark, tmp_path / "lake").listing("**").count() == 6
+    assert "differs from its manifest" not in caplog.text
+    write_folder(tmp_path / "lake", {"orders/empty.json": b""})
+    assert open_lake(spark, tmp_path / "lake").listing("orders/*").count() == 5
     write_folder(tmp_path / "lake", {"orders/by hand.json": b'{"orders": [{"order_id": 9}]}'})
     staged = result("stage", tmp_path / "lake", tmp_path / "staging", "--new-only")
     assert staged.where("table_name = 'orders'").first().n_rows == 6
