@@ -3,7 +3,8 @@
 A token's class says how many tokens a signature with it takes: one for rare tokens, more for frequent ones, whose
 single lists would be long. Each class is hashed into groups, and only tokens of one group are combined. If another
 set shares no signature of a group with n tokens of class k, it lacks at least n - k + 1 of them. A prefix is
-extended until these guaranteed misses exceed what the threshold allows, so similar sets always share a signature.
+extended until these guaranteed misses exceed what the threshold allows, so similar sets always share a signature. It
+is then extended by a fifth more, so that they share many, which sets that meet by chance or in one passage do not.
 
 The number of groups follows the size of the smaller set of a pair, rounded down to a power of two, which keeps the
 signatures linear in a set's size. A set signs at each such scale that it or a smaller partner can have.
@@ -18,19 +19,30 @@ MAX_CLASS = 3
 
 # The tokens, over one group of every class, that guarantee no miss.
 _SLACK = MAX_CLASS * (MAX_CLASS - 1) // 2
+_SURPLUS_DIVISOR = 5
 
 
 def _least_partner(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
+def _surplus(sizes: np.ndarray, percent: int) -> np.ndarray:
+    return np.minimum(probing_prefix(sizes, percent), _least_partner(sizes, percent)) // _SURPLUS_DIVISOR
+
+
+def least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many signatures, at least, a set has in common with each similar set."""
+    return _surplus(_least_partner(sizes, percent), percent) + 1
+
+
 def _scales(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A set and its number of groups, for each scale that it signs at. No groups means single tokens only."""
     lowest, highest = (np.frexp(bound)[1].astype(np.int64) - 1 for bound in (_least_partner(sizes, percent), sizes))
     n_scales = (highest - lowest + 1) * (sizes > 0)
     scale = 1 << ranges(lowest, n_scales)
     # A tiny set, or a low threshold, leaves room for so few groups that their combinations would be too many.
-    wanted, room = probing_prefix(scale, percent), (_least_partner(scale, percent) - 1) // _SLACK
+    wanted, overlap = probing_prefix(scale, percent), _least_partner(scale, percent)
+    room = (overlap - 1 - overlap // _SURPLUS_DIVISOR) // _SLACK
     return owners(n_scales), np.minimum(wanted, room) * (2 * room >= wanted)
 
 
@@ -40,11 +52,12 @@ def signatures(
     """Sign sets whose tokens are in the global order.
 
     Returns, per signature: its set, its hash, its first token, and the number of the set's tokens that a partner
-    must lack if it shares no earlier signature.
+    must lack if this is one of the first `least_shared` signatures that they have in common.
     """
     sizes = np.diff(offsets)
     sets, n_groups = _scales(sizes, percent)
-    needed = probing_prefix(sizes[sets], percent)
+    surplus = _surplus(sizes[sets], percent)
+    needed = probing_prefix(sizes[sets], percent) + surplus
     is_plain = classes[offsets[sets] + needed - 1] == 1
     lengths = needed + _SLACK * n_groups * ~is_plain
     prefix, taken = owners(lengths), ranges(offsets[sets], lengths)
@@ -69,4 +82,4 @@ def signatures(
         choices = n_before[newest] * ~complete
         last, hashes, newest = np.repeat(last, choices), np.repeat(hashes, choices), ranges(newest - choices, choices)
     last, hashes, first_tokens = map(np.concatenate, zip(*found))
-    return sets[prefix[last]], hashes, first_tokens, misses[last] - 1
+    return sets[prefix[last]], hashes, first_tokens, np.maximum(misses[last] - 1 - surplus[prefix[last]], 0)

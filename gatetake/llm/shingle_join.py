@@ -4,7 +4,8 @@ Words are runs between ASCII white space, with A to Z lower-cased. Shingles are
 
 1. Documents with equal sets become one node, before the shuffle.
 2. A node is listed under the signatures of its prefix: single rare shingles, pairs of frequent ones and triples of
-   very frequent ones. The length and positional filters then thin the lists out.
+   very frequent ones. The length and positional filters then thin the lists out, and a node that is left in too few
+   of them is out.
 3. Nodes that share a list are packed into cells of bounded size. A tile is a cell and a bounded batch of guests from
    the cells that share a list with it. One matrix product verifies a tile and yields a spanning forest, so no list
    of pairs is ever written.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gatetake.llm.blocks import map_blocks, text_column, unused_name
 from gatetake.llm.kernels.arrays import from_binaries, mix, offsets_of, ranges, roots, runs, to_binaries
-from gatetake.llm.kernels.combinations import signatures
+from gatetake.llm.kernels.combinations import least_shared, signatures
 from gatetake.llm.kernels.sets import (
     check_threshold,
     fold,
@@ -50,7 +51,11 @@ _HUBS = 8
 _DEPTH_MASK = 31
 _SET = ["digest", "check"]
 _ROW = "doc_id bigint, text_key bigint, n_shingles bigint, digest bigint, check bigint, signatures binary"
-_LISTED = "list bigint, length bigint, is_cut boolean, node bigint, size bigint, reach bigint"
+# A list stands for `n_signatures` with the same members. A node with a partner is in lists for `n_needed` at least.
+_LISTED = (
+    "list bigint, length bigint, is_cut boolean, n_signatures bigint, "
+    "node bigint, size bigint, reach bigint, n_needed bigint"
+)
 _POSTING = {"signature": np.uint64, "node": np.int64, "size": np.int32}
 
 
@@ -123,10 +128,12 @@ def _shared_lists(postings: Records, percent: int, part_records: int) -> tuple:
     nodes, firsts = postings["node"][order], order[starts]
     members = fold(np.add, np.append(starts, len(order)), mix(nodes.view(np.uint64) + 1))
     names = np.where(is_cut[firsts], signature[firsts], members).view(np.int64)
-    kept = np.flatnonzero(((lengths > 1) | is_cut[firsts]) & ~pd.Index(names).duplicated())
-    per_list = (np.repeat(values[kept], lengths[kept]) for values in (names, lengths, is_cut[firsts]))
-    listed = order[ranges(starts[kept], lengths[kept])]
-    return *per_list, postings["node"][listed], size[listed], largest[listed]
+    shared = np.flatnonzero((lengths > 1) | is_cut[firsts])
+    names, once, n_signatures = np.unique(names[shared], return_index=True, return_counts=True)
+    starts, lengths = starts[shared[once]], lengths[shared[once]]
+    per_list = (np.repeat(values, lengths) for values in (names, lengths, is_cut[order[starts]], n_signatures))
+    listed = order[ranges(starts, lengths)]
+    return *per_list, postings["node"][listed], size[listed], largest[listed], least_shared(size[listed], percent)
 
 
 def _reassembled(lists: DataFrame) -> DataFrame:
@@ -143,7 +150,8 @@ def _candidate_lists(signed: DataFrame, n_postings: int, percent: int, part_reco
     emit = partial(_postings, part_records=part_records)
     share = partial(_shared_lists, percent=percent, part_records=part_records)
     found = regroup(signed, emit, _POSTING, n_postings, share, _LISTED)
-    distinct = found.groupBy(*found.drop("reach").columns).agg(F.max("reach").alias("reach"))
+    merged = (F.sum("n_signatures").alias("n_signatures"), F.max("reach").alias("reach"))
+    distinct = found.groupBy(*found.drop("n_signatures", "reach").columns).agg(*merged)
     lists, n_cut = store(distinct, "lists", F.expr("int(is_cut)"))
     return store(_reassembled(lists), "lists")[0] if n_cut else lists
 
@@ -201,7 +209,7 @@ def _remaining_tiles(placed: DataFrame, lists: DataFrame, cell_nodes: int) -> Da
 
     A cell without guests is a tile of its own, unless it belongs to a crowd.
     """
-    units = lookup(lists, placed, "node").select("list", "load", "unit").distinct()
+    units = lookup(lists, placed, "node", how="inner").select("list", "load", "unit").distinct()
     meetings = (
         units.join(units.toDF("list", "host_load", "host"), "list")
         .where("load < host_load OR (load = host_load AND unit < host)")
@@ -221,12 +229,13 @@ def _remaining_tiles(placed: DataFrame, lists: DataFrame, cell_nodes: int) -> Da
 
 
 def _members(nodes: DataFrame, lists: DataFrame, texts: DataFrame, cell_nodes: int) -> DataFrame:
-    """The nodes that are in some list, with their two longest lists and their text."""
+    """The nodes that share enough signatures, with their two longest lists and their text."""
     longest = F.slice(F.sort_array(F.collect_set(F.struct("length", "list")), asc=False), 1, 2)
     # The fewer rare shingles a node has, the earlier in its prefix it enters a long list, and the greater its reach.
     typicality = F.max(F.when(F.col("length") > cell_nodes, F.expr("reach / size")))
-    per_node = lists.groupBy("node").agg(longest.alias("homes"), typicality.alias("typicality"))
-    listed = nodes.join(per_node, "node").select(
+    has_enough = F.expr("sum(n_signatures) >= min(n_needed) AS has_enough")
+    per_node = lists.groupBy("node").agg(longest.alias("homes"), typicality.alias("typicality"), has_enough)
+    listed = nodes.join(per_node.where("has_enough"), "node").select(
         "doc_key",
         "text_key",
         "node",

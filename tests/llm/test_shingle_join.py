@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from gatetake.llm import queries, shingle_join, sql
 from gatetake.llm.kernels.arrays import mix, offsets_of
-from gatetake.llm.kernels.combinations import signatures
+from gatetake.llm.kernels.combinations import least_shared, signatures
 from gatetake.llm.kernels.sets import largest_partner
 from gatetake.llm.shingle_join import Plan, keep_one_per_group, shingle_groups
 from tests.llm.support import (
@@ -64,7 +64,7 @@ def test_equals_comparing_all_pairs(spark, width, percent, count_links, plan):
 
 @settings(max_examples=400, deadline=None)
 @given(st.integers(1, 150), st.integers(5, 100), st.integers(0, 2**32), st.floats(0, 1), st.floats(0, 1))
-def test_barely_similar_sets_share_a_signature(n_shared, percent, seed, split, rare_share):
+def test_barely_similar_sets_share_enough_signatures(n_shared, percent, seed, split, rare_share):
     chance = np.random.default_rng(seed)
     n_apart = min(n_shared * (100 - percent) // percent, 400)
     tokens = np.sort(mix(chance.integers(1 << 63, size=n_shared + n_apart).view(np.uint64)))
@@ -76,7 +76,8 @@ def test_barely_similar_sets_share_a_signature(n_shared, percent, seed, split, r
     offsets = offsets_of([in_smaller.sum(), in_larger.sum()])
     sets, hashes, _, n_missing = signatures(offsets, tokens[members], classes[members], percent)
     in_reach = largest_partner(np.diff(offsets)[sets], n_missing, percent) >= np.diff(offsets)[1 - sets]
-    assert set(hashes[(sets == 0) & in_reach]) & set(hashes[(sets == 1) & in_reach])
+    shared = set(hashes[(sets == 0) & in_reach]) & set(hashes[(sets == 1) & in_reach])
+    assert len(shared) >= max(least_shared(np.diff(offsets), percent))
 
 
 def test_one_frequent_token_in_common_is_no_signature():
