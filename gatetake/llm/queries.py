@@ -10,7 +10,7 @@ from gatetake.llm.embedding_dedup import embedding_groups
 from gatetake.llm.language import LanguageProfiles, identify_languages
 from gatetake.llm.line_dedup import dedup_lines
 from gatetake.llm.pieces import encode_pieces, load_vocabulary
-from gatetake.llm.secrets import BASE_PATTERNS, RandomnessModel, corpus_samples, find_secrets
+from gatetake.llm.secret_scan import BASE_PATTERNS, RandomnessModel, corpus_samples, find_secrets
 from gatetake.llm.shingle_join import shingle_groups
 from gatetake.llm.token_files import read_token_files, write_token_files
 from gatetake.llm.toxicity import score_toxicity, train_toxicity

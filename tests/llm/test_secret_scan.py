@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatetake.llm import queries
-from gatetake.llm.secrets import RandomnessModel, corpus_samples, find_secrets
+from gatetake.llm.secret_scan import RandomnessModel, corpus_samples, find_secrets
 from tests.llm.support import ordered, table
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
