@@ -172,7 +172,7 @@ def test_a_second_run_reads_only_the_new_archive_and_equals_a_rebuild(spark, tmp
     ids=["stage", "transform", "train", "publish"],
 )
 def test_a_job_that_fails_midway_shows_readers_nothing_of_it(
-    spark, folders, root, tmp_path, monkeypatch, command, source, module, last_table, read
+    spark, folders, root, tmp_path, monkeypatch, capsys, command, source, module, last_table, read
 ):
     def write_all_but_the_last(rows, path):
         if path.endswith(last_table):
@@ -193,6 +193,10 @@ def test_a_job_that_fails_midway_shows_readers_nothing_of_it(
     fail_on_other_input()
     assert earlier
     assert_rows(read(spark, tmp_path), earlier)
+    capsys.readouterr()
+    assert run("superseded", tmp_path) == 0
+    removable = capsys.readouterr().out
+    assert removable.count("batches-") == 2 and published(spark, tmp_path) not in removable
 
 
 def test_facts_lie_by_month_and_reports_read_none(spark, root):
