@@ -35,6 +35,9 @@ SCAN_FILES = 200_000
 # A list of wanted files up to this size is broadcast, so that packed contents stay where they are.
 BROADCAST_BYTES = 128 << 20
 
+# A file over this size is too much for one task.
+SPLIT_BYTES = 64 << 20
+
 _FILE = {"file_path": TEXT, "modified_at": "timestamp_ntz", "size_bytes": INTEGER}
 
 # A file's `version` changes when its content does.
@@ -61,7 +64,7 @@ def _unparsed(files: DataFrame) -> DataFrame:
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    return files.select(F.explode(F.split(lenient_text("content"), "\n")).alias("line"))
+    return files.select("file_path", F.explode(F.split(lenient_text("content"), "\n")).alias("line"))
 
 
 class FileTree(ABC):
@@ -101,10 +104,18 @@ class FileTree(ABC):
     def unreadable(self, pattern: str) -> DataFrame:
         """The `file_path` of each matching file that cannot be opened."""
 
+    def splittable(self, pattern: str) -> DataFrame | None:
+        """The `listing` of the matching files whose lines several tasks should share, or None if there is none."""
+        return None
+
     def lines(self, pattern: str) -> DataFrame:
         """Each `line` of the matching UTF-8 files. Lines end at LF or CRLF; empty ones are left out."""
+        return self.lines_by_file(pattern).select("line")
+
+    def lines_by_file(self, pattern: str) -> DataFrame:
+        """`lines`, each with its `file_path`."""
         line = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
-        return self._raw_lines(pattern).select(line.alias("line")).where("line <> ''")
+        return self._raw_lines(pattern).withColumn("line", line).where("line <> ''")
 
     def _raw_lines(self, pattern: str) -> DataFrame:
         return self.read(pattern, _split_lines)
@@ -245,13 +256,15 @@ class FolderTree(FileTree):
         return self.visit(files, visitor, {**_FILE, **columns})
 
     def _probed(self, pattern: str) -> tuple[DataFrame, dict]:
-        """The matching files, with whether each `opens` and `is_ordinary`, and how many are and are not ordinary."""
+        """The matching files, with whether each `opens`, `is_ordinary` and `is_splittable`, and counts of the kinds."""
         if pattern not in self._probes:
             files = self._inspect(self.find(pattern), lambda _: (True,), {"opens": FLAG})
             is_skipped = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_SKIPPED_BY_SPARK)
             is_ordinary = F.isnotnull("opens") & ~is_skipped
-            counts = map(F.expr, ("count_if(is_ordinary) AS n_ordinary", "count_if(NOT is_ordinary) AS n_awkward"))
-            probed = files.withColumn("is_ordinary", is_ordinary)
+            is_splittable = is_ordinary & (F.col("size_bytes") > SPLIT_BYTES)
+            probed = files.withColumns({"is_ordinary": is_ordinary, "is_splittable": is_splittable})
+            kinds = {"n_ordinary": "is_ordinary", "n_awkward": "NOT is_ordinary", "n_splittable": "is_splittable"}
+            counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in kinds.items())
             self._probes[pattern] = materialize_measured(probed, "probed", *counts)
         return self._probes[pattern]
 
@@ -269,16 +282,26 @@ class FolderTree(FileTree):
             parts.append(parse(contents.select("file_path", "content")))
         return union_all(parts)
 
+    def _relative(self, path: Column | str) -> Column:
+        return F.substr(path, F.lit(len(paths.join(self._folder.root, "")) + 1)).alias("file_path")
+
     def read(self, pattern: str, parse: Parse = _unparsed) -> DataFrame:
         def scan(files: list[str]) -> DataFrame:
-            relative = F.substr("path", F.lit(len(paths.join(self._folder.root, "")) + 1)).alias("file_path")
-            return parse(self.spark.read.load(files, format="binaryFile").select(relative, "content"))
+            return parse(self.spark.read.load(files, format="binaryFile").select(self._relative("path"), "content"))
 
         return self._scan(pattern, scan, parse)
 
+    def splittable(self, pattern: str) -> DataFrame | None:
+        files, counts = self._probed(pattern)
+        if not counts["n_splittable"]:
+            return None
+        return self.listing(pattern).join(files.where("is_splittable"), "file_path", "left_semi")
+
     def _raw_lines(self, pattern: str) -> DataFrame:
         def scan(files: list[str]) -> DataFrame:
-            return self.spark.read.text(files, lineSep="\n").select(lenient_text("value").alias("line"))
+            # The scan names a file by its URI, in which a plus sign stands for itself.
+            path = self._relative(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"))
+            return self.spark.read.text(files, lineSep="\n").select(path, lenient_text("value").alias("line"))
 
         return self._scan(pattern, scan, _split_lines)
 

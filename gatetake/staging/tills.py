@@ -2,17 +2,25 @@
 
 Spark's CSV source assumes one layout for all files, so the text is split with regular expressions and each
 file's own header says which field is which.
+
+A large file is read as lines, by as many tasks as it needs. That takes a first pass to see that no quoted field holds
+a line break; a file with such a field can only be read from its start, and is parsed whole like the small ones.
 """
 
+import io
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetake.functions.files import base_name, lenient_text
 from gatetake.functions.text import blank_to_null
-from gatetake.schemas import TillTable
-from gatetake.sources.trees import FileTree
+from gatetake.operators.joins import lookup
+from gatetake.schemas import TEXT, TillTable
+from gatetake.sources.trees import FileTree, Opener
+from gatetake.storage.folders import CHUNK_BYTES
+from gatetake.storage.scratch import materialize
 from gatetake.storage.tables import BYTE_ORDER_MARK
 
 # Quoted text, in which quotes are doubled. If it is never closed, it runs to the end.
@@ -22,7 +30,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"?+'
 def _records(text: Column, delimiter: str) -> Column:
     """The records that are not blank. They end at LF or CRLF, except inside a field that starts with a quote."""
     record = rf'(?:[^"\r\n]++|(?<![^{re.escape(delimiter)}\n]){_QUOTED}|"|\r(?!\n))++'
-    return F.regexp_extract_all(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), F.lit(record), 0)
+    return F.regexp_extract_all(text, F.lit(record), 0)
 
 
 def _fields(record: Column, delimiter: str) -> Column:
@@ -37,32 +45,81 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
 
 
+def _with_places(files: DataFrame, header: Column, table: TillTable) -> DataFrame:
+    """Add `places`: where each of the table's fields stands in the header, or -1."""
+    wanted = F.lit([table.headers.get(name, name) for name in table.fields])
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    names = F.transform(_fields(header, table.delimiter), _unquoted)
+    return files.withColumn("names", names).withColumn("places", places).drop("names")
+
+
+def _typed(records: DataFrame, table: TillTable) -> DataFrame:
+    """The staging rows of rows with a `source_file`, its `places` and a `record`."""
+    values = (
+        blank_to_null(_unquoted(F.get("fields", F.col("places")[index]))).try_cast(kind).alias(name)
+        for index, (name, kind) in enumerate(table.fields.items())
+    )
+    return records.withColumn("fields", _fields(F.col("record"), table.delimiter)).select("source_file", *values)
+
+
 def parse_till_files(files: DataFrame, table: TillTable) -> DataFrame:
     """One typed row per record of files that have a `file_path` and a `content`.
 
     Blank lines give no row. Unknown columns and surplus fields are dropped; missing and empty fields and
     numbers that do not convert are null. Text is kept as written, with U+FFFD for bad bytes.
     """
-    header = F.transform(_fields(F.get("records", 0), table.delimiter), _unquoted)
-    wanted = F.lit([table.headers.get(name, name) for name in table.fields])
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    values = (
-        blank_to_null(_unquoted(F.get("fields", F.col("places")[index]))).try_cast(kind).alias(name)
-        for index, (name, kind) in enumerate(table.fields.items())
-    )
-    return (
-        files.select(
-            base_name("file_path").alias("source_file"),
-            _records(lenient_text("content"), table.delimiter).alias("records"),
-        )
-        .withColumn("header", header)
-        .withColumn("places", places)
-        .select("source_file", "places", F.explode(F.slice("records", 2, F.array_size("records"))).alias("record"))
-        .withColumn("fields", _fields(F.col("record"), table.delimiter))
-        .select("source_file", *values)
+    text = F.ltrim(lenient_text("content"), F.lit(BYTE_ORDER_MARK))
+    split = files.select(base_name("file_path").alias("source_file"), _records(text, table.delimiter).alias("records"))
+    record = F.explode(F.slice("records", 2, F.array_size("records"))).alias("record")
+    return _typed(_with_places(split, F.get("records", 0), table).select("source_file", "places", record), table)
+
+
+def _header_line(file: dict, open_file: Opener) -> Iterator[dict]:
+    """A file's header, unless it is not simply the first line, or a final CR would be taken for a line end."""
+    mark = BYTE_ORDER_MARK.encode()
+    with open_file() as stream:
+        line, is_whole, _ = stream.read(CHUNK_BYTES).removeprefix(mark).partition(b"\n")
+        stream.seek(-1, io.SEEK_END)
+        header, last = line.removesuffix(b"\r"), stream.read(1)
+    if is_whole and header and not header.startswith(mark) and last != b"\r":
+        yield {"file_path": file["file_path"], "header": header}
+
+
+def _line_files(large: FileTree, table: TillTable) -> DataFrame:
+    """The files whose every record is one line, each with its `header`, and how many of its lines equal that."""
+    heads = large.visit(large.find(table.pattern), _header_line, {"file_path": TEXT, "header": "binary"})
+    heads = materialize(heads.withColumn("header", lenient_text("header")), "headers")
+    line = F.col("line")
+    runs_on = line.contains('"') & (F.size(_records(F.concat(line, F.lit("\nnext")), table.delimiter)) == 1)
+    files = (
+        lookup(large.lines_by_file(table.pattern), heads, "file_path", how="inner")
+        .groupBy("file_path")
+        .agg(F.count_if(line == F.col("header")).alias("n_headers"), F.bool_or(runs_on).alias("runs_on"))
+        .where("NOT runs_on")
+        .join(heads, "file_path")
+        .withColumn("source_file", base_name("file_path"))
     )
+    return materialize(_with_places(files, F.col("header"), table), "line-files")
+
+
+def _parse_lines(lines: DataFrame, files: DataFrame, table: TillTable) -> DataFrame:
+    """The typed rows of `_line_files`. A header that comes again is a record like any other."""
+    records = lookup(lines, files, "file_path", how="inner").where("line <> header")
+    repeats = files.withColumn("line", F.explode(F.array_repeat("header", F.expr("int(n_headers) - 1"))))
+    columns = ("source_file", "places", "line AS record")
+    return _typed(records.selectExpr(*columns).union(repeats.selectExpr(*columns)), table)
 
 
 def read_till(lake: FileTree, table: TillTable) -> DataFrame:
-    """The staging rows of one till feed in a lake."""
-    return lake.read(table.pattern, lambda files: parse_till_files(files, table))
+    """The staging rows of one till feed in a lake. They do not depend on whether a file is read whole or as lines."""
+
+    def read_whole(tree: FileTree) -> DataFrame:
+        return tree.read(table.pattern, lambda files: parse_till_files(files, table))
+
+    large = lake.splittable(table.pattern)
+    if large is None:
+        return read_whole(lake)
+    files = _line_files(lake.only(large), table)
+    lines = lake.only(large.join(files, "file_path", "left_semi")).lines_by_file(table.pattern)
+    others = lake.only(lake.listing(table.pattern).join(files, "file_path", "left_anti"))
+    return read_whole(others).union(_parse_lines(lines, files, table))

@@ -20,7 +20,7 @@ from gatetake.staging.records import ExportRecords
 from gatetake.staging.tills import read_till
 from gatetake.storage.layers import published
 from tests.support import plain_files
-from tests.support.compare import assert_rows, final_plan
+from tests.support.compare import assert_rows, final_plan, rows_of
 from tests.support.plain_files import at, entries_at
 from tests.support.tables import write_folder, write_packed
 
@@ -257,6 +257,39 @@ def test_till_files_in_a_folder_keep_quotes_and_line_breaks(spark, tmp_path):
     assert_rows(read_till(tree, schemas.CONCESSIONS), expected)
 
 
+def test_till_files_give_the_same_rows_when_tasks_share_them(spark, tmp_path, monkeypatch, settings):
+    header = 'famille,"transaction_id",montant'
+    body = "".join(f'"a ""{number}"", é",{number},1.005\r\n\na stray 7" quote,x\ry\n' for number in range(200))
+    texts = {
+        "plain é+%20#": f"\ufeff{header}\r\n{body}{header}\n\ufeff{header}\n{body}{header}",
+        "line break": f'{header}\n{body}"two\nlines",1\n{body}',
+        "never closed": f'{header}\n{body}1,"open\n2,3\n',
+        "late header": f"\ufeff\r\n\n{header}\n{body}",
+        "final return": f"{header}\n{body}last\r",
+        "header alone": f"{header}\n",
+    }
+    files = {path: content for path, content in AWKWARD_FILES.items() if content is not None and "csv" in path}
+    files |= {f"fb_transactions/{name}.csv": text.encode() for name, text in texts.items()}
+    files["fb_transactions/bad bytes.csv"] = b"\xff,famille\n1,caf\xe9\n"
+    lake = write_folder(tmp_path / "lake [1]", files)
+    whole = rows_of(read_till(FolderTree(spark, lake), schemas.CONCESSIONS))
+    monkeypatch.setattr(trees, "SPLIT_BYTES", 0)
+    with settings({"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert_rows(read_till(FolderTree(spark, lake), schemas.CONCESSIONS), whole)
+
+
+def test_a_large_till_file_is_read_by_many_tasks_and_not_shuffled(spark, tmp_path, monkeypatch, settings):
+    large = "transaction_id\n" + "".join(f"{number:09d}\n" for number in range(4000))
+    files = {"fb_transactions/a é+%20#.csv": large.encode(), "fb_transactions/small.csv": b"famille\nsoda\n"}
+    monkeypatch.setattr(trees, "SPLIT_BYTES", 1000)
+    with settings({"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_till(FolderTree(spark, write_folder(tmp_path / "lake [1]", files)), schemas.CONCESSIONS)
+        per_task = Counter(task for (task,) in rows.selectExpr("spark_partition_id()").collect())
+        assert per_task.total() == 4001
+        assert max(per_task.values()) < 500
+        assert "hashpartitioning" not in final_plan(rows)
+
+
 def test_spark_reads_ordinary_files_itself_and_no_awkward_one_is_lost(spark, tmp_path, monkeypatch):
     ordinary = {"orders/a é+%20#.json": b"a", "orders/b.json": b"b\r\n"}
     tree = FolderTree(spark, write_folder(tmp_path / "lake [1]", ordinary))
