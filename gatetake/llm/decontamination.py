@@ -1,8 +1,11 @@
 """Finding and cutting passages of benchmark items, with an FM-index of each shard of the training texts.
 
 A shard is a few megabytes of whole documents within one task, so the corpus is read once and never shuffled, and
-a passage that every document quotes burdens all tasks alike. The benchmark is stored in the shared folder and each
-shard streams it in blocks: it is neither collected nor broadcast, and may have any size.
+a passage that every document quotes burdens all tasks alike. The benchmark is cut into words once and stored in the
+shared folder, and each shard streams it in blocks: it is neither collected nor broadcast, and may have any size.
+
+Neighbouring windows share a short anchor phrase. The index is searched for the anchors first, and for a window only
+if its anchor occurs, so an item that a shard does not quote costs few searches.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased.
 """
@@ -18,10 +21,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetake.llm.blocks import annotate, text_blocks, text_column
-from gatetake.llm.kernels.arrays import owners, ranges, stretches, to_lists
+from gatetake.llm.blocks import annotate, map_blocks, text_column
+from gatetake.llm.kernels.arrays import offsets_of, owners, ranges, stretches, to_lists
 from gatetake.llm.kernels.fm_index import FmIndex
-from gatetake.llm.kernels.words import ALPHANUMERIC_LOWER, split_words
+from gatetake.llm.kernels.words import ALPHANUMERIC_LOWER, split_words, windows
 from gatetake.storage import paths
 from gatetake.storage.folders import Folder
 from gatetake.storage.scratch import scratch_path
@@ -33,6 +36,15 @@ _FINDINGS = (
     "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start: bigint, end: bigint>>, "
     "remainder string"
 )
+# A block of items in one row. Item i has the words `offsets[i]` to `offsets[i + 1]`, as places in the vocabulary.
+_ITEM_BLOCK = "item_ids array<string>, offsets array<bigint>, numbers array<int>, vocabulary array<binary>"
+_ITEM_BLOCK_BYTES = 8 << 20
+_ANCHOR_WORDS = 4
+
+
+def _item_block(items: pa.RecordBatch) -> list[pa.ListArray]:
+    words = split_words(items["text"], ALPHANUMERIC_LOWER)
+    return [to_lists([0, len(values)], values) for values in (items["item_id"], words.offsets, *words.numbered())]
 
 
 class _Shard:
@@ -48,11 +60,24 @@ class _Shard:
         self._index = FmIndex(symbols)
         self._cover_changes = np.zeros(len(symbols), np.int64)
 
-    def search(self, items: pa.RecordBatch, width: int) -> pd.DataFrame:
-        """Mark every occurrence of the items' windows, and return which `doc` holds which `item_id`."""
-        words = split_words(items["text"], ALPHANUMERIC_LOWER)
-        symbols = pc.index_in(words.spellings(), self._vocabulary).fill_null(-1).to_numpy()
-        counts, starts, lengths = words.windows(width)
+    def _anchored(self, symbols: np.ndarray, width: int) -> np.ndarray:
+        """For each word, whether the shard holds the anchor that lies within the `width` words from there on."""
+        size = min(_ANCHOR_WORDS, width)
+        stride, n_unknown = width - size + 1, offsets_of(symbols < 0)
+        anchors = np.arange(0, len(symbols) - size + 1, stride)
+        anchors = anchors[n_unknown[anchors] == n_unknown[anchors + size]]
+        anchors = anchors[self._index.search(symbols, anchors, np.full(len(anchors), size))[1] > 0]
+        anchored = np.zeros(len(symbols), bool)
+        anchored[np.maximum(anchors[:, None] - np.arange(stride), 0)] = True
+        return anchored
+
+    def search(self, block: pa.RecordBatch, width: int) -> pd.DataFrame:
+        """Mark every occurrence of an `_ITEM_BLOCK`'s windows, and return which `doc` holds which `item_id`."""
+        item_ids, offsets, numbers, vocabulary = (column.flatten() for column in block.columns)
+        symbols = pc.index_in(vocabulary, self._vocabulary).fill_null(-1).take(numbers).to_numpy()
+        _, starts, lengths = windows(offsets.to_numpy(), width)
+        possible = (lengths < width) | self._anchored(symbols, width)[starts]
+        starts, lengths = starts[possible], lengths[possible]
         first_rows, n_rows = self._index.search(symbols, starts, lengths)
         found = np.flatnonzero(n_rows)
 
@@ -65,14 +90,15 @@ class _Shard:
         np.add.at(self._cover_changes, positions + lengths[distinct][located], -1)
 
         in_docs = pd.DataFrame({"phrase": located, "doc": np.searchsorted(self._ends, positions)})
-        in_items = pd.DataFrame({"phrase": phrases, "item_id": items["item_id"].take(owners(counts)[found])})
+        items = np.searchsorted(offsets.to_numpy(), starts[found], "right") - 1
+        in_items = pd.DataFrame({"phrase": phrases, "item_id": item_ids.take(items)})
         return in_docs.drop_duplicates().merge(in_items.dropna().drop_duplicates())[["doc", "item_id"]]
 
     def findings(self, benchmark: Iterable[pa.RecordBatch], width: int) -> tuple:
         """The columns that `_FINDINGS` declares. `remainder` is null for a document without a hit."""
         pairs = set()
-        for items in benchmark:
-            pairs.update(self.search(items, width).drop_duplicates().itertuples(index=False, name=None))
+        for block in benchmark:
+            pairs.update(self.search(block, width).drop_duplicates().itertuples(index=False, name=None))
         item_ids = [[] for _ in range(len(self._texts))]
         for doc, item_id in sorted(pairs):
             item_ids[doc].append(item_id)
@@ -109,17 +135,18 @@ class _Shard:
 def _with_findings(docs: DataFrame, benchmark: DataFrame, width: int, shard_bytes: int) -> tuple[DataFrame, str]:
     spark = docs.sparkSession
     root = paths.qualified(spark, scratch_path(spark, "benchmark"))
-    benchmark.select(F.col("item_id").cast("string"), text_column()).write.parquet(root)
+    items = benchmark.select(F.col("item_id").cast("string"), text_column())
+    map_blocks(items, _item_block, _ITEM_BLOCK, _ITEM_BLOCK_BYTES).write.parquet(root)
     parts = [name for name in paths.children(spark, root) if name.startswith("part-")]
 
-    def item_batches() -> Iterator[pa.RecordBatch]:
+    def item_blocks() -> Iterator[pa.RecordBatch]:
         folder = Folder(root)
         for name in parts:
             with folder.open(name) as stream:
-                yield from pq.ParquetFile(stream).iter_batches(batch_size=4096, use_threads=False)
+                yield from pq.ParquetFile(stream).iter_batches(batch_size=1, use_threads=False)
 
     def search_shard(block: pa.RecordBatch) -> tuple:
-        return _Shard(block["text"]).findings(text_blocks(item_batches(), SHARD_BYTES), width)
+        return _Shard(block["text"]).findings(item_blocks(), width)
 
     return annotate(docs, search_shard, _FINDINGS, shard_bytes)
 

@@ -25,6 +25,13 @@ SPACED_LOWER = SPACED.lower()
 ALPHANUMERIC_LOWER = _separating_at(bytes(range(128)).translate(None, (ascii_letters + digits).encode())).lower()
 
 
+def windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows per text, and each one's first word and length. A shorter text with any word is one window."""
+    n_words = np.diff(offsets)
+    counts = np.maximum(n_words - width + 1, n_words > 0)
+    return counts, ranges(offsets[:-1], counts), np.repeat(np.minimum(n_words, width), counts)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a block. Text i begins at byte `text_starts[i]` and has words `offsets[i]` to `offsets[i + 1]`."""
@@ -59,15 +66,9 @@ class Words:
             hashes[word] = xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows per text, and each one's first word and length. A shorter text with any word is one window."""
-        n_words = np.diff(self.offsets)
-        counts = np.maximum(n_words - width + 1, n_words > 0)
-        return counts, ranges(self.offsets[:-1], counts), np.repeat(np.minimum(n_words, width), counts)
-
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and 64-bit hashes of every text's windows, with repeats."""
-        counts, firsts, lengths = self.windows(width)
+        counts, firsts, lengths = windows(self.offsets, width)
         words = np.append(self.hashes(), np.zeros(width, np.uint64))
         short = np.flatnonzero(lengths < width)
         rolled, short_hashes = np.zeros(len(self.starts), np.uint64), np.zeros(len(short), np.uint64)

@@ -3,6 +3,7 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,6 +65,16 @@ def test_equals_plain_search_on_odd_rows(spark):
     assert sum(row[2] > 0 for row in expected) > 40
 
 
+@pytest.mark.parametrize("width", [1, 5, 10, 13])
+def test_a_window_is_found_wherever_it_lies_in_its_item(spark, width):
+    words = [[f"i{item}w{place}" for place in range(n_words)] for item, n_words in enumerate([31, 2, width, 17, 3])]
+    items = [(number, " ".join(item)) for number, item in enumerate(words)]
+    quotes = (item[at : at + size] for item in words for at in range(len(item)) for size in (width - 1, width))
+    rows = [(number, " ".join(["before", *quote, "after"])) for number, quote in enumerate(quotes)]
+    expected = ordered(brute_force(*row, items, width) for row in rows)
+    assert findings(table(spark, rows), table(spark, items, ITEMS), width=width) == expected
+
+
 def test_empty_tables(spark):
     assert findings(table(spark, [(1, "a b")]), table(spark, [], ITEMS)) == [(1, 2, 0, [], [])]
     assert findings(table(spark, [(1, None)]), table(spark, [(1, "a")], ITEMS)) == [(1, 0, 0, [], [])]
