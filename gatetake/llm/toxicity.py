@@ -4,7 +4,9 @@ Every word is matched against the lexicon by `LexiconTrie`. A hit's weight is th
 down if it stands in quotation marks or is talked about, and up if someone is addressed or other hits are near. A
 logistic model turns a document's evidence into a score. Scoring is one pass without a shuffle.
 
-Training learns the terms, the ordinary words that merely resemble them, and the logistic model.
+Training learns the terms, the ordinary words that merely resemble them, and the logistic model. The abuse of a
+language with few examples hardly stands out among all toxic documents. So those that no term explains are searched
+again on their own, and the inflected forms of known terms need less evidence than other words.
 """
 
 import math
@@ -14,7 +16,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gatetake.llm.blocks import map_blocks, text_column
@@ -40,6 +42,9 @@ _QUOTED_WORDS = ALPHANUMERIC_LOWER[:_QUOTE] + b'"' + ALPHANUMERIC_LOWER[_QUOTE +
 # Until the labels show otherwise, this share of a term's uses is taken to be misspelled.
 _MISSPELLED_SHARE = 0.25
 
+# However few words are tried, a term needs the evidence that this many would call for.
+_LEAST_WORDS_TRIED = 100
+
 
 @dataclass(frozen=True)
 class Context:
@@ -162,48 +167,76 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
 
 
 def _count_documents(block: pa.RecordBatch) -> tuple:
-    """Each word of a block with the numbers of toxic and of clean documents that hold it."""
+    """Each word of a block with the numbers of toxic and of clean documents that hold it. All hold the empty word."""
     words = _split(block["text"])
     numbers, vocabulary = words.numbered()
     pairs = np.sort(numbers.astype(np.int64) << 32 | owners(np.diff(words.offsets)))
     pairs = pairs[changes(pairs)]
+    pairs = np.append(pairs, len(vocabulary) << 32 | np.arange(len(block)))
     toxic = block["toxic"].to_numpy(zero_copy_only=False)[pairs & 0xFFFFFFFF]
-    return vocabulary, *(np.bincount(pairs[side] >> 32, minlength=len(vocabulary)) for side in (toxic, ~toxic))
+    counts = (np.bincount(pairs[side] >> 32, minlength=len(vocabulary) + 1) for side in (toxic, ~toxic))
+    return pa.concat_arrays([vocabulary, pa.array([b""])]), *counts
+
+
+def _vocabulary(sample: DataFrame, skipping: ToxicityModel | None = None) -> DataFrame:
+    """Each `word` with its numbers of `toxic` and `clean` documents, without those in which `skipping` has a hit."""
+
+    def count(block: pa.RecordBatch) -> tuple:
+        return _count_documents(block.filter(skipping.features(block["text"])[1] == 0) if skipping else block)
 
+    counted = map_blocks(sample, count, "word string, toxic bigint, clean bigint", _BLOCK_BYTES)
+    return counted.groupBy("word").sum().toDF(*counted.columns)
 
-def _abusive_words(vocabulary: DataFrame, n_words: int, n_toxic: int, n_clean: int, min_ratio: float) -> DataFrame:
+
+def _abusive_words(words: DataFrame, n_words: int, n_toxic: int, n_clean: int, min_ratio: float) -> DataFrame:
     """The words that mark toxic documents, strongest first, by a G-test corrected for the number of words tried."""
     share = n_toxic / (n_toxic + n_clean)
 
     def surprise(count: str, expected_share: float) -> Column:
         return F.coalesce(F.col(count) * F.log(F.col(count) / F.expr("toxic + clean") / expected_share), F.lit(0.0))
 
-    tested = vocabulary.withColumn("surprise", surprise("toxic", share) + surprise("clean", 1 - share))
+    tested = words.withColumn("surprise", surprise("toxic", share) + surprise("clean", 1 - share))
     return (
-        tested.where(F.col("surprise") > math.log(n_words))
-        .where(F.col("toxic") / n_toxic >= min_ratio * F.col("clean") / n_clean)
-        .where((F.length("word") <= MAX_TERM_LETTERS) & ~F.col("word").isin('"', *ADDRESSING_WORDS))
+        tested.where(F.col("surprise") > math.log(max(n_words, _LEAST_WORDS_TRIED)))
+        .where(F.col("toxic") * n_clean >= min_ratio * F.col("clean") * n_toxic)
+        .where((F.length("word") <= MAX_TERM_LETTERS) & ~F.col("word").isin("", '"', *ADDRESSING_WORDS))
         .orderBy(F.desc("surprise"), "word")
     )
 
 
-def _learn_lexicon(sample: DataFrame, max_terms: int, max_lookalikes: int, min_ratio: float) -> ToxicityModel:
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-    counted = map_blocks(sample, _count_documents, "word string, toxic bigint, clean bigint", _BLOCK_BYTES)
-    vocabulary, n_words = store(counted.groupBy("word").sum().toDF(*counted.columns), "vocabulary")
-    if not (n_toxic and n_clean and n_words):
-        return ToxicityModel({})
-    found = _abusive_words(vocabulary, n_words, n_toxic, n_clean, min_ratio).take(max_terms)
-    trie = LexiconTrie([row.word for row in found])
+def _near_words(vocabulary: DataFrame, terms: Sequence[str]) -> tuple[DataFrame, int]:
+    """The words that would count as a misspelled `term`, and their number."""
+    trie = LexiconTrie(terms)
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, distances = trie.match(batch["word"])
-            yield batch.append_column("term", pa.array(terms)).filter(distances > 0)
+            numbers, distances = trie.match(batch["word"])
+            yield batch.append_column("term", pa.array(numbers)).filter(distances > 0)
+
+    return store(vocabulary.mapInArrow(near_terms, "word string, toxic bigint, clean bigint, term bigint"), "near")
 
-    innocent = vocabulary.where("clean > 0").select("word", "clean")
-    near, _ = store(innocent.mapInArrow(near_terms, "word string, clean bigint, term bigint"), "lookalikes")
+
+def _learn_lexicon(sample: DataFrame, max_terms: int, max_lookalikes: int, min_ratio: float) -> ToxicityModel:
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
+    if not (n_toxic and n_clean):
+        return ToxicityModel({})
+    found: dict[str, Row] = {}
+
+    def add_terms(words: DataFrame, n_words: int, among_toxic: int) -> None:
+        for row in _abusive_words(words, n_words, among_toxic, n_clean, min_ratio).take(max_terms - len(found)):
+            found[row.word] = row
+
+    vocabulary, n_words = store(_vocabulary(sample), "vocabulary")
+    add_terms(vocabulary, n_words, n_toxic)
+    unexplained = _vocabulary(sample.where("toxic"), skipping=ToxicityModel(dict.fromkeys(found, (1.0, 1.0))))
+    unexplained = unexplained.drop("clean").join(vocabulary.drop("toxic"), "word")
+    unexplained, n_unexplained = store(unexplained, "unexplained", F.expr("if(word = '', toxic, 0)"))
+    if n_unexplained:
+        add_terms(unexplained, n_words, n_unexplained)
+    add_terms(*_near_words(vocabulary, list(found)), n_toxic)
+
+    near, _ = _near_words(vocabulary.where("clean > 0"), list(found))
     lookalikes = near.orderBy(F.desc("clean"), "word").take(max_lookalikes)
     # Lookalikes seen once tell how often a clean document will have one that was not seen (Good and Turing).
     unseen = dict(near.where("clean = 1").groupBy("term").count().collect())
@@ -211,11 +244,11 @@ def _learn_lexicon(sample: DataFrame, max_terms: int, max_lookalikes: int, min_r
     def weight(in_toxic: float, in_clean: float) -> float:
         return max(0.0, math.log(in_toxic / n_toxic / ((in_clean + 0.5) / n_clean)))
 
-    def weights(number: int, row) -> tuple[float, float]:
+    def weights(number: int, row: Row) -> tuple[float, float]:
         exact = weight(row.toxic, row.clean)
         return exact, min(exact, weight(_MISSPELLED_SHARE * row.toxic, row.clean)) / (1 + unseen.get(number, 0))
 
-    terms = {row.word: weights(number, row) for number, row in enumerate(found)}
+    terms = {row.word: weights(number, row) for number, row in enumerate(found.values())}
     return ToxicityModel(terms, tuple(row.word for row in lookalikes))
 
 

@@ -59,6 +59,18 @@ def test_the_lexicon_is_learned_without_the_words_of_copies(model):
     assert model.lookalikes == ("closer",)
 
 
+def test_rare_terms_are_learned_as_forms_of_known_ones_or_from_unexplained_documents(spark):
+    chance = random.Random(2)
+    extras = ["blockhead"] * 90 + ["blockhead blockheads"] * 4 + ["blockhead marmalade"] * 4 + ["dummkopf"] * 4
+    rows = [
+        (number, " ".join([*prose(chance, 60), extra]), int(bool(extra)))
+        for number, extra in enumerate([*extras, *[""] * 300])
+    ]
+    docs = table(spark, rows, "doc_id bigint, text string, toxic int")
+    assert set(train_toxicity(docs, docs).terms) == {"blockhead", "blockheads", "dummkopf"}
+    assert list(train_toxicity(docs, docs, max_terms=1).terms) == ["blockhead"]
+
+
 def test_misspellings_count_and_quotations_do_not(spark, model):
     cases = {
         "What a NITWIT!": (True, 1, 0),
