@@ -73,7 +73,7 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in every document: counts and a digest of those that the patterns find, and all spans as text."""
+    """The secrets in every document: counts and a digest of the patterns' whole matches, and all spans as text."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -82,7 +82,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     docs, kinds = read(spark, sf_dir, "documents"), [pattern.kind for pattern in BASE_PATTERNS]
-    return find_secrets(docs, RandomnessModel.train(corpus_samples(docs))).select(
+    return find_secrets(docs, RandomnessModel.train(corpus_samples(docs)), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

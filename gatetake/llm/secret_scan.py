@@ -137,13 +137,15 @@ def corpus_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     return ordinary.union(texts.select(F.explode(F.array(*keys)), F.lit(True)))
 
 
-def _spans(text: Column, pattern: Pattern, accepts: Callable[[Column], Column] | None = None) -> Column:
+def _spans(
+    text: Column, pattern: Pattern, accepts: Callable[[Column], Column] | None = None, whole_matches: bool = False
+) -> Column:
     """(`start`, `rank`, `end`) of a pattern's secrets. Positions are the running lengths of gaps and matches."""
 
     def accepted_length(match: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
         is_long = F.length(secret) >= pattern.min_length
-        return F.when(is_long & accepts(secret) if accepts else is_long, F.length(secret))
+        return F.when(is_long & accepts(secret) if accepts else is_long, F.length(match if whole_matches else secret))
 
     def span(end: Column, length: Column) -> Column:
         rank = F.lit(KINDS.index(pattern.kind)).alias("rank")
@@ -160,12 +162,14 @@ def _spans(text: Column, pattern: Pattern, accepts: Callable[[Column], Column] |
     )
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 8.0) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_log_ratio: float = 8.0, whole_matches: bool = False
+) -> Column:
     """An array of (`kind`, `start`, `end`) in code points with exclusive ends, by start and then as in `KINDS`.
 
     A token whose ratio reaches `min_log_ratio` adds a span of kind `random`. Each kind is found on its own, so spans
     may overlap, and a pattern's find that is also random is unlikely to be a placeholder. Null and empty texts have
-    no spans.
+    no spans. An assignment's span is its value, or with `whole_matches` runs from its keyword to the value's end.
     """
 
     def named(span: Column) -> Column:
@@ -174,12 +178,16 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 8.
 
     text = F.coalesce(text, F.lit(""))
     random = _spans(text, RANDOM_PATTERN, lambda token: model.log_ratio(token) >= min_log_ratio)
-    return F.transform(F.sort_array(F.concat(*(_spans(text, pattern) for pattern in BASE_PATTERNS), random)), named)
+    base = (_spans(text, pattern, whole_matches=whole_matches) for pattern in BASE_PATTERNS)
+    return F.transform(F.sort_array(F.concat(*base, random)), named)
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0, whole_matches: bool = False
+) -> DataFrame:
     """`doc_id` and the `spans` of `secret_spans` for every whole text.
 
     Null and repeated ids are passed through, other columns are ignored, and an empty table gives an empty one.
     """
-    return docs.select("doc_id", secret_spans(F.col("text").cast("string"), model, min_log_ratio).alias("spans"))
+    spans = secret_spans(F.col("text").cast("string"), model, min_log_ratio, whole_matches)
+    return docs.select("doc_id", spans.alias("spans"))

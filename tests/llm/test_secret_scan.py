@@ -16,9 +16,9 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 KINDS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, regex, group, least in KINDS
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -72,11 +72,21 @@ def test_the_model_adds_spans_and_removes_none(spark, model):
     assert found == [(1, [("assign", 6, 30), ("random", 6, 30), ("assign", 38, 60)])]
 
 
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = ["😀 Api_Key' = '" + "0a" * 12 + "'", "password = short", "token:madeup", None]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:38,hex:14:38", "", "assign:0:12", ""]
+    assert ordered(tuple(row[:-1]) for row in queries.secret_scan(spark, str(tmp_path)).collect()) == [
+        (doc_id, spans.count("assign"), 0, spans.count("hex"), hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(listed)
+    ]
+
+
 def test_the_query_is_native_and_equals_plain_matching(spark, corpus):
     scanned, expected = queries.secret_scan(spark, corpus), []
     assert not re.search("Python|Arrow|Pandas|Exchange", scanned._jdf.queryExecution().executedPlan().toString())
     for row in pq.read_table(f"{corpus}/documents.parquet").to_pylist():
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force(row["text"]))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force(row["text"], whole_matches=True))
         counts = (listed.count(kind[0]) for kind in KINDS)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     rows = scanned.collect()
