@@ -1,5 +1,7 @@
 """The state of the staged exports: repeats, amendments and missing parents."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,22 +10,34 @@ from gatetake.operators.frames import labels, stack, union_all
 from gatetake.schemas import ORDERS, PRODUCTS, TICKETS, TRANSACTION_TABLES, ExportTable, qualified_name
 from gatetake.staging.reader import Staging, ledger
 
+# A task that counts distinct ids holds about this many rows, however large the tables are.
+ROWS_PER_TASK = 500_000
+
 
 def _repeats(rows: DataFrame) -> DataFrame:
     """An export's positions are dense, so 64 of them are counted exactly in one bitmap before the shuffle."""
+    n_positions = F.expr("bit_count(bit_or(shiftleft(1L, pos & 63))) AS n_positions")
     return (
         rows.groupBy("table_name", "source_file", F.shiftright("pos", 6))
-        .agg(F.count("*").alias("n_rows"), F.expr("bit_count(bit_or(shiftleft(1L, pos & 63))) AS n_positions"))
-        .selectExpr("table_name", "n_rows", "n_rows - n_positions AS n_repeated")
+        .agg(F.count("*").alias("n_rows"), n_positions, F.count_if(F.isnull("id")).alias("n_null_ids"))
+        .selectExpr("table_name", "n_rows", "n_rows - n_positions AS n_repeated", "n_null_ids")
     )
 
 
 def _ids(rows: DataFrame) -> DataFrame:
-    has_id = F.col("id").isNotNull()
-    return rows.groupBy("id", "table_name").agg(
-        F.when(~has_id, F.count("*")).alias("n_null_ids"),
-        has_id.cast("bigint").alias("n_ids"),
-        (has_id & (F.min("source_file") != F.max("source_file"))).cast("bigint").alias("n_reexported"),
+    """One row per id that is not null. Even a very frequent id brings only one row per export to its task.
+
+    Spark would size the tasks by shuffled bytes, and ids compress so well that each would hold millions of them.
+    """
+    n_tasks = max(ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    sightings = rows.select("id", "table_name", "source_file").where("id IS NOT NULL")
+    return (
+        sightings.repartition(n_tasks, *sightings.columns)
+        .distinct()
+        .select("id", "table_name", F.isnotnull("source_file").alias("has_file"))
+        .repartition(n_tasks, "id", "table_name")
+        .groupBy("id", "table_name")
+        .agg(F.lit(1).alias("n_ids"), (F.count_if("has_file") > 1).cast("bigint").alias("n_reexported"))
     )
 
 

@@ -5,10 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from gatetake.audits import exports
 from gatetake.audits import queries as audits
 from gatetake.reports import queries as reports
 from gatetake.warehouse.dimensions import Calendar
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, final_plan
 from tests.support.tables import write_tables
 
 E1, E2, E3 = "E1.json", "E2.json", "E3.json"
@@ -171,3 +172,16 @@ def test_month_names(spark, tmp_path):
     names = "Janvier Février Mars Avril Mai Juin Juillet Août Septembre Octobre Novembre Décembre".split()
     folder = write_tables(tmp_path, match_sessions=[{"id": n, "start_at": f"2026-{n:02d}-01"} for n in range(1, 13)])
     assert_rows(reports.format_report_values(spark, folder).select("session_id", "month_text"), enumerate(names, 1))
+
+
+def test_ids_are_counted_without_sorting_by_as_many_tasks_as_the_rows_need(spark, tmp_path, monkeypatch):
+    tickets = [{"ticket_id": number % 60, "source_file": E1 if number < 80 else E2} for number in range(90)]
+    tickets += [{"ticket_id": None, "source_file": name} for name in (E1, E2)]
+    data = write_tables(tmp_path, tickets=tickets, ticket_orders=[{"order_id": 1, "source_file": E3}])
+    monkeypatch.setattr(exports, "ROWS_PER_TASK", 1)
+    report = audits.staging_quality_report(spark, data)
+    counts = report.where("n_rows > 0").select("table_name", "n_null_ids", "n_ids", "n_reexported")
+    assert_rows(counts, [("tickets", 2, 60, 10), ("ticket_orders", 0, 1, 0)])
+    plan = final_plan(report)
+    assert "Sort" not in plan
+    assert f", {max(93, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan
