@@ -13,7 +13,7 @@ from operator import or_
 from typing import BinaryIO
 
 from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake.functions.files import content_sha256, lenient_text, matches_glob
@@ -38,6 +38,12 @@ BROADCAST_BYTES = 128 << 20
 # A file over this size is too much for one task.
 SPLIT_BYTES = 64 << 20
 
+# Opening a file is taken to cost as much as reading this. At Spark's own 4 MB, a task gets at most 32 files.
+OPEN_BYTES = 64 << 10
+
+# Files that are read through Python are dealt to tasks in shares of about this cost.
+TASK_BYTES = 16 << 20
+
 _FILE = {"file_path": TEXT, "modified_at": "timestamp_ntz", "size_bytes": INTEGER}
 
 # A file's `version` changes when its content does.
@@ -67,6 +73,26 @@ def _split_lines(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.explode(F.split(lenient_text("content"), "\n")).alias("line"))
 
 
+def _scan_named(spark: SparkSession, scan: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """A `scan` of many named files, whose tasks follow their bytes rather than their number.
+
+    Spark takes such settings only from a session, so the scan is made in one of its own. The caller's session stays
+    as it is, and whatever is set there holds for the scan too.
+    """
+    defaults = {
+        "spark.sql.files.openCostInBytes": OPEN_BYTES,
+        # Spark would start a task for each file just to learn its size, and keep what it learns after the scan.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.hive.filesourcePartitionFileCacheSize": 0,
+    }
+    scanning = spark.newSession()
+    for name, value in (defaults | spark.conf.getAll).items() - scanning.conf.getAll.items():
+        scanning.conf.set(name, value)
+    rows = scan(scanning.read)
+    # A union belongs to the session of its first part.
+    return conform(spark.range(0).limit(0), dict(rows.dtypes)).union(rows)
+
+
 class FileTree(ABC):
     """Files addressed by glob patterns over their relative path. Empty and hidden files count too."""
 
@@ -189,14 +215,14 @@ class FolderTree(FileTree):
         self._listings = {} if listing is None else {"": conform(listing, LISTING)}
         self._probes: dict[str, tuple[DataFrame, dict]] = {}
 
-    def _dealt(self, names: DataFrame) -> DataFrame:
+    def _dealt(self, names: DataFrame, n_tasks: int | None = None) -> DataFrame:
         """Spread names over many tasks: they are tiny next to the work that they stand for.
 
         A hash keeps each one in its task even if a lost listing is redone after more files have arrived.
         """
         stable = (name for name, kind in names.dtypes if not kind.startswith("array"))
         n_shuffled = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return names.repartition(max(n_shuffled, self.spark.sparkContext.defaultParallelism), *stable)
+        return names.repartition(n_tasks or max(n_shuffled, self.spark.sparkContext.defaultParallelism), *stable)
 
     def _list(self, top: str) -> DataFrame:
         folder, columns = self._folder, {**_FILE, "is_file": FLAG}
@@ -238,11 +264,13 @@ class FolderTree(FileTree):
     def locate(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def visit(self, files: DataFrame, visitor: Visitor, columns: Columns) -> DataFrame:
-        folder = self._folder
-        return map_rows(self._dealt(files), lambda row: visitor(row, partial(folder.open, row["file_path"])), columns)
+    def visit(self, files: DataFrame, visitor: Visitor, columns: Columns, n_tasks: int | None = None) -> DataFrame:
+        folder, dealt = self._folder, self._dealt(files, n_tasks)
+        return map_rows(dealt, lambda row: visitor(row, partial(folder.open, row["file_path"])), columns)
 
-    def _inspect(self, files: DataFrame, inspect: Callable[[BinaryIO], tuple], columns: Columns) -> DataFrame:
+    def _inspect(
+        self, files: DataFrame, inspect: Callable[[BinaryIO], tuple], columns: Columns, n_tasks: int | None = None
+    ) -> DataFrame:
         """The files with the columns that `inspect` takes from each open one; null where that fails."""
 
         def visitor(file: dict, open_file: Opener) -> Iterator[dict]:
@@ -253,19 +281,22 @@ class FolderTree(FileTree):
                 found = dict.fromkeys(columns)
             yield {**file, **found}
 
-        return self.visit(files, visitor, {**_FILE, **columns})
+        return self.visit(files, visitor, {**_FILE, **columns}, n_tasks)
 
     def _probed(self, pattern: str) -> tuple[DataFrame, dict]:
         """The matching files, with whether each `opens`, `is_ordinary` and `is_splittable`, and counts of the kinds."""
         if pattern not in self._probes:
-            files = self._inspect(self.find(pattern), lambda _: (True,), {"opens": FLAG})
+            # Nothing is read or held here, so a task per core does for any number of files.
+            n_cores = self.spark.sparkContext.defaultParallelism
+            files = self._inspect(self.find(pattern), lambda _: (True,), {"opens": FLAG}, n_cores)
             is_skipped = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_SKIPPED_BY_SPARK)
             is_ordinary = F.isnotnull("opens") & ~is_skipped
             is_splittable = is_ordinary & (F.col("size_bytes") > SPLIT_BYTES)
             probed = files.withColumns({"is_ordinary": is_ordinary, "is_splittable": is_splittable})
             kinds = {"n_ordinary": "is_ordinary", "n_awkward": "NOT is_ordinary", "n_splittable": "is_splittable"}
             counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in kinds.items())
-            self._probes[pattern] = materialize_measured(probed, "probed", *counts)
+            awkward_bytes = F.expr("zeroifnull(sum(if(is_ordinary, 0, size_bytes))) AS awkward_bytes")
+            self._probes[pattern] = materialize_measured(probed, "probed", *counts, awkward_bytes)
         return self._probes[pattern]
 
     def _scan(self, pattern: str, scan: Callable[[list[str]], DataFrame], parse: Parse) -> DataFrame:
@@ -278,7 +309,9 @@ class FolderTree(FileTree):
             if batch := [paths.join(root, name) for name in names.toArrow()["file_path"].to_pylist()]:
                 parts.append(scan(batch) if n_scans == 1 else materialize(scan(batch), "scanned"))
         if counts["n_awkward"] or not parts:
-            contents = self._inspect(files.where("NOT is_ordinary"), lambda file: (file.read(),), {"content": "binary"})
+            awkward, cost = files.where("NOT is_ordinary"), counts["awkward_bytes"] + counts["n_awkward"] * OPEN_BYTES
+            n_tasks = ceil(cost / TASK_BYTES) or 1
+            contents = self._inspect(awkward, lambda file: (file.read(),), {"content": "binary"}, n_tasks)
             parts.append(parse(contents.select("file_path", "content")))
         return union_all(parts)
 
@@ -286,10 +319,10 @@ class FolderTree(FileTree):
         return F.substr(path, F.lit(len(paths.join(self._folder.root, "")) + 1)).alias("file_path")
 
     def read(self, pattern: str, parse: Parse = _unparsed) -> DataFrame:
-        def scan(files: list[str]) -> DataFrame:
-            return parse(self.spark.read.load(files, format="binaryFile").select(self._relative("path"), "content"))
+        def scan(files: list[str], reader: DataFrameReader) -> DataFrame:
+            return reader.load(files, format="binaryFile").select(self._relative("path"), "content")
 
-        return self._scan(pattern, scan, parse)
+        return self._scan(pattern, lambda files: parse(_scan_named(self.spark, partial(scan, files))), parse)
 
     def splittable(self, pattern: str) -> DataFrame | None:
         files, counts = self._probed(pattern)
@@ -298,12 +331,12 @@ class FolderTree(FileTree):
         return self.listing(pattern).join(files.where("is_splittable"), "file_path", "left_semi")
 
     def _raw_lines(self, pattern: str) -> DataFrame:
-        def scan(files: list[str]) -> DataFrame:
+        def scan(files: list[str], reader: DataFrameReader) -> DataFrame:
             # The scan names a file by its URI, in which a plus sign stands for itself.
             path = self._relative(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"))
-            return self.spark.read.text(files, lineSep="\n").select(path, lenient_text("value").alias("line"))
+            return reader.text(files, lineSep="\n").select(path, lenient_text("value").alias("line"))
 
-        return self._scan(pattern, scan, _split_lines)
+        return self._scan(pattern, lambda files: _scan_named(self.spark, partial(scan, files)), _split_lines)
 
     def fingerprints(self, *patterns: str) -> DataFrame:
         return self._inspect(self.find(*patterns), fingerprint, {"size_bytes": INTEGER, "sha256": TEXT})

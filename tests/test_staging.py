@@ -301,3 +301,24 @@ def test_spark_reads_ordinary_files_itself_and_no_awkward_one_is_lost(spark, tmp
     tree = FolderTree(spark, write_folder(tmp_path / "lake [1]", awkward | {"orders/empty.json": b""}))
     assert_rows(tree.read("orders/*.json"), [*ordinary.items(), *awkward.items(), ("orders/empty.json", b"")])
     assert_rows(tree.lines("**"), [(content.decode().strip(),) for content in (ordinary | awkward).values() if content])
+
+
+def test_many_small_files_share_tasks_in_a_session_that_is_not_tuned(spark, tmp_path):
+    plain, context = spark.newSession(), spark.sparkContext
+    plain.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    plain.conf.unset("spark.sql.shuffle.partitions")
+    before, n_cores, tracker = plain.conf.getAll, context.defaultParallelism, context.statusTracker()
+    files = {f"orders/{number}.json": b"%d" % number for number in range(100 * n_cores)} | {"orders/empty.json": b""}
+    tree = FolderTree(plain, write_folder(tmp_path, files))
+    tree = tree.only(plain.createDataFrame([(name, len(files[name])) for name in files], ["file_path", "size_bytes"]))
+
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        contents = tree.read("orders/*.json")
+        assert_rows(contents, files.items())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = (stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= 2 * n_cores + 1
+    assert contents.sparkSession is plain
+    assert plain.conf.getAll == before
