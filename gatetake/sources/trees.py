@@ -13,7 +13,7 @@ from operator import or_
 from typing import BinaryIO
 
 from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetake.functions.files import content_sha256, lenient_text, matches_glob
@@ -73,8 +73,8 @@ def _split_lines(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.explode(F.split(lenient_text("content"), "\n")).alias("line"))
 
 
-def _scan_named(spark: SparkSession, scan: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
-    """A `scan` of many named files, whose tasks follow their bytes rather than their number.
+def _scan_named(spark: SparkSession, files: list[str], file_format: str, *columns: Column, **options: str) -> DataFrame:
+    """The `columns` of a scan of many named files, whose tasks follow their bytes rather than their number.
 
     Spark takes such settings only from a session, so the scan is made in one of its own. The caller's session stays
     as it is, and whatever is set there holds for the scan too.
@@ -88,7 +88,7 @@ def _scan_named(spark: SparkSession, scan: Callable[[DataFrameReader], DataFrame
     scanning = spark.newSession()
     for name, value in (defaults | spark.conf.getAll).items() - scanning.conf.getAll.items():
         scanning.conf.set(name, value)
-    rows = scan(scanning.read)
+    rows = paths.load_files(scanning, files, file_format, **options).select(*columns)
     # A union belongs to the session of its first part.
     return conform(spark.range(0).limit(0), dict(rows.dtypes)).union(rows)
 
@@ -319,10 +319,10 @@ class FolderTree(FileTree):
         return F.substr(path, F.lit(len(paths.join(self._folder.root, "")) + 1)).alias("file_path")
 
     def read(self, pattern: str, parse: Parse = _unparsed) -> DataFrame:
-        def scan(files: list[str], reader: DataFrameReader) -> DataFrame:
-            return reader.load(files, format="binaryFile").select(self._relative("path"), "content")
+        def scan(files: list[str]) -> DataFrame:
+            return parse(_scan_named(self.spark, files, "binaryFile", self._relative("path"), F.col("content")))
 
-        return self._scan(pattern, lambda files: parse(_scan_named(self.spark, partial(scan, files))), parse)
+        return self._scan(pattern, scan, parse)
 
     def splittable(self, pattern: str) -> DataFrame | None:
         files, counts = self._probed(pattern)
@@ -331,12 +331,12 @@ class FolderTree(FileTree):
         return self.listing(pattern).join(files.where("is_splittable"), "file_path", "left_semi")
 
     def _raw_lines(self, pattern: str) -> DataFrame:
-        def scan(files: list[str], reader: DataFrameReader) -> DataFrame:
+        def scan(files: list[str]) -> DataFrame:
             # The scan names a file by its URI, in which a plus sign stands for itself.
             path = self._relative(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"))
-            return reader.text(files, lineSep="\n").select(path, lenient_text("value").alias("line"))
+            return _scan_named(self.spark, files, "text", path, lenient_text("value").alias("line"), lineSep="\n")
 
-        return self._scan(pattern, lambda files: _scan_named(self.spark, partial(scan, files)), _split_lines)
+        return self._scan(pattern, scan, _split_lines)
 
     def fingerprints(self, *patterns: str) -> DataFrame:
         return self._inspect(self.find(*patterns), fingerprint, {"size_bytes": INTEGER, "sha256": TEXT})

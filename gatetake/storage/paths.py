@@ -1,8 +1,9 @@
 """Paths as Spark resolves them, on whichever file system the cluster uses."""
 
+from collections.abc import Sequence
 from os import PathLike
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Location = str | PathLike
 
@@ -56,6 +57,12 @@ def usage(spark: SparkSession, path: Location) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def load_files(spark: SparkSession, files: Sequence[str], file_format: str, **options: str) -> DataFrame:
+    """`spark.read.load` of one or more files. Their names reach the JVM in one call, not in one call each."""
+    names = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split("\0".join(files))
+    return DataFrame(spark.read.format(file_format).options(**options)._jreader.load(names), spark)
+
+
 def read_text(spark: SparkSession, path: Location) -> str:
     """The text of one small file."""
     filesystem, location = resolve(spark, path)

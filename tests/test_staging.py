@@ -322,3 +322,17 @@ def test_many_small_files_share_tasks_in_a_session_that_is_not_tuned(spark, tmp_
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= 2 * n_cores + 1
     assert contents.sparkSession is plain
     assert plain.conf.getAll == before
+
+
+def test_a_scan_does_not_call_the_jvm_for_each_name(spark, tmp_path, monkeypatch):
+    files = {f"orders/export_{number}.json": b"%d" % number for number in range(50)}
+    tree, client = FolderTree(spark, write_folder(tmp_path, files)), spark.sparkContext._gateway._gateway_client
+    send, commands = client.send_command, []
+
+    def recorded(command, *args, **options):
+        commands.append(command)
+        return send(command, *args, **options)
+
+    monkeypatch.setattr(client, "send_command", recorded)
+    assert_rows(tree.read("orders/*.json"), files.items())
+    assert sum("orders/export_" in command for command in commands) == 1
