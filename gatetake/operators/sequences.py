backfill_ticket_revenue: shuffle ordinary keys once per window

Symptom: The backfill wrote 332 MB of shuffle and read 464 MB for 44 MB of tickets and products.
Evidence: Each ordered step cut every key into ranges and joined them up again, five shuffles after the one that reduced its input, 30 exchanges in all. The ticket window also ran twice.
Fix: Only hot keys, found from a sample, are cut into ranges. Other keys are reduced and windowed in one shuffle. Product and session pairs come from the scan, so the ticket window runs once, and signed amounts keep their width.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 940 -> 472 s, shuffle 4.13 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.75 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 973 -> 428 MB; at 6 GB of input CPU 3274 -> 1663 s, shuffle 26.90 -> 8.38 GB, spill 1.17 -> 0.00 GB, read 4.40 -> 4.73 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 1002 -> 479 s, shuffle 4.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.89 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1074 -> 512 MB.

@@ -1,49 +1,83 @@
-"""Order-dependent operators that never sort a whole table, or a whole key, in one task."""
+"""Order-dependent operators that never sort a whole table, or a whole hot key, in one task.
 
-from collections.abc import Sequence
+An ordinary key takes one shuffle and a plain window. Only hot keys are cut into ranges and joined up again.
+
+Rows that agree in keys and order can first be reduced by a `fold`, such as a sum or a latest version. Given
+here, it shares the window's shuffle instead of needing its own.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatetake.operators.skew import has_hot_key
 from gatetake.storage.scratch import materialize
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sort order into numbered ranges of similar size. The cuts are sampled, so they are stored."""
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _split(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold | None
+) -> tuple[DataFrame, DataFrame]:
+    """The folded rows of ordinary keys, and those of hot keys in ranges. A row with a null key is in neither."""
+    keyed = materialize(rows.where(reduce(and_, map(F.isnotnull, keys))), "sequences")
+    is_hot = has_hot_key(keyed, *keys)
+    ordinary, hot = keyed.where(~is_hot).repartition(*keys), keyed.where(is_hot)
+    if fold:
+        ordinary, hot = fold(ordinary), fold(hot)
+    return ordinary, _in_ranges(hot, [*keys, *order])
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], fold: Fold | None = None
+) -> DataFrame:
     """Add `previous`, a struct of the given columns in the row just before with the same non-null keys.
 
     It is null for a key's first row. A key that spans several ranges hands the last row of each to the next.
     """
-    ranged = _in_ranges(rows, [*keys, *order]).withColumn("_current", F.struct(*columns))
+    ordinary, ranged = _split(rows, keys, order, fold)
+    current = F.struct(*columns)
     handed_on = (
         ranged.groupBy(*keys, "_range")
-        .agg(F.max_by("_current", F.struct(*order)).alias("_last"))
+        .agg(F.max_by(current, F.struct(*order)).alias("_last"))
         .select(*keys, "_range", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range")).alias("_handed_on"))
     )
-    in_range = F.lag("_current").over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return ranged.join(handed_on, [*keys, "_range"]).select(
-        *rows.columns, F.coalesce(in_range, "_handed_on").alias("previous")
+    in_key = F.lag(current).over(Window.partitionBy(*keys).orderBy(*order))
+    in_range = F.lag(current).over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    hot = ranged.join(handed_on, [*keys, "_range"]).select(
+        *ordinary.columns, F.coalesce(in_range, "_handed_on").alias("previous")
     )
+    return ordinary.withColumn("previous", in_key).unionByName(hot)
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], fold: Fold | None = None
 ) -> DataFrame:
     """Add `total_<column>`, the sum so far over the rows with the same keys. Keys and columns must not be null.
 
     A key that spans several ranges carries the sum of the earlier ones into each.
     """
-    ranged, kinds = _in_ranges(rows, [*keys, *order]), dict(rows.dtypes)
+    ordinary, ranged = _split(rows, keys, order, fold)
+    kinds = dict(ordinary.dtypes)
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in columns))
     carried = sums.select(*keys, "_range", *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in columns))
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    def running(name: str) -> Column:
-        return (F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}")).cast(kinds[name]).alias(f"total_{name}")
+    def so_far(name: str, *group: str) -> Column:
+        return F.sum(name).over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    def as_total(name: str, running: Column) -> Column:
+        return running.cast(kinds[name]).alias(f"total_{name}")
 
-    return ranged.join(carried, [*keys, "_range"]).select(*rows.columns, *map(running, columns))
+    in_key = (as_total(name, so_far(name, *keys)) for name in columns)
+    in_range = (as_total(name, so_far(name, *keys, "_range") + F.zeroifnull(f"_before_{name}")) for name in columns)
+    hot = ranged.join(carried, [*keys, "_range"]).select(*ordinary.columns, *in_range)
+    return ordinary.select("*", *in_key).unionByName(hot)

@@ -15,42 +15,56 @@ from gatetake.operators.versions import latest_version
 _HOLDING = ["order_product_id", "session_id"]
 
 
+def _per_export(versions: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The latest version of an id in each export, with the `previous` values of the given columns."""
+    return with_previous(
+        versions, keys, ["source_file"], columns, fold=lambda rows: latest_version(rows, *keys, "source_file")
+    )
+
+
 def _ticket_changes(versions: DataFrame) -> DataFrame:
     """Each version adds its own `n` and `amount` to its product and session, and takes back the one before."""
-    counted = latest_version(versions, "ticket_id", "source_file").selectExpr(
-        "coalesce(ticket_id, 0) AS id", "int(ticket_id IS NOT NULL) AS n", "source_file", *_HOLDING, "amount"
+    counted = versions.selectExpr(
+        "coalesce(ticket_id, 0) AS id", "int(ticket_id IS NOT NULL) AS n", "source_file", "pos", *_HOLDING, "amount"
     )
     return (
-        with_previous(counted, ["id", "n"], ["source_file"], [*_HOLDING, "amount"])
+        _per_export(counted, ["id", "n"], [*_HOLDING, "amount"])
         .withColumn("own", F.struct(*_HOLDING, "amount"))
         .selectExpr("source_file", "n", "stack(2, 1, own, -1, previous) AS (sign, version)")
         .select("source_file", "n", "sign", "version.*")
-        .selectExpr(*_HOLDING, "source_file", "sign * n AS n", "sign * amount AS amount")
+        # Multiplying by the sign would widen the decimal, and with it every shuffled row.
+        .selectExpr(*_HOLDING, "source_file", "sign * n AS n", "if(sign < 0, -amount, amount) AS amount")
         .dropna(subset=_HOLDING)
     )
 
 
 def _product_flips(versions: DataFrame) -> DataFrame:
     """`flip` is 1 in each export that makes a product live, and -1 in each that cancels it."""
-    states = latest_version(versions.dropna(subset="order_product_id"), "order_product_id", "source_file").selectExpr(
-        "order_product_id", "source_file", "int(is_cancelled IS FALSE) AS live"
+    states = versions.dropna(subset="order_product_id").selectExpr(
+        "order_product_id", "source_file", "pos", "int(is_cancelled IS FALSE) AS live"
     )
-    compared = with_previous(states, ["order_product_id"], ["source_file"], ["live"])
+    compared = _per_export(states, ["order_product_id"], ["live"])
     flips = compared.selectExpr("order_product_id", "source_file", "live - ifnull(previous.live, 0) AS flip")
     return flips.where("flip <> 0")
 
 
+def _steps(entries: DataFrame) -> DataFrame:
+    """Ticket changes and flips, summed per product, session and export."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n", "flip"))
+    return entries.groupBy(*_HOLDING, "source_file").agg(*sums, total("amount").alias("amount"))
+
+
 def ticket_revenue_history(ticket_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Per session and export that changes its live tickets or their revenue: both figures and both changes."""
-    changes = _ticket_changes(ticket_versions)
-    flips = changes.select(*_HOLDING).distinct().join(_product_flips(product_versions), "order_product_id")
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n", "flip"))
-    steps = union_all([changes, flips]).groupBy(*_HOLDING, "source_file").agg(*sums, total("amount").alias("amount"))
+    # A pair that only superseded rows name never holds anything, so its flips change no figure.
+    holdings = ticket_versions.select(*_HOLDING).dropna().distinct()
+    flips = holdings.join(_product_flips(product_versions), "order_product_id")
+    entries = union_all([_ticket_changes(ticket_versions), flips])
 
     # What a product holds for a session counts while it is live: the figure now, minus the figure a step before.
     delta = "total_{0} * int(total_flip) - (total_{0} - {0}) * int(total_flip - flip)"
     deltas = (
-        with_running_totals(steps, _HOLDING, ["source_file"], ["n", "amount", "flip"])
+        with_running_totals(entries, _HOLDING, ["source_file"], ["n", "amount", "flip"], fold=_steps)
         .groupBy("session_id", "source_file")
         .agg(F.sum(F.expr(delta.format("n"))).alias("n"), total(F.expr(delta.format("amount"))).alias("amount"))
         .where("n <> 0 OR amount <> 0")

@@ -67,6 +67,23 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """How many rows the shuffles of a frame write when it is computed."""
+
+    def written(node) -> int:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return written(plan)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     frame.collect()
