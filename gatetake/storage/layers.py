@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatetake.operators.skew import has_hot_key
 from gatetake.operators.versions import latest_version, merged
 from gatetake.schemas import Columns, ddl
 from gatetake.storage import paths
@@ -119,12 +120,15 @@ class LayeredTable(Layers):
             return conform(self.spark.range(0).limit(0), self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(*(layer.path for layer in layers))
 
+    def _as_layer(self, rows: DataFrame) -> DataFrame:
+        """The rows as a layer stores them: folded, and in the order of the key if there is one."""
+        folded = conform(self._fold(rows), self.columns)
+        return folded.repartitionByRange(self.key).sortWithinPartitions(self.key) if self.key else folded
+
     def _write(self, first: int, last: int, rows: DataFrame) -> DataFrame:
         if written := [layer for layer in self._complete() if (layer.first, layer.last) == (first, last)]:
             return self._scan(written[:1])
-        folded = conform(self._fold(conform(rows, self.columns)), self.columns)
-        if self.key:
-            folded = folded.repartitionByRange(self.key).sortWithinPartitions(self.key)
+        folded = self._as_layer(conform(rows, self.columns))
         with self._publishing(first, last) as path:
             folded.write.parquet(path)
         return self._scan([Layer(first, last, path)])
@@ -178,6 +182,19 @@ class LatestTable(LayeredTable):
     def __init__(self, spark: SparkSession, root: Location, columns: Columns, key: str):
         super().__init__(spark, root, columns, lambda rows: latest_version(rows, key), key)
 
+    def _as_layer(self, rows: DataFrame) -> DataFrame:
+        """Choose the versions inside the key ranges, so that whole rows are shuffled once and not twice.
+
+        That shuffle carries every version. Hot ids are therefore folded ahead of it, and so is a whole batch
+        that folding would more than halve.
+        """
+        n_rows, n_ids = rows.agg(F.count("*"), F.approx_count_distinct(self.key)).first()
+        if n_rows > 2 * n_ids:
+            return super()._as_layer(rows)
+        is_hot = has_hot_key(rows, self.key)
+        thinned = rows.where(~is_hot).unionByName(self._fold(rows.where(is_hot)))
+        return self._fold(thinned.repartitionByRange(self.key)).sortWithinPartitions(self.key)
+
     def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert rows as the next batch. Merging them again, or older ones, leaves the table as it is.
 

@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -13,12 +14,17 @@ from gatetake.operators.versions import latest_version
 from gatetake.reports.backfill import ticket_revenue_history
 from gatetake.reports.queries import backfill_ticket_revenue
 from gatetake.reports.sql import BACKFILL_TICKET_REVENUE_SQL
+from gatetake.staging.reader import Staging, latest_table
+from gatetake.staging.sql import latest
+from gatetake.storage.layers import LatestTable
 from tests.support.compare import assert_matches_sql, assert_rows, rows_shuffled
 from tests.support.tables import write_tables
 
 N_ROWS = 20_000
 N_HOT = 5_000
 
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 @pytest.fixture
 def written(monkeypatch) -> list[DataFrame]:
@@ -83,7 +89,7 @@ def test_a_sequence_shuffles_ordinary_keys_once(spark, written, operator):
 def test_a_sequence_spreads_a_hot_key_over_ranges_and_leaves_out_null_keys(spark, settings, written):
     rows = versions(spark, f"CASE WHEN pos < {N_HOT} THEN -1 WHEN pos < {N_ROWS - 10} THEN pos DIV 2 END")
     firsts = {pos: 0 if pos < N_HOT else pos - pos % 2 for pos in range(N_ROWS - 10)}
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(MANY_PARTITIONS):
         totals = with_running_totals(rows, ["key"], ["pos"], ["pos"]).select("pos", "total_pos")
         assert_rows(totals, [(pos, sum(range(first, pos + 1))) for pos, first in firsts.items()])
         previous = with_previous(rows, ["key"], ["pos"], ["pos"]).selectExpr("pos", "previous.pos AS before")
@@ -114,5 +120,33 @@ def test_the_backfill_shuffles_a_ticket_once_by_id_and_once_by_product(spark, wr
 
 
 def test_the_backfill_of_hot_null_and_repeated_ids_equals_its_sql(spark, skewed, settings):
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(MANY_PARTITIONS):
         assert_matches_sql(backfill_ticket_revenue(spark, skewed), skewed, BACKFILL_TICKET_REVENUE_SQL)
+
+
+@pytest.mark.parametrize(
+    ("key", "n_ids", "most_shuffled"),
+    [
+        ("pos", N_ROWS, N_ROWS),
+        (f"if(pos < {N_HOT}, -1, pos)", N_ROWS - N_HOT + 1, N_ROWS - N_HOT + 10),
+        ("pos DIV 10", N_ROWS // 10, N_ROWS // 5),
+    ],
+    ids=["single versions", "a hot id", "mostly repeats"],
+)
+def test_a_layer_of_latest_versions_is_laid_out_with_few_shuffled_rows(
+    spark, tmp_path, settings, written, key, n_ids, most_shuffled
+):
+    rows = versions(spark, key)
+    with settings(MANY_PARTITIONS):
+        LatestTable(spark, tmp_path, dict(rows.dtypes), "key").add(0, rows)
+        assert sum(map(rows_shuffled, written)) <= most_shuffled
+    files = sorted(pq.read_table(file)["key"].to_pylist() for file in tmp_path.glob("*/part-*"))
+    ids = [one for file in files for one in file]
+    assert len(files) > 1 and len(ids) == n_ids and ids == sorted(set(ids))
+
+
+def test_merging_hot_null_and_repeated_ids_or_no_rows_leaves_the_latest_versions(spark, skewed, tmp_path):
+    tickets, table = Staging(spark, skewed).rows(schemas.TICKETS), latest_table(spark, tmp_path, schemas.TICKETS)
+    for batch in ("false", "source_file < 'ORDERS_202606'", "source_file >= 'ORDERS_202606'"):
+        table.merge(tickets.where(batch))
+    assert_matches_sql(table.read(), skewed, f"FROM {latest('tickets', 'ticket_id')}")
