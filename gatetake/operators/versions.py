latest_fact_version: count an id's versions in one shuffle

Symptom: Choosing and counting versions wrote and read 170 MB of shuffle for 74 MB of input.
Evidence: Each table was shuffled once to drop repeated rows (59 MB in all) and again by id (112 MB), where the partial aggregate made rows wider and hardly fewer.
Fix: Ordinary ids are shuffled once, and one sort numbers their distinct rows and groups them. Hot ids keep both steps, so their rows never meet in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 423 -> 346 s, shuffle 2.29 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.36 GB, longest task 6 -> 17 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 1652 -> 1404 s, shuffle 13.89 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.15 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 485 -> 388 s, shuffle 2.29 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.36 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatetake.operators.skew import has_hot_key
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key.
@@ -37,14 +39,18 @@ def latest_of(columns: Sequence[str], where: Column | None = None) -> Column:
 
 
 def latest_with_count(rows: DataFrame, *keys: str) -> DataFrame:
-    """The latest version of each id, with `n_versions`. A row that was staged twice is one version."""
+    """The latest version of each id, with `n_versions`. A row that was staged twice is one version.
+
+    The rows of an ordinary id are shuffled once, and one sort serves to number and to group them. Those of a hot id
+    must not meet in one task, so they lose their repeats in a shuffle of their own and are counted where they lie.
+    """
     others = [name for name in rows.columns if name not in keys]
-    return (
-        rows.distinct()
-        .groupBy(*keys)
-        .agg(latest_of(others).alias("latest"), F.count("*").alias("n_versions"))
-        .select(*keys, "latest.*", "n_versions")
-    )
+    latest, is_hot = latest_of(others).alias("latest"), has_hot_key(rows, *keys)
+    version = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*others))
+    numbered = rows.where(~is_hot).withColumn("_version", version.cast("bigint"))
+    ordinary = numbered.groupBy(*keys).agg(latest, F.max("_version").alias("n_versions"))
+    hot = rows.where(is_hot).distinct().groupBy(*keys).agg(latest, F.count("*").alias("n_versions"))
+    return ordinary.unionByName(hot).select(*keys, "latest.*", "n_versions")
 
 
 def _both(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ordinary keys cross the network once, hot keys never gather in one task, and neither changes a result."""
 
 import random
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from gatetake import schemas
 from gatetake.operators.sequences import with_previous, with_running_totals
 from gatetake.operators.skew import has_hot_key
-from gatetake.operators.versions import latest_version
+from gatetake.operators.versions import latest_version, latest_with_count
 from gatetake.reports.backfill import ticket_revenue_history
 from gatetake.reports.queries import backfill_ticket_revenue
 from gatetake.reports.sql import BACKFILL_TICKET_REVENUE_SQL
+from gatetake.staging.queries import latest_fact_version
 from gatetake.staging.reader import Staging, latest_table
-from gatetake.staging.sql import latest
+from gatetake.staging.sql import LATEST_FACT_VERSION_SQL, latest
 from gatetake.storage.layers import LatestTable
-from tests.support.compare import assert_matches_sql, assert_rows, rows_shuffled
+from tests.support.compare import assert_matches_sql, assert_rows, final_plan, rows_shuffled
 from tests.support.tables import write_tables
 
 N_ROWS = 20_000
@@ -150,3 +152,17 @@ def test_merging_hot_null_and_repeated_ids_or_no_rows_leaves_the_latest_versions
     for batch in ("false", "source_file < 'ORDERS_202606'", "source_file >= 'ORDERS_202606'"):
         table.merge(tickets.where(batch))
     assert_matches_sql(table.read(), skewed, f"FROM {latest('tickets', 'ticket_id')}")
+
+
+def test_counting_versions_shuffles_ordinary_ids_once(spark):
+    assert rows_shuffled(latest_with_count(versions(spark, "pos DIV 2"), "key")) == N_ROWS
+
+
+def test_the_versions_of_a_hot_id_are_counted_before_they_meet(spark):
+    counted = latest_with_count(versions(spark, f"if(pos < {N_HOT}, NULL, pos)"), "key")
+    assert_rows(counted.where("key IS NULL"), [(None, "2", 2, N_HOT)])
+    assert re.search(r"Exchange hashpartitioning\(key#\w+, \d+\).*\n.*partial_count", final_plan(counted))
+
+
+def test_the_version_counts_of_hot_null_and_repeated_ids_equal_their_sql(spark, skewed):
+    assert_matches_sql(latest_fact_version(spark, skewed), skewed, LATEST_FACT_VERSION_SQL)
